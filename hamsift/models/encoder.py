@@ -1,0 +1,186 @@
+"""A small bidirectional transformer encoder with a two-class head (Devlin et al. 2019).
+
+Each layer function returns its output and a function that takes the output's gradient, adds to the
+gradients of the layer's parameters, and returns the gradient of its input.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from hamsift.models.parts import Part
+
+Backward = Callable[[np.ndarray], np.ndarray]
+Layer = tuple[np.ndarray, Backward]
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(-1, keepdims=True))
+    return powers / powers.sum(-1, keepdims=True)
+
+
+@dataclass(frozen=True)
+class Architecture(Part):
+    tokens: int
+    positions: int = 128
+    width: int = 128
+    layers: int = 2
+    heads: int = 2
+    inner_width: int = 512
+    dropout: float = 0.1
+
+    def shapes(self) -> dict[str, tuple[int, int]]:
+        """The parameter matrices; the last row of a dense layer or a norm is its bias."""
+        width, square = self.width, (self.width + 1, self.width)
+        shapes = {"token": (self.tokens, width), "position": (self.positions, width)}
+        shapes["input_norm"] = 2, width
+        for layer in range(self.layers):
+            shapes |= {f"{layer}.{name}": square for name in ("query", "key", "value", "mix")}
+            shapes[f"{layer}.expand"] = width + 1, self.inner_width
+            shapes[f"{layer}.shrink"] = self.inner_width + 1, width
+            shapes |= {f"{layer}.{name}_norm": (2, width) for name in ("attention", "output")}
+        return shapes | {"pool": square, "head": (width + 1, 2)}
+
+    def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Named views into one vector, in which parameters are averaged, updated and saved."""
+        shapes = self.shapes()
+        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
+        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        size = sum(map(math.prod, self.shapes().values()))
+        flat = np.random.default_rng(seed).normal(0, 0.02, size).astype(np.float32)
+        for name, matrix in self.unpack(flat).items():
+            if name.endswith("norm"):
+                matrix[0] = 1
+            if name not in ("token", "position"):
+                matrix[-1] = 0
+        return flat
+
+
+class Encoder:
+    """The network over one vector of weights; given ``random``, it applies dropout for training."""
+
+    def __init__(
+        self, shape: Architecture, weights: np.ndarray, random: np.random.Generator | None = None
+    ) -> None:
+        self.shape, self.random = shape, random
+        self.gradient = np.zeros_like(weights)
+        self._weights, self._gradients = shape.unpack(weights), shape.unpack(self.gradient)
+
+    def _dense(self, name: str, x: np.ndarray) -> Layer:
+        matrix, rows = self._weights[name], x.reshape(-1, x.shape[-1])
+
+        def backward(slope: np.ndarray) -> np.ndarray:
+            slope = slope.reshape(len(rows), -1)
+            self._gradients[name][:-1] += rows.T @ slope
+            self._gradients[name][-1] += slope.sum(0)
+            return (slope @ matrix[:-1].T).reshape(x.shape)
+
+        return (rows @ matrix[:-1] + matrix[-1]).reshape(*x.shape[:-1], -1), backward
+
+    def _norm(self, name: str, x: np.ndarray) -> Layer:
+        gain, bias = self._weights[name]
+        centred = x - x.mean(-1, keepdims=True)
+        spread = np.sqrt((centred * centred).mean(-1, keepdims=True) + 1e-12)
+        unit = centred / spread
+
+        def backward(slope: np.ndarray) -> np.ndarray:
+            self._gradients[name] += (slope * unit).sum((0, 1)), slope.sum((0, 1))
+            slope = slope * gain
+            along = unit * (slope * unit).mean(-1, keepdims=True)
+            return (slope - slope.mean(-1, keepdims=True) - along) / spread
+
+        return unit * gain + bias, backward
+
+    def _kept(self, x: np.ndarray) -> np.ndarray | int:
+        if self.random is None:
+            return 1
+        keeps = self.random.random(x.shape, np.float32) >= self.shape.dropout
+        return keeps.astype(x.dtype) / (1 - self.shape.dropout)
+
+    def _attention(self, layer: int, x: np.ndarray, padding: np.ndarray, outputs: int) -> Layer:
+        """Self-attention for the first ``outputs`` positions, with its residual and norm."""
+        asking, heads = x[:, :outputs], self.shape.heads
+        scale = (self.shape.width // heads) ** -0.5
+
+        def by_head(values: np.ndarray) -> np.ndarray:
+            return values.reshape(*values.shape[:2], heads, -1).swapaxes(1, 2)
+
+        def joined(values: np.ndarray) -> np.ndarray:
+            return values.swapaxes(1, 2).reshape(len(x), -1, self.shape.width)
+
+        query, from_query = self._dense(f"{layer}.query", asking)
+        key, from_key = self._dense(f"{layer}.key", x)
+        value, from_value = self._dense(f"{layer}.value", x)
+        query, key, value = by_head(query), by_head(key), by_head(value)
+        attention = softmax(np.where(padding[:, None, None], -np.inf, query @ key.mT * scale))
+        mixed, from_mixed = self._dense(f"{layer}.mix", joined(attention @ value))
+        kept = self._kept(mixed)
+        output, from_output = self._norm(f"{layer}.attention_norm", asking + mixed * kept)
+
+        def backward(slope: np.ndarray) -> np.ndarray:
+            slope = from_output(slope)
+            of_context = by_head(from_mixed(slope * kept))
+            of_attention = of_context @ value.mT
+            of_scores = attention * (of_attention - np.vecdot(attention, of_attention)[..., None])
+            of_input = from_value(joined(attention.mT @ of_context))
+            of_input += from_key(joined(of_scores.mT @ query * scale))
+            of_input[:, :outputs] += slope + from_query(joined(of_scores @ key * scale))
+            return of_input
+
+        return output, backward
+
+    def _feed_forward(self, layer: int, x: np.ndarray) -> Layer:
+        inner, from_inner = self._dense(f"{layer}.expand", x)
+        # The sigmoid form of the GELU activation.
+        gate = 0.5 + 0.5 * np.tanh(0.851 * inner)
+        active = inner * gate
+        shrunk, from_shrunk = self._dense(f"{layer}.shrink", active)
+        kept = self._kept(shrunk)
+        output, from_output = self._norm(f"{layer}.output_norm", x + shrunk * kept)
+
+        def backward(slope: np.ndarray) -> np.ndarray:
+            slope = from_output(slope)
+            activation_slope = gate + 1.702 * active * (1 - gate)
+            return slope + from_inner(from_shrunk(slope * kept) * activation_slope)
+
+        return output, backward
+
+    def run(
+        self, ids: np.ndarray, padding: np.ndarray, outputs: int = 1
+    ) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], None]]:
+        """Logits, the last hidden states of the first ``outputs`` positions, and the backward step.
+
+        The head reads only the start token, so the last layer skips the positions nobody asks for.
+        """
+        length = ids.shape[1]
+        embedded = self._weights["token"][ids] + self._weights["position"][:length]
+        x, from_input = self._norm("input_norm", embedded)
+        kept, steps = self._kept(x), []
+        x = x * kept
+        for layer in range(self.shape.layers):
+            is_last = layer == self.shape.layers - 1
+            x, from_attention = self._attention(layer, x, padding, outputs if is_last else length)
+            x, from_feed_forward = self._feed_forward(layer, x)
+            steps += from_attention, from_feed_forward
+        pooled, from_pooled = self._dense("pool", x[:, 0])
+        pooled = np.tanh(pooled)
+        logits, from_logits = self._dense("head", pooled)
+
+        def backward(of_logits: np.ndarray) -> None:
+            slope = np.zeros_like(x)
+            slope[:, 0] = from_pooled(from_logits(of_logits) * (1 - pooled * pooled))
+            for step in reversed(steps):
+                slope = step(slope)
+            slope = from_input(slope * kept)
+            used = np.unique(ids)
+            occurs = (used[:, None] == ids.ravel()).astype(slope.dtype)
+            self._gradients["token"][used] += occurs @ slope.reshape(ids.size, -1)
+            self._gradients["position"][:length] += slope.sum(0)
+
+        return logits, x, backward

@@ -1,0 +1,221 @@
+"""Training and applying the transformer on Spark.
+
+In an epoch, every block of rows trains its own copy of the current weights by mini-batch AdamW, and
+Spark averages the copies (iterative parameter mixing, McDonald et al. 2010). So each row is used
+once per epoch, and only weights travel.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hamsift.functions.measures import exceeds, sigmoid
+from hamsift.functions.vectors import to_lists
+from hamsift.models.encoder import Architecture, Encoder, softmax
+from hamsift.models.parts import Part
+from hamsift.models.passes import Sums, add_up, deal_out
+from hamsift.models.stopping import EarlyStopping
+from hamsift.operators.corpus import with_text
+from hamsift.operators.sequences import SequenceEncoder
+from hamsift.operators.splits import TRAIN, VALIDATION
+from hamsift.operators.tokens import Tokenizer
+from hamsift.settings import DEFAULTS
+from hamsift.storage import Output
+
+log = logging.getLogger(__name__)
+
+_SCORING_BATCH = 64
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """The rate is high for a transformer because each copy takes few steps between averagings."""
+
+    learning_rate: float = 3e-4
+    weight_decay: float = 0.01
+    batch_size: int = 16
+    most_epochs: int = 100
+    least_gain: float = 1e-3
+    seed: int = DEFAULTS.seed
+
+
+@dataclass(frozen=True, eq=False)
+class Network(Part):
+    shape: Architecture
+    weights: np.ndarray
+
+    def outputs(self, sequences: pa.ListArray, position: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The logits of each sequence, and its last hidden state at ``position``."""
+        encoder = Encoder(self.shape, self.weights)
+        logits = np.zeros((len(sequences), 2), np.float32)
+        hidden = np.zeros((len(sequences), self.shape.width), np.float32)
+        by_length = np.argsort(sequences.value_lengths().to_numpy(), kind="stable")
+        for rows in _cut(by_length, _SCORING_BATCH):
+            logits[rows], states, _ = encoder.run(*_padded(sequences, rows), position + 1)
+            hidden[rows] = states[:, position]
+        return logits, hidden
+
+
+def _cut(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[at : at + size] for at in range(0, len(rows), size)]
+
+
+def _padded(sequences: pa.ListArray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some rows, padded to the longest among them, and where the padding is."""
+    chosen = sequences.take(rows)
+    lengths = chosen.value_lengths().to_numpy()
+    padding = np.arange(lengths.max()) >= lengths[:, None]
+    ids = np.zeros(padding.shape, int)
+    ids[~padding] = chosen.flatten().to_numpy()
+    return ids, padding
+
+
+class _Epoch(NamedTuple):
+    network: Network
+    schedule: Schedule
+    number: int
+
+
+def _train_copy(batch: pa.RecordBatch, epoch: _Epoch) -> Iterator[tuple[int, Sums]]:
+    schedule, weights = epoch.schedule, epoch.network.weights.copy()
+    random = np.random.default_rng([schedule.seed, epoch.number, abs(batch["draw"][0].as_py())])
+    encoder = Encoder(epoch.network.shape, weights, random)
+    labels, row_weights = batch["labels"].to_numpy(), batch["class_weight"].to_numpy()
+    # Rows of about equal length share a mini-batch, so that little of it is padding.
+    lengths = batch["input_ids"].value_lengths().to_numpy()
+    batches = _cut(np.argsort(lengths * random.uniform(1, 1.5, len(batch))), schedule.batch_size)
+    momentum, energy = np.zeros((2, len(weights)), np.float32)
+    for step, at in enumerate(random.permutation(len(batches)), start=1):
+        rows = batches[at]
+        logits, _, backward = encoder.run(*_padded(batch["input_ids"], rows))
+        errors = (softmax(logits) - np.eye(2)[labels[rows]]) * row_weights[rows, None]
+        encoder.gradient[:] = 0
+        backward((errors / schedule.batch_size).astype(np.float32))
+        momentum += 0.1 * (encoder.gradient - momentum)
+        energy += 0.001 * (encoder.gradient**2 - energy)
+        rate = schedule.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        weights *= 1 - schedule.learning_rate * schedule.weight_decay
+        weights -= rate * momentum / (np.sqrt(energy) + 1e-8)
+    yield 0, (weights.astype(float) * len(batch), len(batch))
+
+
+def _validate(batch: pa.RecordBatch, network: Network) -> Iterator[tuple[int, Sums]]:
+    logits, _ = network.outputs(batch["input_ids"])
+    labels, weights = batch["labels"].to_numpy(), batch["class_weight"].to_numpy()
+    margins = logits[:, 1].astype(float) - logits[:, 0]
+    losses = np.logaddexp(0, (1 - 2 * labels) * margins)
+    yield 0, (losses @ weights, weights.sum(), np.sum((margins > 0) == labels), len(batch))
+
+
+def fit_network(
+    dataset: DataFrame, shape: Architecture, checkpoints: Output, schedule: Schedule
+) -> tuple[Network, list[dict]]:
+    """Train on a sequence dataset until validation loss stalls; return the best state and history.
+
+    Every epoch is saved to ``checkpoints``, and a stopped training goes on from the last one.
+    """
+    ham, spam, held_out = dataset.agg(
+        *(F.count_if((F.col("subset") == TRAIN) & (F.col("labels") == label)) for label in (0, 1)),
+        F.count_if(F.col("subset") == VALIDATION),
+    ).first()
+    if not (ham and spam and held_out):
+        raise ValueError("training needs ham, spam and validation rows")
+    drawn = dataset.withColumn("draw", F.xxhash64("message_id", F.lit(schedule.seed)))
+    train = deal_out(drawn.where(F.col("subset") == TRAIN), ham + spam)
+    validation = deal_out(drawn.where(F.col("subset") == VALIDATION), held_out)
+
+    network = best = Network(shape, shape.initial_weights(schedule.seed))
+    stopping, history = EarlyStopping(schedule.most_epochs, schedule.least_gain), []
+    if checkpoints.finished:
+        saved = checkpoints.current
+        network = Part.from_bytes((saved / "last.npz").read_bytes())
+        best = Part.from_bytes((saved / "best.npz").read_bytes())
+        history = (saved / "history.json").read_json()
+        for entry in history:
+            stopping.record(entry["validation_loss"])
+
+    while not stopping.done:
+        epoch = _Epoch(network, schedule, stopping.steps + 1)
+        total, rows = add_up(*train, _train_copy, epoch, values=network.weights.size)[0]
+        network = Network(network.shape, (total / rows).astype(np.float32))
+        loss, weight, right, rows = map(float, add_up(*validation, _validate, network)[0])
+        if stopping.record(loss / weight):
+            best = network
+        measured = {"validation_loss": loss / weight, "validation_accuracy": right / rows}
+        history.append({"epoch": epoch.number, **measured})
+        log.info("transformer %s", history[-1])
+        with checkpoints.new_version() as version:
+            (version / "last.npz").write_bytes(network.to_bytes())
+            (version / "best.npz").write_bytes(best.to_bytes())
+            (version / "history.json").write_json(history)
+    return best, history
+
+
+@dataclass(frozen=True)
+class TransformerClassifier:
+    """A trained network with the encoder that turns messages into its input."""
+
+    encoder: SequenceEncoder
+    network: Network
+    report: dict
+
+    @classmethod
+    def train(
+        cls, dataset: DataFrame, encoder: SequenceEncoder, checkpoints: Output, schedule: Schedule
+    ) -> TransformerClassifier:
+        shape = Architecture(encoder.vocabulary.count(), encoder.max_tokens)
+        network, history = fit_network(dataset, shape, checkpoints, schedule)
+        return cls(encoder, network, {"schedule": asdict(schedule), "epochs": history})
+
+    def save(self, output: Output) -> None:
+        with output.new_version() as version:
+            self.encoder.tokenizer.save(version / "tokenizer")
+            (version / "vocabulary").write_table(self.encoder.vocabulary)
+            (version / "network.npz").write_bytes(self.network.to_bytes())
+            (version / "report.json").write_json(self.report)
+
+    @classmethod
+    def load(cls, output: Output) -> TransformerClassifier:
+        folder = output.current
+        network = Part.from_bytes((folder / "network.npz").read_bytes())
+        tokenizer = Tokenizer.load(folder / "tokenizer")
+        vocabulary = (folder / "vocabulary").read_table()
+        encoder = SequenceEncoder(tokenizer, vocabulary, network.shape.positions)
+        return cls(encoder, network, (folder / "report.json").read_json())
+
+    def _run(self, encoded: DataFrame, position: int) -> DataFrame:
+        shared = encoded.sparkSession.sparkContext.broadcast(self.network)
+
+        @F.arrow_udf("logits array<float>, embedding array<float>")
+        def outputs(sequences: pa.Array) -> pa.Array:
+            found = map(to_lists, shared.value.outputs(sequences, position))
+            return pa.StructArray.from_arrays(list(found), ["logits", "embedding"])
+
+        margin = F.expr("double(outputs.logits[1]) - outputs.logits[0]")
+        return (
+            encoded.withColumn("outputs", outputs.asNondeterministic()("input_ids"))
+            .withColumns({"predicted": exceeds(margin), "probability": sigmoid(margin)})
+            .select("*", "outputs.*")
+            .drop("input_ids", "cut_tokens", "outputs")
+        )
+
+    def score(self, messages: DataFrame) -> DataFrame:
+        """Replace ``message`` by ``predicted``, ``probability``, ``logits`` and ``embedding``.
+
+        The embedding is the start token's last hidden state. Other columns must identify the row.
+        """
+        return self._run(self.encoder.encode(with_text(messages)), position=0)
+
+    def embed_tokens(self) -> DataFrame:
+        """The same for each ``token`` as a message of its own, with that token's hidden state."""
+        tokens = self.encoder.vocabulary.where("NOT is_special")
+        alone = self.encoder.framed(F.array("token_id")).alias("input_ids")
+        return self._run(tokens.select("token", alone), position=1)
