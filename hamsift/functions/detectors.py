@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hamsift.functions.text import escaped
+from hamsift.functions.text import escaped, pieces
 from hamsift.settings import DEFAULTS
 
 
+def _either(patterns: Iterable[str]) -> str:
+    return "|".join(f"(?:{pattern})" for pattern in patterns)
+
+
 @dataclass(frozen=True)
 class Detector:
-    """A named Java regular expression that a piece of a message must match from end to end."""
+    """Matches the pieces of text that fit one of its Java regular expressions from end to end.
+
+    The expressions need no anchors and must not have any.
+    """
 
     name: str
-    pattern: str
+    patterns: Sequence[str]
 
     def __post_init__(self) -> None:
         if not self.name:
             raise ValueError("a detector needs a name")
+        if isinstance(self.patterns, str) or not self.patterns:
+            raise ValueError("a detector needs a list of at least one pattern or component")
 
     def matches(self, piece: Column) -> Column:
-        return piece.rlike(rf"\A(?:{self.pattern})\z")
-
-    def count(self, pieces: Column) -> Column:
-        return F.size(F.filter(pieces, lambda piece: self.matches(piece)))
+        return piece.rlike(rf"\A(?:{_either(self.patterns)})\z")
 
 
 @cache
@@ -48,24 +55,38 @@ def currency_detector(name: str, signs: str = DEFAULTS.currencies) -> Detector:
     if not signs:
         raise ValueError("a currency detector needs at least one sign")
     sign, numeric = f"[{escaped(signs)}]", _numeric_character()
-    return Detector(name, f"{sign}{numeric}*+|{numeric}++{sign}")
+    return Detector(name, [f"{sign}{numeric}*+", f"{numeric}++{sign}"])
 
 
 def number_detector(name: str, least_length: int = 3) -> Detector:
     """Matches ``least_length`` or more numeric characters."""
     if least_length < 1:
         raise ValueError("a number detector needs a least length of 1 or more")
-    return Detector(name, f"{_numeric_character()}{{{least_length},}}+")
+    return Detector(name, [f"{_numeric_character()}{{{least_length},}}+"])
 
 
 def any_of(name: str, *components: Detector) -> Detector:
     """Matches whatever one of its components matches."""
-    if not components:
-        raise ValueError("a combined detector needs at least one component")
-    return Detector(name, "|".join(f"(?:{component.pattern})" for component in components))
+    return Detector(name, [pattern for component in components for pattern in component.patterns])
 
 
 def standard_detectors(currencies: str = DEFAULTS.currencies) -> tuple[Detector, ...]:
     currency = currency_detector("[CURRENCY]", currencies)
     number = number_detector("[NUMBER]")
     return currency, number, any_of("[CURRENCY_OR_NUMBER]", currency, number)
+
+
+def count_matches(
+    text: Column, detectors: Sequence[Detector], currencies: str = DEFAULTS.currencies
+) -> Column:
+    """An array with the number of the text's pieces that each detector matches.
+
+    One scan finds the few pieces that start like a match, and only those are put to the detectors.
+    """
+    patterns = dict.fromkeys(part for detector in detectors for part in detector.patterns)
+    likely = pieces(text, currencies, _either(patterns))
+    # As the one element of an array, the scan's result is bound once for all detectors.
+    return F.transform(
+        F.array(likely),
+        lambda found: F.array(*(F.size(F.filter(found, one.matches)) for one in detectors)),
+    )[0]

@@ -1,4 +1,4 @@
-"""Suffix stripping after Porter, "An algorithm for suffix stripping" (1980), with common amendments.
+"""Stemming after Porter, "An algorithm for suffix stripping" (1980), with common amendments.
 
 A word is judged by its shape, which spells each character as ``v`` (vowel) or ``c`` (consonant).
 Digits and letters outside ASCII are consonants.
@@ -85,11 +85,11 @@ def _ends_short(word: str) -> bool:
 
 def _replace_suffix(word: str, replacements: dict[str, str], least_measure: int) -> str:
     """Replace the longest listed suffix, if enough of the word is left before it."""
-    for start in range(max(len(word) - len("ational"), 0), len(word)):
-        if word[start:] in replacements:
-            base = word[:start]
-            return base + replacements[word[start:]] if _measure(base) >= least_measure else word
-    return word
+    if not word.endswith(tuple(replacements)):
+        return word
+    suffix = max(filter(word.endswith, replacements), key=len)
+    base = word.removesuffix(suffix)
+    return base + replacements[suffix] if _measure(base) >= least_measure else word
 
 
 def _singular(word: str) -> str:

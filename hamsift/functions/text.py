@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from hamsift.settings import DEFAULTS
 WHITE_SPACE = (
     r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-# What a word is made of: letters and numbers that are not decimal digits, such as ² or ½.
-_WORD_CHARACTER = r"[\p{L}\p{Nl}\p{No}]"
+# Java looks behind by whole code points only in patterns that hold a letter like this one.
+_LETTER_BEYOND_16_BITS = "\N{LINEAR B SYLLABLE B008 A}"
 
 
 def escaped(characters: str) -> str:
@@ -22,73 +20,20 @@ def escaped(characters: str) -> str:
     return "".join(rf"\x{{{ord(character):X}}}" for character in characters)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` uses it inside array lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _piece_character(currencies: str) -> str:
-    return rf"[\p{{L}}\p{{N}}_{escaped(currencies)}]"
-
-
-def _whole_runs(text: Column, run_character: str, wanted: str) -> Column:
-    """The longest runs of ``run_character`` that match ``wanted`` from end to end."""
-    pattern = f"({wanted})(?!{run_character})|{run_character}++"
-    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+def pieces(text: Column, currencies: str = DEFAULTS.currencies, starting: str = "") -> Column:
+    """The longest runs of letters, numbers, underscores and currency signs, unchanged.
 
-
-def pieces(text: Column, currencies: str = DEFAULTS.currencies) -> Column:
-    """The longest runs of letters, numbers, underscores and currency signs, unchanged."""
-    return F.regexp_extract_all(text, F.lit(_piece_character(currencies) + "++"), 0)
-
-
-def words(text: Column, currencies: str = DEFAULTS.currencies) -> Column:
-    """The lower-cased pieces that look like words: letters with at most one digit among them."""
-    letter = _WORD_CHARACTER
-    shape = f"{letter}++[0-9]?+{letter}*+|[0-9]{letter}++"
-    return _whole_runs(F.lower(text), _piece_character(currencies), shape)
+    With ``starting``, only the runs at whose start that regular expression matches.
+    """
+    character = rf"[\p{{L}}\p{{N}}_{escaped(currencies)}{_LETTER_BEYOND_16_BITS}]"
+    return F.regexp_extract_all(text, F.lit(f"(?<!{character})(?={starting}){character}++"), 0)
 
 
-def letter_words(text: Column) -> Column:
-    """The lower-cased runs between white space that hold nothing but letters."""
-    return _whole_runs(F.lower(text), f"[^{WHITE_SPACE}]", r"\p{L}++")
+def spaced_runs(text: Column) -> Column:
+    """The runs of characters between white space."""
+    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]++"), 0)
 
 
 def word_count(text: Column) -> Column:
     """The size of a text: its number of runs between white space."""
-    return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]++"))
-
-
-def terms(tokens: Column) -> Column:
-    """Every token, then every two neighbouring tokens joined by a space."""
-
-    def with_pairs(items: Column) -> Column:
-        rest = F.slice(items, 2, F.size(items))
-        pairs = F.transform(rest, lambda token, at: F.concat_ws(" ", items[at], token))
-        return F.concat(items, pairs)
-
-    return let(tokens, with_pairs)
-
-
-def tally(items: Column) -> Column:
-    """An array's distinct items with their counts, as structs of ``item`` and ``occurrences``.
-
-    Counting inside the row saves the shuffle that exploding and grouping would take.
-    """
-
-    def run_lengths(ordered: Column) -> Column:
-        ends = F.transform(
-            ordered, lambda item, at: F.when(~item.eqNullSafe(F.get(ordered, at + 1)), at + 1)
-        )
-        return let(
-            F.array_compact(ends),
-            lambda bound: F.transform(
-                bound,
-                lambda end, at: F.struct(
-                    ordered[end - 1].alias("item"),
-                    (end - F.coalesce(F.get(bound, at - 1), F.lit(0))).alias("occurrences"),
-                ),
-            ),
-        )
-
-    return let(F.sort_array(items), run_lengths)
+    return F.array_size(spaced_runs(text))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -16,10 +15,9 @@ from hamsift.functions.measures import exceeds
 from hamsift.functions.vectors import to_lists
 from hamsift.models.parts import LeadingComponents, Model, Part, Selection, Step
 from hamsift.models.sparse import SparseRows
-from hamsift.models.training_set import with_count_vectors
 from hamsift.operators.corpus import with_text
 from hamsift.operators.tokens import Tokenizer
-from hamsift.storage import Location, Output, materialize
+from hamsift.storage import Location, Output
 
 
 def computed_from_counts(
@@ -89,15 +87,10 @@ class Classifier:
 
         Nothing is shuffled, so this works on a stream as well.
         """
-        return self.score_analyzed(self.tokenizer.analyze(with_text(messages)))
-
-    def score_analyzed(self, analyzed: DataFrame) -> DataFrame:
-        counted = with_count_vectors(analyzed, self.feature_names)
-        scores = MemberScores((self.model,))
-        score = computed_from_counts(analyzed.sparkSession, len(self.feature_names), scores)[0]
-        scored = counted.withColumn(self.score_name, score).drop("columns", "counts")
-        predicted = exceeds(F.col(self.score_name), self.model.threshold).alias("predicted")
-        return scored.select(*scored.columns[:-1], predicted, self.score_name)
+        scored = _with_scores([self], messages)
+        score = F.col("scores")[0]
+        predicted = exceeds(score, self.model.threshold)
+        return scored.withColumns({"predicted": predicted, self.score_name: score}).drop("scores")
 
     def write_to(self, folder: Location) -> None:
         self.tokenizer.save(folder / "tokenizer")
@@ -127,26 +120,27 @@ def saved_setting(output: Output) -> Mapping[str, Any] | None:
     return (output.current / "about.json").read_json()["setting"] if output.finished else None
 
 
+def _with_scores(classifiers: Sequence[Classifier], messages: DataFrame) -> DataFrame:
+    """Replace ``message`` by an array of ``scores``; text goes to Python once for all models."""
+    shared = messages.sparkSession.sparkContext.broadcast(
+        [(pa.array(one.feature_names, pa.string()), one.model) for one in classifiers]
+    )
+
+    def scores(features: pa.Array) -> pa.Array:
+        found = [model.score(SparseRows.from_features(features, own)) for own, model in shared.value]
+        return to_lists(np.column_stack(found))
+
+    scored = classifiers[0].tokenizer.analyze(with_text(messages), scores, "array<double>")
+    return scored.drop("matches").withColumnRenamed("features", "scores")
+
+
 def predict_with_all(classifiers: Sequence[Classifier], messages: DataFrame) -> DataFrame:
-    """One row per ``model_name`` and message with ``predicted``; all must share one tokenizer.
-
-    Classifiers that count the same features are applied together, in one pass over the tokens.
-    """
-    analyzed = materialize(classifiers[0].tokenizer.analyze(with_text(messages)))
-    kept = [name for name in messages.columns if name != "message"]
-    alike: dict[tuple[str, ...], list[Classifier]] = {}
-    for classifier in classifiers:
-        alike.setdefault(tuple(classifier.feature_names), []).append(classifier)
-    parts = []
-    for feature_names, group in alike.items():
-        together = MemberScores(tuple(classifier.model for classifier in group))
-        scores = computed_from_counts(messages.sparkSession, len(feature_names), together)
-        name = F.lit([classifier.name for classifier in group])[F.col("pos")]
-        threshold = F.lit([classifier.model.threshold for classifier in group])[F.col("pos")]
-        parts.append(
-            with_count_vectors(analyzed, feature_names)
-            .withColumn("scores", scores)
-            .select(*kept, F.posexplode("scores"))
-            .select(name.alias("model_name"), *kept, exceeds(F.col("col") - threshold).alias("predicted"))
-        )
-    return reduce(DataFrame.union, parts)
+    """``predicted`` and ``score`` by ``model_name`` and message; all must share one tokenizer."""
+    name = F.lit([classifier.name for classifier in classifiers])[F.col("at")]
+    threshold = F.lit([classifier.model.threshold for classifier in classifiers])[F.col("at")]
+    return (
+        _with_scores(classifiers, messages)
+        .select("*", F.posexplode_outer("scores").alias("at", "score"))
+        .withColumns({"model_name": name, "predicted": exceeds(F.col("score") - threshold)})
+        .drop("scores", "at")
+    )

@@ -103,8 +103,12 @@ class _RandomTrees(_GiniTree):
     redraws = True
 
     def candidates(self, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        count, random = math.isqrt(width), np.random.default_rng([self.seed, self.first_tree, level])
-        chosen = np.argpartition(random.random((self.trees, width)), count - 1)[:, :count]
+        count = math.isqrt(width)
+        random = np.random.default_rng([self.seed, self.first_tree, level])
+        draws = random.random((self.trees, 1 + count))
+        # Sorted draws, each moved up by its rank, all differ; turning them favours no feature.
+        apart = np.sort(draws[:, 1:] * (width - count + 1)).astype(int) + np.arange(count)
+        chosen = (apart + (draws[:, :1] * width).astype(int)) % width
         return np.repeat(np.arange(self.trees), count), chosen.ravel()
 
     def sums(self, view: View, tree: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

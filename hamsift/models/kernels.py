@@ -19,7 +19,7 @@ from hamsift.models.passes import Passes, Setting, Sums, TrainingMatrix, Trials,
 from hamsift.models.sparse import Inputs, SparseRows
 
 LANDMARKS = 512
-_TOLERANCE = 0.005
+_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,11 +46,13 @@ class Gaussian(Part):
 
 @dataclass(frozen=True, eq=False)
 class Power(Part):
+    """Raises to a ``degree`` of 2 or more; multiplying is much faster than a general power."""
+
     degree: int
 
     def __call__(self, products: np.ndarray) -> np.ndarray:
-        result = products.copy()
-        for _ in range(self.degree - 1):
+        result = products * products
+        for _ in range(self.degree - 2):
             result *= products
         return result
 

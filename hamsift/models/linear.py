@@ -23,8 +23,10 @@ LOG, HINGE = "log", "hinge"
 MOST_EPOCHS = 1000
 LEAST_GAIN = 0.001
 
+_TOLERANCE = 5e-4
 _MEMORY = 10
 _RETRIES = 3
+_NEGLIGIBLE_LOSS = 0.01
 # About the second derivative of the loss in a fitted model; it only scales the steps.
 _CURVATURE = 0.1
 
@@ -116,9 +118,11 @@ class _Lbfgs:
 class _Run:
     """One model in training. Stepping in centred and scaled coordinates saves many epochs."""
 
-    def __init__(self, problem: Problem, alpha: float, moments: Sums, tolerance: float | None):
+    def __init__(
+        self, problem: Problem, alpha: float, moments: Sums, tolerance: float, validates: bool
+    ) -> None:
         rows, sums, squares = moments
-        self.basis, self.alpha, self.tolerance = problem.basis, alpha, tolerance
+        self.basis, self.alpha, self.validates = problem.basis, alpha, validates
         self.mean = sums / max(rows, 1)
         variance = np.maximum(squares / max(rows, 1) - self.mean**2, 0)
         self.scale = np.append(_CURVATURE * variance + alpha, _CURVATURE) ** -0.5
@@ -126,9 +130,8 @@ class _Run:
         if problem.start:
             self.start = np.append(problem.start.coefficients, problem.start.intercepts)
         self.search = _Lbfgs(len(self.scale))
-        self.stopping = EarlyStopping(MOST_EPOCHS, LEAST_GAIN)
-        if tolerance is not None:
-            self.stopping = EarlyStopping(MOST_EPOCHS, tolerance, patience=3)
+        self.validation = EarlyStopping(MOST_EPOCHS, LEAST_GAIN)
+        self.objective = EarlyStopping(MOST_EPOCHS, tolerance, patience=3)
         self.kept = self.state = self.trial()
         self.measured: tuple[float, ...] = ()
         self.failures = 0
@@ -155,11 +158,16 @@ class _Run:
         # A step that went too far is retried shorter within the same epoch.
         if is_start or 0 < self.failures < _RETRIES:
             return
-        watched = self.measured[-1] if self.tolerance is None else np.log(self.search.value + 1e-9)
-        self.trace.append(Epoch(*self.measured, self.stopping.record(watched)))
-        if self.trace[-1].improved:
+        self.objective.record(np.log(self.search.value + _NEGLIGIBLE_LOSS))
+        improved = not self.validates or self.validation.record(self.measured[-1])
+        self.trace.append(Epoch(*self.measured, improved))
+        if improved:
             self.kept = self.state
 
+    @property
+    def done(self) -> bool:
+        return self.validation.done or self.objective.done
+
 
 def _moments(view: View, basis: np.ndarray | None) -> Sums:
     inputs = view.inputs if basis is None else view.inputs @ basis
@@ -194,21 +202,22 @@ def fit_linear(
     matrix: TrainingMatrix,
     problems: Sequence[Problem],
     loss: str,
+    tolerance: float,
     balanced: bool = True,
-    tolerance: float | None = None,
+    stop_early: bool = False,
 ) -> list[Solution]:
     """Minimise mean loss plus ``alpha / 2`` times the squared coefficients, for all problems.
 
-    Without a ``tolerance``, the validation rows are held out, training stops when their loss
-    stalls, and the best state is kept. With one, all rows train until the objective stops falling
-    by that share of itself.
+    A model is done when three epochs lower its objective by less than the share ``tolerance``. With
+    ``stop_early``, the validation rows are held out, it is also done when their loss stalls for
+    five epochs, and its best state is kept.
     """
     class_weights = matrix.class_weights if balanced else np.ones(2)
-    gradients = _Gradients(loss, class_weights, validates=tolerance is None)
+    gradients = _Gradients(loss, class_weights, stop_early)
     with Passes(matrix, [problem.fit for problem in problems]) as passes:
         moments = passes.sum(_moments, {at: problem.basis for at, problem in enumerate(problems)})
         runs = [
-            [_Run(problem, alpha, moments[at], tolerance) for alpha in problem.alphas]
+            [_Run(problem, alpha, moments[at], tolerance, stop_early) for alpha in problem.alphas]
             for at, problem in enumerate(problems)
         ]
         while active := _unfinished(runs):
@@ -230,7 +239,7 @@ def fit_linear(
 
 
 def _unfinished(runs: Sequence[Sequence[_Run]]) -> dict[int, list[_Run]]:
-    going = ([run for run in own if not run.stopping.done] for own in runs)
+    going = ([run for run in own if not run.done] for own in runs)
     return {at: own for at, own in enumerate(going) if own}
 
 
@@ -239,10 +248,12 @@ def learn_linear(
 ) -> list[Model]:
     """Class-balanced, early-stopped models for settings of ``alpha``."""
     problems = [Problem(fit, [setting["alpha"] for setting in own]) for fit, own in trials]
-    return [solution.model for solution in fit_linear(matrix, problems, loss)]
+    solved = fit_linear(matrix, problems, loss, _TOLERANCE, stop_early=True)
+    return [solution.model for solution in solved]
 
 
 def continue_linear(matrix: TrainingMatrix, fit: Fit, start: Linear, alpha: float) -> Model:
     """Go on from a saved predictor on new rows, under the loss that it was trained with."""
     loss = LOG if start.score_name == "probability" else HINGE
-    return fit_linear(matrix, [Problem(fit, [alpha], start=start)], loss)[0].model
+    problem = Problem(fit, [alpha], start=start)
+    return fit_linear(matrix, [problem], loss, _TOLERANCE, stop_early=True)[0].model

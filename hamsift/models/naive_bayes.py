@@ -21,7 +21,7 @@ from hamsift.models.linear import Linear
 from hamsift.models.parts import Model, Selection
 from hamsift.models.training_set import TrainingSet
 from hamsift.operators.corpus import usable
-from hamsift.operators.features import INTERCEPT, NO_FOLD, feature_list
+from hamsift.operators.features import INTERCEPT, NO_FOLD, feature_counts
 from hamsift.operators.tokens import Tokenizer
 from hamsift.sizing import broadcast_if_small, collect_bounded
 from hamsift.storage import Output, materialize, read_tables
@@ -38,11 +38,6 @@ def empty_counts(features: DataFrame, folds: int = 0) -> DataFrame:
     return features.select(*_KEY).union(intercepts).selectExpr("*", "0L AS ham", "0L AS spam")
 
 
-def _occurrences(analyzed: DataFrame, *keys: str | Column) -> DataFrame:
-    names = F.explode(F.array_append(feature_list(), INTERCEPT))
-    return analyzed.select(*keys, names.alias("feature_name"))
-
-
 def add_rows(counts: DataFrame, analyzed: DataFrame, times: Column | None = None) -> DataFrame:
     """Count labelled rows into every fit that does not leave out their ``fold``.
 
@@ -51,10 +46,10 @@ def add_rows(counts: DataFrame, analyzed: DataFrame, times: Column | None = None
     fold = F.col("fold") if "fold" in analyzed.columns else F.lit(0)
     times = F.lit(1) if times is None else times
     added = (
-        _occurrences(analyzed, "is_spam", fold.alias("fold"), times.alias("times"))
+        feature_counts(analyzed, "is_spam", fold.alias("fold"), times.alias("times"))
         .join(broadcast_if_small(counts.select(*_KEY)), "feature_name")
         .where("fold != left_out")
-        .selectExpr(*_KEY, "times * (1L - is_spam)", "times * bigint(is_spam)")
+        .selectExpr(*_KEY, "occurrences * times * (1 - is_spam)", "occurrences * times * is_spam")
     )
     sums = F.sum("ham").alias("ham"), F.sum("spam").alias("spam")
     return counts.union(added).groupBy(*_KEY).agg(*sums)
@@ -101,24 +96,24 @@ def log_odds_per_occurrence(counts: DataFrame) -> DataFrame:
     return counts.select("left_out", "feature_name", weight.alias("weight"))
 
 
+def _verdicts(analyzed: DataFrame, counts: DataFrame, left_out: Column) -> DataFrame:
+    """Each row's ``predicted`` label under the fit that ``left_out`` names for it."""
+    weights = log_odds_per_occurrence(counts).withColumn(
+        "feature_count", F.expr("int(count(*) OVER (PARTITION BY left_out) - 1)")
+    )
+    return (
+        feature_counts(analyzed, "message_id", "is_spam", left_out.alias("left_out"))
+        .join(broadcast_if_small(materialize(weights)), ["left_out", "feature_name"])
+        .groupBy("left_out", "feature_count", "message_id", "is_spam")
+        .agg(measures.exceeds(F.expr("sum(occurrences * weight)")).alias("predicted"))
+    )
+
+
 def cross_validate(data: TrainingSet) -> DataFrame:
     """Outcomes and F0.5 of each fold under the model of the other folds, all in two passes."""
-    weights = materialize(
-        log_odds_per_occurrence(count_training_set(data))
-        .where(F.col("left_out") != NO_FOLD)
-        .selectExpr(
-            "left_out AS fold",
-            "feature_name",
-            "weight",
-            "int(count(*) OVER (PARTITION BY left_out) - 1) AS feature_count",
-        )
-    )
     return (
-        _occurrences(data.analyzed, "message_id", "is_spam", "fold")
-        .join(broadcast_if_small(weights), ["fold", "feature_name"])
-        .groupBy("fold", "feature_count", "message_id", "is_spam")
-        .agg(measures.exceeds(F.sum("weight")).alias("predicted"))
-        .groupBy("fold", "feature_count")
+        _verdicts(data.analyzed, count_training_set(data), F.col("fold"))
+        .groupBy(F.col("left_out").alias("fold"), "feature_count")
         .agg(*measures.outcome_counts())
         .withColumn("spam_f05", measures.f05())
         .withColumn("mean_f05", F.avg("spam_f05").over(Window.partitionBy()))
@@ -143,10 +138,10 @@ def train(data: TrainingSet, output: Output) -> Classifier:
         log.warning("naive Bayes cannot score with %d ham and %d spam rows", *data.class_rows)
     counts = count_training_set(data).where(F.col("left_out") == NO_FOLD)
     with output.new_version() as version:
-        classifier = _as_classifier((version / "counts").write_table(counts), data.tokenizer)
-        scored = classifier.score_analyzed(data.analyzed)
-        (accuracy,) = scored.selectExpr("avg(double(predicted = is_spam))").first()
-        classifier = replace(classifier, report={"training_accuracy": accuracy})
+        counts = (version / "counts").write_table(counts)
+        verdicts = _verdicts(data.analyzed, counts, F.lit(NO_FOLD))
+        report = verdicts.selectExpr("avg(double(predicted = is_spam)) AS training_accuracy").first()
+        classifier = replace(_as_classifier(counts, data.tokenizer), report=report.asDict())
         classifier.write_to(version)
     return classifier
 

@@ -7,8 +7,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_GATHERED_VALUES = 1 << 17
+_GATHERED_VALUES = 1 << 15
 
 
 def _starts(lengths: np.ndarray) -> np.ndarray:
@@ -30,6 +31,21 @@ class SparseRows:
         flat_columns = columns.flatten().to_numpy().astype(np.intp)
         return cls(_starts(lengths), flat_columns, values.flatten().to_numpy(), width)
 
+    @classmethod
+    def from_features(cls, features: pa.ListArray, names: pa.Array) -> SparseRows:
+        """The counts of the named features, from lists of ``name`` and ``occurrences``."""
+        found, counts = features.flatten().flatten()
+        columns = pc.index_in(found, names).fill_null(-1).to_numpy().astype(np.intp)
+        starts = _starts(features.value_lengths().to_numpy())
+        return cls._without_unknown(starts, columns, counts.to_numpy().astype(float), len(names))
+
+    @classmethod
+    def _without_unknown(
+        cls, starts: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int
+    ) -> SparseRows:
+        kept = np.flatnonzero(columns >= 0)
+        return cls(kept.searchsorted(starts), columns[kept], values[kept], width)
+
     @classmethod
     def of(cls, inputs: Inputs) -> SparseRows:
         """The rows themselves, or a dense matrix with every cell as an entry, zeros too."""
@@ -48,7 +64,7 @@ class SparseRows:
 
     @cached_property
     def lengths(self) -> np.ndarray:
-        return np.diff(self.starts)
+        return self.starts[1:] - self.starts[:-1]
 
     @cached_property
     def rows(self) -> np.ndarray:
@@ -97,10 +113,7 @@ class SparseRows:
     def only_columns(self, columns: np.ndarray) -> SparseRows:
         position = np.full(self.width, -1)
         position[columns] = np.arange(len(columns))
-        renumbered = position[self.columns]
-        kept = renumbered >= 0
-        starts = _starts(kept)[self.starts]
-        return SparseRows(starts, renumbered[kept], self.values[kept], len(columns))
+        return self._without_unknown(self.starts, position[self.columns], self.values, len(columns))
 
     def dense(self) -> np.ndarray:
         matrix = np.zeros(self.shape, self.values.dtype)

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.models.linear import LOG, Linear, Problem, fit_linear
 from hamsift.models.parts import Selection, UnitTfIdf
 from hamsift.models.passes import Fit, TrainingMatrix, deal_out
+from hamsift.models.sparse import SparseRows
 from hamsift.operators.corpus import is_usable, require_message_columns
-from hamsift.operators.features import NO_FOLD, best_detector, feature_list, fit_features
+from hamsift.operators.features import NO_FOLD, best_detector, fit_features
 from hamsift.operators.splits import VALIDATION, stratified_fold, stratified_subset
 from hamsift.operators.tokens import Tokenizer
 from hamsift.settings import DEFAULTS, Settings
@@ -22,18 +23,22 @@ from hamsift.sizing import collect_bounded
 from hamsift.storage import materialize, stage
 
 SELECTION_ALPHA = 1e-4
-_SELECTION_TOLERANCE = 1e-4
+_SELECTION_TOLERANCE = 5e-4
 
 
 def with_count_vectors(analyzed: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    """Replace ``tokens`` and ``matches`` by sparse ``columns`` and ``counts``, with no shuffle."""
-    vectorizer = CountVectorizerModel.from_vocabulary(list(feature_names), "listed", "vector")
-    vector = F.unwrap_udt("vector")
-    return (
-        vectorizer.transform(analyzed.withColumn("listed", feature_list()))
-        .withColumns({"columns": vector["indices"], "counts": vector["values"]})
-        .drop("tokens", "matches", "listed", "vector")
-    )
+    """Replace the analysis by sparse ``columns`` and ``counts`` of the named features."""
+    names = analyzed.sparkSession.sparkContext.broadcast(pa.array(feature_names, pa.string()))
+
+    @F.arrow_udf("columns array<int>, counts array<double>")
+    def vector(features: pa.Array) -> pa.Array:
+        rows = SparseRows.from_features(features, names.value)
+        parts = rows.columns.astype(np.int32), rows.values
+        lists = [pa.ListArray.from_arrays(rows.starts.astype(np.int32), part) for part in parts]
+        return pa.StructArray.from_arrays(lists, ["columns", "counts"])
+
+    vectorized = analyzed.withColumn("vector", vector.asNondeterministic()("features"))
+    return vectorized.select("*", "vector.*").drop("features", "matches", "vector")
 
 
 def strong_columns(selector: Linear) -> np.ndarray:
@@ -81,16 +86,24 @@ class TrainingSet:
 
     @cached_property
     def analyzed(self) -> DataFrame:
-        """``message_id``, ``is_spam``, ``fold``, ``tokens`` and ``matches`` of every row."""
+        """``message_id``, ``is_spam``, ``fold``, ``matches`` and ``features`` of every row."""
         rows = self._tokenized.drop("usable")
         fold = stratified_fold(rows, self.folds) if self.folds else F.lit(0)
         return rows.withColumn("fold", fold)
 
+    @property
+    def rows_without(self) -> dict[int, int]:
+        """How many rows remain without each fold, starting with ``NO_FOLD``."""
+        size, remaining = sum(self.class_rows), {}
+        for fold in range(self.folds):
+            remaining[fold] = size - sum(len(range(fold, n, self.folds)) for n in self.class_rows)
+        return {NO_FOLD: size, **remaining}
+
     @cached_property
     def features(self) -> DataFrame:
         """The features by fold left out; the detector is chosen once, on all rows."""
         detector = best_detector(self.analyzed, self.tokenizer.detectors)
-        return materialize(fit_features(self.analyzed, detector, self.folds))
+        return materialize(fit_features(self.analyzed, self.rows_without, detector))
 
     @cached_property
     def _idf(self) -> dict[int, dict[str, float]]:
@@ -124,15 +137,13 @@ class TrainingSet:
         position = {name: at for at, name in enumerate(self.feature_names)}
         fits = []
         for left_out, idf in self._idf.items():
-            rows = sum(self.class_rows)
-            if left_out != NO_FOLD:
-                rows -= sum(len(range(left_out, count, self.folds)) for count in self.class_rows)
             own = Selection(np.array([position[name] for name in idf]))
-            fits.append(Fit(left_out, rows, len(idf), (own, UnitTfIdf(np.array([*idf.values()])))))
+            steps = own, UnitTfIdf(np.array([*idf.values()]))
+            fits.append(Fit(left_out, self.rows_without[left_out], len(idf), steps))
         return fits
 
     def selectors(self, alpha: float = SELECTION_ALPHA) -> list[Linear]:
         """For each fit, the unweighted logistic regression by which its features are selected."""
         problems = [Problem(fit, [alpha]) for fit in self.fits]
-        solved = fit_linear(self.matrix, problems, LOG, False, _SELECTION_TOLERANCE)
+        solved = fit_linear(self.matrix, problems, LOG, _SELECTION_TOLERANCE, balanced=False)
         return [solution.model.predictor for solution in solved]

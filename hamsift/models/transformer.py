@@ -171,7 +171,7 @@ class TransformerClassifier:
     def train(
         cls, dataset: DataFrame, encoder: SequenceEncoder, checkpoints: Output, schedule: Schedule
     ) -> TransformerClassifier:
-        shape = Architecture(encoder.vocabulary.count(), encoder.max_tokens)
+        shape = Architecture(len(encoder.ids), encoder.max_tokens)
         network, history = fit_network(dataset, shape, checkpoints, schedule)
         return cls(encoder, network, {"schedule": asdict(schedule), "epochs": history})
 
@@ -210,7 +210,7 @@ class TransformerClassifier:
     def score(self, messages: DataFrame) -> DataFrame:
         """Replace ``message`` by ``predicted``, ``probability``, ``logits`` and ``embedding``.
 
-        The embedding is the start token's last hidden state. Other columns must identify the row.
+        The embedding is the start token's last hidden state.
         """
         return self._run(self.encoder.encode(with_text(messages)), position=0)
 

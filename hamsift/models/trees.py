@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from hamsift.models.sparse import Inputs, SparseRows
 BINS = 32
 
 _BATCH_ROWS = 10_000
-_ROUTED_AT_ONCE = 1 << 16
+_ROUTED_AT_ONCE = 1 << 13
 _HISTOGRAM = "grove int, cell array<bigint>, first array<double>, second array<double>"
 
 
@@ -74,23 +75,29 @@ class Routes(NamedTuple):
 
     def leaves_of(self, inputs: SparseRows) -> np.ndarray:
         """The leaf of every row, as a matrix of trees by rows."""
+        shape = self.level.searchsorted(1), len(inputs)
+        return self.descend(inputs, *np.indices(shape).reshape(2, -1)).reshape(shape)
+
+    def descend(self, inputs: SparseRows, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The leaf of each given row in the given tree.
+
+        Rows start from the root in every pass, which spares storing a leaf per row and tree.
+        """
         bounds = np.flatnonzero(np.diff(self.level, append=self.level[-1] + 1)) + 1
-        trees, size = bounds[0], len(self.level)
-        used, column = np.unique(self.feature, return_inverse=True)
-        bins = inputs.T[used].dense().ravel()
-        leaves = np.repeat(np.arange(trees), len(inputs)).reshape(trees, len(inputs))
-        stride = max(_ROUTED_AT_ONCE // max(len(inputs), 1), 1)
-        start, child = np.zeros((2, size), int)
-        limit, rows = np.full(size, BINS, np.uint8), np.arange(len(inputs))
-        for first, last in zip(bounds, bounds[1:]):
-            split = self.parent[first:last]
-            start[split], limit[split] = column[first:last] * len(inputs), self.bin[first:last]
-            child[split] = np.arange(first, last)
-            for at in range(0, trees, stride):
-                some = leaves[at : at + stride]
-                moving = np.flatnonzero(bins.take(start.take(some) + rows) > limit.take(some))
-                some.put(moving, child.take(some.take(moving)))
-            limit[split] = BINS
+        is_used = np.bincount(self.feature) > 0
+        bins = inputs.T[np.flatnonzero(is_used)].dense().ravel()
+        # A question holds where its feature starts in the bins, and in its last byte the threshold.
+        asked = ((np.cumsum(is_used) - 1) * len(inputs) << 8)[self.feature] | self.bin
+        question, child, leaves = np.full(len(asked), BINS), np.zeros(len(asked), int), tree.copy()
+        for first, last in pairwise(bounds):
+            split = self.parent[first:last].astype(np.intp)
+            question[split], child[split] = asked[first:last], np.arange(first, last)
+            for at in range(0, len(leaves), _ROUTED_AT_ONCE):
+                some, rows = leaves[at : at + _ROUTED_AT_ONCE], row[at : at + _ROUTED_AT_ONCE]
+                own = question[some]
+                moving = (bins[(own >> 8) + rows] > own.astype(np.uint8)).nonzero()
+                some[moving] = child[some[moving]]
+            question[split] = BINS
         return leaves
 
 
@@ -193,9 +200,20 @@ def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=-1))
 
 
+def _only(wanted: np.ndarray, *arrays: np.ndarray) -> Sequence[np.ndarray]:
+    positions = np.flatnonzero(wanted)
+    return arrays if len(positions) == len(wanted) else [array[positions] for array in arrays]
+
+
 def _by_cell(cells: np.ndarray, *sums: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(cells)
-    cells = cells[order]
+    position_bits = len(cells).bit_length()
+    if int(cells.max(initial=0)).bit_length() + position_bits < 64:
+        # Sorting values that carry their position is several times faster than sorting positions.
+        packed = np.sort(cells << position_bits | np.arange(len(cells)))
+        cells, order = packed >> position_bits, packed & ((1 << position_bits) - 1)
+    else:
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order]
     starts = _run_starts(cells)
     return [cells[starts], *(np.add.reduceat(part[order], starts, dtype=float) for part in sums)]
 
@@ -211,12 +229,16 @@ def _histogram(view: View, level: _Level) -> list[np.ndarray]:
     open_no[level.leaves] = np.arange(len(level.leaves))
     trees, features = level.recipe.candidates(level.number, level.width)
     entries = view.inputs.T[features]
-    tree = np.repeat(trees, entries.lengths)
-    leaf = open_no[level.routes.leaves_of(view.inputs).take(tree * len(view) + entries.columns)]
-    first, second = level.recipe.sums(view, tree, entries.columns)
-    counted = np.flatnonzero((leaf >= 0) & ((first != 0) | (second != 0)))
-    cells = (leaf[counted] * level.width + features[entries.rows[counted]]) * BINS
-    return _by_cell(cells + entries.values[counted], first[counted], second[counted])
+    tree, row = np.repeat(trees, entries.lengths), entries.columns
+    cells = np.repeat(features * BINS, entries.lengths) + entries.values
+    first, second = level.recipe.sums(view, tree, row)
+    seen = (first != 0) | (second != 0)
+    tree, row, cells, first, second = _only(seen, tree, row, cells, first, second)
+    if len(row) < level.recipe.trees * len(view):
+        leaf = open_no[level.routes.descend(view.inputs, tree, row)]
+    else:
+        leaf = open_no[level.routes.leaves_of(view.inputs)].take(tree * len(view) + row)
+    return _by_cell(*_only(leaf >= 0, leaf * (level.width * BINS) + cells, first, second))
 
 
 def _best_splits(level: _Level, cells: np.ndarray, sums: np.ndarray) -> Grove:

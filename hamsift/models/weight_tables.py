@@ -54,7 +54,7 @@ def score_all(
     probability = F.when(F.col("model_name") == PROBABILISTIC, sigmoid(F.col("margin")))
     analyzed = tokenizer.analyze(with_text(messages).select(*keys, "message"))
     return (
-        feature_counts(analyzed, *keys, intercept=True)
+        feature_counts(analyzed, *keys)
         .join(broadcast_if_small(known), "feature_name")
         .groupBy("model_name", *keys)
         .agg((ratio(weighted, length, 0.0) + intercept).alias("margin"))

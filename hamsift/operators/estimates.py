@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.functions.text import terms
 from hamsift.operators.corpus import usable
 from hamsift.operators.profiling import message_sizes
 from hamsift.session import ship_package
@@ -53,7 +52,7 @@ def duplicate_share(messages: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary_size(tokenized: DataFrame) -> DataFrame:
+def vocabulary_size(counted: DataFrame) -> DataFrame:
     """The exact number of one-word and two-word terms, and about how many different ones."""
     per_length = []
     for term_words, condition in ((1, ~F.col("is_pair")), (2, F.col("is_pair"))):
@@ -61,27 +60,27 @@ def vocabulary_size(tokenized: DataFrame) -> DataFrame:
         per_length.append(
             F.struct(
                 F.lit(term_words).alias("term_words"),
-                F.count_if(condition).alias("occurrences"),
+                F.zeroifnull(F.sum(F.when(condition, F.col("occurrences")))).alias("occurrences"),
                 F.hll_sketch_estimate(sketch).alias("distinct_terms"),
             )
         )
     return (
-        tokenized.select(F.explode(terms(F.col("tokens"))).alias("term"))
-        .selectExpr("contains(term, ' ') AS is_pair", "xxhash64(term) AS digest")
+        counted.select(F.inline("terms"))
+        .selectExpr("contains(name, ' ') AS is_pair", "xxhash64(name) AS digest", "occurrences")
         .agg(F.array(*per_length).alias("lengths"))
         .select(F.inline("lengths"))
     )
 
 
 def frequent_terms(
-    tokenized: DataFrame, rows: int, share: float = 0.001, error: float = 0.0002
+    counted: DataFrame, rows: int, share: float = 0.001, error: float = 0.0002
 ) -> DataFrame:
     """Every term in at least ``share`` of the ``rows`` messages, and none below ``share - error``.
 
     Tasks count stretches of messages and pass on only the terms in more than ``error`` of a stretch.
     So the long tail is never shuffled, and no count falls short by more than ``error * rows``.
     """
-    ship_package(tokenized.sparkSession)
+    ship_package(counted.sparkSession)
 
     def common_in(stretch: list[pa.Array], messages: int) -> pa.RecordBatch:
         counts = pc.value_counts(pa.chunked_array(stretch, pa.string()))
@@ -99,7 +98,7 @@ def frequent_terms(
         yield common_in(stretch, messages)
 
     return (
-        tokenized.select(F.array_distinct(terms(F.col("tokens"))).alias("terms"))
+        counted.select("terms.name")
         .mapInArrow(count_stretches, "term string, doc_freq bigint")
         .groupBy("term")
         .agg(F.sum("doc_freq").alias("doc_freq_estimate"))

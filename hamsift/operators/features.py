@@ -6,12 +6,11 @@ as many features as an average message has terms, however many messages there ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hamsift.functions import text
 from hamsift.functions.detectors import Detector
 from hamsift.functions.measures import NAN
 from hamsift.sizing import broadcast_if_small
@@ -29,23 +28,9 @@ def smoothed_idf(doc_freq: Column, rows: Column) -> Column:
     return F.ln((1 + rows) / (1 + doc_freq)) + 1
 
 
-def feature_list() -> Column:
-    """Of an analyzed message: the name of every feature, as often as it occurs."""
-    terms = F.transform(text.terms(F.col("tokens")), lambda term: F.concat(F.lit(TERM_PREFIX), term))
-    matches = F.expr(
-        "flatten(transform(map_entries(matches), "
-        f"match -> array_repeat(concat('{DETECTOR_PREFIX}', match.key), match.value)))"
-    )
-    return F.concat(terms, matches)
-
-
-def feature_counts(analyzed: DataFrame, *keys: str, intercept: bool = False) -> DataFrame:
-    """One row per message and ``feature_name`` with its ``occurrences``, without a shuffle.
-
-    With ``intercept``, every message also has that feature once, so none is lost in a join.
-    """
-    names = F.array_append(feature_list(), INTERCEPT) if intercept else feature_list()
-    return analyzed.select(*keys, F.inline(text.tally(names)).alias("feature_name", "occurrences"))
+def feature_counts(analyzed: DataFrame, *keys: str | Column) -> DataFrame:
+    """One row per message and ``feature_name`` with its ``occurrences``, the intercept included."""
+    return analyzed.select(*keys, F.inline_outer("features").alias("feature_name", "occurrences"))
 
 
 def rank_detectors(matched: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -54,14 +39,13 @@ def rank_detectors(matched: DataFrame, detectors: Sequence[Detector]) -> DataFra
     The greatest chi-squared score is ``selected``; NaN ranks lowest and ties go to the later one.
     """
     sums = []
-    for detector in detectors:
-        count = F.col("matches")[detector.name]
+    for at, detector in enumerate(detectors):
         sums.append(
             F.struct(
                 F.lit(detector.name).alias("detector"),
-                F.count_if(count > 0).alias("doc_freq"),
-                F.zeroifnull(F.sum(count * (1 - F.col("is_spam")))).alias("in_ham"),
-                F.zeroifnull(F.sum(count * F.col("is_spam"))).alias("in_spam"),
+                F.expr(f"count_if(matches[{at}] > 0) AS doc_freq"),
+                F.expr(f"zeroifnull(sum(matches[{at}] * (1 - is_spam))) AS in_ham"),
+                F.expr(f"zeroifnull(sum(matches[{at}] * is_spam)) AS in_spam"),
             )
         )
     totals = matched.agg(
@@ -93,34 +77,33 @@ def best_detector(matched: DataFrame, detectors: Sequence[Detector]) -> str:
     return rank_detectors(matched, detectors).where("selected").first().detector
 
 
-def fit_features(analyzed: DataFrame, detector: str | None = None, folds: int = 0) -> DataFrame:
-    """Learn ``feature_name``, ``doc_freq`` and ``idf``, with ``left_out`` equal to ``NO_FOLD``.
+def fit_features(
+    analyzed: DataFrame, rows_without: Mapping[int, int], detector: str | None = None
+) -> DataFrame:
+    """Learn ``feature_name``, ``doc_freq`` and ``idf`` for each ``left_out`` fold, in one pass.
 
-    Terms stay if they occur in between a thousandth and a half of the messages; the detector always
-    stays. With ``folds``, the same pass also learns the features without each ``fold`` in turn.
+    ``rows_without`` tells how many messages remain without each such fold, or ``NO_FOLD``. Terms
+    stay if they occur in between a thousandth and a half of them; the detector always stays.
     """
-    left_out = [NO_FOLD, *range(folds)]
-    if not folds:
-        analyzed = analyzed.withColumn("fold", F.lit(0))
-    counted = [F.expr(f"count_if(fold != {fold}) AS in_{at}") for at, fold in enumerate(left_out)]
-    per_fit = ", ".join(
-        f"{fold}, {rows}L, in_{at}"
-        for at, (fold, rows) in enumerate(zip(left_out, analyzed.agg(*counted).first()))
+    name = F.col("feature_name")
+    is_detector = name == DETECTOR_PREFIX + detector if detector else F.lit(False)
+    occurring = feature_counts(analyzed, "fold").drop("occurrences")
+    if detector:
+        # A row without a fold counts nowhere, but lists the detector even if it never matches.
+        one_row = analyzed.sparkSession.range(1, numPartitions=1)
+        occurring = occurring.union(one_row.select(F.lit(None), F.lit(DETECTOR_PREFIX + detector)))
+    fits = ", ".join(
+        f"named_struct('left_out', {fold}, 'n', {rows}L, 'doc_freq', count_if(fold != {fold}))"
+        for fold, rows in rows_without.items()
     )
-    unstack = F.expr(f"stack({len(left_out)}, {per_fit}) AS (left_out, all_rows, doc_freq)")
-    features = (
-        analyzed.select("fold", F.explode(F.array_distinct(text.terms(F.col("tokens")))))
-        .groupBy("col")
-        .agg(*counted)
-        .select(F.concat(F.lit(TERM_PREFIX), "col").alias("feature_name"), unstack)
-        .where("doc_freq > 0 AND 1000 * doc_freq >= all_rows AND 2 * doc_freq <= all_rows")
+    is_telling = F.expr("doc_freq > 0 AND 1000 * doc_freq >= n AND 2 * doc_freq <= n")
+    return (
+        occurring.groupBy(name)
+        .agg(F.expr(f"array({fits}) AS fits"))
+        .select(name, F.inline_outer("fits"))
+        .where(is_detector | (name.startswith(TERM_PREFIX) & is_telling))
+        .select("left_out", name, "doc_freq", smoothed_idf(F.col("doc_freq"), F.col("n")).alias("idf"))
     )
-    if detector:
-        matching = analyzed.where(F.col("matches")[detector] > 0).agg(*counted)
-        name = F.lit(DETECTOR_PREFIX + detector).alias("feature_name")
-        features = features.unionByName(matching.select(name, unstack))
-    idf = smoothed_idf(F.col("doc_freq"), F.col("all_rows"))
-    return features.select("left_out", "feature_name", "doc_freq", idf.alias("idf"))
 
 
 def describe(analyzed: DataFrame, features: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hamsift.functions.text import letter_words, word_count
+from hamsift.functions.text import spaced_runs, word_count
 from hamsift.operators.corpus import usable, without_repeats
 from hamsift.operators.ordering import top_places
 from hamsift.sizing import broadcast_if_small
@@ -21,8 +21,10 @@ def flag_english(
 ) -> DataFrame:
     """Count each message's all-letter words, and those among the distinct ``english`` words."""
     known = broadcast_if_small(english.withColumn("known", F.lit(True)))
+    runs = F.explode_outer(spaced_runs(F.lower("message")))
     return (
-        messages.select(*keys, F.explode_outer(letter_words(F.col("message"))).alias("word"))
+        messages.select(*keys, runs.alias("run"))
+        .withColumn("word", F.when(F.col("run").rlike(r"\A\p{L}++\z"), F.col("run")))
         .join(known, "word", "left")
         .groupBy(*keys)
         .agg(

@@ -1,55 +1,58 @@
-"""From message text to stemmed tokens and detector matches, without a shuffle."""
+"""From message text to stemmed tokens and counted features, without a shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+import re
+from collections.abc import Callable, Container, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.functions import text
-from hamsift.functions.detectors import Detector, standard_detectors
+from hamsift.functions.detectors import Detector, count_matches, standard_detectors
 from hamsift.functions.stemming import stem
+from hamsift.functions.text import pieces
+from hamsift.functions.token_batch import TokenBatch
+from hamsift.operators.features import DETECTOR_PREFIX, INTERCEPT, TERM_PREFIX
 from hamsift.session import ship_package
 from hamsift.settings import DEFAULTS
 from hamsift.sizing import collect_if_small
 from hamsift.sources.word_lists import NAMES, STOPWORDS, words_of
 from hamsift.storage import Location, materialize
 
+# A word: letters, or numbers such as ² and ½, with at most one digit anywhere among them.
+_WORD = re.compile(r"(?![0-9]\Z)[^\W\d_]*+[0-9]?[^\W\d_]*+")
+_COUNTED = "array<struct<name: string, occurrences: bigint>>"
 
-def _translate(lists: pa.ListArray, translation: Callable[[str], str | None]) -> pa.ListArray:
-    """Replace each word, leaving out those that give None; Python sees a batch's words once."""
-    coded = lists.flatten().dictionary_encode()
-    distinct = pa.array(map(translation, coded.dictionary.to_pylist()), pa.string())
-    translated = distinct.take(coded.indices)
-    kept_before = np.r_[0, np.cumsum(translated.is_valid().to_numpy(zero_copy_only=False))]
-    bounds = np.r_[0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())]
-    return pa.ListArray.from_arrays(kept_before[bounds].astype(np.int32), translated.drop_null())
 
+@dataclass(frozen=True)
+class WordRules:
+    """How a task cuts texts and judges their pieces."""
 
-def _translated(words: Column, dropped: Broadcast | None, stemmed: bool) -> Column:
-    @F.arrow_udf("array<string>")
-    def translate(lists: pa.Array) -> pa.Array:
-        unwanted = dropped.value if dropped else ()
-        convert = stem if stemmed else str
-        return _translate(lists, lambda word: None if word in unwanted else convert(word))
+    pieces: Callable[[str], list[str]]
+    dropped: Container[str]
 
-    # Marked nondeterministic so that the optimizer never copies the call into a filter.
-    return translate.asNondeterministic()(words)
+    def lowered_pieces(self, text: str) -> list[str]:
+        return self.pieces(text.lower())
 
+    def word(self, piece: str) -> str | None:
+        return piece if piece not in self.dropped and _WORD.fullmatch(piece) else None
 
-class Tokenizer:
-    """The rules by which a model reads text: which words it drops and which patterns it counts.
+    def token(self, piece: str) -> str | None:
+        return self.word(piece) and stem(piece)
+
+    def words(self, texts: pa.Array) -> TokenBatch:
+        return TokenBatch.of(texts, self.lowered_pieces, self.word)
 
-    Splitting runs in the JVM. Dropping and stemming work on the distinct words of each Arrow batch
-    against a broadcast set; a list too long for that is applied by a join instead.
-    """
+    def tokens(self, texts: pa.Array) -> TokenBatch:
+        return TokenBatch.of(texts, self.lowered_pieces, self.token)
+
+
+class Tokenizer:
+    """The rules by which a model reads text: which words it drops and which patterns it counts."""
 
     def __init__(
         self,
@@ -87,48 +90,83 @@ class Tokenizer:
         context = self.spark.sparkContext
         return None if found is None else context.broadcast(frozenset(row.word for row in found))
 
-    def _drop_by_join(self, rows: DataFrame, name: str) -> DataFrame:
+    def _with_listed_words(self, rows: DataFrame) -> DataFrame:
         keyed = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
+        own_words = F.array_distinct(pieces(F.lower("message"), self.currencies))
         listed = (
-            keyed.select("row_key", F.explode(F.array_distinct(name)).alias("word"))
+            keyed.select("row_key", F.explode(own_words).alias("word"))
             .join(self.dropped_words, "word", "left_semi")
             .groupBy("row_key")
             .agg(F.collect_list("word").alias("listed"))
         )
-        kept = F.expr(f"filter({name}, word -> listed IS NULL OR NOT array_contains(listed, word))")
-        joined = keyed.join(listed, "row_key", "left")
-        return joined.withColumn(name, kept).drop("row_key", "listed")
-
-    def _with_kept(self, rows: DataFrame, source: str, name: str, stemmed: bool) -> DataFrame:
-        rows = rows.withColumn(name, text.words(F.col(source), self.currencies))
-        if self._dropped_set is None:
-            rows = self._drop_by_join(rows, name)
-        return rows.withColumn(name, _translated(F.col(name), self._dropped_set, stemmed))
+        return keyed.join(listed, "row_key", "left").drop("row_key")
 
-    def with_words(self, rows: DataFrame, source: str = "message") -> DataFrame:
+    def with_computed(
+        self,
+        rows: DataFrame,
+        name: str,
+        kind: str,
+        compute: Callable[..., pa.Array],
+        *others: Column,
+    ) -> DataFrame:
+        """Add a column: ``compute`` of the ``WordRules`` and a batch of ``message`` and ``others``.
+
+        The dropped words are broadcast. If they are too many, a join brings each row its own.
+        """
+        shared, piece = self._dropped_set, re.compile(rf"[\w{re.escape(self.currencies)}]+")
+
+        @F.arrow_udf(kind)
+        def computed(*arrays: pa.Array) -> pa.Array:
+            dropped = shared.value if shared else set(arrays[-1].flatten().to_pylist())
+            return compute(WordRules(piece.findall, dropped), *(arrays if shared else arrays[:-1]))
+
+        # Marked nondeterministic so that the optimizer never copies the call into a filter.
+        once = computed.asNondeterministic()
+        if shared:
+            return rows.withColumn(name, once("message", *others))
+        joined = self._with_listed_words(rows)
+        return joined.withColumn(name, once("message", *others, "listed")).drop("listed")
+
+    def with_words(self, rows: DataFrame) -> DataFrame:
         """Add ``words``: the lower-cased words in order, without names and stopwords."""
-        return self._with_kept(rows, source, "words", stemmed=False)
-
-    def with_tokens(self, rows: DataFrame, source: str = "message") -> DataFrame:
-        """Add ``tokens``: the stems of the words."""
-        return self._with_kept(rows, source, "tokens", stemmed=True)
-
-    def stems(self, words: Column) -> Column:
-        """The stems of an array of words, none dropped."""
-        return _translated(words, None, stemmed=True)
-
-    def analyze(self, rows: DataFrame) -> DataFrame:
-        """Replace ``message`` by all that features are made of: ``tokens`` and ``matches``."""
-        matches = detector_matches(F.col("message"), self.detectors, self.currencies)
-        return self.with_tokens(rows.withColumn("matches", matches)).drop("message")
-
-
-def detector_matches(
-    message: Column, detectors: Sequence[Detector], currencies: str = DEFAULTS.currencies
-) -> Column:
-    """A map from each detector's name to the number of the message's pieces that it matches."""
-    counts = text.let(
-        text.pieces(message, currencies),
-        lambda pieces: F.array(*(detector.count(pieces) for detector in detectors)),
-    )
-    return F.map_from_arrays(F.lit([detector.name for detector in detectors]), counts)
+        return self.with_computed(
+            rows, "words", "array<string>", lambda rules, texts: rules.words(texts).lists()
+        )
+
+    def with_tokens(self, rows: DataFrame) -> DataFrame:
+        """Add ``words``, and their stems as ``tokens``."""
+
+        def both(rules: WordRules, texts: pa.Array) -> pa.Array:
+            words = rules.words(texts)
+            stems = words.lists(pa.array(map(stem, words.names), pa.string()))
+            return pa.StructArray.from_arrays([words.lists(), stems], ["words", "tokens"])
+
+        kind = "words array<string>, tokens array<string>"
+        return self.with_computed(rows, "both", kind, both).select(*rows.columns, "both.*")
+
+    def with_terms(self, rows: DataFrame) -> DataFrame:
+        """Add ``terms``: each one-word and two-word term's ``name`` and ``occurrences``."""
+        return self.with_computed(
+            rows, "terms", _COUNTED, lambda rules, texts: rules.tokens(texts).term_counts()
+        )
+
+    def analyze(
+        self, rows: DataFrame, then: Callable[[pa.Array], pa.Array] | None = None, kind: str = _COUNTED
+    ) -> DataFrame:
+        """Replace ``message`` by the detectors' ``matches`` and all counted ``features``.
+
+        The features are the terms, the detectors that match, and the intercept, which every message
+        has once. ``then`` turns them into another ``kind`` of value before they leave the task.
+        """
+        names = [DETECTOR_PREFIX + detector.name for detector in self.detectors]
+
+        def features(rules: WordRules, texts: pa.Array, matches: pa.Array) -> pa.Array:
+            counts = matches.flatten().to_numpy().reshape(len(texts), len(names))
+            others = {**dict(zip(names, counts.T)), INTERCEPT: 1}
+            found = rules.tokens(texts).term_counts(TERM_PREFIX, others)
+            return then(found) if then else found
+
+        text = F.coalesce("message", F.lit(""))
+        matched = rows.withColumn("matches", count_matches(text, self.detectors, self.currencies))
+        analyzed = self.with_computed(matched, "features", kind, features, F.col("matches"))
+        return analyzed.drop("message")

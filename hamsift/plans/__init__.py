@@ -1,6 +1,20 @@
 """Complete jobs over a folder of input tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write also take
+Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write also take
 ``work_dir``: give the same one again to reuse finished outputs, or leave it out for a new folder
 under ``spark.checkpoint.dir``.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    modules = (import_module(found.name) for found in iter_modules(__path__, f"{__name__}."))
+    return {name: getattr(one, name) for one in modules for name in getattr(one, "__all__", ())}

@@ -9,7 +9,7 @@ from hamsift.models.training_set import TrainingSet
 from hamsift.operators.corpus import with_text, without_repeats
 from hamsift.operators.tokens import Tokenizer
 from hamsift.settings import DEFAULTS, Settings
-from hamsift.sources.tables import read_spread, read_table
+from hamsift.sources.tables import read_spread, read_table, spread, table_location
 from hamsift.storage import workspace
 
 
@@ -27,11 +27,16 @@ def read_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeats(read_table(spark, data_dir, "messages"))
 
 
+def read_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows, ready to be tokenised on every core."""
+    return spread(read_training_rows(spark, data_dir), table_location(spark, data_dir, "messages"))
+
+
 def read_training_set(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cross_validated: bool = False
 ) -> TrainingSet:
     tokenizer = read_tokenizer(spark, data_dir, settings)
-    return TrainingSet(read_training_rows(spark, data_dir), tokenizer, settings, cross_validated)
+    return TrainingSet(read_training_texts(spark, data_dir), tokenizer, settings, cross_validated)
 
 
 def open_trainer(

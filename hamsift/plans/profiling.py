@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsift.operators import estimates, profiling
-from hamsift.plans.inputs import read_texts, read_tokenizer, read_training_rows
+from hamsift.plans.inputs import read_texts, read_tokenizer, read_training_texts
 from hamsift.session import side_by_side
 from hamsift.sources.tables import read_table
 from hamsift.sources.word_lists import ENGLISH, words_of
@@ -65,11 +65,11 @@ def duplicate_share_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated numbers of different words and word pairs in the training rows."""
-    tokenized = read_tokenizer(spark, data_dir).with_tokens(read_training_rows(spark, data_dir))
-    return estimates.vocabulary_size(tokenized)
+    counted = read_tokenizer(spark, data_dir).with_terms(read_training_texts(spark, data_dir))
+    return estimates.vocabulary_size(counted)
 
 
 def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms frequent enough for the vocabulary, found without counting the long tail."""
-    rows = materialize(read_training_rows(spark, data_dir).select("message"))
-    return estimates.frequent_terms(read_tokenizer(spark, data_dir).with_tokens(rows), rows.count())
+    rows = materialize(read_training_texts(spark, data_dir).select("message"))
+    return estimates.frequent_terms(read_tokenizer(spark, data_dir).with_terms(rows), rows.count())

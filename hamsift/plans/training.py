@@ -198,7 +198,7 @@ def early_stopping_trace(
     names = {LOG: "logistic_regression", HINGE: "linear_svm"}
 
     def trace_of(loss: str) -> list[tuple]:
-        ((model, (trace,)),) = fit_linear(matrix, [problem], loss)
+        ((model, (trace,)),) = fit_linear(matrix, [problem], loss, tolerance=0, stop_early=True)
         setting = {"alpha": SELECTION_ALPHA}
         classifier = Classifier(names[loss], data.tokenizer, data.feature_names, model, setting)
         classifier.save(work / "early_stopped" / loss)

@@ -32,7 +32,6 @@ def start_session(
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()

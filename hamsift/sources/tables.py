@@ -35,6 +35,7 @@ SCHEMAS = {
 
 # The usual size of a Parquet row group, the least that one scan task reads.
 _ROW_GROUP_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 64 << 10
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -45,14 +46,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for work that is heavy per row, such as parsing or tokenising.
+def spread(rows: DataFrame, source: Location) -> DataFrame:
+    """Prepare rows that come from ``source`` for work that is heavy per row, such as tokenising.
 
-    A table with too few row groups to occupy every core is dealt out by its first column. A larger
-    one is left as the scan cuts it, without a shuffle.
+    If the source has too few row groups to occupy every core, the rows are dealt out by their first
+    column. Those of a larger source are left as they are, without a shuffle.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table_location(spark, data_dir, name).size() >= cores * _ROW_GROUP_BYTES // 2:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source.size()
+    if size >= cores * _ROW_GROUP_BYTES // 2:
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(min(cores, 1 + size // _LEAST_TASK_BYTES), rows.columns[0])
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, name), table_location(spark, data_dir, name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def checkpointed(rows: DataFrame, output: Output) -> DataStreamWriter:
@@ -111,7 +113,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def start(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuery]:
     """Start streams and leave them running."""
-    with _state_on_disk(spark):
+    with _starting, _state_on_disk(spark):
         return [writer.start() for writer in writers]
 
 
