@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -72,3 +73,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     differing = [(a, b) for a, b in zip(left, right) if not all(map(_same, a, b))]
     assert not differing, f"{len(differing)} rows differ, such as {str(differing[0])[:1000]}"
     assert len(left) == len(right)
+
+
+def balanced_accuracy(verdicts: pd.DataFrame) -> float:
+    """The mean of ham recall and spam recall."""
+    return sum((verdicts.predicted[verdicts.is_spam == y] == y).mean() for y in (0, 1)) / 2

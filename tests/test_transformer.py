@@ -1,0 +1,83 @@
+"""The encoder's gradients, and training it on Spark."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from pathlib import Path
+
+import numpy as np
+import pytest
+
+from hamsift.models.encoder import Architecture, Encoder
+from hamsift.models.transformer import Schedule, fit_network
+from hamsift.plans import sequences
+from tests.helpers import assert_same_rows, balanced_accuracy, by_sql
+
+SMALL = Architecture(tokens=7, positions=5, width=8, inner_width=6)
+IDS = np.array([[1, 2, 2, 3], [1, 4, 0, 0]])
+
+
+def test_gradients_equal_finite_differences():
+    random = np.random.default_rng(7)
+    weights, pull = random.normal(0, 0.5, len(SMALL.initial_weights(0))), random.normal(size=(2, 2))
+
+    def run(at: np.ndarray) -> tuple[float, np.ndarray]:
+        encoder = Encoder(SMALL, at, np.random.default_rng(8))
+        logits, _, backward = encoder.run(IDS, IDS == 0)
+        backward(pull)
+        return np.sum(logits * pull), encoder.gradient
+
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(run(weights + step)[0] - run(weights - step)[0]) / 2e-6 for step in steps]
+    assert np.allclose(run(weights)[1], slopes, atol=1e-7)
+
+
+def test_padding_changes_nothing():
+    encoder = Encoder(SMALL, SMALL.initial_weights(0))
+    padded, alone = (encoder.run(ids, ids == 0, 2)[1] for ids in (IDS[1:], IDS[1:, :2]))
+    assert np.allclose(padded, alone, atol=1e-5)
+
+
+def test_a_stopped_training_resumes_from_its_last_epoch(spark, work):
+    dataset = spark.range(200).selectExpr(
+        "id AS message_id",
+        "int(id % 2) AS labels",
+        "array(1, int(2 + id % 2), int(4 + id % 3)) AS input_ids",
+        "if(id < 20, 'validation', 'train') AS subset",
+        "1D AS class_weight",
+    )
+    schedule = Schedule(learning_rate=0.01, most_epochs=4)
+    unbroken, history = fit_network(dataset, SMALL, work / "unbroken", schedule)
+    fit_network(dataset, SMALL, work / "stopped", replace(schedule, most_epochs=2))
+    resumed, _ = fit_network(dataset, SMALL, work / "stopped", schedule)
+    assert np.array_equal(resumed.weights, unbroken.weights)
+    assert len(list((work / "stopped").versions())) == 4
+    assert history[-1]["validation_accuracy"] == 1
+
+
+def test_the_dataset_holds_every_training_row_with_its_weight(spark, odd_dir, work, caplog):
+    dataset = sequences.sequence_dataset_build(spark, odd_dir, work.folder.path)
+    batches = spark.createDataFrame(by_sql(odd_dir, "encode_batches"))
+    unpadded = batches.selectExpr("message_id", "labels", "slice(input_ids, 1, sequence_length) input_ids")
+    assert_same_rows(dataset.select(unpadded.columns), unpadded)
+    rows = dataset.toArrow().to_pandas()
+    train = rows[rows.subset == "train"]
+    assert len(train) == len(rows) * 9 // 10
+    assert train.groupby("labels").class_weight.sum().tolist() == pytest.approx([len(train) / 2] * 2)
+
+    files = sorted(Path((work / "sequences" / "vocabulary").current.path).glob("part-*"))
+    tokens = by_sql(odd_dir, "model_vocabulary").sort_by("token_id")["token"].to_pylist()
+    assert [line for file in files for line in file.read_text("utf-8").splitlines()] == tokens
+    assert "unknown prefix, such as 'length'" in caplog.text
+
+
+def test_the_transformer_learns_and_is_applied_as_saved(spark, data_dir, work, monkeypatch):
+    tested = sequences.train_transformer(spark, data_dir, work.folder.path).toArrow().to_pandas()
+    assert balanced_accuracy(tested) > 0.85
+
+    monkeypatch.delattr(sequences.TransformerClassifier, "train")
+    scored = sequences.transformer_scoring(spark, data_dir, work.folder.path).toArrow().to_pandas()
+    messages = scored[scored.input_kind == "message"].set_index("message_id")
+    assert np.allclose(messages.probability[tested.message_id], tested.probability, atol=1e-5)
+    assert scored.token.nunique() == by_sql(data_dir, "model_vocabulary").num_rows - 5
+    assert np.vstack(scored.embedding).shape == (len(scored), 128)
