@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from hamsift.settings import DEFAULTS
 
 # The inside of a character class: Unicode white space and the separators U+001C to U+001F.
-WHITE_SPACE = (
-    r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
+# Java tests single characters by one table lookup, but every range by a call of its own.
+WHITE_SPACE = r"\x09\x0A\x0B\x0C\x0D\x1C\x1D\x1E\x1F\x85\p{Z}"
 # Java looks behind by whole code points only in patterns that hold a letter like this one.
 _LETTER_BEYOND_16_BITS = "\N{LINEAR B SYLLABLE B008 A}"
 
@@ -31,7 +30,7 @@ def pieces(text: Column, currencies: str = DEFAULTS.currencies, starting: str =
 
 def spaced_runs(text: Column) -> Column:
     """The runs of characters between white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]++"), 0)
+    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
 
 
 def word_count(text: Column) -> Column:

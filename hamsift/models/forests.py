@@ -15,7 +15,7 @@ from hamsift.models.trees import Grove, Recipe, binned, grow
 
 DEPTH = 30
 _GROVE_TREES = 100
-_FOREST_SPLITS_PER_LEVEL = 1024
+_FOREST_SPLITS_PER_LEVEL = 512
 
 # How often a row is in a bootstrap sample, by 4,096 equally likely draws: Poisson with mean 1.
 _POISSON = np.searchsorted(

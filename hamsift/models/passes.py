@@ -22,7 +22,7 @@ from hamsift.functions.vectors import to_lists
 from hamsift.models.parts import Step
 from hamsift.models.sparse import Inputs, SparseRows
 from hamsift.operators.features import NO_FOLD
-from hamsift.session import ship_package
+from hamsift.session import settle_worker, ship_package
 from hamsift.storage import materialize
 
 Sums = Sequence[np.ndarray]
@@ -80,6 +80,7 @@ def add_up(
     shared = rows.sparkSession.sparkContext.broadcast(argument)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         totals: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             for key, sums in work(batch, shared.value):

@@ -1,6 +1,6 @@
 """Growing many decision trees at once, one Spark job per level (Panda et al. 2009).
 
-Tasks count their rows by leaf, feature and bin. The counts are shuffled by grove, reducers choose
+Tasks count their rows by leaf, feature and bin. The counts are shuffled by leaf, reducers choose
 the best split of every leaf, and only the chosen splits are collected. Only non-zero values are
 visited, since a leaf's zeros follow from its totals. That is what makes text trees affordable:
 ``pyspark.ml`` stores every row densely, and has no random thresholds or least node size.
@@ -8,27 +8,33 @@ visited, since a leaf's zeros follow from its totals. That is what makes text tr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.functions.vectors import to_lists
 from hamsift.models.parts import Part
 from hamsift.models.passes import FAN_IN, Fit, Passes, Sums, TrainingMatrix, Trials, View
 from hamsift.models.sparse import Inputs, SparseRows
+from hamsift.session import settle_worker
 
 # Bin 0 holds the absent values; the others divide the range of a feature evenly.
 BINS = 32
 
 _BATCH_ROWS = 10_000
 _ROUTED_AT_ONCE = 1 << 13
-_HISTOGRAM = "grove int, cell array<bigint>, first array<double>, second array<double>"
+# A reducer takes a shard of as many leaves as can fill this many cells.
+_SHARD_CELLS = 1 << 21
+# Arrays travel as raw buffers, which the JVM copies without looking at their elements.
+_HISTOGRAM = "grove bigint, shard bigint, cells binary, first binary, second binary"
+_SPLITS = (
+    "grove bigint, leaf bigint, feature bigint, bin bigint, gain double, first double, second double"
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -194,10 +200,13 @@ class _Level(NamedTuple):
     leaves: np.ndarray
     trees: np.ndarray
     totals: np.ndarray
+    shard_span: int
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
+    is_start = np.ones(len(ordered), bool)
+    is_start[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_start)
 
 
 def _only(wanted: np.ndarray, *arrays: np.ndarray) -> Sequence[np.ndarray]:
@@ -241,15 +250,15 @@ def _histogram(view: View, level: _Level) -> list[np.ndarray]:
     return _by_cell(*_only(leaf >= 0, leaf * (level.width * BINS) + cells, first, second))
 
 
-def _best_splits(level: _Level, cells: np.ndarray, sums: np.ndarray) -> Grove:
+def _best_splits(level: _Level, cells: np.ndarray, *sums: np.ndarray) -> dict[str, np.ndarray]:
     """Every cell proposes to move itself and the higher bins of its feature out of its leaf."""
     recipe = level.recipe
     runs, bins = np.divmod(cells, BINS)
     leaf, feature = np.divmod(runs, level.width)
     starts = _run_starts(runs)
     lengths = np.diff(starts, append=len(cells))
-    before = np.vstack([np.zeros(2), np.cumsum(sums, axis=0)])
-    moved = np.repeat(before[starts + lengths], lengths, axis=0) - before[:-1]
+    running = np.cumsum(sums, axis=1)
+    moved = (np.repeat(running[:, starts + lengths - 1], lengths, axis=1) - running + sums).T
     threshold = np.roll(bins, 1)
     threshold[starts] = 0
 
@@ -270,67 +279,98 @@ def _best_splits(level: _Level, cells: np.ndarray, sums: np.ndarray) -> Grove:
     np.maximum.at(best_gain, leaf, gain)
     best = np.flatnonzero((gain == best_gain[leaf]) & (gain > 1e-12 * weight))
     best = best[_run_starts(leaf[best])]
-    best = best[np.lexsort((-gain[best], level.trees[leaf[best]]))]
-    tree = level.trees[leaf[best]]
-    best = best[np.arange(len(best)) - tree.searchsorted(tree) < recipe.most_splits]
-    where = level.trees[leaf[best]], np.full(len(best), level.number), level.leaves[leaf[best]]
-    return Grove(*where, feature[best], threshold[best], gain[best], size[best], moved[best])
+    chosen = {"leaf": leaf, "feature": feature, "bin": threshold, "gain": gain}
+    chosen["first"], chosen["second"] = moved.T
+    return {name: column[best] for name, column in chosen.items()}
 
 
-def _cells_summed(histograms: DataFrame) -> DataFrame:
-    """Add up cell by cell across the cluster, so a reducer gets each cell only once."""
-    return (
-        histograms.select("grove", F.inline(F.arrays_zip("cell", "first", "second")))
-        .groupBy("grove", "cell")
-        .agg(F.sum("first").alias("first"), F.sum("second").alias("second"))
-        .selectExpr("grove", "array(cell) cell", "array(first) first", "array(second) second")
-    )
+def _new_leaves(level: _Level, splits: pa.Table) -> Grove:
+    """The leaves that the splits create; if a tree has too many, those that gain most go first."""
+    leaf, feature, bin_no, gain, *moved = (column.to_numpy() for column in splits.columns[1:])
+    tree, size = level.trees[leaf], level.recipe.moments(level.totals[leaf])[2]
+    order = np.lexsort((leaf, -gain, tree))
+    place = np.arange(len(order)) - tree[order].searchsorted(tree[order])
+    where = tree, np.full(len(leaf), level.number), level.leaves[leaf]
+    columns = *where, feature, bin_no, gain, size, np.column_stack(moved)
+    return Grove(*(column[order[place < level.recipe.most_splits]] for column in columns))
 
 
-def _next_splits(passes: Passes, levels: Mapping[int, _Level]) -> dict[int, Grove]:
+def _packed(grove: int, shard: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    values = grove, shard, *(array.tobytes() for array in arrays)
+    return pa.record_batch([[one] for one in values], ["grove", "shard", "cells", "first", "second"])
+
+
+def _unpacked(histograms: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The sum of a shard's partial histograms."""
+    settle_worker()
+    total = [np.empty(0, kind) for kind in (np.int64, float, float)]
+    for batch in histograms:
+        joined = (
+            np.concatenate([own, *(np.frombuffer(part.as_buffer(), own.dtype) for part in parts)])
+            for own, parts in zip(total, batch.columns[2:])
+        )
+        total = _by_cell(*joined)
+    return total
+
+
+def _merged(key: tuple[pa.Scalar, ...], histograms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _packed(key[0].as_py(), key[1].as_py(), *_unpacked(histograms))
+
+
+def _next_splits(passes: Passes, levels: Mapping[int, _Level]) -> pa.Table:
     matrix = passes.matrix
     shared = matrix.rows.sparkSession.sparkContext.broadcast(levels)
-    count = passes.per_batch(_histogram)
+    histograms_of = passes.per_batch(_histogram)
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for grove, parts in count(batch, shared.value):
-                arrays = [pa.array([grove], pa.int32()), *(to_lists(part[None]) for part in parts)]
-                yield pa.record_batch(arrays, ["grove", "cell", "first", "second"])
+            for grove, arrays in histograms_of(batch, shared.value):
+                shards = arrays[0] // shared.value[grove].shard_span
+                for first, last in pairwise([*_run_starts(shards), len(shards)]):
+                    yield _packed(grove, shards[first], *(array[first:last] for array in arrays))
 
-    def choose(parts: pa.Table) -> pa.Table:
-        grove = parts["grove"][:1]
-        flat = (part.combine_chunks().flatten().to_numpy() for part in parts.columns[1:])
-        cells, *sums = _by_cell(*flat)
-        splits = _best_splits(shared.value[grove[0].as_py()], cells, np.column_stack(sums))
-        return pa.table({"grove": grove, "splits": [splits.to_bytes()]})
+    def choose(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splits = _best_splits(shared.value[key[0].as_py()], *_unpacked(parts))
+        yield pa.record_batch({"grove": pa.repeat(key[0], len(splits["leaf"])), **splits})
 
     counted = matrix.rows.mapInArrow(histograms, _HISTOGRAM)
-    if matrix.partitions + matrix.size // _BATCH_ROWS > FAN_IN:
-        counted = _cells_summed(counted)
-    reducers = min(len(levels), matrix.partitions)
-    grouped = counted.repartition(reducers, "grove").groupBy("grove")
-    chosen = grouped.applyInArrow(choose, "grove int, splits binary").collect()
+    partials = matrix.partitions + matrix.size // _BATCH_ROWS
+    while partials > FAN_IN:
+        partials = math.ceil(partials / FAN_IN)
+        salt = F.pmod(F.xxhash64("cells", "first", "second"), F.lit(partials))
+        salted = counted.withColumn("salt", salt).groupBy("grove", "shard", "salt")
+        counted = salted.applyInArrow(_merged, _HISTOGRAM)
+    grouped = counted.repartition(matrix.partitions, "grove", "shard").groupBy("grove", "shard")
+    chosen = grouped.applyInArrow(choose, _SPLITS).toArrow()
     shared.destroy()
-    return {grove: Part.from_bytes(splits) for grove, splits in chosen}
+    return chosen
+
+
+def _plan_level(grove: Grove, recipe: Recipe, number: int, width: int) -> _Level | None:
+    totals, changed = grove.totals(), grove.level == number - 1
+    changed[grove.parent[changed]] = True
+    leaves = np.flatnonzero(recipe.may_split(totals) & (changed | recipe.redraws))
+    if number > recipe.depth or not len(leaves):
+        return None
+    features = np.bincount(recipe.candidates(number, width)[0]).max()
+    shard_span = max(_SHARD_CELLS // (features * BINS), 1) * width * BINS
+    of_leaves = leaves.astype(np.int32), grove.tree[leaves], totals[leaves]
+    return _Level(recipe, number, width, grove.routes, *of_leaves, shard_span)
 
 
 def grow(passes: Passes, recipes: Mapping[int, Recipe]) -> dict[int, Grove]:
     """Grow a grove for each numbered fit, all in the same jobs."""
     roots = passes.sum(_root_sums, recipes)
     groves = {at: Grove.of_roots(roots[at][0]) for at in recipes}
-    for number in range(1, max(recipe.depth for recipe in recipes.values()) + 1):
-        levels = {}
-        for at, grove in groves.items():
-            recipe, totals = recipes[at], grove.totals()
-            changed = grove.level == number - 1
-            changed[grove.parent[changed]] = True
-            leaves = np.flatnonzero(recipe.may_split(totals) & (changed | recipe.redraws))
-            if len(leaves) and number <= recipe.depth:
-                of_leaves = leaves.astype(np.int32), grove.tree[leaves], totals[leaves]
-                levels[at] = _Level(recipe, number, passes.fits[at].width, grove.routes, *of_leaves)
+    for number in count(1):
+        levels = {
+            at: level
+            for at, grove in groves.items()
+            if (level := _plan_level(grove, recipes[at], number, passes.fits[at].width))
+        }
         if not levels:
-            break
-        for at, splits in _next_splits(passes, levels).items():
-            groves[at] = groves[at].extended(splits)
-    return groves
+            return groves
+        splits = _next_splits(passes, levels)
+        for at, level in levels.items():
+            own = splits.filter(splits["grove"].to_numpy() == at)
+            groves[at] = groves[at].extended(_new_leaves(level, own))

@@ -77,7 +77,7 @@ def flag_repeats(rows: DataFrame) -> DataFrame:
     Texts travel as SHA-256 digests. Each group is salted: its smallest id is found from one row
     per salt and joined back salt by salt, so a campaign's copies never meet in one task.
     """
-    content = F.struct(F.sha2("message", 256).alias("digest"), "kind", "is_spam")
+    content = F.struct(F.unhex(F.sha2("message", 256)).alias("digest"), "kind", "is_spam")
     salt = F.pmod(F.xxhash64("message_id"), F.lit(_SALTS))
     salted = rows.select("message_id", content.alias("content"), salt.alias("salt"))
     firsts = (

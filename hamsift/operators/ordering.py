@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hamsift.sizing import broadcast_if_small, collect_bounded
 from hamsift.storage import materialize
 
-_BUCKET_BITS = 12
+_BUCKET_BITS = 16
 # Spark's increasing ids hold the position within the partition in their lowest bits.
 _POSITION_BITS = 33
 
@@ -36,7 +36,7 @@ def kth_keys(
 ) -> dict[tuple[int, int], int]:
     """The k-th smallest ``key`` of a ``group`` for each wanted rank k from 1, without sorting.
 
-    Each pass counts the keys in 4,096 buckets and keeps the bucket that holds the rank, so six
+    Each pass counts the keys in 65,536 buckets and keeps the bucket that holds the rank, so four
     passes settle any 64-bit key and only counts are shuffled.
     """
     searches = {(group, rank): ranges[group] for group in ranks for rank in ranks[group] if rank}
@@ -57,23 +57,26 @@ def _narrowed(
     keyed: DataFrame, searches: Mapping[tuple[int, int], KeyRange]
 ) -> dict[tuple[int, int], KeyRange]:
     spans = sorted({(group, span) for (group, _), span in searches.items()})
-    cases = " ".join(
-        f"WHEN `group` = {group} AND key BETWEEN {span.low} AND {span.high} THEN struct({at}, "
-        f"shiftright(key, {max((span.high - span.low).bit_length() - _BUCKET_BITS, 0)}))"
+    inside = [
+        f"WHEN `group` = {group} AND key BETWEEN {span.low} AND {span.high} THEN {at}"
         for at, (group, span) in enumerate(spans)
+    ]
+    shifts = [max((span.high - span.low).bit_length() - _BUCKET_BITS, 0) for _, span in spans]
+    buckets = (
+        keyed.selectExpr("key", f"CASE {' '.join(inside)} END AS span")
+        .where("span IS NOT NULL")
+        .groupBy("span", F.expr(f"shiftright(key, array({', '.join(map(str, shifts))})[span])"))
+        .agg(F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high"))
+        .toArrow()
+        .sort_by("low")
     )
-    counted = (
-        keyed.select("key", F.expr(f"CASE {cases} END AS bucket"))
-        .where("bucket IS NOT NULL")
-        .groupBy("bucket")
-        .agg(F.count("*"), F.min("key"), F.max("key"))
-    )
-    narrowed, before = {}, [span.before for _, span in spans]
-    for (at, _), rows, low, high in sorted(collect_bounded(counted, "key buckets")):
-        for group, rank in searches:
-            if group == spans[at][0] and before[at] < rank <= before[at] + rows:
-                narrowed[group, rank] = KeyRange(rows, low, high, before[at])
-        before[at] += rows
+    narrowed = {}
+    for (group, rank), span in searches.items():
+        own = buckets.filter(buckets["span"].to_numpy() == spans.index((group, span)))
+        ends = span.before + own["rows"].to_numpy().cumsum()
+        at = int(ends.searchsorted(rank))
+        rows, low, high = (own[name][at].as_py() for name in ("rows", "low", "high"))
+        narrowed[group, rank] = KeyRange(rows, low, high, int(ends[at]) - rows)
     return narrowed
 
 

@@ -30,8 +30,8 @@ _COPY_SALTS = 256
 
 
 def point_id() -> Column:
-    """A digest that equal embeddings share."""
-    return F.unhex(F.md5(F.col("embedding").cast("string")))
+    """A 128-bit digest that equal embeddings share."""
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), "embedding")) for half in (0, 1)))
 
 
 def _hyperplanes(points: int, size: int, threshold: float, miss_rate: float, seed: int):
@@ -68,15 +68,15 @@ def close_points(
         matrix = vectors.to_matrix(members["embedding"].combine_chunks(), size)
         unit, tile = vectors.unit_rows(matrix), members["tile"].to_numpy()
         left, right = np.flatnonzero(tile == first), np.flatnonzero(tile == second)
-        cosines = unit[left] @ unit[right].T
-        i, j = np.nonzero(cosines >= threshold)
-        a, b = left[i], right[j]
+        cosines = (unit[left] @ unit[right].T).ravel()
+        close = np.flatnonzero(cosines >= threshold)
+        a, b = left[close // max(len(right), 1)], right[close % max(len(right), 1)]
         # A pair is reported by the first band that brings it together, so none needs deduplicating.
         wanted = (a < b) | (first != second)
         for earlier in _buckets(matrix, planes).T[: bucket % planes.shape[1]]:
             wanted &= earlier[a] != earlier[b]
         found = {"a": members["point"].take(a[wanted]), "b": members["point"].take(b[wanted])}
-        return pa.table({**found, "similarity": cosines[i, j][wanted]})
+        return pa.table({**found, "similarity": cosines[close[wanted]]})
 
     hashed = points.select("point", "embedding", F.explode(buckets_of("embedding")).alias("bucket"))
     sizes = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / _TILE_POINTS).alias("tiles"))

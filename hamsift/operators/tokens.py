@@ -17,7 +17,7 @@ from hamsift.functions.stemming import stem
 from hamsift.functions.text import pieces
 from hamsift.functions.token_batch import TokenBatch
 from hamsift.operators.features import DETECTOR_PREFIX, INTERCEPT, TERM_PREFIX
-from hamsift.session import ship_package
+from hamsift.session import settle_worker, ship_package
 from hamsift.settings import DEFAULTS
 from hamsift.sizing import collect_if_small
 from hamsift.sources.word_lists import NAMES, STOPWORDS, words_of
@@ -117,6 +117,7 @@ class Tokenizer:
 
         @F.arrow_udf(kind)
         def computed(*arrays: pa.Array) -> pa.Array:
+            settle_worker()
             dropped = shared.value if shared else set(arrays[-1].flatten().to_pylist())
             return compute(WordRules(piece.findall, dropped), *(arrays if shared else arrays[:-1]))
 

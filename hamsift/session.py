@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -30,6 +32,7 @@ def start_session(
     if master:
         builder = builder.master(master)
     defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -54,6 +57,15 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(application)
 
 
+@cache
+def settle_worker() -> None:
+    """Call in a task: exempts the loaded libraries from garbage collection in this worker.
+
+    Spark runs a full collection after every Python task, which costs more than a short task itself.
+    """
+    gc.freeze()
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

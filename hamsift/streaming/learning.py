@@ -9,37 +9,49 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from hamsift.models import naive_bayes
 from hamsift.operators.corpus import usable
 from hamsift.operators.tokens import Tokenizer
+from hamsift.storage import Output
 from hamsift.streaming.sinks import batch_output, checkpointed, last_batch
 from hamsift.streaming.sources import thin_out
-from hamsift.storage import Output
 
-_LABEL = ("labelled_at", "update_id", "is_spam", "message")
-_STATE = "labelled_at bigint, update_id bigint, is_spam int, message string"
+_LABEL = ("message_id", "labelled_at", "update_id", "is_spam", "message")
+_STATE = (
+    "labels array<struct<"
+    "message_id: bigint, labelled_at: bigint, update_id: bigint, is_spam: int, message: string>>"
+)
 _CHANGE = "times int, is_spam int, message string"
+# A call into Python costs milliseconds, so each state entry serves up to 512 neighbouring ids.
+_ID_BITS_PER_ENTRY = 9
 
 
-def _replace_label(
+def _replace_labels(
     _: tuple, updates: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    newest = max(max(zip(*(part[name].tolist() for name in _LABEL))) for part in updates)
-    held = tuple(state.get) if state.exists else None
-    if held is None or newest[:2] > held[:2]:
-        state.update(newest)
-        changes = [(1, *newest[2:]), *([(-1, *held[2:])] if held else [])]
+    held = {label[0]: tuple(label) for label in state.get[0]} if state.exists else {}
+    newer: dict[int, tuple] = {}
+    for part in updates:
+        for label in zip(*(part[name].tolist() for name in _LABEL)):
+            if label > newer.get(label[0], held.get(label[0], ())):
+                newer[label[0]] = label
+    if newer:
+        state.update((list((held | newer).values()),))
+        changes = [(1, *label[-2:]) for label in newer.values()]
+        changes += [(-1, *held[key][-2:]) for key in newer.keys() & held.keys()]
         yield pd.DataFrame(changes, columns=["times", "is_spam", "message"])
 
 
 def label_changes(updates: DataFrame) -> DataFrame:
     """Each message's newest label with ``times`` 1, and the label that it replaces with -1."""
     timed = usable(updates).withColumn("labelled_at", F.unix_micros("labelled_at"))
-    thinned = thin_out(timed.select("message_id", *_LABEL), ["message_id"], _LABEL[:2])
-    return thinned.groupBy("message_id").applyInPandasWithState(
-        _replace_label, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout
+    return (
+        thin_out(timed.select(*_LABEL), ["message_id"], ["labelled_at", "update_id"])
+        .withColumn("entry", F.shiftright("message_id", _ID_BITS_PER_ENTRY))
+        .groupBy("entry")
+        .applyInPandasWithState(_replace_labels, _CHANGE, _STATE, "append", "NoTimeout")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hamsift.storage import Location, Output, read_tables
+from hamsift.storage import Location, Output, is_local, read_tables
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # Rows may repeat however late, so state never expires and belongs on disk rather than on the heap.
@@ -99,11 +99,15 @@ class UpsertTable:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Streams copy the session's settings when they start; those that the user chose stay."""
-    added = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and the default 200 would swamp one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
@@ -113,7 +117,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 def start(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuery]:
     """Start streams and leave them running."""
-    with _starting, _state_on_disk(spark):
+    with _starting, _state_settings(spark):
         return [writer.start() for writer in writers]
 
 

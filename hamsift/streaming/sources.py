@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hamsift.session import ship_package
+from hamsift.session import settle_worker, ship_package
 from hamsift.sources.tables import SCHEMAS, read_table, table_location
 from hamsift.storage import Output
 
@@ -52,6 +52,7 @@ def thin_out(rows: DataFrame, key: Sequence[str], latest_by: Sequence[str] = ())
     ship_package(rows.sparkSession)
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for batch in batches:
             if latest_by:
                 batch = batch.sort_by([(name, "ascending") for name in latest_by])

@@ -117,7 +117,8 @@ def greedy_tree(bins: np.ndarray, rows: np.ndarray, least_leaf: int, least_split
 @pytest.mark.parametrize("many_tasks", [False, True])
 def test_the_decision_tree_equals_a_greedy_search(matrix, monkeypatch, many_tasks):
     if many_tasks:
-        monkeypatch.setattr(trees, "FAN_IN", 1)
+        monkeypatch.setattr(trees, "_BATCH_ROWS", 5)
+        monkeypatch.setattr(trees, "_SHARD_CELLS", 600)
     settings = [{"least_leaf": 6, "least_split": size} for size in (16, 60)]
     (model,) = learn_decision_tree(matrix, [Trials(WHOLE, settings)], seed=1)
     bins = Steps(model.steps)(sparse(X)).dense()
