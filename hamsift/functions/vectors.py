@@ -41,7 +41,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def to_matrix(vectors: pa.ListArray, size: int) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), size)
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), size)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

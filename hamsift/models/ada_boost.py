@@ -116,7 +116,7 @@ class _Booster:
         for _ in range(min(_TREES_PER_SHORTLIST, max(self.sizes) - had) if len(cells) else 0):
             self.log_total += np.log(weights.sum())
             weights = weights / weights.sum()
-            errors = (weights @ wrong).clip(_LEAST_ERROR, 1 - _LEAST_ERROR)
+            errors = np.einsum("i,ij", weights, wrong).clip(_LEAST_ERROR, 1 - _LEAST_ERROR)
             best = np.abs(errors - 0.5).argmax()
             vote = np.log((1 - errors[best]) / errors[best])
             if abs(vote) < 1e-9:

@@ -127,7 +127,9 @@ def _with_scores(classifiers: Sequence[Classifier], messages: DataFrame) -> Data
     )
 
     def scores(features: pa.Array) -> pa.Array:
-        found = [model.score(SparseRows.from_features(features, own)) for own, model in shared.value]
+        found = [
+            model.score(SparseRows.from_features(features, names)) for names, model in shared.value
+        ]
         return to_lists(np.column_stack(found))
 
     scored = classifiers[0].tokenizer.analyze(with_text(messages), scores, "array<double>")

@@ -21,7 +21,7 @@ from hamsift.models.passes import Passes, Sums, TrainingMatrix, Trials, View, un
 from hamsift.models.sparse import SparseRows
 from hamsift.models.stopping import EarlyStopping
 from hamsift.models.trees import Grove, Recipe, binned, grow
-from hamsift.storage import materialize
+from hamsift.storage import cached, materialize
 
 LEARNING_RATE = 0.1
 LEAST_GAIN = 1e-4
@@ -143,6 +143,16 @@ def _validation_losses(view: View, sweep: _Sweep) -> Sums:
     return losses @ weights, weights.sum()
 
 
+def _sweep(passes: Passes, recipes: Mapping[int, _Pool]) -> list[tuple[int, _Sweep, np.ndarray]]:
+    """For each numbered fit: its next trees, and the mean validation loss after each of them."""
+    with cached(passes.matrix.rows):
+        sweeps = {at: _Sweep(recipes[at], pool) for at, pool in grow(passes, recipes).items()}
+        for at, sums in passes.sum(_joint_sums, sweeps).items():
+            sweeps[at] = _with_trees(sweeps[at], *sums)
+        totals = passes.sum(_validation_losses, sweeps)
+    return [(at, sweeps[at], losses / max(rows, 1e-12)) for at, (losses, rows) in totals.items()]
+
+
 def _new_margins(view: View, sweep: _Sweep) -> np.ndarray:
     margins = view.batch[sweep.recipe.margin_column].to_numpy().copy()
     margins[view.positions] += sweep.values.sum(0)[sweep.pool.routes.leaves_of(view.inputs)].sum(0)
@@ -194,12 +204,9 @@ def learn_gradient_boosting(
             if number:
                 passes.matrix = _advanced(passes, {at: history[at][-1] for at in going})
             recipes = {at: _Pool(f"margin_{at}", weights, shares[at], seed, number) for at in going}
-            sweeps = {at: _Sweep(recipes[at], pool) for at, pool in grow(passes, recipes).items()}
-            for at, sums in passes.sum(_joint_sums, sweeps).items():
-                sweeps[at] = _with_trees(sweeps[at], *sums)
-            for at, (losses, weight) in passes.sum(_validation_losses, sweeps).items():
-                history[at].append(sweeps[at])
-                for loss in losses / max(weight, 1e-12):
+            for at, sweep, losses in _sweep(passes, recipes):
+                history[at].append(sweep)
+                for loss in losses:
                     if not stops[at].done:
                         stops[at].record(loss)
     return [

@@ -7,18 +7,30 @@ linear model over each row's kernel values with them. Every training row counts
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from hamsift.functions.vectors import unit_rows
 from hamsift.models.linear import HINGE, Problem, fit_linear
 from hamsift.models.parts import Model, Part, Projection, Step
-from hamsift.models.passes import Passes, Setting, Sums, TrainingMatrix, Trials, View, uniform
+from hamsift.models.passes import (
+    Passes,
+    Setting,
+    Sums,
+    TrainingMatrix,
+    Trials,
+    View,
+    add_up,
+    uniform,
+)
 from hamsift.models.sparse import Inputs, SparseRows
 
 LANDMARKS = 512
+# A single short text has too few words to be a good landmark, so each is the mean of several.
+_ROWS_PER_LANDMARK = 16
 _TOLERANCE = 0.01
 
 
@@ -57,45 +69,55 @@ class Power(Part):
         return result
 
 
-def _landmark_sums(view: View, seed: int) -> Sums:
-    """Deal the rows of each class into groups and sum each group's inputs."""
-    group = 2 * (uniform(seed, view["draw"]) * (LANDMARKS // 2)).astype(int) + view["is_spam"]
-    entries = SparseRows.of(view.inputs)
-    cells = group[entries.rows] * entries.width + entries.columns
-    sums = np.bincount(cells, entries.values, LANDMARKS * entries.width)
-    return sums.reshape(LANDMARKS, -1), entries.values @ entries.values
+def _landmark_sums(view: View, groups: np.ndarray) -> Sums:
+    """Deal each class into ``groups`` and sum the leading ones; also sum all values and squares."""
+    entries, labels = SparseRows.of(view.inputs), view["is_spam"]
+    landmark = 2 * (uniform(view["draw"]) * groups[labels]).astype(int) + labels
+    members = np.flatnonzero(landmark < LANDMARKS)
+    chosen = entries[members]
+    cells = landmark[members][chosen.rows] * chosen.width + chosen.columns
+    sums = np.bincount(cells, chosen.values, LANDMARKS * chosen.width)
+    return sums.reshape(LANDMARKS, -1), entries.values.sum(), entries.values @ entries.values
+
+
+def _bases(
+    numbers: pa.RecordBatch, kernels: Sequence[tuple[Step, np.ndarray]]
+) -> Iterator[tuple[int, Sums]]:
+    """For each numbered kernel, the coordinates in which its penalty is a plain sum of squares."""
+    for at in numbers["id"].to_pylist():
+        kernel, among_landmarks = kernels[at]
+        strengths, directions = np.linalg.eigh(kernel(among_landmarks))
+        usable = strengths > 1e-10 * max(strengths[-1], 1e-10)
+        yield at, (directions[:, usable] / np.sqrt(strengths[usable]),)
 
 
 def _learn(
     matrix: TrainingMatrix,
     trials: Sequence[Trials],
-    seed: int,
     compare: Callable[[np.ndarray, float], Step],
     kernel: Callable[[Setting], Step],
 ) -> list[Model]:
     """``compare`` relates rows to landmarks, given the inputs' variance; ``kernel`` follows it."""
     fits = list(dict.fromkeys(fit for fit, _ in trials))
+    groups = np.maximum(np.divide(matrix.class_rows, _ROWS_PER_LANDMARK), LANDMARKS // 2)
+    size = LANDMARKS * sum(fit.width for fit in fits)
     with Passes(matrix, fits) as passes:
-        seeds = dict.fromkeys(range(len(fits)), seed)
-        size = LANDMARKS * sum(fit.width for fit in fits)
-        totals = passes.sum(_landmark_sums, seeds, values=size)
+        totals = passes.sum(_landmark_sums, dict.fromkeys(range(len(fits)), groups), values=size)
 
     compared = {}
     for at, fit in enumerate(fits):
-        sums, squares = totals[at]
+        sums, total, squares = totals[at]
         cells = max(fit.rows, 1) * fit.width
         landmarks = unit_rows(sums) * np.sqrt(squares / max(fit.rows, 1))
-        step = compare(landmarks.T.copy(), squares / cells - (sums.sum() / cells) ** 2)
+        step = compare(landmarks.T.copy(), squares / cells - (total / cells) ** 2)
         compared[fit] = fit.then(step, LANDMARKS), step(landmarks)
 
-    problems = []
-    for fit, settings in trials:
-        (related, among_landmarks), step = compared[fit], kernel(settings[0])
-        strengths, directions = np.linalg.eigh(step(among_landmarks))
-        usable = strengths > 1e-10 * max(strengths[-1], 1e-10)
-        basis = directions[:, usable] / np.sqrt(strengths[usable])
+    kernels = [(kernel(settings[0]), compared[fit][1]) for fit, settings in trials]
+    numbers = matrix.rows.sparkSession.range(len(trials))
+    bases, problems = add_up(numbers, 1, _bases, kernels), []
+    for at, (fit, settings) in enumerate(trials):
         alphas = [1 / (setting["cost"] * max(fit.rows, 1)) for setting in settings]
-        problems.append(Problem(related.then(step), alphas, basis))
+        problems.append(Problem(compared[fit][0].then(kernels[at][0]), alphas, *bases[at]))
     return [found.model for found in fit_linear(matrix, problems, HINGE, tolerance=_TOLERANCE)]
 
 
@@ -104,7 +126,6 @@ def learn_gaussian_svm(matrix: TrainingMatrix, trials: Sequence[Trials], seed: i
     return _learn(
         matrix,
         trials,
-        seed,
         lambda landmarks, _: SquaredDistances(landmarks),
         lambda setting: Gaussian(setting["gamma"]),
     )
@@ -120,7 +141,6 @@ def learn_polynomial_svm(
     return _learn(
         matrix,
         trials,
-        seed,
         lambda landmarks, variance: Projection(landmarks / (len(landmarks) * variance or 1)),
         lambda setting: Power(setting["degree"]),
     )

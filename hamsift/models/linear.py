@@ -132,29 +132,32 @@ class _Run:
         self.search = _Lbfgs(len(self.scale))
         self.validation = EarlyStopping(MOST_EPOCHS, LEAST_GAIN)
         self.objective = EarlyStopping(MOST_EPOCHS, tolerance, patience=3)
-        self.kept = self.state = self.trial()
+        self._propose()
+        self.kept = self.state = self.trial
         self.measured: tuple[float, ...] = ()
         self.failures = 0
         self.trace: list[Epoch] = []
 
-    def _penalised(self) -> np.ndarray:
+    def _propose(self) -> None:
+        """Set ``trial`` to the coefficients to evaluate next, followed by the intercept."""
         shift = self.search.trial * self.scale
         shift[-1] -= self.mean @ shift[:-1]
-        return self.start + shift
-
-    def trial(self) -> np.ndarray:
-        """The coefficients to evaluate next, followed by the intercept."""
-        weights = self._penalised()
-        return weights if self.basis is None else np.append(self.basis @ weights[:-1], weights[-1])
+        self.trial = self.start + shift
+        self.penalised = self.trial[:-1]
+        if self.basis is not None:
+            # Such small products are not worth waking the threads of a matrix library for.
+            self.trial = np.append(np.einsum("ij,j", self.basis, self.penalised), self.trial[-1])
 
     def tell(self, loss: float, gradient: np.ndarray, measured: tuple[float, ...]) -> None:
-        weights, state, is_start = self._penalised()[:-1], self.trial(), not self.measured
-        slope = gradient[:-1] if self.basis is None else gradient[:-1] @ self.basis
+        weights, slope, is_start = self.penalised, gradient[:-1], not self.measured
+        if self.basis is not None:
+            slope = np.einsum("i,ij", slope, self.basis)
         slope = np.append(slope + self.alpha * weights - self.mean * gradient[-1], gradient[-1])
         if self.search.tell(loss + self.alpha / 2 * weights @ weights, slope * self.scale):
-            self.state, self.measured, self.failures = state, measured, 0
+            self.state, self.measured, self.failures = self.trial, measured, 0
         else:
             self.failures += 1
+        self._propose()
         # A step that went too far is retried shorter within the same epoch.
         if is_start or 0 < self.failures < _RETRIES:
             return
@@ -221,7 +224,7 @@ def fit_linear(
             for at, problem in enumerate(problems)
         ]
         while active := _unfinished(runs):
-            states = {at: np.column_stack([run.trial() for run in active[at]]) for at in active}
+            states = {at: np.column_stack([run.trial for run in active[at]]) for at in active}
             totals = passes.sum(gradients, states, values=sum(map(np.size, states.values())))
             for at, (gradient, measured, counted) in totals.items():
                 if not np.isfinite(measured).all():

@@ -140,7 +140,7 @@ def train(data: TrainingSet, output: Output) -> Classifier:
     with output.new_version() as version:
         counts = (version / "counts").write_table(counts)
         verdicts = _verdicts(data.analyzed, counts, F.lit(NO_FOLD))
-        report = verdicts.selectExpr("avg(double(predicted = is_spam)) AS training_accuracy").first()
+        report = verdicts.selectExpr("avg(int(predicted = is_spam)) AS training_accuracy").first()
         classifier = replace(_as_classifier(counts, data.tokenizer), report=report.asDict())
         classifier.write_to(version)
     return classifier

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hamsift.functions.vectors import to_lists
-from hamsift.models.parts import Step
+from hamsift.models.parts import Step, Steps
 from hamsift.models.sparse import Inputs, SparseRows
 from hamsift.operators.features import NO_FOLD
 from hamsift.session import settle_worker, ship_package
@@ -28,11 +29,11 @@ from hamsift.storage import materialize
 Sums = Sequence[np.ndarray]
 Setting = Mapping[str, float]
 
-_LEAST_PARTITION_ROWS = 500
+_LEAST_PARTITION_ROWS = 1_000
 _MOST_PARTITION_ROWS = 250_000
 # At most this many partial sums meet in one place; more are added up in stages.
 FAN_IN = 64
-_MOST_COLLECTED_VALUES = 1 << 23
+_MOST_COLLECTED_VALUES = 1 << 24
 _CHUNK_VALUES = 1 << 16
 _PARTIALS = pa.schema(
     [(name, pa.int64()) for name in ("key", "part", "chunk")]
@@ -175,27 +176,30 @@ class View:
         return self.batch[column].to_numpy(zero_copy_only=False)[self.positions]
 
 
+def _steps_in_common(fits: Sequence[Fit]) -> int:
+    alike = [len(set(map(id, steps))) == 1 for steps in zip(*(fit.steps for fit in fits))]
+    return [*alike, False].index(False)
+
+
 def views(
-    batch: pa.RecordBatch, width: int, fits: Iterable[Fit], held_out: bool = False
+    batch: pa.RecordBatch, width: int, fits: Sequence[Fit], held_out: bool = False
 ) -> Iterator[View]:
     """Each fit's training rows, or its ``held_out`` rows; for a fit on all rows these are all.
 
-    Steps that a fit has in common with the one before it are not computed again.
+    Steps that a fit has in common with all others, or with the one before it, are computed once.
     """
+    shared = _steps_in_common(fits) if len({fit.left_out for fit in fits}) > 1 else 0
     counts = SparseRows.from_arrow(batch["columns"], batch["counts"], width)
-    folds = batch["fold"].to_numpy()
-    previous = None
-    for fit in fits:
+    prepared, folds = Steps(fits[0].steps[:shared])(counts), batch["fold"].to_numpy()
+    for previous, fit in pairwise([None, *fits]):
         if previous is None or fit.left_out != previous.left_out:
             wants_fold = held_out and fit.left_out != NO_FOLD
             positions = np.flatnonzero((folds == fit.left_out) == wants_fold)
-            stages = [counts[positions]]
+            stages = [prepared[positions]]
         else:
-            common = [own is other for own, other in zip(fit.steps, previous.steps)]
-            del stages[1 + [*common, False].index(False) :]
-        for step in fit.steps[len(stages) - 1 :]:
+            del stages[1 + _steps_in_common([previous, fit]) - shared :]
+        for step in fit.steps[shared + len(stages) - 1 :]:
             stages.append(step(stages[-1]))
-        previous = fit
         yield View(batch, positions, stages[-1])
 
 
@@ -217,7 +221,7 @@ class Passes:
         fits, width = self._shared_fits, self.matrix.width
 
         def run(batch: pa.RecordBatch, arguments: Mapping[int, Any]) -> Iterator[tuple[int, Any]]:
-            chosen = views(batch, width, (fits.value[at] for at in arguments), held_out)
+            chosen = views(batch, width, [fits.value[at] for at in arguments], held_out)
             for (at, argument), view in zip(arguments.items(), chosen):
                 yield at, work(view, argument)
 

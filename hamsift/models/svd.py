@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from hamsift.models.passes import Fit, Passes, Sums, TrainingMatrix, View
+from hamsift.storage import cached
 
 _SPARE_DIRECTIONS = 100
 _MOST_PASSES = 50
@@ -31,13 +32,16 @@ def _gram_times(view: View, directions: np.ndarray | None) -> Sums:
 
 def leading_components(matrix: TrainingMatrix, fit: Fit, count: int, seed: int) -> Components:
     """The ``count`` leading components, fewer if the rank is lower; greatest loadings positive."""
+    count = min(count, fit.rows)
+    if not count:
+        return Components(np.empty(0), np.empty((fit.width, 0)))
     size = count + max(count // 2, _SPARE_DIRECTIONS)
     # If the subspace would be much of the whole space, one pass over the whole space is exact.
     spanning = None
     if 2 * size < fit.width:
         spanning = np.random.default_rng(seed).standard_normal((fit.width, size))
     values = np.zeros(count)
-    with Passes(matrix, [fit]) as passes:
+    with cached(matrix.rows), Passes(matrix, [fit]) as passes:
         for _ in range(_MOST_PASSES):
             basis = None if spanning is None else np.linalg.qr(spanning).Q
             (spanning,) = passes.sum(_gram_times, {0: basis}, values=fit.width * size)[0]

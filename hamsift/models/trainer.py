@@ -21,7 +21,7 @@ from hamsift.models.training_set import SELECTION_ALPHA, TrainingSet, strong_col
 from hamsift.models.tuning import Search, search, training_accuracy
 from hamsift.operators.features import NO_FOLD
 from hamsift.session import side_by_side
-from hamsift.storage import Output
+from hamsift.storage import Output, cached
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +44,20 @@ class Trainer:
         self._projections: dict[int, Projection] = {}
         self._preparing = threading.Lock()
 
-    def classifier(self, name: str) -> Classifier:
-        """The saved classifier if there is a finished one; else tune, train and save it."""
+    def classifier(self, name: str, setting: Setting | None = None) -> Classifier:
+        """The saved classifier if there is a finished one; else tune, train and save it.
+
+        A ``setting`` replaces the tuning; parameters that it leaves out get their defaults.
+        """
         if name not in CLASSIFIERS:
             raise ValueError(f"unknown classifier {name!r}; choose from {', '.join(CLASSIFIERS)}")
         output = self.models / name
         if output.finished:
             return Classifier.load(output)
+        if setting is not None:
+            if name not in LEARNERS:
+                raise ValueError(f"{name} takes no setting")
+            self._searches[name] = self._search(name, [{**LEARNERS[name].default, **setting}])
         if name == "naive_bayes":
             trained = naive_bayes.train(self.data, output)
         else:
@@ -146,7 +153,8 @@ class Trainer:
             else:
                 shared = self._selected_fits if learner.selects_features else self.data.fits
                 fits = [shared] * len(settings)
-        return search(matrix, learner, settings, fits, self._seed)
+        with cached(matrix.rows):
+            return search(matrix, learner, settings, fits, self._seed)
 
     def _wrapped(self, name: str, model: Model, setting: Mapping, report: Mapping) -> Classifier:
         data = self.data

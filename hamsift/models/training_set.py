@@ -20,7 +20,7 @@ from hamsift.operators.splits import VALIDATION, stratified_fold, stratified_sub
 from hamsift.operators.tokens import Tokenizer
 from hamsift.settings import DEFAULTS, Settings
 from hamsift.sizing import collect_bounded
-from hamsift.storage import materialize, stage
+from hamsift.storage import cached, materialize, stage
 
 SELECTION_ALPHA = 1e-4
 _SELECTION_TOLERANCE = 5e-4
@@ -145,5 +145,6 @@ class TrainingSet:
     def selectors(self, alpha: float = SELECTION_ALPHA) -> list[Linear]:
         """For each fit, the unweighted logistic regression by which its features are selected."""
         problems = [Problem(fit, [alpha]) for fit in self.fits]
-        solved = fit_linear(self.matrix, problems, LOG, _SELECTION_TOLERANCE, balanced=False)
+        with cached(self.matrix.rows):
+            solved = fit_linear(self.matrix, problems, LOG, _SELECTION_TOLERANCE, balanced=False)
         return [solution.model.predictor for solution in solved]

@@ -33,9 +33,12 @@ _SHARD_CELLS = 1 << 21
 # Arrays travel as raw buffers, which the JVM copies without looking at their elements.
 _HISTOGRAM = "grove bigint, shard bigint, cells binary, first binary, second binary"
 _SPLITS = (
-    "grove bigint, leaf bigint, feature bigint, bin bigint, gain double, first double, second double"
+    "grove bigint, leaf bigint, feature bigint, bin bigint, "
+    "gain double, first double, second double"
 )
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True, eq=False)
 class Binning(Part):
@@ -297,10 +300,11 @@ def _new_leaves(level: _Level, splits: pa.Table) -> Grove:
 
 def _packed(grove: int, shard: int, *arrays: np.ndarray) -> pa.RecordBatch:
     values = grove, shard, *(array.tobytes() for array in arrays)
-    return pa.record_batch([[one] for one in values], ["grove", "shard", "cells", "first", "second"])
+    names = ["grove", "shard", "cells", "first", "second"]
+    return pa.record_batch([[value] for value in values], names)
 
 
-def _unpacked(histograms: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+def _unpacked(histograms: Batches) -> list[np.ndarray]:
     """The sum of a shard's partial histograms."""
     settle_worker()
     total = [np.empty(0, kind) for kind in (np.int64, float, float)]
@@ -313,7 +317,7 @@ def _unpacked(histograms: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return total
 
 
-def _merged(key: tuple[pa.Scalar, ...], histograms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merged(key: tuple[pa.Scalar, ...], histograms: Batches) -> Batches:
     yield _packed(key[0].as_py(), key[1].as_py(), *_unpacked(histograms))
 
 
@@ -322,14 +326,14 @@ def _next_splits(passes: Passes, levels: Mapping[int, _Level]) -> pa.Table:
     shared = matrix.rows.sparkSession.sparkContext.broadcast(levels)
     histograms_of = passes.per_batch(_histogram)
 
-    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def histograms(batches: Batches) -> Batches:
         for batch in batches:
             for grove, arrays in histograms_of(batch, shared.value):
                 shards = arrays[0] // shared.value[grove].shard_span
                 for first, last in pairwise([*_run_starts(shards), len(shards)]):
                     yield _packed(grove, shards[first], *(array[first:last] for array in arrays))
 
-    def choose(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(key: tuple[pa.Scalar, ...], parts: Batches) -> Batches:
         splits = _best_splits(shared.value[key[0].as_py()], *_unpacked(parts))
         yield pa.record_batch({"grove": pa.repeat(key[0], len(splits["leaf"])), **splits})
 

@@ -56,8 +56,8 @@ class Search:
         return self.settings[self.best]
 
     def trials(self) -> list[dict]:
-        """Every setting with its mean F0.5."""
-        scores = f05(self.outcomes).mean(1)
+        """Every setting with its mean F0.5; none if there were no folds to judge by."""
+        scores = f05(self.outcomes).mean(1) if self.outcomes.size else ()
         return [{**tried, "mean_f05": float(score)} for tried, score in zip(self.settings, scores)]
 
 

@@ -25,7 +25,8 @@ def leaderboard(counts: DataFrame) -> DataFrame:
     models = Window.partitionBy()
     distance = sum((F.max(name).over(models) - F.col(name)) ** 2 for name in _MEASURES)
     nearest = F.row_number().over(models.orderBy(F.asc_nulls_last("distance"), "model_name"))
-    best = F.row_number().over(models.orderBy(*map(F.desc, ("shortlisted", *_MEASURES)), "model_name"))
+    priorities = map(F.desc, ("shortlisted", *_MEASURES))
+    best = F.row_number().over(models.orderBy(*priorities, "model_name"))
     return (
         counts.select(
             "model_name",

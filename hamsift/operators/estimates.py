@@ -77,8 +77,8 @@ def frequent_terms(
 ) -> DataFrame:
     """Every term in at least ``share`` of the ``rows`` messages, and none below ``share - error``.
 
-    Tasks count stretches of messages and pass on only the terms in more than ``error`` of a stretch.
-    So the long tail is never shuffled, and no count falls short by more than ``error * rows``.
+    Tasks count stretches of messages and pass on only the terms in more than ``error`` of one. So
+    the long tail is never shuffled, and no count falls short by more than ``error * rows``.
     """
     ship_package(counted.sparkSession)
 

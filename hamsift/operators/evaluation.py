@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamsift.functions import measures
-from hamsift.functions.measures import NAN, is_finite, ratio, sigmoid
+from hamsift.functions.measures import is_finite, ratio, sigmoid
 from hamsift.operators.corpus import has_label
 from hamsift.operators.ordering import running_totals
 from hamsift.sizing import broadcast_if_small, collect_bounded

@@ -102,7 +102,8 @@ def fit_features(
         .agg(F.expr(f"array({fits}) AS fits"))
         .select(name, F.inline_outer("fits"))
         .where(is_detector | (name.startswith(TERM_PREFIX) & is_telling))
-        .select("left_out", name, "doc_freq", smoothed_idf(F.col("doc_freq"), F.col("n")).alias("idf"))
+        .withColumn("idf", smoothed_idf(F.col("doc_freq"), F.col("n")))
+        .select("left_out", name, "doc_freq", "idf")
     )
 
 

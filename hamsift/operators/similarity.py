@@ -124,17 +124,19 @@ def similar_pairs(
         .selectExpr("id_a", "salt_a", "b.id AS id_b", "explode(b.salts) AS salt_b", "similarity")
     )
     for side in "ab":
-        of_side = members.selectExpr(f"id AS id_{side}", f"salt AS salt_{side}", f"member AS {side}")
-        links = links.join(of_side.hint("merge"), [f"id_{side}", f"salt_{side}"])
+        keys = [f"id_{side}", f"salt_{side}"]
+        of_side = members.select("id", "salt", "member").toDF(*keys, side)
+        # A shuffle join even for few members: it is what spreads a large group's pairs over tasks.
+        links = links.join(of_side.hint("merge"), keys)
     return links.where("id_a != id_b OR a < b").selectExpr(
         "least(a, b) AS a", "greatest(a, b) AS b", "similarity"
     )
 
 
 def strongest_words(weights: DataFrame, places: int = 10) -> DataFrame:
-    """The single words among a linear model's strongest features: ``side``, ``place``, ``token``."""
-    sides = weights.where(is_finite(F.col("weight")) & (F.col("feature_name") != INTERCEPT))
-    sides = sides.selectExpr("feature_name", "stack(2, 'Ham', weight, 'Spam', -weight) AS (side, key)")
+    """``side``, ``place`` and ``token`` of the single words among a model's strongest features."""
+    finite = weights.where(is_finite(F.col("weight")) & (F.col("feature_name") != INTERCEPT))
+    sides = finite.selectExpr("*", "stack(2, 'Ham', weight, 'Spam', -weight) AS (side, key)")
     return (
         top_places(sides, ["side"], ["key", "feature_name"], places)
         .withColumn("token", F.regexp_extract("feature_name", rf"\A{TERM_PREFIX}([^ ]+)\z", 1))
@@ -153,7 +155,10 @@ def word_similarities(words: DataFrame, token_vectors: DataFrame, size: int) ->
         .selectExpr("entries", "posexplode(entries) AS (at, a)")
         .selectExpr("a", "explode(slice(entries, at + 2, size(entries))) AS b")
         .select(
-            *(F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in ("side", "token")),
+            F.col("a.side").alias("side_a"),
+            F.col("a.token").alias("token_a"),
+            F.col("b.side").alias("side_b"),
+            F.col("b.token").alias("token_b"),
             vectors.cosine(F.col("a.embedding"), F.col("b.embedding")).alias("similarity"),
         )
     )

@@ -152,7 +152,10 @@ class Tokenizer:
         )
 
     def analyze(
-        self, rows: DataFrame, then: Callable[[pa.Array], pa.Array] | None = None, kind: str = _COUNTED
+        self,
+        rows: DataFrame,
+        then: Callable[[pa.Array], pa.Array] | None = None,
+        kind: str = _COUNTED,
     ) -> DataFrame:
         """Replace ``message`` by the detectors' ``matches`` and all counted ``features``.
 

@@ -27,7 +27,8 @@ MISS_RATE = 0.001
 def top_feature_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every two of the saved linear machine's strongest ham and spam words."""
     weights = rows_of(read_table(spark, data_dir, "saved_features"), VOCABULARY_MODEL)
-    words, embedded = similarity.strongest_words(weights), read_table(spark, data_dir, "token_vectors")
+    words = similarity.strongest_words(weights)
+    embedded = read_table(spark, data_dir, "token_vectors")
     return similarity.word_similarities(words, embedded, TOKEN_VECTOR_SIZE)
 
 
@@ -50,7 +51,7 @@ def similar_message_pairs(
         "a.vector_id AS id_a",
         "b.vector_id AS id_b",
         "similarity",
-        "if(a.is_spam IN (0, 1) AND b.is_spam IN (0, 1), a.is_spam = b.is_spam, NULL) AS same_label",
+        "if(a.is_spam IN (0, 1) AND b.is_spam IN (0, 1), a.is_spam = b.is_spam, NULL) same_label",
     )
 
 
@@ -63,7 +64,7 @@ def message_clusters(
 
 
 def label_spreading(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pass known labels on, neighbour by neighbour, to unlabelled messages with close embeddings."""
+    """Pass known labels on, neighbour by neighbour, to messages with close embeddings."""
     rows = read_spread(spark, data_dir, "message_vectors")
     spread = grouping.spread_labels(
         rows, MESSAGE_VECTOR_SIZE, CLOSE_MESSAGES, MISS_RATE, settings.seed

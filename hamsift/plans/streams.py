@@ -5,6 +5,8 @@ To follow live data instead, pass ``watch_folder`` to the same functions of ``st
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from hamsift.models.weight_tables import PROBABILISTIC
 from hamsift.operators.evaluation import true_labels
 from hamsift.operators.features import INTERCEPT, NO_FOLD
 from hamsift.plans.inputs import read_tokenizer
-from hamsift.sources.tables import read_table
-from hamsift.storage import Output, workspace
+from hamsift.sources.tables import read_table, table_location
+from hamsift.storage import workspace
 from hamsift.streaming import jobs
-from hamsift.streaming.sources import replay_table
+from hamsift.streaming.jobs import StreamingJob
+from hamsift.streaming.sources import partitions_for, replay_table
 
 __all__ = [
     "stream_mail_scoring",
@@ -29,11 +32,18 @@ __all__ = [
 ]
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, table: str, work_dir: str | None, job: str
-) -> tuple[DataFrame, Output]:
-    work = workspace(spark, work_dir) / "streams" / job
-    return replay_table(spark, data_dir, table, work / "landing"), work
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None,
+    table: str,
+    job: Callable[..., StreamingJob],
+    *arguments: object,
+) -> DataFrame:
+    work = workspace(spark, work_dir) / "streams" / job.__name__
+    stream = replay_table(spark, data_dir, table, work / "landing")
+    state_partitions = partitions_for(table_location(spark, data_dir, table))
+    return job(stream, *arguments, work).catch_up(state_partitions)
 
 
 def _saved_classifier(spark: SparkSession, data_dir: str, name: str) -> Classifier:
@@ -45,38 +55,33 @@ def stream_score_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The spam probability of every arriving message under the saved logistic regression."""
-    deliveries, work = _replayed(spark, data_dir, "incoming_messages", work_dir, "scores")
-    classifier = _saved_classifier(spark, data_dir, PROBABILISTIC)
-    return jobs.score_deliveries(deliveries, classifier, work).catch_up()
+    model = _saved_classifier(spark, data_dir, PROBABILISTIC)
+    return _replay(spark, data_dir, work_dir, "incoming_messages", jobs.score_deliveries, model)
 
 
 def stream_spam_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The hourly share of arriving messages that the saved logistic regression flags."""
-    deliveries, work = _replayed(spark, data_dir, "incoming_messages", work_dir, "spam_rate")
-    classifier = _saved_classifier(spark, data_dir, PROBABILISTIC)
-    return jobs.hourly_spam_rate(deliveries, classifier, work).catch_up()
+    model = _saved_classifier(spark, data_dir, PROBABILISTIC)
+    return _replay(spark, data_dir, work_dir, "incoming_messages", jobs.hourly_spam_rate, model)
 
 
 def stream_sms_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A labelled SMS table that stays free of repeats while raw lines arrive."""
-    lines, work = _replayed(spark, data_dir, "sms_lines", work_dir, "sms")
-    return jobs.collect_sms(lines, work).catch_up()
+    return _replay(spark, data_dir, work_dir, "sms_lines", jobs.collect_sms)
 
 
 def stream_mail_scoring(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Arriving raw mail, filed as ham, spam or rejected by the saved linear machine."""
-    files, work = _replayed(spark, data_dir, "mail_files", work_dir, "mail")
-    classifier = _saved_classifier(spark, data_dir, "linear_svm")
-    return jobs.filter_mail(files, classifier, work).catch_up()
+    model = _saved_classifier(spark, data_dir, "linear_svm")
+    return _replay(spark, data_dir, work_dir, "mail_files", jobs.filter_mail, model)
 
 
 def stream_naive_bayes_update(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Naive Bayes over the saved features, learned from labels as they arrive and are corrected."""
-    updates, work = _replayed(spark, data_dir, "message_updates", work_dir, "naive_bayes")
     features = (
         weight_tables.rows_of(read_table(spark, data_dir, "saved_features"), PROBABILISTIC)
         .where(F.col("feature_name") != INTERCEPT)
@@ -84,13 +89,14 @@ def stream_naive_bayes_update(
         .withColumn("left_out", F.lit(NO_FOLD))
     )
     counts, tokenizer = naive_bayes.empty_counts(features), read_tokenizer(spark, data_dir)
-    return jobs.learn_from_labels(updates, counts, tokenizer, work).catch_up()
+    return _replay(
+        spark, data_dir, work_dir, "message_updates", jobs.learn_from_labels, counts, tokenizer
+    )
 
 
 def stream_model_metrics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each classifier's daily errors and spam precision as its logged outputs arrive."""
-    outputs, work = _replayed(spark, data_dir, "model_outputs", work_dir, "model_metrics")
     labels = true_labels(read_table(spark, data_dir, "holdout_messages"))
-    return jobs.daily_model_metrics(outputs, labels, work).catch_up()
+    return _replay(spark, data_dir, work_dir, "model_outputs", jobs.daily_model_metrics, labels)

@@ -180,7 +180,8 @@ def tune_logistic_regression(
     for trial, setting in enumerate(found.settings):
         for fold, (tp, fp, fn, tn) in enumerate(found.outcomes[trial].tolist()):
             judged = scores[trial, fold], scores[trial].mean(), trial == found.best
-            rows.append((trial, fold, setting["alpha"], tp + fp + fn + tn, tp + fn, tp, fp, *judged))
+            counts = tp + fp + fn + tn, tp + fn, tp, fp
+            rows.append((trial, fold, setting["alpha"], *counts, *judged))
     schema = (
         "trial int, fold int, alpha double, fold_rows bigint, fold_spam bigint, tp bigint, "
         "fp bigint, spam_f05 double, mean_f05 double, is_best boolean"
@@ -191,7 +192,7 @@ def tune_logistic_regression(
 def early_stopping_trace(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Accuracy and validation loss after each epoch under both losses; the kept states are saved."""
+    """Accuracy and validation loss by epoch under log and hinge loss; the kept states are saved."""
     data, work = read_training_set(spark, data_dir, settings), workspace(spark, work_dir)
     data.require_both_classes()
     matrix, problem = data.matrix, Problem(data.fits[0], [SELECTION_ALPHA])

@@ -15,7 +15,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from hamsift.storage import scratch
+from hamsift.storage import Location, scratch
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,7 +51,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = scratch(spark) / f"{package.name}-source.zip"
+        target = Location(spark, f"{scratch(spark).path}.zip")
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.uri())
         _shipped_to.add(application)

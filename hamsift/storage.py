@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +24,9 @@ _MARKER = "_FINISHED"
 _SCHEMA = "_schema.json"
 _VERSION = "version-"
 
+_cache_users: Counter[int] = Counter()
+_caching = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -158,15 +163,11 @@ class Output:
             lines.write.text(version.path)
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.split("[")[0] == "local"
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not named and not is_local(spark):
+        if not named and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="hamsift-"))
     return named or context.getCheckpointDir()
@@ -188,6 +189,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors until the last of the blocks that use them has ended."""
+    with _caching:
+        if not _cache_users[id(rows)]:
+            rows.persist()
+        _cache_users[id(rows)] += 1
+    try:
+        yield
+    finally:
+        with _caching:
+            _cache_users[id(rows)] -= 1
+            if not _cache_users[id(rows)]:
+                del _cache_users[id(rows)]
+                rows.unpersist()
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, for wide rows of which later passes need few columns."""
+    """Like ``materialize``, but as Parquet, so that later passes can read a few columns only."""
     return scratch(rows.sparkSession).write_table(rows)

@@ -43,13 +43,23 @@ class StreamingJob:
     def _writers(self) -> list[DataStreamWriter]:
         return [sink.writer() for sink in (self.result, self.quarantine) if sink]
 
-    def start(self) -> list[StreamingQuery]:
-        """Keep running until the returned queries are stopped."""
-        return sinks.start(self._spark, *self._writers())
+    def start(self, state_partitions: int | None = None) -> list[StreamingQuery]:
+        """Keep running until the returned queries are stopped.
 
-    def catch_up(self) -> DataFrame:
+        State is cut into the session's shuffle partitions, or the given number, on the first run.
+        """
+        return sinks.start(self._spark, self._writers(), state_partitions)
+
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Handle all that has arrived since the last run, stop, and return the result so far."""
-        sinks.catch_up(self._spark, *self._writers())
+        writers = [writer.trigger(availableNow=True) for writer in self._writers()]
+        queries = sinks.start(self._spark, writers, state_partitions)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         return self.result.read()
 
 
@@ -67,9 +77,9 @@ def score_deliveries(deliveries: DataFrame, classifier: Classifier, work: Output
     kept, name = ("delivery_id", "kind", "received_at"), classifier.score_name
     scored = classifier.score(_once(with_text(deliveries).select(*kept, "message"), "delivery_id"))
     textless = deliveries.where("message IS NULL").withColumn("reason", F.lit("null_message"))
+    rounded = scored.select(*kept, F.round(name, 3).alias(name), "predicted")
     return StreamingJob(
-        AppendTable(scored.select(*kept, F.round(name, 3).alias(name), "predicted"), work / "scored"),
-        AppendTable(textless, work / "quarantine"),
+        AppendTable(rounded, work / "scored"), AppendTable(textless, work / "quarantine")
     )
 
 

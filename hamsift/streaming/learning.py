@@ -68,7 +68,9 @@ class RunningNaiveBayes:
     tokenizer: Tokenizer
 
     def _counts_after(self, batch_id: int | None) -> DataFrame:
-        return self.initial if batch_id in (None, -1) else batch_output(self.output, batch_id).read()
+        if batch_id is None or batch_id < 0:
+            return self.initial
+        return batch_output(self.output, batch_id).read()
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         before, analyzed = self._counts_after(batch_id - 1), self.tokenizer.analyze(changes)

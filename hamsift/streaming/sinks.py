@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hamsift.storage import Location, Output, is_local, read_tables
+from hamsift.storage import Location, Output, read_tables
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # Rows may repeat however late, so state never expires and belongs on disk rather than on the heap.
@@ -64,8 +64,8 @@ class AppendTable:
 class UpsertTable:
     """A table with one row per ``key``, kept current from a stream of changed rows.
 
-    A micro-batch writes only the rows it changed, and readers take the newest row of each key. Every
-    so many batches the whole table is written, so a reader never needs more than that many folders.
+    A micro-batch writes only the rows it changed, and readers take the newest row of each key.
+    Every so many batches the whole table is written, so a reader never needs more folders.
     """
 
     rows: DataFrame
@@ -99,34 +99,27 @@ class UpsertTable:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Streams copy the session's settings when they start; those that the user chose stay."""
-    wanted = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never merged, and the default 200 would swamp one machine.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    added = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, wanted[name])
+def _settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
-def start(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuery]:
-    """Start streams and leave them running."""
-    with _starting, _state_settings(spark):
-        return [writer.start() for writer in writers]
-
-
-def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run streams from their checkpoints until they have handled all that has arrived."""
-    queries = start(spark, *(writer.trigger(availableNow=True) for writer in writers))
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def start(
+    spark: SparkSession, writers: Iterable[DataStreamWriter], state_partitions: int | None = None
+) -> list[StreamingQuery]:
+    """Start streams. They copy the session's settings now, so these are changed only meanwhile."""
+    with _starting:
+        wanted = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if state_partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _settings(spark, wanted):
+            return [writer.start() for writer in writers]

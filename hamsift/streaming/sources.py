@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hamsift.session import settle_worker, ship_package
 from hamsift.sources.tables import SCHEMAS, read_table, table_location
-from hamsift.storage import Output
+from hamsift.storage import Location, Output
 
 _FILE_BYTES = 64 << 20
-_LEAST_FILE_BYTES = 64 << 10
+_LEAST_PARTITION_BYTES = 128 << 10
 
 
 def watch_folder(
@@ -27,6 +27,12 @@ def watch_folder(
     return reader.parquet(str(path))
 
 
+def partitions_for(table: Location) -> int:
+    """Enough partitions for a table's rows or state. Spark never merges those of a stream."""
+    size, cores = table.size(), table.spark.sparkContext.defaultParallelism
+    return max(2, min(cores, size // _LEAST_PARTITION_BYTES), math.ceil(size / _FILE_BYTES))
+
+
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, landing: Output, least_batches: int = 3
 ) -> DataFrame:
@@ -35,10 +41,9 @@ def replay_table(
     A file stream cannot cut a file into batches, so the table is laid out in ``landing`` first,
     once. The jobs give the same result for any order of rows, so none is kept.
     """
-    size = table_location(spark, data_dir, table).size()
-    cores = spark.sparkContext.defaultParallelism
-    per_batch = min(cores, max(math.ceil(size / least_batches / _LEAST_FILE_BYTES), 1))
-    files = max(least_batches * per_batch, math.ceil(size / _FILE_BYTES))
+    partitions = partitions_for(table_location(spark, data_dir, table))
+    per_batch = min(partitions, spark.sparkContext.defaultParallelism)
+    files = max(least_batches * per_batch, partitions)
     landing.read_or_write(lambda: read_table(spark, data_dir, table).repartition(files))
     return watch_folder(spark, landing.current.path, table, per_batch)
 

@@ -16,7 +16,7 @@ from hamsift.models.learners import LEARNERS
 from hamsift.models.trainer import CLASSIFIERS
 from hamsift.models.training_set import TrainingSet
 from hamsift.operators.corpus import usable, winning_updates
-from hamsift.plans import explanations, features, scoring, training
+from hamsift.plans import evaluation, explanations, features, scoring, training
 from hamsift.plans.inputs import open_trainer, read_texts
 from hamsift.sizing import small_table
 from hamsift.sources.tables import SCHEMAS, read_table
@@ -41,7 +41,8 @@ def trained(trainer) -> dict:
 
 @pytest.fixture(scope="module")
 def holdout(spark, data_dir):
-    return usable(read_texts(spark, data_dir, "holdout_messages")).selectExpr("*", "message AS text")
+    labelled = usable(read_texts(spark, data_dir, "holdout_messages"))
+    return labelled.selectExpr("*", "message AS text")
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +89,21 @@ def test_a_saved_classifier_is_loaded_instead_of_trained(
     assert (scores[verdicts[name].index] == verdicts[name].score).all()
 
 
+def test_the_report_covers_every_saved_classifier(spark, data_dir, work_dir, verdicts):
+    report = tuples(evaluation.trained_model_report(spark, data_dir, work_dir))
+    assert [row[0] for row in report] == sorted(CLASSIFIERS)
+    for name, *_, accuracy, _, average_precision in report:
+        own = verdicts[name]
+        precisions = [own.is_spam[own.score >= at].mean() for at in own.score[own.is_spam == 1]]
+        assert accuracy == pytest.approx((own.predicted == own.is_spam).mean())
+        assert average_precision == pytest.approx(np.mean(precisions))
+
+
+def test_a_given_setting_replaces_the_tuning(spark, tiny_dir):
+    untuned = open_trainer(spark, tiny_dir, None, cross_validated=False)
+    assert untuned.classifier("ada_boost", {"trees": 12}).model.predictor.sizes == (12,)
+
+
 def test_out_of_fold_scores_come_from_models_that_never_saw_the_row(trainer, trained, data_dir):
     scores = trainer.committee().out_of_fold_scores()
     folds = scores.select("message_id", "is_spam", "fold").distinct()
@@ -110,7 +126,8 @@ def test_linear_top_features_point_to_their_class(spark, data_dir, work_dir, tra
 
 def test_tree_top_features_are_ranked_shares(spark, data_dir, work_dir, trained):
     shares = defaultdict(list)
-    for name, _, feature, share in tuples(explanations.tree_top_features(spark, data_dir, work_dir)):
+    rows = tuples(explanations.tree_top_features(spark, data_dir, work_dir))
+    for name, _, feature, share in rows:
         assert feature in trained[name].used_features()
         shares[name].append(share)
     assert set(shares) == set(explanations.TREE_BASED)
@@ -242,8 +259,13 @@ def test_naive_bayes_updates_count_once_in_any_batches(spark, odd_dir, work):
 
 
 def test_rows_of_one_class_train_nothing(spark, tmp_path):
-    tables = {"messages": [(1, "lunch", "sms", 0)], "message_updates": UPDATES[:1]}
-    folder = write_tables(tmp_path, holdout_messages=HOLDOUT, saved_features=SAVED_FEATURES, **tables)
+    folder = write_tables(
+        tmp_path,
+        messages=[(1, "lunch", "sms", 0)],
+        message_updates=UPDATES[:1],
+        holdout_messages=HOLDOUT,
+        saved_features=SAVED_FEATURES,
+    )
     for job in (
         training.train_naive_bayes,
         training.cross_validate_naive_bayes,
@@ -262,12 +284,16 @@ def test_unusable_training_rows_are_refused(spark, odd_dir, tokenizer):
         TrainingSet(read_table(spark, odd_dir, "messages"), tokenizer).require_both_classes()
 
 
-def test_saved_models_take_inline_messages_and_report_missing_ones(spark, odd_dir, tokenizer, caplog):
+def test_saved_models_take_inline_messages(spark, odd_dir):
     inline = [("win a prize", 1), ("lunch", 0), ("win", 0), (None, 1)]
     assert tuples(scoring.saved_model_accuracy(spark, odd_dir, inline)) == [
         (name, 3, 2, 2 / 3) for name in ("linear_svm", "logistic_regression")
     ]
+
+
+def test_a_missing_saved_model_is_reported(spark, odd_dir, tokenizer, caplog):
     scoring.score_saved_models(spark, odd_dir, expected=["ridge"])
     assert "'ridge' is missing" in caplog.text
+    weights = read_table(spark, odd_dir, "saved_features")
     with pytest.raises(LookupError, match="ridge"):
-        weight_tables.to_classifier(read_table(spark, odd_dir, "saved_features"), "ridge", tokenizer)
+        weight_tables.to_classifier(weights, "ridge", tokenizer)

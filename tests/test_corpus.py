@@ -21,7 +21,8 @@ from tests.odd_rows import UPDATES
 
 
 def test_kth_keys_equal_sorting_for_crowded_and_extreme_keys(spark):
-    keys = sorted({-(2**63), 2**63 - 1, *range(10**12, 10**12 + 9000, 3), *(3**n for n in range(39))})
+    crowded, scattered = range(10**12, 10**12 + 9000, 3), (3**n for n in range(39))
+    keys = sorted({-(2**63), 2**63 - 1, *crowded, *scattered})
     keyed = small_table(spark, ((0, key) for key in keys), "group int, key bigint")
     ranks = [1, 2, 20, 1500, 1501, len(keys) - 1, len(keys)]
     found = kth_keys(keyed, key_ranges(keyed), {0: ranks})
@@ -89,7 +90,8 @@ def test_small_classes_leave_their_last_folds_empty(spark):
 
 def test_the_corpus_holds_each_message_of_both_sources_once(spark, data_dir, work):
     rows = tuples(corpus.corpus_build_split(spark, data_dir, work.folder.path))
-    sources = (job(spark, data_dir, work.folder.path) for job in (ingest.mail_ingest, ingest.sms_ingest))
+    jobs = ingest.mail_ingest, ingest.sms_ingest
+    sources = (job(spark, data_dir, work.folder.path) for job in jobs)
     assert [row[:3] for row in rows] == sorted({row[1:] for one in sources for row in tuples(one)})
     labels, sizes = Counter(row[2] for row in rows), Counter(row[2:] for row in rows)
     assert (sizes[0, "test"], sizes[1, "test"]) == share_of(labels[0], labels[1], 5)
@@ -117,5 +119,6 @@ def test_unusable_rows_are_quarantined_with_a_reason(spark, odd_dir, work):
 
 def test_missing_and_mistyped_columns_are_named(spark):
     rows = spark.range(1).selectExpr("'x' AS message", "true AS is_spam")
-    with pytest.raises(ValueError, match="kind must be string, but is missing; is_spam must be int"):
+    faults = "kind must be string, but is missing; is_spam must be int"
+    with pytest.raises(ValueError, match=faults):
         require_message_columns(rows, "rows")

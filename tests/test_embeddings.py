@@ -69,7 +69,8 @@ def test_labels_spread_as_over_all_pairs(spark, folder):
 
 
 def test_clusters_are_stable_and_repeatable(spark, folder, tmp_path):
-    ids, _, clusters, similarities = map(np.array, zip(*tuples(embeddings.message_clusters(spark, folder))))
+    found = tuples(embeddings.message_clusters(spark, folder))
+    ids, _, clusters, similarities = map(np.array, zip(*found))
     assert tuple(ids) == IDS and clusters[0] == 0 and set(clusters) == {0, 1}
     centres = np.array([UNIT[clusters == number].mean(0) for number in (0, 1)])
     cosines = UNIT @ centres.T / np.linalg.norm(centres, axis=1)
@@ -77,7 +78,8 @@ def test_clusters_are_stable_and_repeatable(spark, folder, tmp_path):
     assert np.mean(cosines.argmax(1) == clusters) >= 0.99
 
     reordered = write_tables(tmp_path, message_vectors=ROWS[::-1])
-    assert [row[2] for row in tuples(embeddings.message_clusters(spark, reordered))] == list(clusters)
+    again = tuples(embeddings.message_clusters(spark, reordered))
+    assert [row[2] for row in again] == list(clusters)
 
 
 @pytest.mark.parametrize("size", [0, 3])

@@ -82,6 +82,7 @@ def test_average_precision_of_many_crowded_and_tied_scores(spark):
     table = small_table(spark, rows, "model_name string, is_spam int, score double")
     for name, count, spam, estimate in tuples(estimate_average_precision(table)):
         every, of_spam = np.sort(scores[name]), np.sort(scores[name][labels == 1])
-        exact = np.mean((spam - of_spam.searchsorted(of_spam)) / (count - every.searchsorted(of_spam)))
+        precisions = (spam - of_spam.searchsorted(of_spam)) / (count - every.searchsorted(of_spam))
+        exact = precisions.mean()
         assert (count, spam) == (len(every), len(of_spam))
         assert estimate == pytest.approx(exact, abs=0.001)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import bz2
+import csv
 import io
 import tarfile
 import zipfile
 from email import message_from_binary_file, policy
 from html.parser import HTMLParser
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -26,6 +28,10 @@ def part(kind: str, body: bytes, *headers: str) -> bytes:
     return "\n".join([f"Content-Type: {kind}", *headers, "", ""]).encode() + body
 
 
+def encoded(charset: str, encoding: str, body: bytes) -> bytes:
+    return part(f"text/plain; charset={charset}", body, f"Content-Transfer-Encoding: {encoding}")
+
+
 def multipart(kind: str, *parts: bytes) -> bytes:
     line = b"--" + kind.encode()
     body = b"".join(line + b"\n" + one + b"\n" for one in parts) + line + b"--\n"
@@ -34,6 +40,7 @@ def multipart(kind: str, *parts: bytes) -> bytes:
 
 PLAIN, HTML = part("text/plain", b"one"), part("TEXT/HTML", b"<p>two &amp;</p>")
 IMAGE, STRANGE = part("image/gif", b"GIF"), part("text/plain; charset=no-such", b"x")
+ATTACHED, EITHER = part("message/rfc822", PLAIN), multipart("alternative", PLAIN, HTML)
 
 
 @pytest.mark.parametrize(
@@ -42,16 +49,16 @@ IMAGE, STRANGE = part("image/gif", b"GIF"), part("text/plain; charset=no-such",
         (b"From a@example.test Mon\r\nSubject: x\r\n\r\na\r\nb\rc \xe9", "a\nb\nc \ufffd", None),
         (b"", "", None),
         (part("text/plain; charset=US-ASCII", b"\xc3\xa9"), "\ufffd\ufffd", None),
-        (part("text/plain; charset=koi8-r", b"xME=", "Content-Transfer-Encoding: BASE64 "), "да", None),
-        (part("text/plain; charset=latin-9", b"=A4=\n5", "Content-Transfer-Encoding: quoted-printable"), "€5", None),
-        (multipart("mixed", PLAIN, IMAGE, HTML, part("message/rfc822", PLAIN)), "onetwo &one", None),
-        (multipart("mixed", HTML, multipart("alternative", PLAIN, HTML), STRANGE), "two &one", None),
+        (encoded("koi8-r", "BASE64 ", b"xME="), "да", None),
+        (encoded("latin-9", "quoted-printable", b"=A4=\n5"), "€5", None),
+        (multipart("mixed", PLAIN, IMAGE, HTML, ATTACHED), "onetwo &one", None),
+        (multipart("mixed", HTML, EITHER, STRANGE), "two &one", None),
         (multipart("alternative", multipart("related", HTML, PLAIN), PLAIN), "two &", None),
         (multipart("alternative", IMAGE, PLAIN), None, "no_text"),
-        (multipart("alternative", part("message/rfc822", PLAIN)), None, "no_text"),
+        (multipart("alternative", ATTACHED), None, "no_text"),
         (multipart("mixed", PLAIN, STRANGE), None, "unknown_charset"),
         (part("text/plain; charset=hex", b"00"), None, "unknown_charset"),
-        (multipart("mixed", part("text/plain; charset=utf-8", b"\xff"), STRANGE), None, "bad_bytes"),
+        (multipart("mixed", encoded("utf-8", "8bit", b"\xff"), STRANGE), None, "bad_bytes"),
         (part("text/plain; charset=utf-7", b"+2AA-"), None, "bad_bytes"),
         (b"Content-Type: message/rfc822\n\n" * 3000, None, "unreadable"),
     ],
@@ -242,6 +249,20 @@ def test_a_csv_export_replaces_the_one_before(spark, work):
     assert file.read_text() == 'message_id,message,kind,is_spam\n2,"a ""b"", \\","",\n'
 
 
+def test_csv_keeps_every_short_text_of_troublesome_characters(spark, tmp_path, work):
+    signs = ['"', ",", "\\", "\n", "\r", " ", "\0", "\ufeff", "#", "a"]
+    texts = ["".join(some) for size in range(4) for some in product(signs, repeat=size)]
+    rows = [(at, text, texts[-at], at % 2) for at, text in enumerate(texts)]
+    folder = write_tables(tmp_path, messages=rows)
+    assert tuples(ingest.message_csv_round_trip(spark, folder, work.folder.path)) == rows
+
+    read_by_others = []
+    for file in Path((work / "messages_csv").current.path).glob("*.csv"):
+        with file.open(newline="", encoding="utf-8") as lines:
+            read_by_others += [record["message"] for record in csv.DictReader(lines)]
+    assert sorted(read_by_others) == sorted(texts)
+
+
 def test_csv_records_that_do_not_fit_are_reported(spark, tmp_path):
     (tmp_path / "a.csv").write_text("message_id,message,kind,is_spam\n1,a,sms,0\nx,b,sms,1\n3,c\n")
     messages, misfits = read_csv(spark, str(tmp_path))

@@ -183,7 +183,10 @@ def test_gradient_boosting_lowers_the_loss_and_stops_early(matrix):
 
 @pytest.mark.parametrize(
     ("learn", "setting"),
-    [(learn_gaussian_svm, {"cost": 10, "gamma": 1}), (learn_polynomial_svm, {"cost": 10, "degree": 2})],
+    [
+        (learn_gaussian_svm, {"cost": 10, "gamma": 1}),
+        (learn_polynomial_svm, {"cost": 10, "degree": 2}),
+    ],
 )
 def test_kernel_machines_learn_what_no_line_separates(spark, learn, setting):
     points = np.random.default_rng(5).uniform(-1, 1, (3000, 2))

@@ -37,10 +37,12 @@ def test_a_delivery_that_comes_again_after_a_restart_counts_once(
     classifier = to_classifier(weights, "logistic_regression", tokenizer)
     for rows in (INCOMING[:9], INCOMING[9:]):
         deliver(inbox, "incoming_messages", rows)
-        job = jobs.score_deliveries(watch_folder(spark, inbox, "incoming_messages"), classifier, work)
+        deliveries = watch_folder(spark, inbox, "incoming_messages")
+        job = jobs.score_deliveries(deliveries, classifier, work)
         scored = job.catch_up()
     assert_same_rows(scored, by_sql(odd_dir, "stream_score_messages"))
-    assert tuples(job.quarantine.read().select("delivery_id", "reason")) == [(4, "null_message")] * 2
+    quarantined = job.quarantine.read().select("delivery_id", "reason")
+    assert tuples(quarantined) == [(4, "null_message")] * 2
 
 
 def test_upserts_survive_restarts_and_snapshots(spark, odd_dir, inbox, work):
@@ -82,7 +84,7 @@ def test_streamed_mail_gets_the_verdicts_of_the_batch_jobs(spark, data_dir, work
     rejects = ingest.ingest_rejects(spark, data_dir).where("kind = 'email'")
     expected = scored.union(rejects.selectExpr("source_id", "'rejected'", "NULL"))
     assert_same_rows(filed.drop("archive_name"), expected)
-    folders = (work.folder / "streams/mail/verdicts/rows").names()
+    folders = (work.folder / "streams/filter_mail/verdicts/rows").names()
     assert {"verdict=ham", "verdict=rejected", "verdict=spam"} <= set(folders)
 
 

@@ -143,7 +143,8 @@ def test_a_word_list_too_long_to_broadcast_drops_the_same_words(
         ("""<a title="a > b" alt='>' rel=it's>c</a>""", "c"),
         ("1 < 2 <3 a<", "1 < 2 <3 a<"),
         ("a<!-- <b>x</b> -->b<!-->c<![CDATA[ > ]]>d", "abcd"),
-        ("&amp;lt; &pound;&#xE9;&#8364;&#128;&nbsp;&copy 1 &nosuch; &", "&lt; £é€€\xa0© 1 &nosuch; &"),
+        ("&pound;&#xE9;&#8364;&#128;&nbsp;&copy 1", "£é€€\xa0© 1"),
+        ("&amp;lt; &nosuch; &", "&lt; &nosuch; &"),
         ("&am<b>p;&#1;&#0;&#xD800;&#" + "9" * 5000 + ";", "&amp;\x01\ufffd\ufffd\ufffd"),
         ("a<script>never closed", "a"),
         ("<p></p>", ""),

@@ -11,7 +11,7 @@ import pytest
 from hamsift.models.encoder import Architecture, Encoder
 from hamsift.models.transformer import Schedule, fit_network
 from hamsift.plans import sequences
-from tests.helpers import assert_same_rows, balanced_accuracy, by_sql
+from tests.helpers import assert_same_rows, balanced_accuracy, by_sql, stored, tuples
 
 SMALL = Architecture(tokens=7, positions=5, width=8, inner_width=6)
 IDS = np.array([[1, 2, 2, 3], [1, 4, 0, 0]])
@@ -58,12 +58,14 @@ def test_a_stopped_training_resumes_from_its_last_epoch(spark, work):
 def test_the_dataset_holds_every_training_row_with_its_weight(spark, odd_dir, work, caplog):
     dataset = sequences.sequence_dataset_build(spark, odd_dir, work.folder.path)
     batches = spark.createDataFrame(by_sql(odd_dir, "encode_batches"))
-    unpadded = batches.selectExpr("message_id", "labels", "slice(input_ids, 1, sequence_length) input_ids")
+    ids = "slice(input_ids, 1, sequence_length) AS input_ids"
+    unpadded = batches.selectExpr("message_id", "labels", ids)
     assert_same_rows(dataset.select(unpadded.columns), unpadded)
     rows = dataset.toArrow().to_pandas()
     train = rows[rows.subset == "train"]
     assert len(train) == len(rows) * 9 // 10
-    assert train.groupby("labels").class_weight.sum().tolist() == pytest.approx([len(train) / 2] * 2)
+    class_totals = train.groupby("labels").class_weight.sum().tolist()
+    assert class_totals == pytest.approx([len(train) / 2] * 2)
 
     files = sorted(Path((work / "sequences" / "vocabulary").current.path).glob("part-*"))
     tokens = by_sql(odd_dir, "model_vocabulary").sort_by("token_id")["token"].to_pylist()
@@ -71,13 +73,45 @@ def test_the_dataset_holds_every_training_row_with_its_weight(spark, odd_dir, wo
     assert "unknown prefix, such as 'length'" in caplog.text
 
 
-def test_the_transformer_learns_and_is_applied_as_saved(spark, data_dir, work, monkeypatch):
-    tested = sequences.train_transformer(spark, data_dir, work.folder.path).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def work_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("transformer"))
+
+
+@pytest.fixture(scope="module")
+def tested(spark, data_dir, work_dir):
+    verdicts = sequences.train_transformer(spark, data_dir, work_dir)
+    return verdicts.toArrow().to_pandas().set_index("message_id")
+
+
+def test_the_transformer_learns(tested):
     assert balanced_accuracy(tested) > 0.85
 
+
+def test_the_saved_transformer_scores_and_embeds(spark, data_dir, work_dir, tested, monkeypatch):
     monkeypatch.delattr(sequences.TransformerClassifier, "train")
-    scored = sequences.transformer_scoring(spark, data_dir, work.folder.path).toArrow().to_pandas()
+    scored = sequences.transformer_scoring(spark, data_dir, work_dir).toArrow().to_pandas()
     messages = scored[scored.input_kind == "message"].set_index("message_id")
-    assert np.allclose(messages.probability[tested.message_id], tested.probability, atol=1e-5)
+    assert np.allclose(messages.probability[tested.index], tested.probability, atol=1e-5)
     assert scored.token.nunique() == by_sql(data_dir, "model_vocabulary").num_rows - 5
     assert np.vstack(scored.embedding).shape == (len(scored), 128)
+
+
+def test_disagreements_name_the_model_that_was_right(spark, data_dir, work_dir, tested):
+    margins = by_sql(data_dir, "text_margins").to_pandas()
+    of_machine = margins[margins.model_name == "linear_svm"].set_index("text").predicted
+    expected = []
+    for row in stored(data_dir, "holdout_messages"):
+        key, text, _, label = row.values()
+        if text is not None and label in (0, 1) and of_machine[text] != tested.predicted[key]:
+            right = "linear_svm" if of_machine[text] == label else "transformer"
+            expected.append((key, label, right, len(text.split())))
+    found = tuples(sequences.transformer_disagreements(spark, data_dir, work_dir))
+    assert found == sorted(expected) != []
+
+
+def test_words_of_one_side_lie_closer_than_opposite_ones(spark, data_dir, work_dir, tested):
+    pairs = sequences.transformer_feature_similarity(spark, data_dir, work_dir).toArrow()
+    pairs = pairs.to_pandas()
+    means = pairs.similarity.groupby(pairs.side_a == pairs.side_b).mean()
+    assert means[True] > means[False] + 0.1
