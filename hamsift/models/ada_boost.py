@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from hamsift.models.growing import binned
 from hamsift.models.parts import Model, Predictor
 from hamsift.models.passes import Passes, Sums, TrainingMatrix, Trials, View
 from hamsift.models.sparse import SparseRows
-from hamsift.models.trees import BINS, binned
+from hamsift.models.trees import BINS
 
 _SHORTLIST_PER_SIDE = 7
 _TREES_PER_SHORTLIST = 25

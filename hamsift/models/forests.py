@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from hamsift.models.growing import Recipe, binned, grow
 from hamsift.models.parts import Model, Predictor
 from hamsift.models.passes import Passes, TrainingMatrix, Trials, View, uniform
 from hamsift.models.sparse import SparseRows
-from hamsift.models.trees import Grove, Recipe, binned, grow
+from hamsift.models.trees import Grove
 
 DEPTH = 30
 _GROVE_TREES = 100

@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from hamsift.models.growing import Recipe, binned, grow
 from hamsift.models.parts import Model, Predictor, logistic
 from hamsift.models.passes import Passes, Sums, TrainingMatrix, Trials, View, uniform
 from hamsift.models.sparse import SparseRows
 from hamsift.models.stopping import EarlyStopping
-from hamsift.models.trees import Grove, Recipe, binned, grow
+from hamsift.models.trees import Grove
 from hamsift.storage import cached, materialize
 
 LEARNING_RATE = 0.1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
-from hamsift.models import passes, trees
+from hamsift.models import growing, passes
 from hamsift.models.ada_boost import learn_ada_boost
 from hamsift.models.forests import learn_decision_tree, learn_forest
 from hamsift.models.gradient_boosting import learn_gradient_boosting
@@ -117,8 +117,10 @@ def greedy_tree(bins: np.ndarray, rows: np.ndarray, least_leaf: int, least_split
 @pytest.mark.parametrize("many_tasks", [False, True])
 def test_the_decision_tree_equals_a_greedy_search(matrix, monkeypatch, many_tasks):
     if many_tasks:
-        monkeypatch.setattr(trees, "_BATCH_ROWS", 5)
-        monkeypatch.setattr(trees, "_SHARD_CELLS", 600)
+        monkeypatch.setattr(growing, "_BATCH_ROWS", 5)
+        monkeypatch.setattr(growing, "_SHARD_CELLS", 600)
+        monkeypatch.setattr(growing, "_ENTRIES_AT_ONCE", 200)
+        monkeypatch.setattr(growing, "_HELD_CELLS", 100)
     settings = [{"least_leaf": 6, "least_split": size} for size in (16, 60)]
     (model,) = learn_decision_tree(matrix, [Trials(WHOLE, settings)], seed=1)
     bins = Steps(model.steps)(sparse(X)).dense()
