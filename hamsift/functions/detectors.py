@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hamsift.functions.text import escaped, pieces
+from hamsift.functions.text import Splitter, escaped
 from hamsift.settings import DEFAULTS
 
 
@@ -76,15 +76,13 @@ def standard_detectors(currencies: str = DEFAULTS.currencies) -> tuple[Detector,
     return currency, number, any_of("[CURRENCY_OR_NUMBER]", currency, number)
 
 
-def count_matches(
-    text: Column, detectors: Sequence[Detector], currencies: str = DEFAULTS.currencies
-) -> Column:
+def count_matches(text: Column, detectors: Sequence[Detector], splitter: Splitter) -> Column:
     """An array with the number of the text's pieces that each detector matches.
 
     One scan finds the few pieces that start like a match, and only those are put to the detectors.
     """
     patterns = dict.fromkeys(part for detector in detectors for part in detector.patterns)
-    likely = pieces(text, currencies, _either(patterns))
+    likely = splitter.pieces(text, _either(patterns))
     # As the one element of an array, the scan's result is bound once for all detectors.
     return F.transform(
         F.array(likely),

@@ -1,11 +1,15 @@
-"""Unicode-aware text expressions that run in the JVM."""
+"""Unicode-aware ways of cutting text."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hamsift.settings import DEFAULTS
+from hamsift.settings import DEFAULTS, Settings
 
 # The inside of a character class: Unicode white space and the separators U+001C to U+001F.
 # Java tests single characters by one table lookup, but every range by a call of its own.
@@ -19,13 +23,34 @@ def escaped(characters: str) -> str:
     return "".join(rf"\x{{{ord(character):X}}}" for character in characters)
 
 
-def pieces(text: Column, currencies: str = DEFAULTS.currencies, starting: str = "") -> Column:
-    """The longest runs of letters, numbers, underscores and currency signs, unchanged.
+@dataclass(frozen=True)
+class Splitter:
+    """Cuts text into pieces: the longest runs of letters, numbers, underscores and currency signs.
 
-    With ``starting``, only the runs at whose start that regular expression matches.
+    Or whatever lies between ``separators``, a regular expression without capturing groups that
+    means the same in Python and Java.
     """
-    character = rf"[\p{{L}}\p{{N}}_{escaped(currencies)}{_LETTER_BEYOND_16_BITS}]"
-    return F.regexp_extract_all(text, F.lit(f"(?<!{character})(?={starting}){character}++"), 0)
+
+    currencies: str = DEFAULTS.currencies
+    separators: str = DEFAULTS.separators
+
+    @classmethod
+    def of(cls, settings: Settings) -> Splitter:
+        return cls(settings.currencies, settings.separators)
+
+    def pieces(self, text: Column, wanted: str = "") -> Column:
+        """The pieces of a column; those that do not start with ``wanted`` may be left out."""
+        if self.separators:
+            return F.array_remove(F.split(text, f"(?U){self.separators}"), "")
+        character = rf"[\p{{L}}\p{{N}}_{escaped(self.currencies)}{_LETTER_BEYOND_16_BITS}]"
+        return F.regexp_extract_all(text, F.lit(f"(?<!{character})(?={wanted}){character}++"), 0)
+
+    def in_python(self) -> Callable[[str], list[str]]:
+        """The same for single texts inside a task."""
+        if self.separators:
+            split = re.compile(self.separators).split
+            return lambda text: list(filter(None, split(text)))
+        return re.compile(rf"[\w{re.escape(self.currencies)}]+").findall
 
 
 def spaced_runs(text: Column) -> Column:

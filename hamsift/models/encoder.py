@@ -152,11 +152,11 @@ class Encoder:
         return output, backward
 
     def run(
-        self, ids: np.ndarray, padding: np.ndarray, outputs: int = 1
+        self, ids: np.ndarray, padding: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], None]]:
-        """Logits, the last hidden states of the first ``outputs`` positions, and the backward step.
+        """The logits, the start token's last hidden state, and the backward step.
 
-        The head reads only the start token, so the last layer skips the positions nobody asks for.
+        The head reads only the start token, so the last layer skips all other positions.
         """
         length = ids.shape[1]
         embedded = self._weights["token"][ids] + self._weights["position"][:length]
@@ -165,7 +165,7 @@ class Encoder:
         x = x * kept
         for layer in range(self.shape.layers):
             is_last = layer == self.shape.layers - 1
-            x, from_attention = self._attention(layer, x, padding, outputs if is_last else length)
+            x, from_attention = self._attention(layer, x, padding, 1 if is_last else length)
             x, from_feed_forward = self._feed_forward(layer, x)
             steps += from_attention, from_feed_forward
         pooled, from_pooled = self._dense("pool", x[:, 0])
@@ -173,8 +173,7 @@ class Encoder:
         logits, from_logits = self._dense("head", pooled)
 
         def backward(of_logits: np.ndarray) -> None:
-            slope = np.zeros_like(x)
-            slope[:, 0] = from_pooled(from_logits(of_logits) * (1 - pooled * pooled))
+            slope = from_pooled(from_logits(of_logits) * (1 - pooled * pooled))[:, None]
             for step in reversed(steps):
                 slope = step(slope)
             slope = from_input(slope * kept)
@@ -183,4 +182,4 @@ class Encoder:
             self._gradients["token"][used] += occurs @ slope.reshape(ids.size, -1)
             self._gradients["position"][:length] += slope.sum(0)
 
-        return logits, x, backward
+        return logits, x[:, 0], backward

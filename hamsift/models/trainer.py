@@ -92,9 +92,9 @@ class Trainer:
 
     def tune(self, name: str) -> Search:
         """Try as many seeded random settings as the trial budget allows."""
-        if not self.data.folds:
-            raise ValueError("tuning needs a cross-validated training set")
         if name not in self._searches:
+            if not self.data.folds:
+                raise ValueError("tuning needs a cross-validated training set")
             random = Random(self._seed)
             drawn = [LEARNERS[name].draw(random) for _ in range(self.data.settings.trials)]
             if self._reduces(name):
@@ -104,6 +104,8 @@ class Trainer:
 
     def committee(self, tune: bool = True) -> Committee:
         """The ensembles' members at their saved settings; others are tuned or get their default."""
+        if not self.data.folds:
+            raise ValueError("ensembles need a cross-validated training set")
 
         def member(name: str) -> Mapping[int, Model]:
             saved = saved_setting(self.models / name)

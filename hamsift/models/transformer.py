@@ -26,7 +26,6 @@ from hamsift.models.stopping import EarlyStopping
 from hamsift.operators.corpus import with_text
 from hamsift.operators.sequences import SequenceEncoder
 from hamsift.operators.splits import TRAIN, VALIDATION
-from hamsift.operators.tokens import Tokenizer
 from hamsift.settings import DEFAULTS
 from hamsift.storage import Output
 
@@ -52,15 +51,14 @@ class Network(Part):
     shape: Architecture
     weights: np.ndarray
 
-    def outputs(self, sequences: pa.ListArray, position: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The logits of each sequence, and its last hidden state at ``position``."""
+    def outputs(self, sequences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The logits of each sequence, and its start token's last hidden state."""
         encoder = Encoder(self.shape, self.weights)
         logits = np.zeros((len(sequences), 2), np.float32)
         hidden = np.zeros((len(sequences), self.shape.width), np.float32)
         by_length = np.argsort(sequences.value_lengths().to_numpy(), kind="stable")
         for rows in _cut(by_length, _SCORING_BATCH):
-            logits[rows], states, _ = encoder.run(*_padded(sequences, rows), position + 1)
-            hidden[rows] = states[:, position]
+            logits[rows], hidden[rows], _ = encoder.run(*_padded(sequences, rows))
         return logits, hidden
 
 
@@ -177,8 +175,7 @@ class TransformerClassifier:
 
     def save(self, output: Output) -> None:
         with output.new_version() as version:
-            self.encoder.tokenizer.save(version / "tokenizer")
-            (version / "vocabulary").write_table(self.encoder.vocabulary)
+            self.encoder.save(version / "encoder")
             (version / "network.npz").write_bytes(self.network.to_bytes())
             (version / "report.json").write_json(self.report)
 
@@ -186,17 +183,15 @@ class TransformerClassifier:
     def load(cls, output: Output) -> TransformerClassifier:
         folder = output.current
         network = Part.from_bytes((folder / "network.npz").read_bytes())
-        tokenizer = Tokenizer.load(folder / "tokenizer")
-        vocabulary = (folder / "vocabulary").read_table()
-        encoder = SequenceEncoder(tokenizer, vocabulary, network.shape.positions)
+        encoder = SequenceEncoder.load(folder / "encoder")
         return cls(encoder, network, (folder / "report.json").read_json())
 
-    def _run(self, encoded: DataFrame, position: int) -> DataFrame:
+    def _run(self, encoded: DataFrame) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(self.network)
 
         @F.arrow_udf("logits array<float>, embedding array<float>")
         def outputs(sequences: pa.Array) -> pa.Array:
-            found = map(to_lists, shared.value.outputs(sequences, position))
+            found = map(to_lists, shared.value.outputs(sequences))
             return pa.StructArray.from_arrays(list(found), ["logits", "embedding"])
 
         margin = F.expr("double(outputs.logits[1]) - outputs.logits[0]")
@@ -212,10 +207,10 @@ class TransformerClassifier:
 
         The embedding is the start token's last hidden state.
         """
-        return self._run(self.encoder.encode(with_text(messages)), position=0)
+        return self._run(self.encoder.encode(with_text(messages)))
 
     def embed_tokens(self) -> DataFrame:
-        """The same for each ``token`` as a message of its own, with that token's hidden state."""
+        """The same for each ``token`` as a message of its own, so both share one space."""
         tokens = self.encoder.vocabulary.where("NOT is_special")
         alone = self.encoder.framed(F.array("token_id")).alias("input_ids")
-        return self._run(tokens.select("token", alone), position=1)
+        return self._run(tokens.select("token", alone))

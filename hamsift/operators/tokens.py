@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from hamsift.functions.detectors import Detector, count_matches, standard_detectors
 from hamsift.functions.stemming import stem
-from hamsift.functions.text import pieces
+from hamsift.functions.text import Splitter
 from hamsift.functions.token_batch import TokenBatch
 from hamsift.operators.features import DETECTOR_PREFIX, INTERCEPT, TERM_PREFIX
 from hamsift.session import settle_worker, ship_package
-from hamsift.settings import DEFAULTS
 from hamsift.sizing import collect_if_small
 from hamsift.sources.word_lists import NAMES, STOPWORDS, words_of
 from hamsift.storage import Location, materialize
@@ -57,13 +56,13 @@ class Tokenizer:
     def __init__(
         self,
         dropped_words: DataFrame,
-        currencies: str = DEFAULTS.currencies,
+        splitter: Splitter = Splitter(),
         detectors: Sequence[Detector] | None = None,
     ) -> None:
         self.spark = dropped_words.sparkSession
         self.dropped_words = dropped_words
-        self.currencies = currencies
-        self.detectors = tuple(detectors or standard_detectors(currencies))
+        self.splitter = splitter
+        self.detectors = tuple(detectors or standard_detectors(splitter.currencies))
         if len({detector.name for detector in self.detectors}) < len(self.detectors):
             raise ValueError("detector names must differ")
         ship_package(self.spark)
@@ -76,13 +75,15 @@ class Tokenizer:
     def save(self, folder: Location) -> None:
         (folder / "dropped_words").write_table(self.dropped_words)
         detectors = [asdict(detector) for detector in self.detectors]
-        (folder / "rules.json").write_json({"currencies": self.currencies, "detectors": detectors})
+        rules = {"splitter": asdict(self.splitter), "detectors": detectors}
+        (folder / "rules.json").write_json(rules)
 
     @classmethod
     def load(cls, folder: Location) -> Tokenizer:
         rules = (folder / "rules.json").read_json()
         detectors = [Detector(**fields) for fields in rules["detectors"]]
-        return cls((folder / "dropped_words").read_table(), rules["currencies"], detectors)
+        dropped_words = (folder / "dropped_words").read_table()
+        return cls(dropped_words, Splitter(**rules["splitter"]), detectors)
 
     @cached_property
     def _dropped_set(self) -> Broadcast | None:
@@ -92,7 +93,7 @@ class Tokenizer:
 
     def _with_listed_words(self, rows: DataFrame) -> DataFrame:
         keyed = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
-        own_words = F.array_distinct(pieces(F.lower("message"), self.currencies))
+        own_words = F.array_distinct(self.splitter.pieces(F.lower("message")))
         listed = (
             keyed.select("row_key", F.explode(own_words).alias("word"))
             .join(self.dropped_words, "word", "left_semi")
@@ -113,13 +114,13 @@ class Tokenizer:
 
         The dropped words are broadcast. If they are too many, a join brings each row its own.
         """
-        shared, piece = self._dropped_set, re.compile(rf"[\w{re.escape(self.currencies)}]+")
+        shared, pieces = self._dropped_set, self.splitter.in_python()
 
         @F.arrow_udf(kind)
         def computed(*arrays: pa.Array) -> pa.Array:
             settle_worker()
             dropped = shared.value if shared else set(arrays[-1].flatten().to_pylist())
-            return compute(WordRules(piece.findall, dropped), *(arrays if shared else arrays[:-1]))
+            return compute(WordRules(pieces, dropped), *(arrays if shared else arrays[:-1]))
 
         # Marked nondeterministic so that the optimizer never copies the call into a filter.
         once = computed.asNondeterministic()
@@ -171,6 +172,6 @@ class Tokenizer:
             return then(found) if then else found
 
         text = F.coalesce("message", F.lit(""))
-        matched = rows.withColumn("matches", count_matches(text, self.detectors, self.currencies))
+        matched = rows.withColumn("matches", count_matches(text, self.detectors, self.splitter))
         analyzed = self.with_computed(matched, "features", kind, features, F.col("matches"))
         return analyzed.drop("message")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hamsift.functions.text import Splitter
 from hamsift.models.trainer import Trainer
 from hamsift.models.training_set import TrainingSet
 from hamsift.operators.corpus import with_text, without_repeats
@@ -15,7 +16,7 @@ from hamsift.storage import workspace
 
 def read_tokenizer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Tokenizer:
     word_lists = read_table(spark, data_dir, "word_lists")
-    return Tokenizer.from_word_lists(word_lists, currencies=settings.currencies)
+    return Tokenizer.from_word_lists(word_lists, splitter=Splitter.of(settings))
 
 
 def read_texts(spark: SparkSession, data_dir: str, table: str = "messages") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tomllib
 from dataclasses import dataclass, fields
 from pathlib import Path
@@ -20,6 +21,7 @@ class Settings:
     test_share: float = 0.2
     validation_share: float = 0.1
     currencies: str = "$£€"
+    separators: str = ""
     feature_selector: str = "model"
     trials: int = 30
     folds: int = 3
@@ -42,6 +44,8 @@ class Settings:
                 raise ValueError(f"{name} must be at least {least}")
         if not self.currencies:
             raise ValueError("currencies must hold at least one sign")
+        if re.compile(self.separators).groups:
+            raise ValueError("separators must not have capturing groups")
 
     @classmethod
     def from_file(cls, path: str | Path) -> Settings:

@@ -58,6 +58,10 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def file_count(self) -> int:
+        system, path = self._resolve()
+        return system.getContentSummary(path).getFileCount()
+
     def uri(self) -> str:
         system, path = self._resolve()
         return system.makeQualified(path).toString()

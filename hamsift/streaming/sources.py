@@ -38,11 +38,14 @@ def replay_table(
 ) -> DataFrame:
     """Stream all rows of a stored table, unchanged, in batches of one file per core.
 
-    A file stream cannot cut a file into batches, so the table is laid out in ``landing`` first,
-    once. The jobs give the same result for any order of rows, so none is kept.
+    A file stream cannot cut a file into batches, so a table of few files is laid out in ``landing``
+    first, once. The jobs give the same result for any order of rows, so none is kept.
     """
-    partitions = partitions_for(table_location(spark, data_dir, table))
+    source = table_location(spark, data_dir, table)
+    partitions = partitions_for(source)
     per_batch = min(partitions, spark.sparkContext.defaultParallelism)
+    if source.file_count() > least_batches * per_batch:
+        return watch_folder(spark, source.path, table, per_batch)
     files = max(least_batches * per_batch, partitions)
     landing.read_or_write(lambda: read_table(spark, data_dir, table).repartition(files))
     return watch_folder(spark, landing.current.path, table, per_batch)

@@ -88,6 +88,15 @@ def test_streamed_mail_gets_the_verdicts_of_the_batch_jobs(spark, data_dir, work
     assert {"verdict=ham", "verdict=rejected", "verdict=spam"} <= set(folders)
 
 
+def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path, work):
+    lines = read_table(spark, odd_dir, "sms_lines").repartition(8)
+    lines.write.parquet(str(tmp_path / "sms_lines.parquet"))
+    messages = streams.stream_sms_ingest(spark, str(tmp_path), work.folder.path)
+    assert_same_rows(messages, by_sql(odd_dir, "stream_sms_ingest"))
+    assert not (work / "streams/collect_sms/landing").finished
+    assert last_batch(work / "streams/collect_sms/messages") == 3
+
+
 def test_a_flood_of_one_key_is_thinned_before_the_shuffle(spark):
     rows = spark.range(1000, numPartitions=2).selectExpr("id = 7 AS key", "-id AS time")
     assert tuples(thin_out(rows, ["key"], ["time"])) == [(False, -500), (False, 0), (True, -7)]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections import Counter
 from itertools import groupby, pairwise
@@ -13,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hamsift import sizing
+from hamsift import Settings, sizing
 from hamsift.functions.detectors import (
     Detector,
     any_of,
@@ -24,12 +23,14 @@ from hamsift.functions.detectors import (
 )
 from hamsift.functions.markup import strip_markup
 from hamsift.functions.stemming import stem
-from hamsift.functions.text import word_count
+from hamsift.functions.text import Splitter, word_count
 from hamsift.operators.tokens import Tokenizer, WordRules
 from hamsift.plans.inputs import read_texts, read_tokenizer
 from hamsift.sizing import small_table
 from tests.helpers import assert_same_rows
 
+DETECTORS = standard_detectors()
+
 # Words and their stems: examples from Porter's paper taken through all steps, then the amendments.
 STEMS = """
 caresses:caress ponies:poni caress:caress cats:cat feed:feed agreed:agre plastered:plaster
@@ -67,7 +68,7 @@ def plain_tokens(text: str, dropped: set[str]) -> list[str]:
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abysΣİ 47١²½_$'.\n\u0301𝐀") | st.text(), max_size=6))
 def test_a_batch_counts_terms_as_text_by_text(texts):
-    batch = WordRules(re.compile(r"[\w$£€]+").findall, {"ab"}).tokens(pa.array(texts, pa.string()))
+    batch = WordRules(Splitter().in_python(), {"ab"}).tokens(pa.array(texts, pa.string()))
     expected = [plain_tokens(text, {"ab"}) for text in texts]
     assert batch.lists().to_pylist() == expected
     for counted, tokens in zip(batch.term_counts().to_pylist(), expected, strict=True):
@@ -84,7 +85,8 @@ def test_standard_detectors(spark):
     currencies, numbers = "$ $100 100€ £½ $三".split(), "123 ½½½ ١٢٣ 三百五 𝟏𝟐𝟑".split()
     neither = ["", *"$5€ $$ $abc 12 12a4 _123 𝐀123 123𝐀 𝟏𝟐".split()]
     texts = [*currencies, *numbers, *neither, "$1,$1.123-456"]
-    assert per_text(spark, texts, lambda text: count_matches(text, standard_detectors())) == [
+    counts = per_text(spark, texts, lambda text: count_matches(text, DETECTORS, Splitter()))
+    assert counts == [
         *[[1, 0, 1]] * len(currencies),
         *[[0, 1, 1]] * len(numbers),
         *[[0, 0, 0]] * len(neither),
@@ -95,13 +97,20 @@ def test_standard_detectors(spark):
 def test_callers_add_detectors_and_they_are_saved(spark, tokenizer, work):
     shout = Detector("[SHOUT]", [r"\p{Lu}{3,}"])
     either = any_of("[LOUD]", shout, number_detector("long", 5), Detector("w", ["W.*N"]))
-    Tokenizer(tokenizer.dropped_words, "¥", [shout, either]).save(work.folder)
+    Tokenizer(tokenizer.dropped_words, Splitter("¥"), [shout, either]).save(work.folder)
     rows = small_table(spark, [("WIN NOW, Win ¥ABC 1234 12345 W N",)], "message string")
     (row,) = Tokenizer.load(work.folder).analyze(rows).collect()
     assert row.matches == [2, 3]
     assert dict(row.features)["Custom TF-IDF__[LOUD]"] == 3
 
 
+def test_other_separators_apply_to_words_and_detectors_alike(spark, odd_dir):
+    tokenizer = read_tokenizer(spark, odd_dir, Settings(separators=r"[\s_]+"))
+    rows = small_table(spark, [(" cheap_pills e-mail 123_456 789-000",)], "message string")
+    (row,) = tokenizer.analyze(tokenizer.with_tokens(rows)).collect()
+    assert (row.tokens, row.matches) == (["cheap", "pill"], [0, 2, 2])
+
+
 @pytest.mark.parametrize(
     "make",
     [

@@ -34,7 +34,7 @@ def test_gradients_equal_finite_differences():
 
 def test_padding_changes_nothing():
     encoder = Encoder(SMALL, SMALL.initial_weights(0))
-    padded, alone = (encoder.run(ids, ids == 0, 2)[1] for ids in (IDS[1:], IDS[1:, :2]))
+    padded, alone = (encoder.run(ids, ids == 0)[1] for ids in (IDS[1:], IDS[1:, :2]))
     assert np.allclose(padded, alone, atol=1e-5)
 
 
@@ -115,3 +115,9 @@ def test_words_of_one_side_lie_closer_than_opposite_ones(spark, data_dir, work_d
     pairs = pairs.to_pandas()
     means = pairs.similarity.groupby(pairs.side_a == pairs.side_b).mean()
     assert means[True] > means[False] + 0.1
+
+    scored = sequences.transformer_scoring(spark, data_dir, work_dir).where("token IS NOT NULL")
+    states = {row.token: np.array(row.embedding) for row in scored.collect()}
+    for pair in pairs.itertuples():
+        a, b = states[pair.token_a], states[pair.token_b]
+        assert pair.similarity == pytest.approx(a @ b / np.sqrt((a @ a) * (b @ b)))
