@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from hamsift.sizing import broadcast_if_small
 from hamsift.sources.parsed import LOADED, REJECTED, SKIPPED, rejected
-from hamsift.storage import Output, read_tables, stage
+from hamsift.storage import Output, read_tables
 
 
 @dataclass(frozen=True)
 class ArchiveLoad:
     """A message table that grows by whole archives, which the ``key`` columns identify.
 
-    Each step writes its messages, its quarantine and its record of finished archives into one
-    version of the output. The table is the union of the finished steps, so an archive is either
-    wholly in it and on record, or neither.
+    Each step writes its parsed rows and its record of finished archives into one version of the
+    output. The table is the union of the finished steps, so an archive is either wholly in it and
+    on record, or neither.
     """
 
     output: Output
@@ -30,10 +30,10 @@ class ArchiveLoad:
         return read_tables([step / part for step in steps])
 
     def messages(self) -> DataFrame:
-        return self._read("messages")
+        return self._read("rows").where(F.col("status") == LOADED).drop("status", "reason", "raw")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
+        return rejected(self._read("rows"))
 
     def finished_archives(self) -> DataFrame:
         """One row per archive, with the numbers of its skipped, rejected and loaded rows."""
@@ -48,19 +48,13 @@ class ArchiveLoad:
 
     def add(self, archives: DataFrame, parsed: DataFrame) -> None:
         """Finish the listed archives, also those without entries, given all their parsed rows."""
-        parsed = stage(parsed)
         status = F.col("status")
-        record = (
-            parsed.unionByName(archives.select(*self.key), allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(
-                F.count(status).alias("input_rows"),
-                *(F.count_if(status == name).alias(name) for name in (SKIPPED, REJECTED, LOADED)),
-                F.count_if((status == LOADED) & (F.col("is_spam") == 1)).alias("spam"),
-            )
+        counts = (
+            F.count(status).alias("input_rows"),
+            *(F.count_if(status == name).alias(name) for name in (SKIPPED, REJECTED, LOADED)),
+            F.count_if((status == LOADED) & (F.col("is_spam") == 1)).alias("spam"),
         )
-        messages = parsed.where(status == LOADED).drop("status", "reason", "raw")
         with self.output.new_version() as step:
-            (step / "messages").write_table(messages)
-            (step / "quarantine").write_table(rejected(parsed))
-            (step / "archives").write_table(record)
+            written = (step / "rows").write_table(parsed)
+            listed = written.unionByName(archives.select(*self.key), allowMissingColumns=True)
+            (step / "archives").write_table(listed.groupBy(*self.key).agg(*counts))

@@ -24,8 +24,8 @@ from hamsift.settings import DEFAULTS
 from hamsift.sizing import broadcast_if_small
 from hamsift.storage import materialize
 
-_BUCKET_POINTS = 1024
-_TILE_POINTS = 2048
+_BUCKET_POINTS = 512
+_TILE_POINTS = 1024
 _COPY_SALTS = 256
 
 
