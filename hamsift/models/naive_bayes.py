@@ -23,6 +23,7 @@ from hamsift.models.training_set import TrainingSet
 from hamsift.operators.corpus import usable
 from hamsift.operators.features import INTERCEPT, NO_FOLD, feature_counts
 from hamsift.operators.tokens import Tokenizer
+from hamsift.session import at_once
 from hamsift.sizing import broadcast_if_small, collect_bounded
 from hamsift.storage import Output, materialize, read_tables
 
@@ -109,6 +110,11 @@ def _verdicts(analyzed: DataFrame, counts: DataFrame, left_out: Column) -> DataF
     )
 
 
+def _training_accuracy(analyzed: DataFrame, counts: DataFrame) -> float:
+    verdicts = _verdicts(analyzed, counts, F.lit(NO_FOLD))
+    return verdicts.agg(*measures.outcome_counts()).select(measures.accuracy()).first()[0]
+
+
 def cross_validate(data: TrainingSet) -> DataFrame:
     """Outcomes and F0.5 of each fold under the model of the other folds, all in two passes."""
     return (
@@ -139,9 +145,12 @@ def train(data: TrainingSet, output: Output) -> Classifier:
     counts = count_training_set(data).where(F.col("left_out") == NO_FOLD)
     with output.new_version() as version:
         counts = (version / "counts").write_table(counts)
-        verdicts = _verdicts(data.analyzed, counts, F.lit(NO_FOLD))
-        report = verdicts.selectExpr("avg(int(predicted = is_spam)) AS training_accuracy").first()
-        classifier = replace(_as_classifier(counts, data.tokenizer), report=report.asDict())
+        classifier, accuracy = at_once(
+            counts.sparkSession,
+            lambda: _as_classifier(counts, data.tokenizer),
+            lambda: _training_accuracy(data.analyzed, counts),
+        )
+        classifier = replace(classifier, report={"training_accuracy": accuracy})
         classifier.write_to(version)
     return classifier
 

@@ -18,6 +18,7 @@ from hamsift.operators.corpus import is_usable, require_message_columns
 from hamsift.operators.features import NO_FOLD, best_detector, fit_features
 from hamsift.operators.splits import VALIDATION, stratified_fold, stratified_subset
 from hamsift.operators.tokens import Tokenizer
+from hamsift.session import at_once
 from hamsift.settings import DEFAULTS, Settings
 from hamsift.sizing import collect_bounded
 from hamsift.storage import cached, materialize, stage
@@ -102,8 +103,14 @@ class TrainingSet:
     @cached_property
     def features(self) -> DataFrame:
         """The features by fold left out; the detector is chosen once, on all rows."""
-        detector = best_detector(self.analyzed, self.tokenizer.detectors)
-        return materialize(fit_features(self.analyzed, self.rows_without, detector))
+        tokenized = self._tokenized
+        analyzed, rows_without, detector = at_once(
+            self.rows.sparkSession,
+            lambda: self.analyzed,
+            lambda: self.rows_without,
+            lambda: best_detector(tokenized, self.tokenizer.detectors),
+        )
+        return materialize(fit_features(analyzed, rows_without, detector))
 
     @cached_property
     def _idf(self) -> dict[int, dict[str, float]]:
@@ -117,17 +124,24 @@ class TrainingSet:
         """The columns of ``matrix``: every feature that any fit uses, in code point order."""
         return sorted(set().union(*self._idf.values()))
 
+    def _is_validation(self, rows: DataFrame) -> Column:
+        shares = {VALIDATION: self.settings.validation_share}
+        return stratified_subset(rows, shares, self.settings.seed) == VALIDATION
+
     @cached_property
     def matrix(self) -> TrainingMatrix:
-        return self.matrix_of(self.feature_names)
-
-    def matrix_of(self, feature_names: Sequence[str]) -> TrainingMatrix:
-        """The rows' counts of the given features, with a stratified validation share marked."""
-        seed, share = self.settings.seed, self.settings.validation_share
-        subset = stratified_subset(self.analyzed, {VALIDATION: share}, seed)
-        marked = self.analyzed.withColumns(
-            {"validation": subset == VALIDATION, "draw": F.xxhash64("message_id", F.lit(seed))}
+        return self.matrix_of()
+
+    def matrix_of(self, frozen_names: Sequence[str] = ()) -> TrainingMatrix:
+        """The rows' counts of their own or the given features, with a validation share marked."""
+        tokenized = self._tokenized
+        feature_names, is_validation = at_once(
+            self.rows.sparkSession,
+            lambda: frozen_names or self.feature_names,
+            lambda: self._is_validation(tokenized),
         )
+        draw = F.xxhash64("message_id", F.lit(self.settings.seed))
+        marked = self.analyzed.withColumns({"validation": is_validation, "draw": draw})
         dealt = deal_out(with_count_vectors(marked, feature_names), sum(self.class_rows))
         return TrainingMatrix(*dealt, len(feature_names), self.class_rows)
 

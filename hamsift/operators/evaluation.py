@@ -127,14 +127,8 @@ def summarize(counts: DataFrame, points: DataFrame) -> DataFrame:
     return counts.withColumns(rates).join(area, "model_name")
 
 
-def estimate_average_precision(scored: DataFrame) -> DataFrame:
-    """Average precision from a histogram instead of a sort.
-
-    The cuts are quantiles of each model's spam scores, so they follow scores that crowd together.
-    Scores equal to a cut have a bucket of their own and count exactly. Any other bucket holds
-    about a 4,096th of the spam at most and is valued at the precision halfway through it.
-    """
-    scored = scored.where("score IS NOT NULL")
+def _score_bucket(scored: DataFrame) -> Column:
+    """Each row's bucket between quantiles of its model's spam scores; odd ones equal a cut."""
     shares = f"array({', '.join(f'{at / _SCORE_CUTS}D' for at in range(_SCORE_CUTS + 1))})"
     quantiles = (
         scored.where("is_spam = 1")
@@ -155,10 +149,21 @@ def estimate_average_precision(scored: DataFrame) -> DataFrame:
             buckets[rows] = edges.searchsorted(values) + edges.searchsorted(values, "right")
         return pd.Series(buckets)
 
+    return bucket("model_name", "score")
+
+
+def estimate_average_precision(scored: DataFrame) -> DataFrame:
+    """Average precision from a histogram instead of a sort.
+
+    The cuts are quantiles of each model's spam scores, so they follow scores that crowd together.
+    Scores equal to a cut have a bucket of their own and count exactly. Any other bucket holds
+    about a 4,096th of the spam at most and is valued at the precision halfway through it.
+    """
+    scored = scored.where("score IS NOT NULL")
     higher = Window.partitionBy("model_name").orderBy(F.desc("bucket"))
     not_reached = F.expr("if(bucket % 2 = 1, 0, (spam - 1) / (2 * spam))")
     return (
-        scored.groupBy("model_name", bucket("model_name", "score").alias("bucket"))
+        scored.groupBy("model_name", _score_bucket(scored).alias("bucket"))
         .agg(*_class_counts())
         .withColumns({"tp": F.sum("spam").over(higher), "fp": F.sum("ham").over(higher)})
         .withColumn("rest", F.when(F.col("spam") > 0, not_reached))

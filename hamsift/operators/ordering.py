@@ -121,6 +121,7 @@ def running_totals(
             *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
         )
     )
+    ranges = 1 + (ranged.agg(F.max("range_no")).first()[0] or 0)
     so_far = (
         Window.partitionBy(group, "range_no")
         .orderBy(F.desc(descending))
@@ -128,6 +129,8 @@ def running_totals(
     )
     return (
         ranged.join(broadcast_if_small(offsets), [group, "range_no"])
+        # One range per task; hashing their numbers would give some tasks several and others none.
+        .repartitionById(ranges, "range_no")
         .withColumns({name: F.sum(name).over(so_far) + F.col(f"{name}_start") for name in amounts})
         .drop("range_no", *(f"{name}_start" for name in amounts))
     )

@@ -1,7 +1,9 @@
 WITH trained AS (
-    SELECT * FROM (SELECT *, unnest([0, 1, 2]) AS left_out FROM stratified_folds) WHERE fold <> left_out
+    SELECT * FROM (SELECT *, unnest([0, 1, 2]) AS left_out FROM stratified_folds)
+    WHERE fold <> left_out
 ), sizes AS (
-    SELECT left_out, count(*) AS n, ln(nullif(sum(is_spam), 0) / nullif(sum(1 - is_spam), 0)) AS prior
+    SELECT left_out, count(*) AS n,
+        ln(nullif(sum(is_spam), 0) / nullif(sum(1 - is_spam), 0)) AS prior
     FROM trained GROUP BY ALL
 ), kept AS (
     SELECT left_out, feature_name, ln((1 + n) / (1 + count(*))) + 1 AS idf,
@@ -11,7 +13,8 @@ WITH trained AS (
     HAVING if(feature_name LIKE 'TF-IDF%', 1000 * count(*) >= n AND 2 * count(*) <= n,
         feature_name IN (SELECT feature_name FROM fitted_features))
 ), fits AS (
-    SELECT left_out, prior, (count(*) FILTER (feature_name LIKE 'TF-IDF%') + 1)::INT AS feature_count,
+    SELECT left_out, prior,
+        (count(*) FILTER (feature_name LIKE 'TF-IDF%') + 1)::INT AS feature_count,
         sum(ham) AS ham_total, sum(spam) AS spam_total
     FROM sizes LEFT JOIN kept USING (left_out)
     GROUP BY left_out, prior
@@ -26,8 +29,10 @@ WITH trained AS (
     GROUP BY f.message_id, f.fold, f.is_spam, feature_count, prior
 ), folds AS (
     SELECT fold, feature_count,
-        count(*) FILTER (is_spam = 1 AND flagged) AS tp, count(*) FILTER (is_spam = 0 AND flagged) AS fp,
-        count(*) FILTER (is_spam = 1 AND NOT flagged) AS fn, count(*) FILTER (is_spam = 0 AND NOT flagged) AS tn,
+        count(*) FILTER (is_spam = 1 AND flagged) AS tp,
+        count(*) FILTER (is_spam = 0 AND flagged) AS fp,
+        count(*) FILTER (is_spam = 1 AND NOT flagged) AS fn,
+        count(*) FILTER (is_spam = 0 AND NOT flagged) AS tn,
         coalesce(1.25 * tp / nullif(1.25 * tp + 0.25 * fn + fp, 0), 0)::DOUBLE AS spam_f05
     FROM verdicts
     GROUP BY fold, feature_count

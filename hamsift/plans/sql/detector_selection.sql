@@ -4,11 +4,13 @@ WITH classes AS (
     SELECT detector, position, count(message_id) AS doc_freq,
         coalesce(sum(occurrences) FILTER (is_spam = 0), 0) AS in_ham,
         coalesce(sum(occurrences) FILTER (is_spam = 1), 0) AS in_spam
-    FROM (VALUES ('[CURRENCY]', 1), ('[NUMBER]', 2), ('[CURRENCY_OR_NUMBER]', 3)) d(detector, position)
+    FROM (VALUES ('[CURRENCY]', 1), ('[NUMBER]', 2), ('[CURRENCY_OR_NUMBER]', 3))
+        AS detectors(detector, position)
     LEFT JOIN training_counts ON feature_name = 'Custom TF-IDF__' || detector
     GROUP BY detector, position
 ), scored AS (
-    SELECT *, ln((1 + n) / (1 + doc_freq)) + 1 AS idf, in_ham * idf AS ham_sum, in_spam * idf AS spam_sum,
+    SELECT *, ln((1 + n) / (1 + doc_freq)) + 1 AS idf, in_ham * idf AS ham_sum,
+        in_spam * idf AS spam_sum,
         nullif((n - spam) / nullif(n, 0) * (ham_sum + spam_sum), 0) AS ham_due,
         nullif(spam / nullif(n, 0) * (ham_sum + spam_sum), 0) AS spam_due,
         (ham_sum - ham_due) ** 2 / ham_due + (spam_sum - spam_due) ** 2 / spam_due AS score

@@ -1,4 +1,5 @@
-SELECT kind, (row_number() OVER (PARTITION BY kind ORDER BY occurrences DESC, letter))::INT AS place,
+SELECT kind,
+    (row_number() OVER (PARTITION BY kind ORDER BY occurrences DESC, letter))::INT AS place,
     letter, occurrences
 FROM (
     SELECT kind, lower(replace(found, 'İ', 'i' || chr(775))) AS letter, count(*) AS occurrences

@@ -1,6 +1,7 @@
 -- DuckDB lower-cases character by character, so İ and the final sigma are handled first.
 WITH rule AS (
-    SELECT '([' || cased || '][' || ignored || ']*)Σ([' || ignored || ']*(?:[^' || cased || ignored || ']|$))' AS sigma
+    SELECT '([' || cased || '][' || ignored || ']*)Σ([' || ignored || ']*(?:[^' || cased || ignored
+        || ']|$))' AS sigma
     FROM (SELECT '\p{Lu}\p{Ll}\p{Lt}' AS cased, '\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}''.:·‘’' AS ignored)
 )
 SELECT text, lower(replace(

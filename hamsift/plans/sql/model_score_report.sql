@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT model_name,
-        spam_precision * (spam_recall - lag(spam_recall, 1, 0) OVER (PARTITION BY model_name ORDER BY point_no)) AS area
+        spam_precision * (spam_recall - lag(spam_recall, 1, 0)
+            OVER (PARTITION BY model_name ORDER BY point_no)) AS area
     FROM precision_recall_curve
 )
 SELECT o.*, coalesce(1.25 * tp / nullif(1.25 * tp + 0.25 * fn + fp, 0), 0)::DOUBLE AS spam_f05,

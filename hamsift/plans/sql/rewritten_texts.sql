@@ -13,9 +13,11 @@ WITH known AS (
         if(currency_count + number_count > 0, '[CURRENCY_OR_NUMBER]', NULL)]) AS tokens
     FROM candidates LEFT JOIN text_matches ON text = candidate
 ), emitted AS (
-    SELECT digest, list(token ORDER BY place, turn) AS tokens, list(token_id ORDER BY place, turn) AS ids
+    SELECT digest, list(token ORDER BY place, turn) AS tokens,
+        list(token_id ORDER BY place, turn) AS ids
     FROM cut
-    JOIN (SELECT piece, generate_subscripts(tokens, 1) AS turn, unnest(tokens) AS token FROM options) USING (piece)
+    JOIN (SELECT piece, generate_subscripts(tokens, 1) AS turn, unnest(tokens) AS token
+        FROM options) USING (piece)
     JOIN known USING (token)
     GROUP BY digest
 )

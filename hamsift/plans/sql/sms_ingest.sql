@@ -1,5 +1,6 @@
 WITH decoded AS (
-    SELECT line_id, try(decode(raw_line)) AS line FROM sms_lines WHERE member_name NOT LIKE '%readme'
+    SELECT line_id, try(decode(raw_line)) AS line
+        FROM sms_lines WHERE member_name NOT LIKE '%readme'
 ), cut AS (
     SELECT line_id, regexp_extract(
         regexp_replace(line, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'),

@@ -9,4 +9,5 @@ WITH models AS (
 )
 SELECT model_name, text, intercept + coalesce(total, 0) AS margin, (margin > 0)::INT AS predicted,
     if(model_name = 'logistic_regression', 1 / (1 + exp(-margin)), NULL) AS probability
-FROM (SELECT *, md5(text) AS digest FROM all_texts, models) LEFT JOIN sums USING (model_name, digest)
+FROM (SELECT *, md5(text) AS digest FROM all_texts, models) LEFT JOIN sums
+    USING (model_name, digest)

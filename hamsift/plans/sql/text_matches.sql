@@ -6,6 +6,7 @@ WITH cut AS (
     FROM all_texts
 )
 SELECT text,
-    len(list_filter(pieces, lambda p: regexp_full_match(p, '[$£€]0*|0+[$£€]')))::INT AS currency_count,
+    len(list_filter(pieces, lambda p: regexp_full_match(p, '[$£€]0*|0+[$£€]')))::INT
+        AS currency_count,
     len(list_filter(pieces, lambda p: regexp_full_match(p, '000+')))::INT AS number_count
 FROM cut

@@ -5,5 +5,6 @@ WITH neighbours AS (
 SELECT digest, term, term_words, count(*) AS occurrences
 FROM (
     SELECT digest, stem AS term, 1 AS term_words FROM neighbours
-    UNION ALL SELECT digest, stem || ' ' || following, 2 FROM neighbours WHERE following IS NOT NULL)
+    UNION ALL SELECT digest, stem || ' ' || following, 2
+        FROM neighbours WHERE following IS NOT NULL)
 GROUP BY ALL

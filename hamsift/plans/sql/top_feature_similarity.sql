@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT side, feature_name,
-        row_number() OVER (PARTITION BY side ORDER BY if(side = 'Ham', weight, -weight), feature_name) AS place
+        row_number() OVER (PARTITION BY side ORDER BY if(side = 'Ham', weight, -weight),
+            feature_name) AS place
     FROM (SELECT *, unnest(['Ham', 'Spam']) AS side FROM saved_features)
     WHERE model_name = 'linear_svm' AND isfinite(weight) AND feature_name <> 'intercept'
 ), entries AS (

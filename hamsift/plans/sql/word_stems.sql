@@ -11,12 +11,14 @@ WITH start AS MATERIALIZED (
     SELECT word, CASE
         WHEN w LIKE '_ied' THEN w[:-2]
         WHEN w LIKE '%ied' THEN w[:-3]
-        WHEN w LIKE '%eed' THEN regexp_replace(w, '^([^aeiouy]*[aeiouy][aeiou]*[^aeiou].*ee)d$', '\1')
+        WHEN w LIKE '%eed' THEN regexp_replace(w, '^([^aeiouy]*[aeiouy][aeiou]*[^aeiou].*ee)d$',
+            '\1')
         WHEN base = w OR NOT regexp_matches(base, '[aeiouy]') THEN w
         WHEN regexp_matches(base, '(at|bl|iz)$') THEN base || 'e'
         WHEN base[-1] = base[-2] AND NOT regexp_matches(base, '([aeiou]|[aeiou]yy)$')
             THEN if(base[-1] IN ('l', 's', 'z'), base, base[:-2])
-        WHEN regexp_full_match(base, '[^aeiouy]+[aeiouy][^aeiouwxy]|[aeiou][^aeiou]') THEN base || 'e'
+        WHEN regexp_full_match(base, '[^aeiouy]+[aeiouy][^aeiouwxy]|[aeiou][^aeiou]') THEN base
+            || 'e'
         ELSE base END AS w
     FROM (SELECT *, regexp_replace(w, '(ed|ing)$', '') AS base FROM plural)
 ), final_y AS MATERIALIZED (
@@ -26,8 +28,10 @@ WITH start AS MATERIALIZED (
     FROM tense
 ), double_suffix AS MATERIALIZED (
     SELECT word, CASE
-        WHEN w LIKE '%logi' THEN regexp_replace(w, '^([^aeiouy]*[aeiouy][aeiou]*[^aeiou].*og)i$', '\1')
-        WHEN suffix <> '' AND regexp_matches(w[:-length(suffix) - 1], '^[^aeiouy]*[aeiouy][aeiou]*[^aeiou]')
+        WHEN w LIKE '%logi' THEN regexp_replace(w, '^([^aeiouy]*[aeiouy][aeiou]*[^aeiou].*og)i$',
+            '\1')
+        WHEN suffix <> '' AND regexp_matches(w[:-length(suffix) - 1],
+            '^[^aeiouy]*[aeiouy][aeiou]*[^aeiou]')
             THEN w[:-length(suffix) - 1] || shorter[suffix]
         ELSE w END AS w
     FROM (
@@ -47,7 +51,8 @@ WITH start AS MATERIALIZED (
         '\1\2\3') AS w
     FROM double_suffix
 ), last_suffix AS MATERIALIZED (
-    SELECT word, if(regexp_matches(base, '^(?:[^aeiouy]*[aeiouy][aeiou]*[^aeiou]){2}'), base, w) AS w
+    SELECT word, if(regexp_matches(base, '^(?:[^aeiouy]*[aeiouy][aeiou]*[^aeiou]){2}'), base, w)
+        AS w
     FROM (
         SELECT *, regexp_replace(w, '(?:al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|([st])ion|'
             || 'ou|ism|ate|iti|ous|ive|ize)$', '\1') AS base

@@ -28,6 +28,7 @@ from hamsift.storage import workspace
 __all__ = [
     "cross_validate_naive_bayes",
     "early_stopping_trace",
+    "incremental_classifier_update",
     "incremental_linear_update",
     "incremental_naive_bayes",
     "out_of_fold_scores",
@@ -233,6 +234,26 @@ def incremental_naive_bayes(
     return naive_bayes.class_features(naive_bayes.saved_counts(model))
 
 
+def incremental_classifier_update(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    name: str = "linear_svm",
+) -> DataFrame:
+    """Train a classifier of the work folder further on new labels, and score the test messages.
+
+    One that is not saved there is first trained at its default setting. The result is saved beside
+    the original, so running the job again does not apply the same labels twice.
+    """
+    trainer = open_trainer(spark, data_dir, work_dir, settings, cross_validated=False)
+    (before,) = trainer.untuned([name])
+    rows = winning_updates(read_table(spark, data_dir, "message_updates"))
+    after = train_further(before, rows, settings)
+    after.save(workspace(spark, work_dir) / "updated_models" / name)
+    return _tested(spark, data_dir, after)
+
+
 def incremental_linear_update(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

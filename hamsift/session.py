@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -67,9 +67,14 @@ def settle_worker() -> None:
 
 
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:
     """Run independent Spark jobs from threads, so that one's tasks fill the other's gaps."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def at_once(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of a few different jobs, run side by side."""
+    return side_by_side(spark, lambda job: job(), jobs, len(jobs))

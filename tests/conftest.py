@@ -8,8 +8,8 @@ import pytest
 from hamsift.plans.inputs import read_tokenizer
 from hamsift.session import start_session
 from hamsift.storage import workspace
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import write_tables
+from tests.odd_rows import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -38,9 +38,6 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
-    from tests.helpers import write_tables
-    from tests.odd_rows import TABLES
-
     return write_tables(tmp_path_factory.mktemp("odd"), **TABLES)
 
 
@@ -49,6 +46,20 @@ def tokenizer(spark, odd_dir):
     return read_tokenizer(spark, odd_dir)
 
 
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Keeps small shuffles from being merged or broadcast, as large ones would not be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def work(spark, tmp_path):
     return workspace(spark, str(tmp_path / "work"))

@@ -9,9 +9,8 @@ import pytest
 
 from hamsift import Settings
 from hamsift.models import explain, naive_bayes, weight_tables
-from hamsift.models.classifier import predict_with_all
+from hamsift.models.classifier import Classifier, predict_with_all
 from hamsift.models.ensembles import MEMBERS
-from hamsift.models.incremental import train_further
 from hamsift.models.learners import LEARNERS
 from hamsift.models.trainer import CLASSIFIERS
 from hamsift.models.training_set import TrainingSet
@@ -20,6 +19,7 @@ from hamsift.plans import evaluation, explanations, features, scoring, training
 from hamsift.plans.inputs import open_trainer, read_texts
 from hamsift.sizing import small_table
 from hamsift.sources.tables import SCHEMAS, read_table
+from hamsift.storage import workspace
 from tests.helpers import assert_same_rows, balanced_accuracy, by_sql, tuples, write_tables
 from tests.odd_rows import HOLDOUT, SAVED_FEATURES, UPDATES
 
@@ -174,9 +174,12 @@ def test_a_weight_table_scores_like_its_classifier(trained, holdout):
 
 
 @pytest.mark.parametrize("name", ["linear_svm", "poly_svm"])
-def test_further_training_keeps_the_features(spark, data_dir, trained, name):
+def test_further_training_keeps_the_features(spark, data_dir, work_dir, trained, name):
+    tested = training.incremental_classifier_update(spark, data_dir, work_dir, name=name)
+    assert balanced_accuracy(tested.toArrow().to_pandas()) > 0.75
     rows = winning_updates(read_table(spark, data_dir, "message_updates"))
-    before, after = trained[name], train_further(trained[name], rows)
+    before = trained[name]
+    after = Classifier.load(workspace(spark, work_dir) / "updated_models" / name)
     assert after.used_features() == before.used_features()
     old, new = (balanced_accuracy(one.score(rows).toArrow().to_pandas()) for one in (before, after))
     assert new > old

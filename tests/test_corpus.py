@@ -29,21 +29,12 @@ def test_kth_keys_equal_sorting_for_crowded_and_extreme_keys(spark):
     assert found == {(0, rank): keys[rank - 1] for rank in ranks}
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keeps small shuffles from being merged, as large ones would not be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
-def test_rows_are_numbered_across_ranges(spark, many_partitions):
+def test_rows_are_numbered_across_ranges(spark, as_on_a_cluster):
     rows = spark.range(1000).selectExpr("id * 7919 % 1000 * 3 AS key")
     assert tuples(numbered(rows, ["key"], "no")) == [(3 * no, no) for no in range(1000)]
 
 
-def test_running_totals_continue_across_ranges(spark, many_partitions):
+def test_running_totals_continue_across_ranges(spark, as_on_a_cluster):
     rows = spark.range(900).selectExpr("if(id < 800, 'hot', 'cold') AS g", "id", "id % 7 AS n")
     found = tuples(running_totals(rows, "g", "id", ["n"]).select("id", "n", "n_total"))
     expected = []
@@ -82,6 +73,14 @@ def test_the_split_depends_on_the_seed_alone_and_favours_no_ids(spark):
     assert all(150 < count < 250 for count in Counter(key // 1000 for key in ids).values())
 
 
+def test_the_split_job_covers_the_training_rows(spark, odd_dir):
+    split = corpus.stratified_split(spark, odd_dir)
+    expected = by_sql(odd_dir, "dedupe_messages").select(["message_id", "is_spam"])
+    assert_same_rows(split.drop("subset"), expected)
+    sizes = dict(tuples(split.groupBy("subset").count()))
+    assert sizes == {"test": 4, "train": 14, "validation": 2}
+
+
 def test_small_classes_leave_their_last_folds_empty(spark):
     rows = spark.range(10).selectExpr("id AS message_id", "int(id >= 8) AS is_spam")
     folds = tuples(rows.withColumn("fold", stratified_fold(rows, 3)))
