@@ -1,7 +1,7 @@
 """The tokens of one Arrow batch of texts, as numbers.
 
 Stemming needs Python anyway. Cutting and counting there too, with each distinct piece looked at
-only once, takes a fraction of the time of Java regular expressions and interpreted array functions.
+only once, takes about half the time of Java regular expressions and interpreted array functions.
 """
 
 from __future__ import annotations

@@ -7,27 +7,45 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from hamsift.models.classifier import Classifier, names_after
+from hamsift.models.classifier import Classifier
 from hamsift.models.learners import LEARNERS
-from hamsift.models.linear import continue_linear
-from hamsift.models.parts import LeadingComponents, Selection, UnitTfIdf
-from hamsift.models.passes import Fit, Trials
+from hamsift.models.linear import Linear, Problem, continue_linear
+from hamsift.models.parts import Model
+from hamsift.models.passes import Fit, TrainingMatrix, Trials
 from hamsift.models.training_set import TrainingSet
 from hamsift.models.tuning import training_accuracy
 from hamsift.operators.features import NO_FOLD
 from hamsift.settings import DEFAULTS, Settings
+from hamsift.storage import cached
 
 log = logging.getLogger(__name__)
 
 
+def _continued(classifier: Classifier, matrix: TrainingMatrix) -> Model:
+    start, setting = classifier.model.predictor, classifier.setting
+    fit = Fit(NO_FOLD, matrix.size, len(start.coefficients), classifier.model.steps)
+    if "alpha" in setting:
+        return continue_linear(matrix, Problem(fit, [setting["alpha"]], start=start))
+    # Landmark weights are large and cancel each other, so shrinking them would undo the model.
+    alpha = 1 / (setting["cost"] * matrix.size)
+    return continue_linear(matrix, Problem(fit, [alpha], start=start, anchored=True))
+
+
+def _regrown(classifier: Classifier, matrix: TrainingMatrix, seed: int) -> Model:
+    *steps, binning = classifier.model.steps
+    fit = Fit(NO_FOLD, matrix.size, len(binning.low), tuple(steps))
+    (model,) = LEARNERS[classifier.name].learn(matrix, [Trials(fit, [classifier.setting])], seed)
+    return model.pick(0)
+
+
 def train_further(
     classifier: Classifier, rows: DataFrame, settings: Settings = DEFAULTS
 ) -> Classifier:
     """The classifier after learning from usable new ``rows``, reading no older ones.
 
-    Tokenizer, features, idf and selection stay as they are. A linear model goes on from its
-    weights; trees and kernel machines are fitted anew at their saved setting. Rows that lack a
-    class change nothing. Naive Bayes adds counts instead, see ``naive_bayes.update``.
+    Tokenizer, features, idf, selection and landmarks stay as they are. Linear and kernel machines
+    go on from their weights. Trees cannot: they are grown anew at their saved setting and know only
+    the new rows. Rows that lack a class change nothing. For naive Bayes see ``naive_bayes.update``.
     """
     if classifier.name not in LEARNERS:
         raise ValueError(f"{classifier.name} cannot be trained further; choose from {[*LEARNERS]}")
@@ -36,17 +54,13 @@ def train_further(
         log.warning("%s stays as it is: got %d ham and %d spam", classifier.name, *data.class_rows)
         return classifier
 
-    steps = classifier.model.steps
-    while not isinstance(steps[-1], UnitTfIdf | Selection | LeadingComponents):
-        steps = steps[:-1]
-    named = len(names_after(steps, classifier.feature_names))
     matrix = data.matrix_of(classifier.feature_names)
-    fit = Fit(NO_FOLD, matrix.size, steps[-1].size if classifier.is_reduced else named, steps)
-    learner = LEARNERS[classifier.name]
-    setting = {**learner.default, **classifier.setting}
-    if steps == classifier.model.steps:
-        model = continue_linear(matrix, fit, classifier.model.predictor, setting["alpha"])
-    else:
-        model = learner.learn(matrix, [Trials(fit, [setting])], settings.seed)[0].pick(0)
+    setting = {**LEARNERS[classifier.name].default, **classifier.setting}
+    before = replace(classifier, setting=setting)
+    with cached(matrix.rows):
+        if isinstance(before.model.predictor, Linear):
+            model = _continued(before, matrix)
+        else:
+            model = _regrown(before, matrix, settings.seed)
     report = {"training_accuracy": training_accuracy(matrix, model)}
-    return replace(classifier, model=model, setting=setting, report=report)
+    return replace(before, model=model, report=report)

@@ -56,13 +56,15 @@ class Linear(Predictor):
 class Problem:
     """Linear models to fit on the same inputs, one per penalty in ``alphas``.
 
-    With a ``basis``, the coefficients are ``basis @ w`` and the penalty is on ``w``.
+    With a ``basis``, the coefficients are ``basis @ w`` and the penalty is on ``w``. If
+    ``anchored``, the penalty is on their change from ``start``.
     """
 
     fit: Fit
     alphas: Sequence[float]
     basis: np.ndarray | None = None
     start: Linear | None = None
+    anchored: bool = False
 
 
 class Epoch(NamedTuple):
@@ -129,6 +131,7 @@ class _Run:
         self.start = np.zeros(len(self.scale))
         if problem.start:
             self.start = np.append(problem.start.coefficients, problem.start.intercepts)
+        self.anchor = self.start * problem.anchored
         self.search = _Lbfgs(len(self.scale))
         self.validation = EarlyStopping(MOST_EPOCHS, LEAST_GAIN)
         self.objective = EarlyStopping(MOST_EPOCHS, tolerance, patience=3)
@@ -143,7 +146,7 @@ class _Run:
         shift = self.search.trial * self.scale
         shift[-1] -= self.mean @ shift[:-1]
         self.trial = self.start + shift
-        self.penalised = self.trial[:-1]
+        self.penalised = (self.trial - self.anchor)[:-1]
         if self.basis is not None:
             # Such small products are not worth waking the threads of a matrix library for.
             self.trial = np.append(np.einsum("ij,j", self.basis, self.penalised), self.trial[-1])
@@ -255,8 +258,7 @@ def learn_linear(
     return [solution.model for solution in solved]
 
 
-def continue_linear(matrix: TrainingMatrix, fit: Fit, start: Linear, alpha: float) -> Model:
-    """Go on from a saved predictor on new rows, under the loss that it was trained with."""
-    loss = LOG if start.score_name == "probability" else HINGE
-    problem = Problem(fit, [alpha], start=start)
+def continue_linear(matrix: TrainingMatrix, problem: Problem) -> Model:
+    """Go on from a problem's start on new rows, under the loss that it was trained with."""
+    loss = LOG if problem.start.score_name == "probability" else HINGE
     return fit_linear(matrix, [problem], loss, _TOLERANCE, stop_early=True)[0].model

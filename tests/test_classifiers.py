@@ -173,7 +173,7 @@ def test_a_weight_table_scores_like_its_classifier(trained, holdout):
     assert_same_rows(by_join.select(*columns), machine.score(holdout).select(*columns))
 
 
-@pytest.mark.parametrize("name", ["linear_svm", "poly_svm"])
+@pytest.mark.parametrize("name", ["linear_svm", "poly_svm", "rbf_svm", "decision_tree"])
 def test_further_training_keeps_the_features(spark, data_dir, work_dir, trained, name):
     tested = training.incremental_classifier_update(spark, data_dir, work_dir, name=name)
     assert balanced_accuracy(tested.toArrow().to_pandas()) > 0.75
