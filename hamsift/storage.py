@@ -1,8 +1,8 @@
 """Job outputs on the cluster's shared file system.
 
-A job never overwrites or deletes. Each write goes to a new version folder and counts only once its
-marker exists, so readers see the previous version until the next one is whole, and whatever a
-stopped run left behind is ignored. No renames are needed, which suits object stores.
+A job never overwrites or deletes an output. Each write goes to a new version folder and counts only
+once its marker exists, so readers see the previous version until the next one is whole, and
+whatever a stopped run left behind is ignored. No renames are needed, which suits object stores.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 _MARKER = "_FINISHED"
 _SCHEMA = "_schema.json"
 _VERSION = "version-"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cache_users: Counter[int] = Counter()
 _caching = threading.Lock()
@@ -213,3 +214,20 @@ def cached(rows: DataFrame) -> Iterator[None]:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later passes can read a few columns only."""
     return scratch(rows.sparkSession).write_table(rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``stage`` whose tables last only until the block ends.
+
+    They lie in a folder that is made for this block. Meanwhile Spark frees the shuffle files of
+    each query as it ends, so a job of many steps needs the disk of its largest step, not of all.
+    """
+    folder, before = scratch(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda rows: (folder / uuid.uuid4().hex).write_table(rows)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        system, path = folder._resolve()
+        system.delete(path, True)
