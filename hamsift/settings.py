@@ -26,7 +26,6 @@ class Settings:
     trials: int = 30
     folds: int = 3
     max_tokens: int = 128
-    with_transformer: bool = False
 
     def __post_init__(self) -> None:
         if not (self.use_mail or self.use_sms):
