@@ -5,8 +5,9 @@
 The text is judged by character trigrams. How far a declared language can be trusted, and which
 languages an address suggests, is learned from the pages themselves: each page votes with what its
 text says, and the votes are summed by grouped aggregation. A host's votes are smoothed towards its
-domain's, those towards its suffix's, and those towards the whole crawl's. A page's own vote is left
-out of these three. So a long text speaks for itself, and a short one leans on its neighbours.
+domain's, those towards its suffix's, and those towards the whole crawl's. Of these three, each counts
+only the votes from outside the level below it, so no vote counts twice and none for its own page. A
+long text speaks for itself, and a short one leans on its neighbours.
 """
 
 from __future__ import annotations
@@ -170,9 +171,9 @@ def _looked_up(key: str, table: dict[str, np.ndarray], otherwise: np.ndarray) ->
     return vectors[F.coalesce(F.array_position(keys, F.col(key)), F.lit(0))]
 
 
-def _refined(prior: Column, level: str, strength: float) -> Column:
-    """The prior after seeing the other pages that share this level of the address."""
-    others = F.zip_with(f"{level}_votes", "votes", lambda a, own: F.greatest(a - own, F.lit(0.0)))
+def _refined(prior: Column, level: str, inner_votes: str, strength: float) -> Column:
+    """The prior after seeing the pages that share this level of the address, but no lower one."""
+    others = F.zip_with(f"{level}_votes", inner_votes, lambda a, b: F.greatest(a - b, F.lit(0.0)))
     weight = _total(others) + strength
     smoothed = F.zip_with(others, prior, lambda votes, share: (votes + strength * share) / weight)
     return F.when(F.col(level) == "", prior).otherwise(smoothed)
@@ -199,8 +200,8 @@ def identify_languages(pages: DataFrame, model: TrigramModel, strength: float =
     }
     rows = salted_join(evidence, _address_votes(evidence, languages), ["host"], spread_by="page_id")
     rows = rows.withColumn("prior", _looked_up("suffix", by_suffix, shares))
-    for level in ("suffix", "domain", "host"):
-        rows = rows.withColumn("prior", _refined(F.col("prior"), level, strength))
+    for level, inner in (("suffix", "domain_votes"), ("domain", "host_votes"), ("host", "votes")):
+        rows = rows.withColumn("prior", _refined(F.col("prior"), level, inner, strength))
 
     has_words = F.array_max("votes") > 0
     declared = _looked_up("declared", declarations, np.ones(len(languages)))
