@@ -19,6 +19,7 @@ _KINDS = str.maketrans(
     | dict.fromkeys(digits, "0")
     | dict.fromkeys("+-/_", "+")
 )
+_KINDS_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -105,14 +106,20 @@ def serial_correlation(values: Sequence[float]) -> float:
     return _two_sided(sum(a * b for a, b in pairwise(values)) / math.sqrt(len(values) - 1))
 
 
+def _three_surprises_exceed(total: float) -> float:
+    """The chance that the negative logarithms of three uniform p-values add up to more."""
+    return math.exp(-total) * (1 + total + total * total / 2)
+
+
 def randomness(token: str, encoding: Encoding) -> float:
-    """All tests in one p-value, by Fisher's method: about uniform for keys, and tiny for words."""
+    """All tests in one p-value: about uniform for keys, and tiny for words.
+
+    This is Fisher's method with weights (Good, 1955). A short token fills the few kinds of
+    characters far better than the many symbols, so their uniformity weighs most.
+    """
     values = [encoding.values[symbol] for symbol in token]
-    p_values = (
-        uniformity(token, encoding.alphabet),
-        uniformity(token.translate(_KINDS), encoding.alphabet.translate(_KINDS)),
-        runs(values),
-        serial_correlation(values),
-    )
-    surprise = -sum(math.log(max(p, 1e-300)) for p in p_values)
-    return math.exp(-surprise) * sum(surprise**k / math.factorial(k) for k in range(len(p_values)))
+    of_kinds = uniformity(token.translate(_KINDS), encoding.alphabet.translate(_KINDS))
+    others = uniformity(token, encoding.alphabet) * runs(values) * serial_correlation(values)
+    surprise, rest = -math.log(max(of_kinds**_KINDS_WEIGHT * others, 1e-300)), 1 - 1 / _KINDS_WEIGHT
+    by_kinds = math.exp(-surprise / _KINDS_WEIGHT) * (1 - _three_surprises_exceed(surprise * rest))
+    return _three_surprises_exceed(surprise) + by_kinds / rest**3
