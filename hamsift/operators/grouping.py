@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions import vectors
+from hamsift.operators.joins import row_count, salted_join
 from hamsift.operators.similarity import close_points, point_id
 from hamsift.settings import DEFAULTS
 from hamsift.sizing import MAX_LOOKUP_ROWS
@@ -80,6 +81,7 @@ def spread_labels(
             F.expr("count_if(known = 0) AS ham"),
             F.expr("count_if(known = 1) AS spam"),
             F.expr("count_if(known IS NULL) AS waiting"),
+            row_count(),
         )
         .withColumn("point", F.struct("id", "waiting"))
     )
@@ -91,7 +93,8 @@ def spread_labels(
     )
     seeds = points.where("ham + spam > 0").selectExpr("id AS source", "spam - ham AS lead")
     reached = _breadth_first(materialize(links), seeds)
-    return members.join(reached, "id", "left").selectExpr(
+    joined = salted_join(members, reached, ["id"], "left", sizes=points)
+    return joined.selectExpr(
         *rows.columns,
         "coalesce(known, label) AS spread_label",
         "if(known IS NULL, round_no, 0) AS round_no",
