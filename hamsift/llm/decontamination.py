@@ -32,7 +32,7 @@ from hamsift.llm.batches import (
     ranges,
     whole_text,
 )
-from hamsift.llm.joins import without_ids
+from hamsift.llm.tables import without_ids
 from hamsift.sizing import small_table
 from hamsift.storage import stage
 

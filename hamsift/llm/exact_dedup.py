@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.batches import id_and_text
-from hamsift.llm.joins import row_count, salted_join, without_ids
+from hamsift.llm.tables import without_ids
+from hamsift.operators.joins import row_count, salted_join
 from hamsift.storage import stage, temporary_tables
 
 SALTS = 512

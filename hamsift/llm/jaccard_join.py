@@ -27,8 +27,9 @@ from xxhash import xxh3_128_digest
 
 from hamsift.llm.batches import id_and_bytes, map_pieces, map_rows
 from hamsift.llm.components import connected_components
-from hamsift.llm.joins import row_count, salted_join, without_ids
 from hamsift.llm.shingles import Band, Shingling, allocate
+from hamsift.llm.tables import without_ids
+from hamsift.operators.joins import row_count, salted_join
 from hamsift.storage import stage, temporary_tables
 
 Keep = Callable[[DataFrame], DataFrame]

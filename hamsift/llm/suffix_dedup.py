@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.batches import hashes_of, id_and_bytes, map_pieces, map_rows, offsets_of
-from hamsift.llm.joins import row_count, salted_join
 from hamsift.llm.phrases import Phrasing, Runs
+from hamsift.operators.joins import row_count, salted_join
 from hamsift.storage import stage, temporary_tables
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -180,7 +180,7 @@ def _lone_windows(suspects: DataFrame, phrasing: Phrasing, keep: Keep) -> DataFr
         .withColumn("core_id", F.monotonically_increasing_id())
     )
     edges = (
-        salted_join(distinct_runs, open_cores, ["head", "tail"])
+        salted_join(distinct_runs, open_cores, ["head", "tail"], spread_by="doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct(*Runs._fields, "core_id", "copies")).alias("edges"))
     )

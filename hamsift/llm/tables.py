@@ -1,10 +1,11 @@
-"""The corpus tables: one Parquet file or folder ``<name>.parquet`` each."""
+"""Reading and filtering the corpus tables: one Parquet file or folder ``<name>.parquet`` each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hamsift.sources.tables import spread, table_location
+from hamsift.storage import stage
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +18,12 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     if source.file_count() >= spark.sparkContext.defaultParallelism:
         return rows
     return spread(rows, source)
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``dropped``.
+
+    The ids are stored first, so that Spark knows their size and moves no text if they are few.
+    """
+    ids = stage(dropped.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
