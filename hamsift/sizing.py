@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,6 +13,24 @@ from pyspark.sql.types import StructType
 
 # Lookup tables hold a word or a name and a few numbers per row: some 100 MB at this limit.
 MAX_LOOKUP_ROWS = 2_000_000
+MAX_MODEL_BYTES = 1 << 30
+
+
+def pickled_size(value: object) -> int:
+    """The bytes that sending the value takes; its arrays are not copied to find out."""
+    buffers: list = []
+    outline = cloudpickle.dumps(value, 5, buffers.append)
+    return len(outline) + sum(memoryview(buffer).nbytes for buffer in buffers)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model to the executors; fails rather than overwhelm them with one too large."""
+    if (size := pickled_size(model)) > MAX_MODEL_BYTES:
+        raise ValueError(
+            f"a model of {size:,} bytes is too large to broadcast; "
+            "lower max_tree_rows, landmarks or trials"
+        )
+    return spark.sparkContext.broadcast(model)
 
 
 def is_small(rows: DataFrame) -> bool:
