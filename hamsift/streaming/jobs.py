@@ -23,7 +23,7 @@ from hamsift.sources.sms import parse_sms
 from hamsift.storage import Output
 from hamsift.streaming import sinks
 from hamsift.streaming.learning import RunningNaiveBayes
-from hamsift.streaming.sinks import AppendTable, UpsertTable
+from hamsift.streaming.sinks import AppendTable, CountTable, UpsertTable
 from hamsift.streaming.sources import thin_out
 
 _HOUR_SECONDS, _DAY_SECONDS = 3_600, 86_400
@@ -137,15 +137,23 @@ def learn_from_labels(
 
 
 def daily_model_metrics(outputs: DataFrame, labels: DataFrame, work: Output) -> StreamingJob:
-    """Each model's outcomes, spam precision and accuracy by the day on which it predicted."""
+    """Each model's outcomes, spam precision and accuracy by the day on which it predicted.
+
+    The fixed ``labels`` enter the stream's state once, so a batch only looks up its own rows.
+    """
     day = F.date_from_unix_date(_utc_period(F.col("scored_at"), _DAY_SECONDS).cast("int"))
     key = ("model_name", "message_id")
     predictions = read_predictions(outputs).select(*key, "predicted", day.alias("scored_on"))
-    days = (
-        _once(predictions, *key)
-        .join(labels, "message_id")
-        .groupBy("model_name", "scored_on")
-        .agg(*measures.outcome_counts())
-        .withColumns({"spam_precision": measures.precision(), "accuracy": measures.accuracy()})
+    stored = (work / "labels").read_or_write(lambda: labels)
+    label_stream = labels.sparkSession.readStream.schema(stored.schema)
+    judged = _once(predictions, *key).join(
+        label_stream.parquet((work / "labels").current.path), "message_id"
+    )
+    days = CountTable(
+        judged,
+        work / "days",
+        ("model_name", "scored_on"),
+        counts=measures.outcome_counts(),
+        derived={"spam_precision": measures.precision(), "accuracy": measures.accuracy()},
     )
-    return StreamingJob(UpsertTable(days, work / "days", ("model_name", "scored_on")))
+    return StreamingJob(days)

@@ -6,52 +6,59 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState
 
 from hamsift.models import naive_bayes
+from hamsift.models.sparse import SparseRows
 from hamsift.operators.corpus import usable
 from hamsift.operators.tokens import Tokenizer
+from hamsift.sizing import broadcast_model, collect_bounded
 from hamsift.storage import Output
 from hamsift.streaming.sinks import batch_output, checkpointed, last_batch
 from hamsift.streaming.sources import thin_out
 
-_LABEL = ("message_id", "labelled_at", "update_id", "is_spam", "message")
-_STATE = (
-    "labels array<struct<"
-    "message_id: bigint, labelled_at: bigint, update_id: bigint, is_spam: int, message: string>>"
-)
-_CHANGE = "times int, is_spam int, message string"
-# A call into Python costs milliseconds, so each state entry serves up to 512 neighbouring ids.
-_ID_BITS_PER_ENTRY = 9
+# A message's state: when and how it was labelled, and its counts of the model's features as JSON.
+_STATE = "labelled_at bigint, update_id bigint, is_spam int, features string"
+_LABEL = ("labelled_at", "update_id", "is_spam", "features")
+_CHANGE = "times int, is_spam int, features string"
 
 
-def _replace_labels(
+def _replace_label(
     _: tuple, updates: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    held = {label[0]: tuple(label) for label in state.get[0]} if state.exists else {}
-    newer: dict[int, tuple] = {}
-    for part in updates:
-        for label in zip(*(part[name].tolist() for name in _LABEL)):
-            if label > newer.get(label[0], held.get(label[0], ())):
-                newer[label[0]] = label
-    if newer:
-        state.update((list((held | newer).values()),))
-        changes = [(1, *label[-2:]) for label in newer.values()]
-        changes += [(-1, *held[key][-2:]) for key in newer.keys() & held.keys()]
-        yield pd.DataFrame(changes, columns=["times", "is_spam", "message"])
-
-
-def label_changes(updates: DataFrame) -> DataFrame:
-    """Each message's newest label with ``times`` 1, and the label that it replaces with -1."""
+    held = tuple(state.get) if state.exists else ()
+    newest = max(max(zip(*(part[name].tolist() for name in _LABEL))) for part in updates)
+    if newest[:2] > held[:2]:
+        state.update(newest)
+        changes = [(times, *label[2:]) for times, label in ((1, newest), (-1, held)) if label]
+        yield pd.DataFrame(changes, columns=["times", "is_spam", "features"])
+
+
+def label_changes(updates: DataFrame, tokenizer: Tokenizer, feature_names: list[str]) -> DataFrame:
+    """Each message's newest label with ``times`` 1, and the label that it replaces with -1.
+
+    Each comes with its counts of the named ``features``; texts are neither shuffled nor kept.
+    """
+    known = broadcast_model(updates.sparkSession, pa.array(feature_names, pa.string()))
+
+    def only_known(features: pa.ListArray) -> pa.ListArray:
+        rows = SparseRows.from_features(features, known.value)
+        parts = known.value.take(rows.columns), rows.values.astype(int)
+        entries = pa.StructArray.from_arrays(parts, ["name", "occurrences"])
+        return pa.ListArray.from_arrays(rows.starts, entries)
+
     timed = usable(updates).withColumn("labelled_at", F.unix_micros("labelled_at"))
+    labels = timed.select("message_id", *_LABEL[:-1], "message")
+    analyzed = tokenizer.analyze(thin_out(labels, ["message_id"], _LABEL[:2]), only_known)
     return (
-        thin_out(timed.select(*_LABEL), ["message_id"], ["labelled_at", "update_id"])
-        .withColumn("entry", F.shiftright("message_id", _ID_BITS_PER_ENTRY))
-        .groupBy("entry")
-        .applyInPandasWithState(_replace_labels, _CHANGE, _STATE, "append", "NoTimeout")
+        analyzed.select("message_id", *_LABEL[:-1], F.to_json("features").alias("features"))
+        .groupBy("message_id")
+        .applyInPandasWithState(_replace_label, _CHANGE, _STATE, "append", "NoTimeout")
+        .withColumn("features", F.from_json("features", analyzed.schema["features"].dataType))
     )
 
 
@@ -73,12 +80,13 @@ class RunningNaiveBayes:
         return batch_output(self.output, batch_id).read()
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        before, analyzed = self._counts_after(batch_id - 1), self.tokenizer.analyze(changes)
-        after = naive_bayes.add_rows(before, analyzed, F.col("times"))
+        after = naive_bayes.add_rows(self._counts_after(batch_id - 1), changes, F.col("times"))
         batch_output(self.output, batch_id).write(after)
 
     def writer(self) -> DataStreamWriter:
-        return checkpointed(label_changes(self.updates), self.output).foreachBatch(self._apply)
+        names = [name for (name,) in collect_bounded(self.initial.select("feature_name"), "features")]
+        changes = label_changes(self.updates, self.tokenizer, names)
+        return checkpointed(changes, self.output).foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         return naive_bayes.class_features(self._counts_after(last_batch(self.output)))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _starting = threading.Lock()
 
@@ -33,10 +36,11 @@ def batch_output(output: Output, batch_id: int) -> Output:
     return output / "batches" / f"{batch_id:012d}"
 
 
-def last_batch(output: Output) -> int | None:
+def last_batch(output: Output, at_most: float = math.inf) -> int | None:
     """The newest micro-batch whose output is finished."""
     numbers = map(int, reversed((output.folder / "batches").names()))
-    return next((number for number in numbers if batch_output(output, number).finished), None)
+    earlier = (number for number in numbers if number <= at_most)
+    return next((number for number in earlier if batch_output(output, number).finished), None)
 
 
 @dataclass(frozen=True)
@@ -65,7 +69,8 @@ class UpsertTable:
     """A table with one row per ``key``, kept current from a stream of changed rows.
 
     A micro-batch writes only the rows it changed, and readers take the newest row of each key.
-    Every so many batches the whole table is written, so a reader never needs more folders.
+    Every so many batches, the changes are folded into a snapshot if they have reached half the size
+    of the last one. So all snapshots together cost a fixed multiple of writing the changes.
     """
 
     rows: DataFrame
@@ -73,29 +78,71 @@ class UpsertTable:
     key: Sequence[str]
     batches_per_snapshot: int = 32
 
-    def _since_snapshot(self, batch_id: int) -> list[Location]:
-        first = batch_id - batch_id % self.batches_per_snapshot
-        return [batch_output(self.output, number).current for number in range(first, batch_id + 1)]
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in self.rows.columns if name not in self.key]
+    @property
+    def _snapshots(self) -> Output:
+        return self.output / "snapshots"
+
+    def _parts(self, batch_id: int) -> tuple[list[Location], list[Location]]:
+        """The last snapshot up to a batch, if there is one, and the changes since."""
+        last = last_batch(self._snapshots, batch_id)
+        snapshot = [] if last is None else [batch_output(self._snapshots, last).current]
+        since = range(0 if last is None else last + 1, batch_id + 1)
+        return snapshot, [batch_output(self.output, number).current for number in since]
+
+    def _after(self, batch_id: int) -> DataFrame:
+        snapshot, changes = self._parts(batch_id)
+        versions = read_tables(snapshot + changes)
+        values = [name for name in versions.columns if name not in (*self.key, "batch_id")]
         newest = F.max(F.struct("batch_id", *values)).alias("newest")
-        return versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        by_key = versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        return by_key.select(*versions.columns)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if batch_id and batch_id % self.batches_per_snapshot == 0:
-            rows = self._newest(rows.unionByName(read_tables(self._since_snapshot(batch_id - 1))))
         batch_output(self.output, batch_id).write(rows)
+        if batch_id and batch_id % self.batches_per_snapshot == 0:
+            kept, changes = (sum(map(Location.size, part)) for part in self._parts(batch_id))
+            if 2 * changes >= kept:
+                batch_output(self._snapshots, batch_id).write(self._after(batch_id))
 
     def writer(self) -> DataStreamWriter:
         return checkpointed(self.rows, self.output).outputMode("update").foreachBatch(self._upsert)
 
+    def _empty(self) -> DataFrame:
+        return self.rows.sparkSession.createDataFrame([], self.rows.schema)
+
     def read(self) -> DataFrame:
         batch_id = last_batch(self.output)
-        if batch_id is None:
-            return self.rows.sparkSession.createDataFrame([], self.rows.schema)
-        return self._newest(read_tables(self._since_snapshot(batch_id))).select(*self.rows.columns)
+        return self._empty() if batch_id is None else self._after(batch_id).drop("batch_id")
+
+
+@dataclass(frozen=True, kw_only=True)
+class CountTable(UpsertTable):
+    """Running ``counts`` by key, with columns ``derived`` from them, for a stream that only appends.
+
+    Spark cannot update an aggregate after a join of two streams, so each batch adds its own counts
+    to those that the table had before it.
+    """
+
+    counts: Sequence[Column]
+    derived: Mapping[str, Column]
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*self.counts)
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        counted = self._counted(rows).withColumn("is_new", F.lit(True))
+        sums = [F.sum(name).alias(name) for name in counted.columns[len(self.key) : -1]]
+        if batch_id:
+            counted = counted.unionByName(self._after(batch_id - 1), allowMissingColumns=True)
+        changed = counted.groupBy(*self.key).agg(*sums, F.max("is_new").alias("is_new"))
+        self._upsert(changed.where("is_new").drop("is_new").withColumns(self.derived), batch_id)
+
+    def writer(self) -> DataStreamWriter:
+        return checkpointed(self.rows, self.output).foreachBatch(self._add)
+
+    def _empty(self) -> DataFrame:
+        return self._counted(super()._empty()).withColumns(self.derived)
 
 
 @contextmanager

@@ -15,40 +15,54 @@ from hamsift.storage import Location, Output
 
 _FILE_BYTES = 64 << 20
 _LEAST_PARTITION_BYTES = 128 << 10
+_BATCH_BYTES_PER_CORE = 1 << 30
+# Spark would skip any file dated a week before the newest, as those of a backfill may be.
+_ANY_AGE = "1000000d"
 
 
 def watch_folder(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a folder in which Parquet files with the named table's schema keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Follow a folder in which Parquet files with the named table's schema keep arriving.
+
+    Every file is read once, whatever its date. Batches may be limited by files or by bytes.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(str(path))
 
 
 def partitions_for(table: Location) -> int:
-    """Enough partitions for a table's rows or state. Spark never merges those of a stream."""
-    size, cores = table.size(), table.spark.sparkContext.defaultParallelism
-    return max(2, min(cores, size // _LEAST_PARTITION_BYTES), math.ceil(size / _FILE_BYTES))
+    """The partitions for a stream's state: at most one per core, since every batch commits each."""
+    cores = table.spark.sparkContext.defaultParallelism
+    return max(2, min(cores, table.size() // _LEAST_PARTITION_BYTES))
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, landing: Output, least_batches: int = 3
 ) -> DataFrame:
-    """Stream all rows of a stored table, unchanged, in batches of one file per core.
+    """Stream all rows of a stored table, unchanged, in several batches of bounded size.
 
     A file stream cannot cut a file into batches, so a table of few files is laid out in ``landing``
     first, once. The jobs give the same result for any order of rows, so none is kept.
     """
     source = table_location(spark, data_dir, table)
-    partitions = partitions_for(source)
-    per_batch = min(partitions, spark.sparkContext.defaultParallelism)
-    if source.file_count() > least_batches * per_batch:
-        return watch_folder(spark, source.path, table, per_batch)
-    files = max(least_batches * per_batch, partitions)
-    landing.read_or_write(lambda: read_table(spark, data_dir, table).repartition(files))
-    return watch_folder(spark, landing.current.path, table, per_batch)
+    least_files = least_batches * partitions_for(source)
+    if source.file_count() <= least_files:
+        files = max(least_files, math.ceil(source.size() / _FILE_BYTES))
+        landing.read_or_write(lambda: read_table(spark, data_dir, table).repartition(files))
+        source = landing.current
+    # Half a file of slack keeps files of nearly equal size from spilling into one more batch.
+    share = math.ceil(source.size() * (1 / least_batches + 0.5 / source.file_count()))
+    most = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return watch_folder(spark, source.path, table, bytes_per_batch=min(share, most))
 
 
 def thin_out(rows: DataFrame, key: Sequence[str], latest_by: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -9,15 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hamsift.models.weight_tables import score_all, to_classifier
+from hamsift.operators.evaluation import true_labels
 from hamsift.plans import ingest, streams
 from hamsift.plans.inputs import read_tokenizer
 from hamsift.sources.tables import read_table
 from hamsift.storage import Output
 from hamsift.streaming import jobs
-from hamsift.streaming.sinks import last_batch
+from hamsift.streaming.sinks import UpsertTable, last_batch
 from hamsift.streaming.sources import thin_out, watch_folder
 from tests.helpers import arrow_table, assert_same_rows, by_sql, tuples
-from tests.odd_rows import INCOMING, SMS_LINES
+from tests.odd_rows import INCOMING, SMS_LINES, TABLES
 
 
 @pytest.fixture
@@ -45,6 +48,43 @@ def test_a_delivery_that_comes_again_after_a_restart_counts_once(
     assert tuples(quarantined) == [(4, "null_message")] * 2
 
 
+def test_a_file_with_an_old_date_counts_once_after_a_restart(spark, odd_dir, inbox, work):
+    def caught_up():
+        return jobs.collect_sms(watch_folder(spark, inbox, "sms_lines"), work).catch_up(2)
+
+    deliver(inbox, "sms_lines", SMS_LINES[:4])
+    caught_up()
+    deliver(inbox, "sms_lines", SMS_LINES[4:])
+    os.utime(inbox / "1.parquet", (time.time() - 30 * 86_400,) * 2)
+    for _ in range(2):
+        assert_same_rows(caught_up(), by_sql(odd_dir, "stream_sms_ingest"))
+
+
+def test_the_labels_are_read_once_however_many_batches_come(spark, odd_dir, inbox, work):
+    labels, outputs = true_labels(read_table(spark, odd_dir, "holdout_messages")), []
+    for part in range(3):
+        deliver(inbox, "model_outputs", TABLES["model_outputs"][part::3])
+        job = jobs.daily_model_metrics(watch_folder(spark, inbox, "model_outputs"), labels, work)
+        (query,) = job.start(2)
+        query.processAllAvailable()
+        query.stop()
+        outputs += [progress.numInputRows for progress in query.recentProgress]
+    assert sum(outputs) <= len(TABLES["model_outputs"]) + labels.count()
+    assert_same_rows(job.result.read(), by_sql(odd_dir, "stream_model_metrics"))
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, work):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS value")
+    table = UpsertTable(rows, work, ["id"], batches_per_snapshot=1)
+    batches = rows, rows.limit(1), rows.limit(2), rows.where("id > 0").selectExpr("id", "~value value")
+    snapshots = []
+    for number, changed in enumerate(batches):
+        table._upsert(changed, number)
+        snapshots.append(last_batch(work / "snapshots"))
+    assert snapshots == [None, 1, 1, 3]
+    assert table.read().count() == 20_000 and table.read().intersect(rows).count() == 1
+
+
 def test_upserts_survive_restarts_and_snapshots(spark, odd_dir, inbox, work):
     for batches in ([SMS_LINES[1:3], SMS_LINES[3:6], SMS_LINES[6:]], [SMS_LINES[:1]]):
         for rows in batches:
@@ -94,7 +134,7 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, odd_dir, tmp_path, wo
     messages = streams.stream_sms_ingest(spark, str(tmp_path), work.folder.path)
     assert_same_rows(messages, by_sql(odd_dir, "stream_sms_ingest"))
     assert not (work / "streams/collect_sms/landing").finished
-    assert last_batch(work / "streams/collect_sms/messages") == 3
+    assert last_batch(work / "streams/collect_sms/messages") == 2
 
 
 def test_a_flood_of_one_key_is_thinned_before_the_shuffle(spark):
