@@ -8,12 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamsift.functions.detectors import Detector
 from hamsift.functions.measures import NAN
-from hamsift.sizing import broadcast_if_small
+from hamsift.models.parts import UnitTfIdf
+from hamsift.models.sparse import SparseRows
+from hamsift.sizing import broadcast_model, collect_bounded
 
 # A feature's name tells where it comes from.
 TERM_PREFIX = "TF-IDF__"
@@ -108,12 +112,21 @@ def fit_features(
 
 
 def describe(analyzed: DataFrame, features: DataFrame) -> DataFrame:
-    """One row per message and known feature: ``tfidf``, and ``normalized`` to unit length."""
-    known = broadcast_if_small(features.select("feature_name", "idf"))
-    length = F.sqrt(F.sum(F.expr("tfidf * tfidf")).over(Window.partitionBy("message_id")))
-    return (
-        feature_counts(analyzed, "message_id")
-        .join(known, "feature_name")
-        .selectExpr("message_id", "feature_name", "occurrences * idf AS tfidf")
-        .withColumn("normalized", F.col("tfidf") / length)
-    )
+    """One row per message and known feature: ``tfidf``, and ``normalized`` to unit length.
+
+    A message is scaled before it is exploded, so nothing is shuffled.
+    """
+    idf = dict(collect_bounded(features.select("feature_name", "idf"), "features"))
+    lookup = pa.array(idf.keys(), pa.string()), np.array([*idf.values()])
+    shared = broadcast_model(analyzed.sparkSession, lookup)
+
+    @F.arrow_udf("array<struct<feature_name: string, tfidf: double, normalized: double>>")
+    def weighted(counted: pa.Array) -> pa.Array:
+        names, weights = shared.value
+        rows = SparseRows.from_features(counted, names)
+        tfidf, normalized = rows.values * weights[rows.columns], UnitTfIdf(weights)(rows).values
+        parts = {"feature_name": names.take(rows.columns), "tfidf": tfidf, "normalized": normalized}
+        return pa.ListArray.from_arrays(rows.starts, pa.record_batch(parts).to_struct_array())
+
+    described = analyzed.select("message_id", weighted.asNondeterministic()("features").alias("own"))
+    return described.select("message_id", F.inline("own"))

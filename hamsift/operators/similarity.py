@@ -1,13 +1,16 @@
 """Finding embeddings that are close by cosine similarity.
 
-Equal embeddings are first folded into one point, so a campaign of copies is compared once. Points
-meet in buckets of random-hyperplane signatures (Charikar 2002). A crowded bucket is cut into tiles
-of bounded size, each tile is checked by one matrix product, and only true pairs leave a task.
+Equal embeddings are first folded into one point, so a campaign of copies is compared once. Each
+point is hashed once into a short sketch of random-hyperplane bits (Charikar 2002), and sketches meet
+in buckets by some of their bits. A crowded bucket is cut into tiles of bounded size. Embeddings are
+fetched only for the pairs whose whole sketches are close.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from hamsift.settings import DEFAULTS
 from hamsift.sizing import broadcast_if_small
 from hamsift.storage import materialize
 
+_SKETCH_BITS = 256
 _BUCKET_POINTS = 512
 _TILE_POINTS = 1024
 _COPY_SALTS = 256
@@ -34,18 +38,92 @@ def point_id() -> Column:
     return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), "embedding")) for half in (0, 1)))
 
 
-def _hyperplanes(points: int, size: int, threshold: float, miss_rate: float, seed: int):
-    """Planes by band and bit: enough bits for small buckets, enough bands for the miss rate."""
-    bits = math.ceil(math.log2(max(points / _BUCKET_POINTS, 1))) if miss_rate else 0
-    meets = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-meets)) if meets < 1 else 1
-    return np.random.default_rng(seed).standard_normal((size, bands, bits))
+def _bands(points: int, threshold: float, miss_rate: float, seed: int) -> tuple[np.ndarray, int]:
+    """Each band's mask of sketch bits, and the most bits in which a close pair's sketches differ.
 
+    There are enough bits for small buckets. Half the miss rate goes to pairs whose sketches differ
+    in more bits, and there are enough bands to lose no more than the other half.
+    """
+    bits, flips = math.ceil(math.log2(points / _BUCKET_POINTS)), math.acos(threshold) / math.pi
+    distances = range(_SKETCH_BITS + 1)
+    chances = np.array(
+        [math.comb(_SKETCH_BITS, d) * flips**d * (1 - flips) ** (_SKETCH_BITS - d) for d in distances]
+    )
+    farthest = int(np.searchsorted(chances.cumsum(), 1 - miss_rate / 2))
+    agreeing = [math.comb(_SKETCH_BITS - d, bits) for d in distances[: farthest + 1]]
+    apart = np.array([1 - ways / math.comb(_SKETCH_BITS, bits) for ways in agreeing])
+    bands = next(n for n in count(1) if chances[: farthest + 1] @ apart**n <= miss_rate / 2)
+    chosen = np.random.default_rng([seed, 1]).random((bands, _SKETCH_BITS)).argsort(axis=1) < bits
+    return np.packbits(chosen, axis=1).view(np.uint64), farthest
+
+
+def _in_tiles(
+    hashed: DataFrame, check: Callable[[int, pa.Table, pa.Table], pa.Table], schema: T.StructType
+) -> DataFrame:
+    """Apply ``check`` to the band and every two tiles of each ``bucket``, or one tile and itself."""
+
+    def check_tiles(key: tuple, members: pa.Table) -> pa.Table:
+        band, _, first, second = (value.as_py() for value in key)
+        tile = members["tile"].to_numpy()
+        left = members.filter(tile == first)
+        return check(band, left, left if first == second else members.filter(tile == second))
+
+    sizes = hashed.groupBy("band", "bucket").agg(F.ceil(F.count("*") / _TILE_POINTS).alias("tiles"))
+    crowded = broadcast_if_small(materialize(sizes.where("tiles > 1")))
+    return (
+        hashed.join(crowded, ["band", "bucket"], "left")
+        .fillna({"tiles": 1})
+        .selectExpr("*", "pmod(xxhash64(number), tiles) AS tile")
+        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
+        .selectExpr("*", "least(tile, other) AS first", "greatest(tile, other) AS second")
+        .groupBy("band", "bucket", "first", "second")
+        .applyInArrow(check_tiles, schema)
+    )
 
-def _buckets(matrix: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    _, bands, bits = planes.shape
-    signatures = (np.tensordot(matrix, planes, 1) > 0) @ (1 << np.arange(bits))
-    return signatures * bands + np.arange(bands)
+
+def _all_close_points(points: DataFrame, size: int, threshold: float) -> DataFrame:
+    def check(_: int, left: pa.Table, right: pa.Table) -> pa.Table:
+        first, second = (
+            vectors.unit_rows(vectors.to_matrix(side["embedding"].combine_chunks(), size))
+            for side in (left, right)
+        )
+        cosines = first @ second.T
+        close = cosines >= threshold
+        a, b = np.nonzero(np.triu(close, 1) if left is right else close)
+        pairs = {"a": left["point"].take(a), "b": right["point"].take(b)}
+        return pa.table({**pairs, "similarity": cosines[a, b]})
+
+    point_type = points.schema["point"].dataType
+    schema = T.StructType().add("a", point_type).add("b", point_type).add("similarity", "double")
+    together = points.selectExpr("point", "embedding", "point.id number", "0 band", "0L bucket")
+    return _in_tiles(together, check, schema)
+
+
+def _close_sketches(sketched: DataFrame, masks: np.ndarray, farthest: int) -> DataFrame:
+    """The numbers of points that share a bucket and whose sketches are close, each pair once."""
+
+    def check(band: int, left: pa.Table, right: pa.Table) -> pa.Table:
+        first, second = (
+            side["sketch"].combine_chunks().flatten().to_numpy().view("u8").reshape(-1, masks.shape[1])
+            for side in (left, right)
+        )
+        distances = np.zeros((len(first), len(second)), np.uint16)
+        for word, other in zip(first.T, second.T):
+            distances += np.bitwise_count(word[:, None] ^ other)
+        close = distances <= farthest
+        a, b = np.nonzero(np.triu(close, 1) if left is right else close)
+        # A pair is reported by the first band that brings it together, so none needs deduplicating.
+        for earlier in masks[:band]:
+            apart = ((first[a] ^ second[b]) & earlier).any(axis=1)
+            a, b = a[apart], b[apart]
+        return pa.table({"number_a": left["number"].take(a), "number_b": right["number"].take(b)})
+
+    listed = F.from_json(F.lit(str(masks.view(np.int64).tolist())), "array<array<bigint>>")
+    buckets = F.transform(
+        listed, lambda mask: F.xxhash64(F.zip_with("sketch", mask, lambda a, b: a.bitwiseAND(b)))
+    )
+    hashed = sketched.select("number", "sketch", F.posexplode(buckets).alias("band", "bucket"))
+    return _in_tiles(hashed, check, T.StructType.fromDDL("number_a bigint, number_b bigint"))
 
 
 def close_points(
@@ -57,41 +135,28 @@ def close_points(
     a rate of 0 all points share one bucket, and the work grows with the square of their number.
     """
     ship_package(points.sparkSession)
-    planes = _hyperplanes(points.count(), size, threshold, miss_rate, seed)
+    if not miss_rate or (total := points.count()) <= _BUCKET_POINTS:
+        return _all_close_points(points, size, threshold)
+    planes = np.random.default_rng(seed).standard_normal((size, _SKETCH_BITS))
 
     @F.arrow_udf("array<bigint>")
-    def buckets_of(embeddings: pa.Array) -> pa.Array:
-        return vectors.to_lists(_buckets(vectors.to_matrix(embeddings, size), planes))
-
-    def check_tiles(key: tuple, members: pa.Table) -> pa.Table:
-        bucket, first, second = (value.as_py() for value in key)
-        matrix = vectors.to_matrix(members["embedding"].combine_chunks(), size)
-        unit, tile = vectors.unit_rows(matrix), members["tile"].to_numpy()
-        left, right = np.flatnonzero(tile == first), np.flatnonzero(tile == second)
-        cosines = (unit[left] @ unit[right].T).ravel()
-        close = np.flatnonzero(cosines >= threshold)
-        a, b = left[close // max(len(right), 1)], right[close % max(len(right), 1)]
-        # A pair is reported by the first band that brings it together, so none needs deduplicating.
-        wanted = (a < b) | (first != second)
-        for earlier in _buckets(matrix, planes).T[: bucket % planes.shape[1]]:
-            wanted &= earlier[a] != earlier[b]
-        found = {"a": members["point"].take(a[wanted]), "b": members["point"].take(b[wanted])}
-        return pa.table({**found, "similarity": cosines[close[wanted]]})
-
-    hashed = points.select("point", "embedding", F.explode(buckets_of("embedding")).alias("bucket"))
-    sizes = hashed.groupBy("bucket").agg(F.ceil(F.count("*") / _TILE_POINTS).alias("tiles"))
-    crowded = broadcast_if_small(materialize(sizes.where("tiles > 1")))
-    point_type = points.schema["point"].dataType
-    schema = T.StructType().add("a", point_type).add("b", point_type).add("similarity", "double")
-    return (
-        hashed.join(crowded, "bucket", "left")
-        .fillna({"tiles": 1})
-        .selectExpr("*", "pmod(xxhash64(point.id), tiles) AS tile")
-        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr("*", "least(tile, other) AS first", "greatest(tile, other) AS second")
-        .groupBy("bucket", "first", "second")
-        .applyInArrow(check_tiles, schema)
-    )
+    def sketch(embeddings: pa.Array) -> pa.Array:
+        sides = vectors.to_matrix(embeddings, size) @ planes > 0
+        return vectors.to_lists(np.packbits(sides, axis=1).view(np.int64))
+
+    @F.arrow_udf("double")
+    def cosine(*embeddings: pa.Array) -> pa.Array:
+        units = (vectors.unit_rows(vectors.to_matrix(side, size)) for side in embeddings)
+        return pa.array(np.vecdot(*units))
+
+    added = {"sketch": sketch("embedding"), "number": F.monotonically_increasing_id()}
+    sketched = materialize(points.select("point", "embedding").withColumns(added))
+    pairs = _close_sketches(sketched, *_bands(total, threshold, miss_rate, seed))
+    for side in "ab":
+        of_side = sketched.select("number", "point", "embedding")
+        pairs = pairs.join(of_side.toDF(f"number_{side}", side, f"vector_{side}"), f"number_{side}")
+    similarity = cosine.asNondeterministic()("vector_a", "vector_b").alias("similarity")
+    return pairs.select("a", "b", similarity).where(F.col("similarity") >= threshold)
 
 
 def similar_pairs(

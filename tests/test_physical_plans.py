@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.models.weight_tables import score_all, to_classifier
+from hamsift.operators import similarity
 from hamsift.operators.corpus import flag_repeats
 from hamsift.operators.evaluation import curve_points
+from hamsift.operators.features import describe
+from hamsift.operators.grouping import spread_labels
+from hamsift.operators.joins import row_count, salted_join
 from hamsift.plans import evaluation
 from hamsift.sources import tables
 from hamsift.sources.mail import parse_mail
 from hamsift.sources.parsed import loaded
 from hamsift.sources.tables import read_spread, read_table
+from tests.helpers import assert_same_rows
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -66,3 +71,30 @@ def test_the_copies_of_one_text_are_spread_over_the_tasks(spark, as_on_a_cluster
 def test_the_curve_of_one_model_is_spread_over_the_tasks(spark, as_on_a_cluster):
     scored = spark.range(8000).selectExpr("'only' model_name", "id % 2 is_spam", "id / 8000 score")
     assert largest_task_share(curve_points(scored)) < 0.2
+
+
+def test_messages_are_described_without_a_shuffle(spark, data_dir, large_messages, tokenizer):
+    features = read_table(spark, data_dir, "saved_features").where("idf IS NOT NULL")
+    assert "Exchange" not in plan_of(describe(tokenizer.analyze(large_messages), features))
+
+
+def test_embeddings_are_not_copied_for_every_band(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "_BUCKET_POINTS", 16)
+    pairs = similarity.similar_pairs(read_table(spark, data_dir, "message_vectors"), 64, 0.9, 0.001)
+    per_band = [line for line in plan_of(pairs).splitlines() if "band#" in line]
+    assert per_band and not any("embedding" in line for line in per_band)
+
+
+def test_equal_embeddings_get_their_labels_in_many_tasks(spark, as_on_a_cluster):
+    columns = "id AS vector_id", "if(id = 0, 1, NULL) AS is_spam", "array(1F) AS embedding"
+    copies = spark.range(20_000).selectExpr(*columns)
+    assert largest_task_share(spread_labels(copies, 1)) < 0.25
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_equals_the_plain_one(spark, as_on_a_cluster, how):
+    rows = spark.range(9000).selectExpr("id", "if(id < 6000, -1, nullif(id % 50, 0)) AS key")
+    lookup = rows.where("key != 7").groupBy("key").agg(row_count())
+    joined = salted_join(rows, lookup, ["key"], how, spread_by="id")
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert largest_task_share(joined) < 1 / 3
