@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hamsift.sizing import small_table
+
 CONTENT_TYPES = {"message": "string", "kind": "string", "is_spam": "int"}
 CONTENT = tuple(CONTENT_TYPES)
 
 _SALTS = 4096
+_COPIES_PER_ROW = 10_000
 
 
 def require_message_columns(rows: DataFrame, what: str) -> None:
@@ -22,6 +27,22 @@ def require_message_columns(rows: DataFrame, what: str) -> None:
         raise ValueError(f"{what}: {'; '.join(faults)}")
 
 
+def as_message_table(
+    spark: SparkSession, messages: DataFrame | Sequence[str | tuple[str, int]]
+) -> DataFrame:
+    """``message_id``, ``message`` and ``is_spam`` of a table, or of texts with or without labels.
+
+    A list is numbered from 0. Where a table lacks the id or the label, these are null.
+    """
+    schema = "message_id bigint, message string, is_spam int"
+    if isinstance(messages, DataFrame):
+        shape = small_table(spark, [], schema)
+        given = messages.select("message", *{"message_id", "is_spam"} & set(messages.columns))
+        return shape.unionByName(given, allowMissingColumns=True)
+    pairs = (one if isinstance(one, (tuple, list)) else (one, None) for one in messages)
+    return small_table(spark, ((at, *pair) for at, pair in enumerate(pairs)), schema)
+
+
 def has_label() -> Column:
     return F.col("is_spam").isNotNull() & F.col("is_spam").isin(0, 1)
 
@@ -71,6 +92,21 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+def identified_by_content(rows: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """The usable rows, each once or as often as it occurs, with a ``message_id`` from its content.
+
+    Repeats are counted and then numbered in stretches, so no task gets all copies of a campaign.
+    """
+    counted, copy_no = usable(rows).groupBy(*CONTENT).count(), F.lit(0).cast("bigint")
+    if keep_repeats:
+        starts = F.explode(F.sequence(copy_no, F.col("count") - 1, F.lit(_COPIES_PER_ROW)))
+        counted = counted.withColumn("start", starts).repartition(*CONTENT, "start")
+        end = F.least(F.col("start") + _COPIES_PER_ROW, F.col("count"))
+        copy_no = F.explode(F.sequence("start", end - 1))
+    numbered = counted.withColumn("copy_no", copy_no)
+    return numbered.select(F.xxhash64(*CONTENT, "copy_no").alias("message_id"), *CONTENT)
+
+
 def flag_repeats(rows: DataFrame) -> DataFrame:
     """Point every row to the smallest id among the rows that equal it.
 

@@ -96,6 +96,20 @@ def test_the_corpus_holds_each_message_of_both_sources_once(spark, data_dir, wor
     assert (sizes[0, "test"], sizes[1, "test"]) == share_of(labels[0], labels[1], 5)
 
 
+@pytest.mark.parametrize("keep_repeats", [False, True])
+def test_the_split_of_a_folder_does_not_depend_on_its_files(spark, tmp_path, keep_repeats):
+    lines, splits = [f"{('ham', 'spam')[at % 2]}\ttext {at % 300}\n" for at in range(500)], []
+    for files in (1, 7):
+        folder = tmp_path / str(files) / "sms_lines"
+        folder.mkdir(parents=True)
+        for at in range(files):
+            (folder / f"{at}.txt").write_text("".join(lines[at::files]))
+        settings = Settings(keep_repeats=keep_repeats)
+        splits.append(tuples(corpus.build_corpus(spark, str(folder.parent), None, settings)))
+    assert splits[0] == splits[1]
+    assert len({row[0] for row in splits[0]}) == (500 if keep_repeats else 300)
+
+
 def test_the_corpus_may_keep_repeats(spark, odd_dir):
     settings = Settings(keep_repeats=True, test_share=0.5)
     rows = tuples(corpus.corpus_build_split(spark, odd_dir, settings=settings))
