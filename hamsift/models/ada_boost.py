@@ -1,152 +1,97 @@
 """Adaptive boosting of one-split trees (Freund and Schapire 1997).
 
-A pass per tree would read the data a thousand times. Instead one pass shortlists the most promising
-splits, and a second sums the row weights by how those splits classify each row. Rows in one cell of
-that table gain and lose weight together, so the next trees are fitted on it with exact errors.
+Each tree is the split of least weighted error among all features and bins, under the weights that
+all earlier trees have left. One histogram of signed weights gives all those errors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
+from hamsift.models.boosting import Measuring, boost, summable
+from hamsift.models.gradient_boosting import BoostedTrees
 from hamsift.models.growing import binned
-from hamsift.models.parts import Model, Predictor
-from hamsift.models.passes import Passes, Sums, TrainingMatrix, Trials, View
+from hamsift.models.parts import Model
+from hamsift.models.passes import Sums, TrainingMatrix, Trials, View
+from hamsift.models.shallow_trees import Leaf, ShallowTree
 from hamsift.models.sparse import SparseRows
-from hamsift.models.trees import BINS
+from hamsift.settings import DEFAULTS, Settings
 
-_SHORTLIST_PER_SIDE = 7
-_TREES_PER_SHORTLIST = 25
 _LEAST_ERROR = 1e-10
 
 
 @dataclass(frozen=True, eq=False)
-class Stumps(Predictor):
+class Stumps(BoostedTrees):
     """A tree with a positive vote says spam above its bin, one with a negative vote says ham there.
 
-    Each setting uses as many of the first trees as its entry in ``sizes`` tells.
+    Its whole impurity decrease is its one feature's, so the size of its vote serves as its gain.
     """
 
-    feature: np.ndarray
-    bin: np.ndarray
-    vote: np.ndarray
-    sizes: tuple[int, ...]
     score_name = "margin"
 
-    def spam_lead(self, inputs: SparseRows, size: int) -> np.ndarray:
-        """Spam votes minus ham votes of the first trees."""
-        cells = self.feature[:size] * BINS + self.bin[:size] + 1
-        steps = np.bincount(cells, 2 * self.vote[:size], inputs.width * BINS)
-        by_bin = steps.reshape(-1, BINS).cumsum(1)
-        return inputs.row_sums(by_bin[inputs.columns, inputs.values]) - self.vote[:size].sum()
+    @property
+    def splits(self) -> np.ndarray:
+        """The ``feature``, the ``bin`` and, as ``value``, the vote of each tree."""
+        return self.trees.leaves[1::2]
 
     def scores(self, inputs: SparseRows) -> np.ndarray:
-        margins = [
-            self.spam_lead(inputs, size) / (np.abs(self.vote[:size]).sum() or 1)
-            for size in self.sizes
-        ]
-        return np.column_stack(margins).clip(-1, 1)
-
-    def pick(self, setting: int) -> Stumps:
-        size = self.sizes[setting]
-        return Stumps(self.feature[:size], self.bin[:size], self.vote[:size], (size,))
-
-    def importances(self, width: int) -> np.ndarray:
-        """A tree's whole impurity decrease is its one feature's, and trees count by their votes."""
-        return np.bincount(self.feature, np.abs(self.vote), width)
-
-
-class _Weighing(NamedTuple):
-    """Row weights follow from the trees so far, so no state is kept with the rows."""
-
-    stumps: Stumps
-    class_weights: np.ndarray
-    log_total: float
-    shortlist: np.ndarray
-
-    def of(self, view: View) -> np.ndarray:
-        labels = view["is_spam"]
-        lead = self.stumps.spam_lead(view.inputs, len(self.stumps.vote))
-        return self.class_weights[labels] * np.exp((0.5 - labels) * lead - self.log_total)
-
-
-def _spam_excess(view: View, weighing: _Weighing) -> Sums:
-    inputs, signed = view.inputs, weighing.of(view) * (2 * view["is_spam"] - 1)
-    cells = inputs.columns * BINS + inputs.values
-    return (np.bincount(cells, signed[inputs.rows], inputs.width * BINS).reshape(-1, BINS),)
-
-
-def _weights_by_pattern(view: View, weighing: _Weighing) -> Sums:
-    features, bins = weighing.shortlist.T
-    used, column = np.unique(features, return_inverse=True)
-    above = view.inputs.only_columns(used).dense()[:, column] > bins
-    cells = above @ (2 << np.arange(len(bins))) + view["is_spam"]
-    return (np.bincount(cells, weighing.of(view), 2 << len(bins)),)
-
-
-@dataclass
-class _Booster:
-    sizes: tuple[int, ...]
-    trees: list[tuple[int, int, float]] = field(default_factory=list)
-    shortlist: np.ndarray | None = None
-    log_total: float = 0.0
-    done: bool = False
-
-    def stumps(self) -> Stumps:
-        feature, bin_no, vote = np.array(self.trees).reshape(-1, 3).T
-        return Stumps(feature.astype(int), bin_no.astype(int), vote, self.sizes)
-
-    def choose_shortlist(self, excess: np.ndarray) -> None:
-        """The splits, one per feature and side, above which spam or ham prevails the most."""
+        all_votes = [self.splits["gain"][:size].sum() or 1 for size in self.sizes]
+        return (self.trees.margins(inputs, self.sizes) / all_votes).clip(-1, 1)
+
+
+def _weighed(
+    class_weights: np.ndarray, log_scale: float, bins: int, view: View, spam_lead: np.ndarray
+) -> Sums:
+    """Spam's weight less ham's by feature and bin, each class's weight, and the number of rows."""
+    inputs, labels = view.inputs, view["is_spam"]
+    weights = summable(class_weights[labels] * np.exp((0.5 - labels) * spam_lead - log_scale))
+    signed = (weights * (2 * labels - 1)).repeat(inputs.lengths)
+    excess = np.bincount(inputs.columns * bins + inputs.values, signed, inputs.width * bins)
+    return excess.reshape(-1, bins), np.bincount(labels, weights, 2), len(view)
+
+
+def _booster(
+    class_weights: np.ndarray, bins: int, most_trees: int, trees: list[ShallowTree]
+) -> Measuring:
+    log_scale = 0.0
+    for _ in range(most_trees):
+        excess, (ham, spam), rows = yield partial(_weighed, class_weights, log_scale, bins)
         above = np.cumsum(excess[:, :0:-1], axis=1)[:, ::-1]
-        sides = []
-        for side in (above, -above):
-            features = np.argsort(-side.max(1), kind="stable")[:_SHORTLIST_PER_SIDE]
-            sides.append(np.column_stack([features, side[features].argmax(1)]))
-        self.shortlist = np.vstack(sides)
-
-    def add_trees(self, table: np.ndarray) -> None:
-        cells = np.flatnonzero(table)
-        weights, had = table[cells], len(self.trees)
-        above = (cells[:, None] >> np.arange(1, len(self.shortlist) + 1)) & 1
-        wrong = (above != (cells[:, None] & 1)).astype(float)
-        for _ in range(min(_TREES_PER_SHORTLIST, max(self.sizes) - had) if len(cells) else 0):
-            self.log_total += np.log(weights.sum())
-            weights = weights / weights.sum()
-            errors = np.einsum("i,ij", weights, wrong).clip(_LEAST_ERROR, 1 - _LEAST_ERROR)
-            best = np.abs(errors - 0.5).argmax()
-            vote = np.log((1 - errors[best]) / errors[best])
-            if abs(vote) < 1e-9:
-                break
-            self.trees.append((*self.shortlist[best], vote))
-            if errors[best] in (_LEAST_ERROR, 1 - _LEAST_ERROR):
-                self.done = True
-                return
-            weights = weights * np.exp(vote * (wrong[:, best] - 0.5))
-        self.done = len(self.trees) in (had, max(self.sizes))
-
-
-def learn_ada_boost(matrix: TrainingMatrix, trials: Sequence[Trials], seed: int) -> list[Model]:
-    """Ensembles for settings of ``trees``; a smaller one is the first trees of the largest."""
-    fits, weights = binned(matrix, trials), matrix.class_weights
-    boosters = [_Booster(tuple(setting["trees"] for setting in own)) for _, own in trials]
-
-    def weighings() -> dict[int, _Weighing]:
-        return {
-            at: _Weighing(booster.stumps(), weights, booster.log_total, booster.shortlist)
-            for at, booster in enumerate(boosters)
-            if not booster.done
-        }
-
-    with Passes(matrix, fits) as passes:
-        while not all(booster.done for booster in boosters):
-            size = BINS * sum(fit.width for fit in fits)
-            for at, (excess,) in passes.sum(_spam_excess, weighings(), values=size).items():
-                boosters[at].choose_shortlist(excess)
-            for at, (table,) in passes.sum(_weights_by_pattern, weighings()).items():
-                boosters[at].add_trees(table)
-    return [Model(fit.steps, booster.stumps()) for fit, booster in zip(fits, boosters)]
+        if not above.any():
+            return
+        errors = np.where(above == 0, 0.5, (spam - above) / (ham + spam))
+        feature, bin_no = np.unravel_index(np.abs(errors - 0.5).argmax(), errors.shape)
+        error = errors[feature, bin_no].clip(_LEAST_ERROR, 1 - _LEAST_ERROR)
+        vote = float(np.log((1 - error) / error))
+        if abs(vote) < 1e-9:
+            return
+        trees.append([Leaf(-vote), Leaf(vote, 0, int(feature), int(bin_no), abs(vote))])
+        if error != errors[feature, bin_no]:
+            return
+        log_scale += np.log((ham + spam) / rows)
+
+
+def learn_ada_boost(
+    matrix: TrainingMatrix,
+    trials: Sequence[Trials],
+    options: Settings = DEFAULTS,
+    start: Stumps | None = None,
+) -> list[Model]:
+    """Ensembles for settings of new ``trees``, which follow those of ``start``.
+
+    A smaller one is the first trees of the largest. A tree without error is the last.
+    """
+    fits, old = binned(matrix, trials, options.bins), list(start.trees) if start else []
+    sizes = [[setting["trees"] for setting in settings] for _, settings in trials]
+    boosters = [
+        partial(_booster, matrix.class_weights, fit.steps[-1].bins, max(own))
+        for fit, own in zip(fits, sizes)
+    ]
+    return [
+        Model(fit.steps, Stumps(trees, tuple(min(len(old) + n, len(trees)) for n in own)))
+        for fit, trees, own in zip(fits, boost(matrix, fits, boosters, old), sizes)
+    ]

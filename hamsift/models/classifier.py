@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsift.functions.measures import exceeds
+from hamsift.functions.measures import exceeds, sigmoid
 from hamsift.functions.vectors import to_lists
 from hamsift.models.parts import LeadingComponents, Model, Part, Selection, Step
 from hamsift.models.sparse import SparseRows
 from hamsift.operators.corpus import with_text
 from hamsift.operators.tokens import Tokenizer
+from hamsift.sizing import broadcast_model
 from hamsift.storage import Location, Output
 
 
@@ -24,7 +25,7 @@ def computed_from_counts(
     spark: SparkSession, width: int, compute: Callable[..., np.ndarray], *others: str
 ) -> Column:
     """An array column: what ``compute`` makes of each batch's count vectors and other columns."""
-    shared = spark.sparkContext.broadcast(compute)
+    shared = broadcast_model(spark, compute)
 
     @F.arrow_udf("array<double>")
     def computed(*arrays: pa.Array) -> pa.Array:
@@ -87,11 +88,17 @@ class Classifier:
 
         Nothing is shuffled, so this works on a stream as well.
         """
-        scored = _with_scores([self], messages)
+        scored = with_scores([self], messages)
         score = F.col("scores")[0]
         predicted = exceeds(score, self.model.threshold)
         return scored.withColumns({"predicted": predicted, self.score_name: score}).drop("scores")
 
+    def spam_probability(self) -> Column:
+        """The probability that the rows of ``score`` imply; null for margins and votes."""
+        if self.score_name == "log_odds":
+            return sigmoid(F.col("log_odds"))
+        return F.col("probability") if self.score_name == "probability" else F.expr("double(NULL)")
+
     def write_to(self, folder: Location) -> None:
         self.tokenizer.save(folder / "tokenizer")
         (folder / "features.json").write_json(list(self.feature_names))
@@ -120,11 +127,10 @@ def saved_setting(output: Output) -> Mapping[str, Any] | None:
     return (output.current / "about.json").read_json()["setting"] if output.finished else None
 
 
-def _with_scores(classifiers: Sequence[Classifier], messages: DataFrame) -> DataFrame:
+def with_scores(classifiers: Sequence[Classifier], messages: DataFrame) -> DataFrame:
     """Replace ``message`` by an array of ``scores``; text goes to Python once for all models."""
-    shared = messages.sparkSession.sparkContext.broadcast(
-        [(pa.array(one.feature_names, pa.string()), one.model) for one in classifiers]
-    )
+    models = [(pa.array(one.feature_names, pa.string()), one.model) for one in classifiers]
+    shared = broadcast_model(messages.sparkSession, models)
 
     def scores(features: pa.Array) -> pa.Array:
         found = [
@@ -141,7 +147,7 @@ def predict_with_all(classifiers: Sequence[Classifier], messages: DataFrame) ->
     name = F.lit([classifier.name for classifier in classifiers])[F.col("at")]
     threshold = F.lit([classifier.model.threshold for classifier in classifiers])[F.col("at")]
     return (
-        _with_scores(classifiers, messages)
+        with_scores(classifiers, messages)
         .select("*", F.posexplode_outer("scores").alias("at", "score"))
         .withColumns({"model_name": name, "predicted": exceeds(F.col("score") - threshold)})
         .drop("scores", "at")

@@ -21,7 +21,7 @@ from hamsift.models.linear import LOG, Problem, fit_linear
 from hamsift.models.parts import Model, Predictor, Selection
 from hamsift.models.passes import Fit, TrainingMatrix
 from hamsift.models.sparse import SparseRows
-from hamsift.models.tuning import f05, held_out_outcomes
+from hamsift.models.tuning import Search, f05, held_out_outcomes
 from hamsift.operators.comparison import majority_outcomes
 from hamsift.operators.features import NO_FOLD
 from hamsift.storage import materialize
@@ -63,11 +63,12 @@ class Ensemble(NamedTuple):
 
 
 class Committee:
-    """The members' models by name and fold left out, and their out-of-fold scores of all rows."""
+    """The members' fitted models by name, and their out-of-fold scores of all rows."""
 
-    def __init__(self, matrix: TrainingMatrix, models: Mapping[str, Mapping[int, Model]]) -> None:
-        self.models = models
-        self.folds = [fold for fold in models[MEMBERS[0]] if fold != NO_FOLD]
+    def __init__(self, matrix: TrainingMatrix, searches: Mapping[str, Search]) -> None:
+        self.searches = searches
+        self.models = {name: found.models for name, found in searches.items()}
+        self.folds = [fold for fold in self.models[MEMBERS[0]] if fold != NO_FOLD]
         by_fold = _ByFold({fold: self._scores_of(MEMBERS, fold) for fold in self.folds})
         scores = computed_from_counts(matrix.rows.sparkSession, matrix.width, by_fold, "fold")
         every_member = F.lit(list(range(len(MEMBERS))))

@@ -1,10 +1,13 @@
-"""Class-balanced trees split by Gini impurity: one tree, random forests and extra trees."""
+"""Class-balanced trees split by Gini impurity: one tree, random forests and extra trees.
+
+Such trees have up to one leaf per row. What bounds them is the setting ``max_tree_rows``.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -13,10 +16,11 @@ from hamsift.models.parts import Model, Predictor
 from hamsift.models.passes import Passes, TrainingMatrix, Trials, View, uniform
 from hamsift.models.sparse import SparseRows
 from hamsift.models.trees import Grove
+from hamsift.settings import DEFAULTS, Settings
+from hamsift.storage import cached
 
 DEPTH = 30
 _GROVE_TREES = 100
-_FOREST_SPLITS_PER_LEVEL = 512
 
 # How often a row is in a bootstrap sample, by 4,096 equally likely draws: Poisson with mean 1.
 _POISSON = np.searchsorted(
@@ -27,17 +31,24 @@ _POISSON = np.searchsorted(
 
 @dataclass(frozen=True, eq=False)
 class Forest(Predictor):
-    """Each setting averages the leaves' weighted spam shares over a span of the groves' trees."""
+    """Each setting averages the leaves' weighted spam shares over a span of the groves' trees.
+
+    Each grove has the ``class_weights`` of the rows that it was grown on.
+    """
 
     groves: tuple[Grove, ...]
+    class_weights: tuple[np.ndarray, ...]
     spans: tuple[tuple[int, int], ...]
-    class_weights: np.ndarray
     score_name = "probability"
 
+    @property
+    def tree_count(self) -> int:
+        return sum(grove.trees for grove in self.groves)
+
     def scores(self, inputs: SparseRows) -> np.ndarray:
         shares = [np.zeros((1, len(inputs)))]
-        for grove in self.groves:
-            weighted = grove.totals() * self.class_weights
+        for grove, class_weights in zip(self.groves, self.class_weights):
+            weighted = grove.totals() * class_weights
             spam_share = weighted[:, 1] / np.maximum(weighted.sum(1), 1e-300)
             shares.append(spam_share[grove.routes.leaves_of(inputs)])
         running = np.cumsum(np.vstack(shares), axis=0)
@@ -46,12 +57,12 @@ class Forest(Predictor):
 
     def pick(self, setting: int) -> Forest:
         start, stop = self.spans[setting]
-        groves, before = [], 0
-        for grove in self.groves:
+        picked, before = [], 0
+        for grove, class_weights in zip(self.groves, self.class_weights):
             kept = (start <= before + grove.tree) & (before + grove.tree < stop)
-            groves += [grove.restricted(kept)] if kept.any() else []
+            picked += [(grove.restricted(kept), class_weights)] if kept.any() else []
             before += grove.trees
-        return replace(self, groves=tuple(groves), spans=((0, stop - start),))
+        return Forest(*zip(*picked), spans=((0, stop - start),))
 
     def importances(self, width: int) -> np.ndarray:
         """Each feature's share of a tree's impurity decrease, added over the trees."""
@@ -71,9 +82,12 @@ class _GiniTree(Recipe):
     depth: int = DEPTH
     least_leaf: int = 1
     least_split: int = 2
+    least_gain: float = 1e-12
+    seed: int = 0
+    first_tree: int = 0
 
-    def candidates(self, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        return np.zeros(width, int), np.arange(width)
+    def drawn(self, width: int) -> int:
+        return width
 
     def sums(self, view: View, tree: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         spam = view["is_spam"].astype(np.uint8)[row]
@@ -93,24 +107,14 @@ class _GiniTree(Recipe):
 class _RandomTrees(_GiniTree):
     """Trees of a random forest (Breiman 2001) or, if ``extreme``, extra trees (Geurts et al. 2006).
 
-    The leaves of one level share their candidate features. A row meets one leaf per level, so the
-    draws along its path are as independent as if every leaf drew for itself.
+    They also take a split that gains nothing, since the next one may.
     """
 
-    seed: int
-    first_tree: int
     extreme: bool
-    most_splits = _FOREST_SPLITS_PER_LEVEL
-    redraws = True
-
-    def candidates(self, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        count = math.isqrt(width)
-        random = np.random.default_rng([self.seed, self.first_tree, level])
-        draws = random.random((self.trees, 1 + count))
-        # Sorted draws, each moved up by its rank, all differ; turning them favours no feature.
-        apart = np.sort(draws[:, 1:] * (width - count + 1)).astype(int) + np.arange(count)
-        chosen = (apart + (draws[:, :1] * width).astype(int)) % width
-        return np.repeat(np.arange(self.trees), count), chosen.ravel()
+    least_gain: float = -1.0
+
+    def drawn(self, width: int) -> int:
+        return math.isqrt(width)
 
     def sums(self, view: View, tree: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ham, spam = super().sums(view, tree, row)
@@ -120,16 +124,19 @@ class _RandomTrees(_GiniTree):
         copies = _POISSON[(draws * len(_POISSON)).astype(int)]
         return ham * copies, spam * copies
 
-    def cuts(self, level: int, tree: np.ndarray, feature: np.ndarray) -> np.ndarray | None:
-        return uniform(self.seed, level, self.first_tree + tree, feature) if self.extreme else None
+    def cuts(self, lot: np.ndarray, feature: np.ndarray) -> np.ndarray | None:
+        return uniform(lot, feature) if self.extreme else None
 
 
-def learn_decision_tree(matrix: TrainingMatrix, trials: Sequence[Trials], seed: int) -> list[Model]:
+def learn_decision_tree(
+    matrix: TrainingMatrix, trials: Sequence[Trials], options: Settings = DEFAULTS
+) -> list[Model]:
     """Trees for settings of ``least_split`` that share their ``least_leaf``.
 
     A tree with a greater least node size is the top of one with a smaller, so one tree is grown.
     """
-    weights, fits = matrix.class_weights, binned(matrix, trials)
+    matrix = matrix.sample(options.max_tree_rows)
+    weights, fits = matrix.class_weights, binned(matrix, trials, options.bins)
     recipes = {
         at: _GiniTree(
             class_weights=weights,
@@ -138,7 +145,7 @@ def learn_decision_tree(matrix: TrainingMatrix, trials: Sequence[Trials], seed:
         )
         for at, (_, settings) in enumerate(trials)
     }
-    with Passes(matrix, fits) as passes:
+    with cached(matrix.rows), Passes(matrix, fits) as passes:
         grown = grow(passes, recipes)
     models = []
     for at, (_, settings) in enumerate(trials):
@@ -148,27 +155,37 @@ def learn_decision_tree(matrix: TrainingMatrix, trials: Sequence[Trials], seed:
             for setting in settings
         )
         spans = tuple((number, number + 1) for number in range(len(tops)))
-        models.append(Model(fits[at].steps, Forest(tops, spans, weights)))
+        models.append(Model(fits[at].steps, Forest(tops, (weights,) * len(tops), spans)))
     return models
 
 
 def learn_forest(
-    matrix: TrainingMatrix, trials: Sequence[Trials], seed: int, extreme: bool
+    matrix: TrainingMatrix,
+    trials: Sequence[Trials],
+    options: Settings = DEFAULTS,
+    extreme: bool = False,
+    start: Forest = Forest((), (), ()),
 ) -> list[Model]:
-    """Forests for settings of ``trees``; a smaller forest is the first trees of the largest."""
-    weights, fits = matrix.class_weights, binned(matrix, trials)
-    owners, recipes = [], []
+    """Forests for settings of new ``trees``, which join those of ``start``.
+
+    A smaller forest is the first trees of the largest.
+    """
+    matrix = matrix.sample(options.max_tree_rows)
+    weights, fits = matrix.class_weights, binned(matrix, trials, options.bins)
+    common = {"class_weights": weights, "seed": options.seed, "extreme": extreme}
+    owners, recipes, old = [], [], start.tree_count
     for at, (_, settings) in enumerate(trials):
         most = max(setting["trees"] for setting in settings)
         for first in range(0, most, _GROVE_TREES):
-            size = {"trees": min(_GROVE_TREES, most - first), "first_tree": first}
-            recipes.append(_RandomTrees(class_weights=weights, seed=seed, extreme=extreme, **size))
+            size = min(_GROVE_TREES, most - first)
+            recipes.append(_RandomTrees(trees=size, first_tree=old + first, **common))
             owners.append(at)
-    with Passes(matrix, [fits[owner] for owner in owners]) as passes:
+    with cached(matrix.rows), Passes(matrix, [fits[owner] for owner in owners]) as passes:
         grown = grow(passes, dict(enumerate(recipes)))
     models = []
     for at, (_, settings) in enumerate(trials):
-        groves = tuple(grown[number] for number, owner in enumerate(owners) if owner == at)
-        spans = tuple((0, setting["trees"]) for setting in settings)
-        models.append(Model(fits[at].steps, Forest(groves, spans, weights)))
+        new = tuple(grown[number] for number, owner in enumerate(owners) if owner == at)
+        spans = tuple((0, old + setting["trees"]) for setting in settings)
+        forest = Forest(start.groves + new, start.class_weights + (weights,) * len(new), spans)
+        models.append(Model(fits[at].steps, forest))
     return models

@@ -1,216 +1,157 @@
 """Gradient-boosted trees of depth 3 against log loss (Friedman 2002).
 
-At a learning rate of 0.1, boosting grows nearly the same tree many times over. So each sweep grows
-a pool of tree shapes at once: the best on all features, and others on shares of the features. One
-pass sums gradients and curvature over the leaves and pairs of leaves. From these the next trees are
-chosen and valued in turn, each allowing for those before it.
+Every tree is grown on the current gradients, on all features and on its own sample of the rows.
+That takes one measurement per level. Only the rows that a split moves are counted again, and the
+first level's measurement also gives the validation loss of the trees so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import functions as F
 
-from hamsift.models.growing import Recipe, binned, grow
+from hamsift.models.boosting import Measure, Measuring, boost, summable
+from hamsift.models.growing import binned
 from hamsift.models.parts import Model, Predictor, logistic
-from hamsift.models.passes import Passes, Sums, TrainingMatrix, Trials, View, uniform
+from hamsift.models.passes import Sums, TrainingMatrix, Trials, View, uniform
+from hamsift.models.shallow_trees import Leaf, ShallowTree, ShallowTrees, leaves_of
 from hamsift.models.sparse import SparseRows
 from hamsift.models.stopping import EarlyStopping
-from hamsift.models.trees import Grove
-from hamsift.storage import cached, materialize
+from hamsift.settings import DEFAULTS, Settings
 
+DEPTH = 3
 LEARNING_RATE = 0.1
 LEAST_GAIN = 1e-4
-
-_POOL = 12
-_TREES_PER_SWEEP = 40
 # Added to a leaf's curvature, so that a few confidently wrong rows cannot give it a huge value.
-_DAMPING = 1.0
+DAMPING = 1.0
 
 
 @dataclass(frozen=True, eq=False)
 class BoostedTrees(Predictor):
-    """Trees of one shape are added up: ``values`` and ``gains`` are by pool, leaf and setting."""
+    """Each setting adds up as many of the first trees as its entry in ``sizes`` tells."""
 
-    pools: tuple[Grove, ...]
-    values: tuple[np.ndarray, ...]
-    gains: tuple[np.ndarray, ...]
+    trees: ShallowTrees
     sizes: tuple[int, ...]
     score_name = "probability"
 
+    @property
+    def tree_count(self) -> int:
+        return len(self.trees)
+
     def scores(self, inputs: SparseRows) -> np.ndarray:
-        margins = np.zeros((len(inputs), len(self.sizes)))
-        for pool, values in zip(self.pools, self.values):
-            for leaves in pool.routes.leaves_of(inputs):
-                margins += values[leaves]
-        return logistic(margins)
+        return logistic(self.trees.margins(inputs, self.sizes))
 
     def pick(self, setting: int) -> BoostedTrees:
-        used = [at for at, values in enumerate(self.values) if values[:, setting].any()]
-        return BoostedTrees(
-            tuple(self.pools[at] for at in used),
-            tuple(self.values[at][:, [setting]] for at in used),
-            tuple(self.gains[at][:, [setting]] for at in used),
-            (self.sizes[setting],),
-        )
+        size = self.sizes[setting]
+        return replace(self, trees=self.trees.first(size), sizes=(size,))
 
     def importances(self, width: int) -> np.ndarray:
-        total = np.zeros(width)
-        for pool, gains in zip(self.pools, self.gains):
-            total += np.bincount(pool.feature, gains[:, 0], width)
-        return total
+        return self.trees.gains(width)
 
 
 @dataclass(frozen=True)
-class _Pool(Recipe):
-    """Regression trees on the loss's negative gradient and curvature; each sees its own rows."""
+class _Histograms:
+    """Sums the loss's negative gradient and its curvature in the leaves from ``first_new`` on.
+
+    Gives them by leaf, bin and feature, then by leaf, and then the weighted validation loss.
+    """
 
-    margin_column: str
     class_weights: np.ndarray
+    bins: int
     row_share: float
-    seed: int
-    sweep: int
-    trees = _POOL
-    depth = 3
-    least_leaf = 1e-3
-
-    def candidates(self, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        dealt = np.random.default_rng([self.seed, self.sweep]).permutation(width) % (_POOL - 1)
-        return np.concatenate([np.zeros(width, int), 1 + dealt]), np.tile(np.arange(width), 2)
-
-    def sums(self, view: View, tree: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        labels, of_spam = view["is_spam"], logistic(view[self.margin_column].astype(float))
-        weights = self.class_weights[labels] * ~view["validation"]
-        draws = uniform(self.sweep, np.arange(_POOL)[:, None], view["draw"])
-        seen = (draws < self.row_share)[tree, row]
-        pull, curvature = weights * (labels - of_spam), weights * of_spam * (1 - of_spam)
-        return pull[row] * seen, curvature[row] * seen
-
-    def moments(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return sums[:, 0], sums[:, 1], sums[:, 1]
-
-    def may_split(self, sums: np.ndarray) -> np.ndarray:
-        return sums[:, 1] >= 2 * self.least_leaf
-
-
-class _Sweep(NamedTuple):
-    """Trees in turn, as one row each of ``values`` and ``gains`` over the pool's leaves."""
-
-    recipe: _Pool
-    pool: Grove
-    values: np.ndarray | None = None
-    gains: np.ndarray | None = None
-
-
-def _leaf_indicators(view: View, pool: Grove) -> np.ndarray:
-    indicators = np.zeros((len(pool.tree), len(view)))
-    np.put_along_axis(indicators, pool.routes.leaves_of(view.inputs), 1, axis=0)
-    return indicators
-
-
-def _joint_sums(view: View, sweep: _Sweep) -> Sums:
-    inside, tree = _leaf_indicators(view, sweep.pool), sweep.pool.tree
-    pull, curvature = sweep.recipe.sums(view, np.arange(_POOL)[:, None], np.arange(len(view)))
-    return np.vecdot(inside, pull[tree]), (inside * curvature[tree]) @ inside.T
-
-
-def _with_trees(sweep: _Sweep, pull: np.ndarray, curvature: np.ndarray) -> _Sweep:
-    """Take the shape that gains most, step along it, and correct the gradients of all leaves."""
-    tree = sweep.pool.tree
-    split_share = sweep.pool.gain / np.maximum(np.bincount(tree, sweep.pool.gain), 1e-300)[tree]
-    values, gains = np.zeros((2, _TREES_PER_SWEEP, len(tree)))
-    for step in range(_TREES_PER_SWEEP):
-        newton = pull / (curvature.diagonal() + _DAMPING)
-        shape_gains = np.bincount(tree, newton * pull)
-        chosen = tree == shape_gains.argmax()
-        values[step] = LEARNING_RATE * newton * chosen
-        gains[step] = shape_gains.max() * split_share * chosen
-        pull = pull - curvature @ values[step]
-    return sweep._replace(values=values, gains=gains)
-
-
-def _validation_losses(view: View, sweep: _Sweep) -> Sums:
-    """The weighted log loss of the validation rows after each of the sweep's trees."""
-    held = np.flatnonzero(view["validation"])
-    view = View(view.batch, view.positions[held], view.inputs[held])
-    labels, added = view["is_spam"], sweep.values.cumsum(0) @ _leaf_indicators(view, sweep.pool)
-    losses = np.logaddexp(0, (1 - 2 * labels) * (view[sweep.recipe.margin_column] + added))
-    weights = sweep.recipe.class_weights[labels]
-    return losses @ weights, weights.sum()
-
-
-def _sweep(passes: Passes, recipes: Mapping[int, _Pool]) -> list[tuple[int, _Sweep, np.ndarray]]:
-    """For each numbered fit: its next trees, and the mean validation loss after each of them."""
-    with cached(passes.matrix.rows):
-        sweeps = {at: _Sweep(recipes[at], pool) for at, pool in grow(passes, recipes).items()}
-        for at, sums in passes.sum(_joint_sums, sweeps).items():
-            sweeps[at] = _with_trees(sweeps[at], *sums)
-        totals = passes.sum(_validation_losses, sweeps)
-    return [(at, sweeps[at], losses / max(rows, 1e-12)) for at, (losses, rows) in totals.items()]
-
-
-def _new_margins(view: View, sweep: _Sweep) -> np.ndarray:
-    margins = view.batch[sweep.recipe.margin_column].to_numpy().copy()
-    margins[view.positions] += sweep.values.sum(0)[sweep.pool.routes.leaves_of(view.inputs)].sum(0)
-    return margins
-
-
-def _advanced(passes: Passes, sweeps: Mapping[int, _Sweep]) -> TrainingMatrix:
-    """The training rows with the sweeps' trees added to their margins."""
-    update = passes.per_batch(_new_margins)
-
-    def with_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = {sweeps[at].recipe.margin_column: found for at, found in update(batch, sweeps)}
-            yield pa.record_batch({name: new.get(name, batch[name]) for name in batch.column_names})
-
-    rows = passes.matrix.rows
-    return replace(passes.matrix, rows=materialize(rows.mapInArrow(with_margins, rows.schema)))
-
-
-def _predictor(sweeps: Sequence[_Sweep], sizes: Sequence[int]) -> BoostedTrees:
-    numbers = np.arange(len(sweeps) * _TREES_PER_SWEEP).reshape(len(sweeps), -1, 1)
-    included = numbers < np.array(sizes)
-    return BoostedTrees(
-        tuple(sweep.pool for sweep in sweeps),
-        tuple(sweep.values.T @ own for sweep, own in zip(sweeps, included)),
-        tuple(sweep.gains.T @ own for sweep, own in zip(sweeps, included)),
-        tuple(sizes),
-    )
+    tree_no: int = 0
+    tree: ShallowTree = (Leaf(0.0),)
+    first_new: int = 0
+
+    def __call__(self, view: View, margins: np.ndarray) -> Sums:
+        labels, held = view["is_spam"], view["validation"]
+        leaves = leaves_of(self.tree, view.inputs) - self.first_new
+        rows = np.flatnonzero((leaves >= 0) & ~held)
+        rows = rows[uniform(self.tree_no, view["draw"][rows]) < self.row_share]
+        weights, of_spam = self.class_weights[labels[rows]], logistic(margins[rows])
+        sums = summable(weights * np.array([labels[rows] - of_spam, of_spam * (1 - of_spam)]))
+
+        inputs, count = view.inputs[rows], len(self.tree) - self.first_new
+        shape = 2, count, self.bins, inputs.width
+        cells = (leaves[rows] * self.bins).repeat(inputs.lengths) + inputs.values
+        cells = cells * inputs.width + inputs.columns
+        by_cell = [np.bincount(cells, s.repeat(inputs.lengths), np.prod(shape[1:])) for s in sums]
+        by_leaf = [np.bincount(leaves[rows], part, count) for part in sums]
+
+        losses = np.logaddexp(0, (1 - 2 * labels[held]) * margins[held])
+        validation = summable(self.class_weights[labels[held]] * [losses, np.ones(len(losses))])
+        return np.array(by_cell, float).reshape(shape), np.array(by_leaf, float), validation.sum(1)
+
+
+def _fit_of(sums: np.ndarray) -> np.ndarray:
+    return sums[0] ** 2 / (sums[1] + DAMPING)
+
+
+def _best_split(parent: int, histogram: np.ndarray, total: np.ndarray) -> tuple[Leaf, np.ndarray]:
+    """The new leaf that lowers the loss most, and the sums of its rows."""
+    above = np.cumsum(histogram[:, :0:-1], axis=1)[:, ::-1]
+    fits = _fit_of(above) + _fit_of(total[:, None, None] - above)
+    bin_no, feature = np.unravel_index(fits.argmax(), fits.shape)
+    gain = fits[bin_no, feature] - _fit_of(total)
+    return Leaf(0.0, parent, int(feature), int(bin_no), float(gain)), above[:, bin_no, feature]
+
+
+def _grown(
+    measure: _Histograms, histogram: np.ndarray, total: np.ndarray
+) -> Generator[Measure, Sums, ShallowTree]:
+    tree, histograms, totals = [Leaf(0.0)], [histogram], [total]
+    for level in range(1, DEPTH + 1):
+        first_new = len(tree)
+        for parent in range(first_new):
+            leaf, moved = _best_split(parent, histograms[parent], totals[parent])
+            if leaf.gain > 1e-12:
+                tree.append(leaf)
+                totals.append(moved)
+                totals[parent] = totals[parent] - moved
+        if len(tree) == first_new or level == DEPTH:
+            break
+        measured, _, _ = yield replace(measure, tree=tuple(tree), first_new=first_new)
+        for at, leaf in enumerate(tree[first_new:]):
+            histograms.append(measured[:, at])
+            histograms[leaf.parent] = histograms[leaf.parent] - measured[:, at]
+    values = (LEARNING_RATE * pull / (curvature + DAMPING) for pull, curvature in totals)
+    return [leaf._replace(value=float(value)) for leaf, value in zip(tree, values)]
+
+
+def _booster(measure: _Histograms, most_trees: int, trees: list[ShallowTree]) -> Measuring:
+    stopping, old = EarlyStopping(most_trees, LEAST_GAIN), len(trees)
+    while True:
+        measure = replace(measure, tree_no=len(trees))
+        histograms, totals, (loss, weight) = yield measure
+        if len(trees) > old:
+            stopping.record(loss / max(weight, 1e-12))
+        if stopping.done:
+            del trees[old + stopping.kept_step :]
+            return
+        trees.append((yield from _grown(measure, histograms[:, 0], totals[:, 0])))
 
 
 def learn_gradient_boosting(
-    matrix: TrainingMatrix, trials: Sequence[Trials], seed: int
+    matrix: TrainingMatrix,
+    trials: Sequence[Trials],
+    options: Settings = DEFAULTS,
+    start: BoostedTrees | None = None,
 ) -> list[Model]:
-    """Ensembles for settings of the most ``trees`` that share their ``row_share``.
+    """Ensembles for settings of the most new ``trees`` that share their ``row_share``.
 
     Boosting stops after five trees without improvement on the validation rows and keeps the best
-    state. The classes weigh the same, so all margins start at zero.
+    state. The classes weigh the same, so margins begin at zero, or at those of ``start``.
     """
-    fits = binned(matrix, trials)
+    fits, old = binned(matrix, trials, options.bins), list(start.trees) if start else []
     sizes = [[setting["trees"] for setting in settings] for _, settings in trials]
-    stops = [EarlyStopping(max(own), LEAST_GAIN) for own in sizes]
-    history: list[list[_Sweep]] = [[] for _ in trials]
-    zeros = {f"margin_{at}": F.lit(0).cast("float") for at in range(len(trials))}
-    weights, shares = matrix.class_weights, [settings[0]["row_share"] for _, settings in trials]
-
-    with Passes(replace(matrix, rows=matrix.rows.withColumns(zeros)), fits) as passes:
-        while going := [at for at, stop in enumerate(stops) if not stop.done]:
-            number = len(history[going[0]])
-            if number:
-                passes.matrix = _advanced(passes, {at: history[at][-1] for at in going})
-            recipes = {at: _Pool(f"margin_{at}", weights, shares[at], seed, number) for at in going}
-            for at, sweep, losses in _sweep(passes, recipes):
-                history[at].append(sweep)
-                for loss in losses:
-                    if not stops[at].done:
-                        stops[at].record(loss)
+    boosters = []
+    for fit, (_, settings), own in zip(fits, trials, sizes):
+        measure = _Histograms(matrix.class_weights, fit.steps[-1].bins, settings[0]["row_share"])
+        boosters.append(partial(_booster, measure, max(own)))
     return [
-        Model(fit.steps, _predictor(sweeps, [min(size, stop.kept_step) for size in own]))
-        for fit, sweeps, own, stop in zip(fits, history, sizes, stops)
+        Model(fit.steps, BoostedTrees(trees, tuple(min(len(old) + n, len(trees)) for n in own)))
+        for fit, trees, own in zip(fits, boost(matrix, fits, boosters, old), sizes)
     ]

@@ -4,6 +4,9 @@ Tasks count their rows by leaf, feature and bin. The counts are shuffled by leaf
 the best split of every leaf, and only the chosen splits are collected. Only non-zero values are
 visited, since a leaf's zeros follow from its totals. That is what makes text trees affordable:
 ``pyspark.ml`` stores every row densely, and has no random thresholds or least node size.
+
+Every leaf puts the features in a random order of its own and chooses among the first few. If none
+of them can split it, it takes the first that can, so only the depth limit stops a splittable leaf.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -18,15 +22,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hamsift.models.passes import FAN_IN, Fit, Passes, Sums, TrainingMatrix, Trials, View
-from hamsift.models.trees import BINS, Binning, Grove, Routes
+from hamsift.models.passes import FAN_IN, Fit, Passes, Sums, TrainingMatrix, Trials, View, uniform
+from hamsift.models.trees import MOST_BINS, Binning, Grove, Routes
 from hamsift.session import settle_worker
+from hamsift.sizing import broadcast_model, pickled_size
 
 _BATCH_ROWS = 10_000
 _ENTRIES_AT_ONCE = 1 << 21
 _HELD_CELLS = 1 << 23
 # A reducer takes a shard of as many leaves as can fill this many cells.
-_SHARD_CELLS = 1 << 21
+_SHARD_CELLS = 1 << 23
+# One job advances as many groves as can be described to the tasks in so many bytes.
+_JOB_BYTES = 64 << 20
+# So few rows often lack all drawn features, so all their features are counted at once.
+_SMALL_LEAF = 12
+_ORDER_CELLS = 1 << 18
 # Arrays travel as raw buffers, which the JVM copies without looking at their elements.
 _HISTOGRAM = "grove bigint, shard bigint, cells binary, first binary, second binary"
 _SPLITS = (
@@ -45,14 +55,16 @@ def _extremes(view: View, _: None) -> Sums:
     return np.zeros_like(high), high
 
 
-def binned(matrix: TrainingMatrix, trials: Sequence[Trials]) -> list[Fit]:
-    """The fit of each trial group, followed by a binning learned from its own rows."""
+def binned(matrix: TrainingMatrix, trials: Sequence[Trials], bins: int) -> list[Fit]:
+    """The fit of each trial group, ending in a binning: its own, or one learned from its rows."""
+    if all(fit.steps and isinstance(fit.steps[-1], Binning) for fit, _ in trials):
+        return [fit for fit, _ in trials]
     fits = list(dict.fromkeys(fit for fit, _ in trials))
     with Passes(matrix, fits) as passes:
         extremes = passes.sum(_extremes, combine=np.maximum)
     # The steps are a little too wide, so that common values such as 0.5 do not lie on an edge.
     extended = {
-        fits[at]: fits[at].then(Binning(0 - below, (above + below + 1e-6) / (BINS - 1)))
+        fits[at]: fits[at].then(Binning(0 - below, (above + below + 1e-6) / (bins - 1), bins))
         for at, (below, above) in extremes.items()
     }
     return [extended[fit] for fit, _ in trials]
@@ -64,13 +76,13 @@ class Recipe:
     trees: int
     depth: int
     least_leaf: float
-    # The most splits of one tree per level, which bounds the model however many rows there are.
-    most_splits: int = 1 << 16
-    # Whether a leaf without a split may find one among the next level's candidates.
-    redraws: bool = False
+    # A split must lower the impurity by more than this share of its leaf's weight.
+    least_gain: float
+    seed: int
+    first_tree: int
 
-    def candidates(self, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of tree and feature on which to look for splits."""
+    def drawn(self, width: int) -> int:
+        """Among how many of the features a split is chosen."""
         raise NotImplementedError
 
     def sums(self, view: View, tree: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +96,7 @@ class Recipe:
     def may_split(self, sums: np.ndarray) -> np.ndarray:
         raise NotImplementedError
 
-    def cuts(self, level: int, tree: np.ndarray, feature: np.ndarray) -> np.ndarray | None:
+    def cuts(self, lot: np.ndarray, feature: np.ndarray) -> np.ndarray | None:
         """Where in a feature's range to split, from 0 to 1; None to try every threshold."""
         return None
 
@@ -97,17 +109,45 @@ class Histogram(NamedTuple):
     second: np.ndarray
 
 
+@lru_cache(maxsize=8)
+def _orders(width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Some random orders of the features, and each feature's place in each."""
+    plain = np.tile(np.arange(width, dtype=np.int32), (max(_ORDER_CELLS // width, 4), 1))
+    orders = np.random.default_rng(seed).permuted(plain, axis=1)
+    return orders, orders.argsort(axis=1).astype(np.int32)
+
+
 class _Level(NamedTuple):
-    """What tasks need to grow one more level: the open ``leaves``, their trees and their totals."""
+    """What tasks need to split the open ``leaves``, which stand together by tree.
+
+    A leaf's ``lot`` picks one of the orders of the features and the place from which to read it. A
+    ``thorough`` leaf has all its features counted, the others only those that they drew.
+    """
 
     recipe: Recipe
-    number: int
     width: int
     routes: Routes
     leaves: np.ndarray
     trees: np.ndarray
     totals: np.ndarray
-    shard_span: int
+    depths: np.ndarray
+    thorough: np.ndarray
+    lots: np.ndarray
+    shards: np.ndarray
+
+    def counted(self, some: slice) -> np.ndarray:
+        """A mask of the features that are counted for some of the open leaves."""
+        orders = _orders(self.width, self.recipe.seed)[0]
+        start, order = np.divmod(self.lots[some, None], len(orders))
+        drawn = orders[order, (start + np.arange(self.recipe.drawn(self.width))) % self.width]
+        mask = self.thorough[some, None].repeat(self.width, axis=1)
+        np.put_along_axis(mask, drawn, True, axis=1)
+        return mask
+
+    def places(self, leaf: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        places = _orders(self.width, self.recipe.seed)[1]
+        start, order = np.divmod(self.lots[leaf], len(places))
+        return (places[order, feature] - start) % self.width
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -116,6 +156,11 @@ def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def _least_of_run(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    starts = _run_starts(ordered)
+    return np.repeat(np.minimum.reduceat(values, starts), np.diff(starts, append=len(ordered)))
+
+
 def _only(wanted: np.ndarray, *arrays: np.ndarray) -> Sequence[np.ndarray]:
     positions = np.flatnonzero(wanted)
     return arrays if len(positions) == len(wanted) else [array[positions] for array in arrays]
@@ -147,29 +192,27 @@ def _added(histograms: Sequence[Histogram]) -> Histogram:
 
 
 def _histograms(view: View, level: _Level) -> Iterator[Histogram]:
-    """The rows' sums, for as many candidate features at a time as memory allows."""
-    open_no = np.full(len(level.routes.level), -1)
-    open_no[level.leaves] = np.arange(len(level.leaves))
-    candidates = np.array(level.recipe.candidates(level.number, level.width))
-    turns = 1 + view.inputs.T.lengths[candidates[1]].sum() // _ENTRIES_AT_ONCE
-    for trees, features in np.array_split(candidates, turns, axis=1):
-        entries = view.inputs.T[features]
-        tree, row = np.repeat(trees, entries.lengths), entries.columns
-        cells = np.repeat(features * BINS, entries.lengths) + entries.values
-        first, second = level.recipe.sums(view, tree, row)
-        seen = (first != 0) | (second != 0)
-        tree, row, cells, first, second = _only(seen, tree, row, cells, first, second)
-        if len(row) < level.recipe.trees * len(view):
-            leaf = open_no[level.routes.descend(view.inputs, tree, row)]
-        else:
-            leaf = open_no[level.routes.leaves_of(view.inputs)].take(tree * len(view) + row)
-        yield _by_cell(*_only(leaf >= 0, leaf * (level.width * BINS) + cells, first, second))
+    """The rows' sums, for as many open leaves at a time as memory allows."""
+    inputs, leaves = view.inputs, level.routes.leaves_of(view.inputs)
+    cells = np.arange(len(level.leaves)) * level.width + level.trees * np.int64(len(inputs.columns))
+    for first, last in pairwise([*_run_starts(cells // _ENTRIES_AT_ONCE), len(cells)]):
+        # Row 0 of the mask stands for all leaves that are closed or belong to another turn.
+        mask = np.vstack([np.zeros(level.width, bool), level.counted(slice(first, last))])
+        mask_start = np.zeros(len(level.routes.level), np.int32)
+        mask_start[level.leaves[first:last]] = np.arange(1, len(mask)) * level.width
+        trees = np.unique(level.trees[first:last])
+        places = mask_start[leaves[trees]].take(inputs.rows, axis=1) + inputs.columns
+        found = np.flatnonzero(mask.take(places))
+        tree, entry = np.divmod(found, max(len(inputs.columns), 1))
+        sums = level.recipe.sums(view, trees[tree], inputs.rows[entry])
+        cell = (places.take(found) + (first - 1) * level.width) * MOST_BINS + inputs.values[entry]
+        yield _by_cell(*_only((sums[0] != 0) | (sums[1] != 0), cell, *sums))
 
 
 def _best_splits(level: _Level, cells: np.ndarray, *sums: np.ndarray) -> dict[str, np.ndarray]:
     """Every cell proposes to move itself and the higher bins of its feature out of its leaf."""
     recipe = level.recipe
-    runs, bins = np.divmod(cells, BINS)
+    runs, bins = np.divmod(cells, MOST_BINS)
     leaf, feature = np.divmod(runs, level.width)
     starts = _run_starts(runs)
     lengths = np.diff(starts, append=len(cells))
@@ -181,7 +224,7 @@ def _best_splits(level: _Level, cells: np.ndarray, *sums: np.ndarray) -> dict[st
     target, weight, size = (moment[leaf] for moment in recipe.moments(level.totals))
     moved_target, moved_weight, moved_size = recipe.moments(moved)
     valid = (moved_size >= recipe.least_leaf) & (size - moved_size >= recipe.least_leaf)
-    cuts = recipe.cuts(level.number, level.trees[leaf[starts]], feature[starts])
+    cuts = recipe.cuts(level.lots[leaf[starts]], feature[starts])
     if cuts is not None:
         lowest = np.where(moved_size[starts] < size[starts], 0, bins[starts])
         drawn = lowest + (cuts * (bins[starts + lengths - 1] - lowest)).astype(int)
@@ -192,26 +235,21 @@ def _best_splits(level: _Level, cells: np.ndarray, *sums: np.ndarray) -> dict[st
     # The fall in weighted squared error, which for two classes is half the fall in Gini impurity.
     spread = np.where(valid, weight * moved_weight * (weight - moved_weight), np.inf)
     gain = (moved_target * weight - target * moved_weight) ** 2 / spread
-    best_gain = np.zeros(len(level.leaves))
-    np.maximum.at(best_gain, leaf, gain)
-    best = np.flatnonzero((gain == best_gain[leaf]) & (gain > 1e-12 * weight))
-    best = best[_run_starts(leaf[best])]
+    options = np.flatnonzero(valid & (gain > recipe.least_gain * weight))
+    owner, drawn_features = leaf[options], recipe.drawn(level.width)
+    place = feature[options]
+    if drawn_features < level.width:
+        place = level.places(owner, place)
+    allowed = (place < drawn_features) | (place == _least_of_run(owner, place))
+    options, owner, place = _only(allowed, options, owner, place)
+    is_best = -gain[options] == _least_of_run(owner, -gain[options])
+    options, owner, place = _only(is_best, options, owner, place)
+    best = options[np.lexsort((place, owner))[_run_starts(owner)]]
     chosen = {"leaf": leaf, "feature": feature, "bin": threshold, "gain": gain}
     chosen["first"], chosen["second"] = moved.T
     return {name: column[best] for name, column in chosen.items()}
 
 
-def _new_leaves(level: _Level, splits: pa.Table) -> Grove:
-    """The leaves that the splits create; if a tree has too many, those that gain most go first."""
-    leaf, feature, bin_no, gain, *moved = (column.to_numpy() for column in splits.columns[1:])
-    tree, size = level.trees[leaf], level.recipe.moments(level.totals[leaf])[2]
-    order = np.lexsort((leaf, -gain, tree))
-    place = np.arange(len(order)) - tree[order].searchsorted(tree[order])
-    where = tree, np.full(len(leaf), level.number), level.leaves[leaf]
-    columns = *where, feature, bin_no, gain, size, np.column_stack(moved)
-    return Grove(*(column[order[place < level.recipe.most_splits]] for column in columns))
-
-
 def _packed(grove: int, shard: int, *arrays: np.ndarray) -> pa.RecordBatch:
     values = grove, shard, *(array.tobytes() for array in arrays)
     return pa.record_batch([[value] for value in values], ["grove", "shard", *Histogram._fields])
@@ -236,14 +274,14 @@ def _merged(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
 def _in_shards(held: Mapping[int, list[Histogram]], levels: Mapping[int, _Level]) -> Batches:
     for grove, histograms in held.items():
         total = _added(histograms)
-        shards = total.cells // levels[grove].shard_span
+        shards = levels[grove].shards[total.cells // (levels[grove].width * MOST_BINS)]
         for first, last in pairwise([*_run_starts(shards), len(shards)]):
             yield _packed(grove, shards[first], *(array[first:last] for array in total))
 
 
 def _next_splits(passes: Passes, levels: Mapping[int, _Level]) -> pa.Table:
     matrix = passes.matrix
-    shared = matrix.rows.sparkSession.sparkContext.broadcast(levels)
+    shared = broadcast_model(matrix.rows.sparkSession, levels)
     histograms_of = passes.per_batch(_histograms)
 
     def count_rows(batches: Batches) -> Batches:
@@ -275,31 +313,61 @@ def _next_splits(passes: Passes, levels: Mapping[int, _Level]) -> pa.Table:
     return chosen
 
 
-def _plan_level(grove: Grove, recipe: Recipe, number: int, width: int) -> _Level | None:
-    totals, changed = grove.totals(), grove.level == number - 1
-    changed[grove.parent[changed]] = True
-    leaves = np.flatnonzero(recipe.may_split(totals) & (changed | recipe.redraws))
-    if number > recipe.depth or not len(leaves):
-        return None
-    features = np.bincount(recipe.candidates(number, width)[0]).max()
-    shard_span = max(_SHARD_CELLS // (features * BINS), 1) * width * BINS
-    of_leaves = leaves.astype(np.int32), grove.tree[leaves], totals[leaves]
-    return _Level(recipe, number, width, grove.routes, *of_leaves, shard_span)
+def _opened(
+    grove: Grove,
+    recipe: Recipe,
+    width: int,
+    leaves: np.ndarray,
+    depths: np.ndarray,
+    failed: np.ndarray,
+) -> _Level:
+    """The level of those leaves that may still split; some ``failed`` with their drawn features."""
+    totals, drawn = grove.totals()[leaves], recipe.drawn(width)
+    order = np.lexsort((leaves, grove.tree[leaves]))
+    order = order[(recipe.may_split(totals) & (depths < recipe.depth))[order]]
+    leaves, depths, totals = leaves[order], depths[order], totals[order]
+    thorough = failed[order] | (recipe.moments(totals)[2] <= _SMALL_LEAF) | (drawn == width)
+    lots = (uniform(recipe.seed, recipe.first_tree, leaves, depths) * 2**53).astype(np.int64)
+    shards = np.cumsum(np.where(thorough, width, drawn)) * MOST_BINS // _SHARD_CELLS
+    of_leaves = leaves, grove.tree[leaves], totals, depths, thorough, lots, shards
+    return _Level(recipe, width, grove.routes, *of_leaves)
+
+
+def _with_splits(grove: Grove, level: _Level, splits: pa.Table, number: int) -> tuple[Grove, _Level]:
+    columns = splits.sort_by("leaf").columns[1:]
+    split, feature, bin_no, gain, *moved = (column.to_numpy() for column in columns)
+    where = level.trees[split], np.full(len(split), number), level.leaves[split]
+    size = level.recipe.moments(level.totals[split])[2]
+    grown = grove.extended(Grove(*where, feature, bin_no, gain, size, np.column_stack(moved)))
+    again = np.setdiff1d(np.flatnonzero(~level.thorough), split, assume_unique=True)
+    new = np.arange(len(grove.tree), len(grown.tree))
+    leaves = np.concatenate([level.leaves[again], level.leaves[split], new])
+    depths = np.concatenate([level.depths[again], np.tile(level.depths[split] + 1, 2)])
+    failed = np.arange(len(leaves)) < len(again)
+    return grown, _opened(grown, level.recipe, level.width, leaves, depths, failed)
+
+
+def _in_jobs(levels: Mapping[int, _Level]) -> list[dict[int, _Level]]:
+    jobs, total = defaultdict(dict), 0
+    for at, level in levels.items():
+        if len(level.leaves):
+            jobs[total // _JOB_BYTES][at] = level
+            total += pickled_size(level)
+    return list(jobs.values())
 
 
 def grow(passes: Passes, recipes: Mapping[int, Recipe]) -> dict[int, Grove]:
-    """Grow a grove for each numbered fit, all in the same jobs."""
-    roots = passes.sum(_root_sums, recipes)
-    groves = {at: Grove.of_roots(roots[at][0]) for at in recipes}
+    """Grow a grove for each numbered fit; as many as a byte budget allows share their jobs."""
+    groves, levels = {}, {}
+    for at, (totals,) in passes.sum(_root_sums, recipes).items():
+        roots, groves[at] = np.arange(len(totals)), Grove.of_roots(totals)
+        state = roots, np.zeros(len(roots), np.int16), np.zeros(len(roots), bool)
+        levels[at] = _opened(groves[at], recipes[at], passes.fits[at].width, *state)
     for number in count(1):
-        levels = {
-            at: level
-            for at, grove in groves.items()
-            if (level := _plan_level(grove, recipes[at], number, passes.fits[at].width))
-        }
-        if not levels:
+        if not (jobs := _in_jobs(levels)):
             return groves
-        splits = _next_splits(passes, levels)
-        for at, level in levels.items():
-            own = splits.filter(splits["grove"].to_numpy() == at)
-            groves[at] = groves[at].extended(_new_leaves(level, own))
+        for job in jobs:
+            splits = _next_splits(passes, job)
+            for at, level in job.items():
+                own = splits.filter(splits["grove"].to_numpy() == at)
+                groves[at], levels[at] = _with_splits(groves[at], level, own, number)

@@ -7,23 +7,29 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from hamsift.models.classifier import Classifier
+from hamsift.models.classifier import Classifier, MemberScores
 from hamsift.models.learners import LEARNERS
 from hamsift.models.linear import Linear, Problem, continue_linear
 from hamsift.models.parts import Model
-from hamsift.models.passes import Fit, TrainingMatrix, Trials
+from hamsift.models.passes import Fit, Setting, TrainingMatrix, Trials
+from hamsift.models.trainer import ENSEMBLES
 from hamsift.models.training_set import TrainingSet
 from hamsift.models.tuning import training_accuracy
 from hamsift.operators.features import NO_FOLD
+from hamsift.session import side_by_side
 from hamsift.settings import DEFAULTS, Settings
 from hamsift.storage import cached
 
 log = logging.getLogger(__name__)
 
+ADDED_TREES = 100
+# A single tree could only be replaced by one that knows nothing but the new rows.
+EXTENSIBLE = (*(name for name in LEARNERS if name != "decision_tree"), *ENSEMBLES)
 
-def _continued(classifier: Classifier, matrix: TrainingMatrix) -> Model:
-    start, setting = classifier.model.predictor, classifier.setting
-    fit = Fit(NO_FOLD, matrix.size, len(start.coefficients), classifier.model.steps)
+
+def _continued(model: Model, setting: Setting, matrix: TrainingMatrix) -> Model:
+    start = model.predictor
+    fit = Fit(NO_FOLD, matrix.size, len(start.coefficients), model.steps)
     if "alpha" in setting:
         return continue_linear(matrix, Problem(fit, [setting["alpha"]], start=start))
     # Landmark weights are large and cancel each other, so shrinking them would undo the model.
@@ -31,36 +37,58 @@ def _continued(classifier: Classifier, matrix: TrainingMatrix) -> Model:
     return continue_linear(matrix, Problem(fit, [alpha], start=start, anchored=True))
 
 
-def _regrown(classifier: Classifier, matrix: TrainingMatrix, seed: int) -> Model:
-    *steps, binning = classifier.model.steps
-    fit = Fit(NO_FOLD, matrix.size, len(binning.low), tuple(steps))
-    (model,) = LEARNERS[classifier.name].learn(matrix, [Trials(fit, [classifier.setting])], seed)
-    return model.pick(0)
+def _updated(
+    name: str,
+    model: Model,
+    saved: Setting,
+    changes: Setting,
+    matrix: TrainingMatrix,
+    settings: Settings,
+) -> Model:
+    learner, wanted = LEARNERS[name], {**saved, "trees": ADDED_TREES, **changes}
+    setting = {key: wanted.get(key, default) for key, default in learner.default.items()}
+    if isinstance(model.predictor, Linear):
+        return _continued(model, setting, matrix)
+    trials = [Trials(Fit(NO_FOLD, matrix.size, len(model.steps[-1].low), model.steps), [setting])]
+    (extended,) = learner.learn(matrix, trials, settings, start=model.predictor)
+    return extended.pick(0)
 
 
 def train_further(
-    classifier: Classifier, rows: DataFrame, settings: Settings = DEFAULTS
+    classifier: Classifier, rows: DataFrame, settings: Settings = DEFAULTS, **changes: float
 ) -> Classifier:
     """The classifier after learning from usable new ``rows``, reading no older ones.
 
-    Tokenizer, features, idf, selection and landmarks stay as they are. Linear and kernel machines
-    go on from their weights. Trees cannot: they are grown anew at their saved setting and know only
-    the new rows. Rows that lack a class change nothing. For naive Bayes see ``naive_bayes.update``.
+    Tokenizer, features, idf, selection, bins and landmarks stay as they are. Linear and kernel
+    machines go on from their weights. Forests and boosters keep every tree and add new ones. A vote
+    or a stack updates its members and combines them as before. Rows that lack a class change
+    nothing. For naive Bayes see ``naive_bayes.update``.
+
+    ``changes`` may give another ``alpha``, ``cost`` or ``row_share`` for this update, or the number
+    of ``trees`` to add.
     """
-    if classifier.name not in LEARNERS:
-        raise ValueError(f"{classifier.name} cannot be trained further; choose from {[*LEARNERS]}")
+    name, model = classifier.name, classifier.model
+    if name not in EXTENSIBLE:
+        raise ValueError(f"{name} cannot be trained further; choose from {', '.join(EXTENSIBLE)}")
+    if changes.keys() - {"alpha", "cost", "row_share", "trees"} or min([1, *changes.values()]) <= 0:
+        raise ValueError(f"only alpha, cost, row_share and trees can change, to over 0: {changes}")
     data = TrainingSet(rows, classifier.tokenizer, settings)
     if not all(data.class_rows):
-        log.warning("%s stays as it is: got %d ham and %d spam", classifier.name, *data.class_rows)
+        log.warning("%s stays as it is: got %d ham and %d spam", name, *data.class_rows)
         return classifier
 
     matrix = data.matrix_of(classifier.feature_names)
-    setting = {**LEARNERS[classifier.name].default, **classifier.setting}
-    before = replace(classifier, setting=setting)
     with cached(matrix.rows):
-        if isinstance(before.model.predictor, Linear):
-            model = _continued(before, matrix)
+        if name in ENSEMBLES:
+            names = classifier.setting["members"].split(",")
+            own = zip(names, model.steps[0].members, classifier.report["member_settings"])
+            members = side_by_side(
+                rows.sparkSession, lambda one: _updated(*one, changes, matrix, settings), own
+            )
+            model = replace(model, steps=(MemberScores(tuple(members)),))
         else:
-            model = _regrown(before, matrix, settings.seed)
-    report = {"training_accuracy": training_accuracy(matrix, model)}
-    return replace(before, model=model, report=report)
+            model = _updated(name, model, classifier.setting, changes, matrix, settings)
+        accuracy = training_accuracy(matrix, model)
+    log.info("%s: accuracy on the %d new rows %.3f", name, matrix.size, accuracy)
+    report = {**classifier.report, "training_accuracy": accuracy}
+    return replace(classifier, model=model, report=report)

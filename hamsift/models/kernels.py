@@ -1,7 +1,7 @@
 """Support vector machines with Gaussian and polynomial kernels.
 
 An exact machine needs the kernel of every two rows. Here the decision function is spanned by a
-fixed number of landmarks instead (the Nyström method, Williams and Seeger 2001), which makes it a
+set number of ``landmarks`` instead (the Nyström method, Williams and Seeger 2001), which makes it a
 linear model over each row's kernel values with them. Every training row counts in the loss.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from hamsift.models.passes import (
     uniform,
 )
 from hamsift.models.sparse import Inputs, SparseRows
+from hamsift.settings import DEFAULTS, Settings
 
-LANDMARKS = 512
 # A single short text has too few words to be a good landmark, so each is the mean of several.
 _ROWS_PER_LANDMARK = 16
 _TOLERANCE = 0.01
@@ -69,15 +70,15 @@ class Power(Part):
         return result
 
 
-def _landmark_sums(view: View, groups: np.ndarray) -> Sums:
+def _landmark_sums(count: int, groups: np.ndarray, view: View, _: None) -> Sums:
     """Deal each class into ``groups`` and sum the leading ones; also sum all values and squares."""
     entries, labels = SparseRows.of(view.inputs), view["is_spam"]
     landmark = 2 * (uniform(view["draw"]) * groups[labels]).astype(int) + labels
-    members = np.flatnonzero(landmark < LANDMARKS)
+    members = np.flatnonzero(landmark < count)
     chosen = entries[members]
     cells = landmark[members][chosen.rows] * chosen.width + chosen.columns
-    sums = np.bincount(cells, chosen.values, LANDMARKS * chosen.width)
-    return sums.reshape(LANDMARKS, -1), entries.values.sum(), entries.values @ entries.values
+    sums = np.bincount(cells, chosen.values, count * chosen.width)
+    return sums.reshape(count, -1), entries.values.sum(), entries.values @ entries.values
 
 
 def _bases(
@@ -94,15 +95,16 @@ def _bases(
 def _learn(
     matrix: TrainingMatrix,
     trials: Sequence[Trials],
+    count: int,
     compare: Callable[[np.ndarray, float], Step],
     kernel: Callable[[Setting], Step],
 ) -> list[Model]:
     """``compare`` relates rows to landmarks, given the inputs' variance; ``kernel`` follows it."""
     fits = list(dict.fromkeys(fit for fit, _ in trials))
-    groups = np.maximum(np.divide(matrix.class_rows, _ROWS_PER_LANDMARK), LANDMARKS // 2)
-    size = LANDMARKS * sum(fit.width for fit in fits)
+    groups = np.maximum(np.divide(matrix.class_rows, _ROWS_PER_LANDMARK), count // 2)
+    size = count * sum(fit.width for fit in fits)
     with Passes(matrix, fits) as passes:
-        totals = passes.sum(_landmark_sums, dict.fromkeys(range(len(fits)), groups), values=size)
+        totals = passes.sum(partial(_landmark_sums, count, groups), values=size)
 
     compared = {}
     for at, fit in enumerate(fits):
@@ -110,7 +112,7 @@ def _learn(
         cells = max(fit.rows, 1) * fit.width
         landmarks = unit_rows(sums) * np.sqrt(squares / max(fit.rows, 1))
         step = compare(landmarks.T.copy(), squares / cells - (total / cells) ** 2)
-        compared[fit] = fit.then(step, LANDMARKS), step(landmarks)
+        compared[fit] = fit.then(step, count), step(landmarks)
 
     kernels = [(kernel(settings[0]), compared[fit][1]) for fit, settings in trials]
     numbers = matrix.rows.sparkSession.range(len(trials))
@@ -121,18 +123,21 @@ def _learn(
     return [found.model for found in fit_linear(matrix, problems, HINGE, tolerance=_TOLERANCE)]
 
 
-def learn_gaussian_svm(matrix: TrainingMatrix, trials: Sequence[Trials], seed: int) -> list[Model]:
+def learn_gaussian_svm(
+    matrix: TrainingMatrix, trials: Sequence[Trials], options: Settings = DEFAULTS
+) -> list[Model]:
     """Machines for settings of ``cost`` that share their ``gamma``."""
     return _learn(
         matrix,
         trials,
+        options.landmarks,
         lambda landmarks, _: SquaredDistances(landmarks),
         lambda setting: Gaussian(setting["gamma"]),
     )
 
 
 def learn_polynomial_svm(
-    matrix: TrainingMatrix, trials: Sequence[Trials], seed: int
+    matrix: TrainingMatrix, trials: Sequence[Trials], options: Settings = DEFAULTS
 ) -> list[Model]:
     """Machines for settings of ``cost`` that share their ``degree``.
 
@@ -141,6 +146,7 @@ def learn_polynomial_svm(
     return _learn(
         matrix,
         trials,
+        options.landmarks,
         lambda landmarks, variance: Projection(landmarks / (len(landmarks) * variance or 1)),
         lambda setting: Power(setting["degree"]),
     )

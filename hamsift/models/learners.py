@@ -15,6 +15,7 @@ from hamsift.models.kernels import learn_gaussian_svm, learn_polynomial_svm
 from hamsift.models.linear import HINGE, LOG, learn_linear
 from hamsift.models.parts import Model
 from hamsift.models.passes import Setting, TrainingMatrix, Trials
+from hamsift.settings import Settings
 
 
 @dataclass(frozen=True)
@@ -22,14 +23,16 @@ class Learner:
     """How to fit a kind of classifier, draw a setting for it, and what to use without tuning.
 
     ``learn`` gets the trials in groups that agree in the ``shared`` parameter, and returns a model
-    with one score column per setting for each group.
+    with one score column per setting for each group. If it is ``costly``, a group costs more than
+    reading the rows does.
     """
 
-    learn: Callable[[TrainingMatrix, Sequence[Trials], int], list[Model]]
+    learn: Callable[[TrainingMatrix, Sequence[Trials], Settings], list[Model]]
     draw: Callable[[Random], Setting]
     default: Setting
     shared: str | None = None
     selects_features: bool = True
+    costly: bool = False
 
 
 def _log_uniform(random: Random, low: float, high: float) -> float:
@@ -54,12 +57,11 @@ def _boosting_size(random: Random) -> Setting:
 
 
 def _boosting_size_and_share(random: Random) -> Setting:
-    return {**_boosting_size(random), "row_share": random.choice((0.1, 0.3, 0.5, 0.75, 1.0))}
+    return {**_boosting_size(random), "row_share": random.randint(1, 10) / 10}
 
 
 def _gaussian(random: Random) -> Setting:
-    gamma = random.choice((0.01, 0.03, 0.1, 0.3, 1.0))
-    return {"cost": _log_uniform(random, 0.01, 100), "gamma": gamma}
+    return {"cost": _log_uniform(random, 0.01, 100), "gamma": random.randint(1, 100) / 100}
 
 
 def _polynomial(random: Random) -> Setting:
@@ -82,11 +84,14 @@ LEARNERS = {
         _boosting_size_and_share,
         {"trees": 120, "row_share": 1.0},
         "row_share",
+        costly=True,
+    ),
+    "rbf_svm": Learner(
+        learn_gaussian_svm, _gaussian, {"cost": 1.0, "gamma": 0.3}, "gamma", costly=True
     ),
-    "rbf_svm": Learner(learn_gaussian_svm, _gaussian, {"cost": 1.0, "gamma": 0.3}, "gamma"),
     "poly_svm": Learner(learn_polynomial_svm, _polynomial, {"cost": 1.0, "degree": 2}, "degree"),
 }
 
-# The numbers of singular components that are tried when features are reduced instead of selected.
-COMPONENT_COUNTS = (1, 3, 10, 30, 100, 300, 1000)
+# The number of singular components, when features are reduced instead of selected.
+MOST_COMPONENTS = 1000
 DEFAULT_COMPONENTS = 20

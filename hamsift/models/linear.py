@@ -18,6 +18,7 @@ from hamsift.models.parts import Model, Predictor, logistic
 from hamsift.models.passes import Fit, Passes, Sums, TrainingMatrix, Trials, View
 from hamsift.models.sparse import Inputs
 from hamsift.models.stopping import EarlyStopping
+from hamsift.settings import Settings
 
 LOG, HINGE = "log", "hinge"
 MOST_EPOCHS = 1000
@@ -161,10 +162,11 @@ class _Run:
         else:
             self.failures += 1
         self._propose()
-        # A step that went too far is retried shorter within the same epoch.
-        if is_start or 0 < self.failures < _RETRIES:
+        if is_start:
             return
-        self.objective.record(np.log(self.search.value + _NEGLIGIBLE_LOSS))
+        # A step that went too far is an epoch without change, but not yet a sign of convergence.
+        if not 0 < self.failures < _RETRIES:
+            self.objective.record(np.log(self.search.value + _NEGLIGIBLE_LOSS))
         improved = not self.validates or self.validation.record(self.measured[-1])
         self.trace.append(Epoch(*self.measured, improved))
         if improved:
@@ -250,7 +252,7 @@ def _unfinished(runs: Sequence[Sequence[_Run]]) -> dict[int, list[_Run]]:
 
 
 def learn_linear(
-    matrix: TrainingMatrix, trials: Sequence[Trials], seed: int, loss: str
+    matrix: TrainingMatrix, trials: Sequence[Trials], options: Settings, loss: str
 ) -> list[Model]:
     """Class-balanced, early-stopped models for settings of ``alpha``."""
     problems = [Problem(fit, [setting["alpha"] for setting in own]) for fit, own in trials]

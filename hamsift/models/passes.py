@@ -24,6 +24,7 @@ from hamsift.models.parts import Step, Steps
 from hamsift.models.sparse import Inputs, SparseRows
 from hamsift.operators.features import NO_FOLD
 from hamsift.session import settle_worker, ship_package
+from hamsift.sizing import broadcast_model
 from hamsift.storage import materialize
 
 Sums = Sequence[np.ndarray]
@@ -78,7 +79,7 @@ def add_up(
     ``values`` tells about how many numbers a task returns. Many or bulky partial sums are merged by
     shuffles, so that only a bounded amount is collected.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(argument)
+    shared = broadcast_model(rows.sparkSession, argument)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settle_worker()
@@ -162,18 +163,34 @@ class TrainingMatrix:
     def class_weights(self) -> np.ndarray:
         return self.size / (2 * np.maximum(self.class_rows, 1))
 
+    def sample(self, most_rows: int) -> TrainingMatrix:
+        """All rows if there are no more than so many; else that many, drawn by their ids."""
+        if self.size <= most_rows:
+            return self
+        # A coarse draw first, so that the final choice sees few more rows than it takes.
+        share = min((1.1 * most_rows + 1000) / self.size, 1)
+        lot = F.pmod(F.xxhash64("draw"), F.lit(2**53))
+        drawn = self.rows.where(lot < share * 2**53).orderBy(lot, "message_id").limit(most_rows)
+        rows, partitions = deal_out(drawn, most_rows)
+        ham, spam = rows.selectExpr("count_if(is_spam = 0)", "count_if(is_spam = 1)").first()
+        return TrainingMatrix(rows, partitions, self.width, (ham, spam))
+
 
 class View:
     """The rows of a batch that a fit uses, as its ``inputs``, with their other columns by name."""
 
     def __init__(self, batch: pa.RecordBatch, positions: np.ndarray, inputs: Inputs) -> None:
         self.batch, self.positions, self.inputs = batch, positions, inputs
+        self._columns: dict[str, np.ndarray] = {}
 
     def __len__(self) -> int:
         return len(self.positions)
 
     def __getitem__(self, column: str) -> np.ndarray:
-        return self.batch[column].to_numpy(zero_copy_only=False)[self.positions]
+        if column not in self._columns:
+            values = self.batch[column].to_numpy(zero_copy_only=False)
+            self._columns[column] = values[self.positions]
+        return self._columns[column]
 
 
 def _steps_in_common(fits: Sequence[Fit]) -> int:
@@ -208,7 +225,7 @@ class Passes:
 
     def __init__(self, matrix: TrainingMatrix, fits: Sequence[Fit]) -> None:
         self.matrix, self.fits = matrix, list(fits)
-        self._shared_fits = matrix.rows.sparkSession.sparkContext.broadcast(self.fits)
+        self._shared_fits = broadcast_model(matrix.rows.sparkSession, self.fits)
 
     def __enter__(self) -> Passes:
         return self

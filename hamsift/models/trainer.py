@@ -13,11 +13,11 @@ import numpy as np
 from hamsift.models import naive_bayes
 from hamsift.models.classifier import Classifier, saved_setting
 from hamsift.models.ensembles import MEMBERS, Committee
-from hamsift.models.learners import COMPONENT_COUNTS, DEFAULT_COMPONENTS, LEARNERS
+from hamsift.models.learners import DEFAULT_COMPONENTS, LEARNERS, MOST_COMPONENTS
 from hamsift.models.parts import LeadingComponents, Model, Projection, Selection
 from hamsift.models.passes import Fit, Setting
 from hamsift.models.svd import leading_components
-from hamsift.models.training_set import SELECTION_ALPHA, TrainingSet, strong_columns
+from hamsift.models.training_set import SELECTION_ALPHA, TrainingSet
 from hamsift.models.tuning import Search, search, training_accuracy
 from hamsift.operators.features import NO_FOLD
 from hamsift.session import side_by_side
@@ -32,16 +32,18 @@ CLASSIFIERS = ("naive_bayes", *LEARNERS, *ENSEMBLES)
 class Trainer:
     """Trains classifiers on one training set and keeps each under its name in ``models``.
 
-    Tokens, features, feature selection and fitted members are shared by all that it trains.
+    Tokens, features, feature selection and fitted members are shared by all that it trains. If
+    ``models`` already holds a logistic regression, features are selected with its penalty.
     """
 
-    def __init__(
-        self, data: TrainingSet, models: Output, selection_alpha: float = SELECTION_ALPHA
-    ) -> None:
-        self.data, self.models, self.selection_alpha = data, models, selection_alpha
+    def __init__(self, data: TrainingSet, models: Output) -> None:
+        self.data, self.models = data, models
+        selector = saved_setting(models / "logistic_regression")
+        self.selection_alpha = selector["alpha"] if selector else SELECTION_ALPHA
         self._spark, self._seed = data.rows.sparkSession, data.settings.seed
         self._searches: dict[str, Search] = {}
-        self._projections: dict[int, Projection] = {}
+        self._fixed: dict[tuple, Search] = {}
+        self._projections: dict[int, list[Projection]] = {}
         self._preparing = threading.Lock()
 
     def classifier(self, name: str, setting: Setting | None = None) -> Classifier:
@@ -57,11 +59,11 @@ class Trainer:
         if setting is not None:
             if name not in LEARNERS:
                 raise ValueError(f"{name} takes no setting")
-            self._searches[name] = self._search(name, [{**LEARNERS[name].default, **setting}])
+            self._searches[name] = self._at(name, setting)
         if name == "naive_bayes":
             trained = naive_bayes.train(self.data, output)
         else:
-            trained = self._ensemble(name) if name in ENSEMBLES else self._tuned(name)
+            trained = self._tuned(name)
             trained.save(output)
         accuracy = trained.report["training_accuracy"]
         log.info("%s %s: training accuracy %.3f", name, dict(trained.setting), accuracy)
@@ -79,13 +81,26 @@ class Trainer:
         ready = dict(zip(tunable, side_by_side(self._spark, self.classifier, tunable)))
         return [ready.get(name) or self.classifier(name) for name in names]
 
-    def untuned(self, names: Sequence[str]) -> list[Classifier]:
-        """Saved classifiers where they exist, else unsaved ones at their default settings."""
+    def untuned(self, names: Sequence[str], **required: float) -> list[Classifier]:
+        """Saved classifiers where they exist, else unsaved ones at their default settings.
+
+        A saved one is passed over unless its setting has the ``required`` values.
+        """
+
+        def is_saved(name: str) -> bool:
+            saved = saved_setting(self.models / name)
+            return saved is not None and required.items() <= saved.items()
+
+        needs_members = any(name in ENSEMBLES and not is_saved(name) for name in names)
+        committee = self.committee(tune=False) if needs_members else None
 
         def one(name: str) -> Classifier:
-            if (self.models / name).finished:
-                return Classifier.load(self.models / name)
-            found = self._search(name, [LEARNERS[name].default])
+            if is_saved(name) or name == "naive_bayes":
+                with self._preparing:
+                    return self.classifier(name)
+            if name in ENSEMBLES:
+                return self._ensemble(name, committee)
+            found = self._at(name, required)
             return self._wrapped(name, found.models[NO_FOLD], found.setting, {})
 
         return side_by_side(self._spark, one, names, len(names))
@@ -98,7 +113,9 @@ class Trainer:
             random = Random(self._seed)
             drawn = [LEARNERS[name].draw(random) for _ in range(self.data.settings.trials)]
             if self._reduces(name):
-                drawn = [{**one, "components": random.choice(COMPONENT_COUNTS)} for one in drawn]
+                with self._preparing:
+                    most = min(MOST_COMPONENTS, self.data.fits[0].width)
+                drawn = [{**one, "components": random.randint(1, most)} for one in drawn]
             self._searches[name] = self._search(name, drawn)
         return self._searches[name]
 
@@ -107,15 +124,22 @@ class Trainer:
         if not self.data.folds:
             raise ValueError("ensembles need a cross-validated training set")
 
-        def member(name: str) -> Mapping[int, Model]:
+        def member(name: str) -> Search:
             saved = saved_setting(self.models / name)
             if name in self._searches or (tune and not saved):
-                return self.tune(name).models
-            return self._search(name, [saved or LEARNERS[name].default]).models
+                return self.tune(name)
+            return self._at(name, saved or {})
 
         fitted = side_by_side(self._spark, member, MEMBERS, len(MEMBERS))
         return Committee(self.data.matrix, dict(zip(MEMBERS, fitted)))
 
+    def _at(self, name: str, setting: Setting) -> Search:
+        """The models of one setting; parameters that it leaves out get their defaults."""
+        key = name, *setting.items()
+        if key not in self._fixed:
+            self._fixed[key] = self._search(name, [{**LEARNERS[name].default, **setting}])
+        return self._fixed[key]
+
     @cached_property
     def _tuned_committee(self) -> Committee:
         return self.committee()
@@ -125,22 +149,25 @@ class Trainer:
 
     @cached_property
     def _selected_fits(self) -> list[Fit]:
-        kept = map(strong_columns, self.data.selectors(self.selection_alpha))
+        kept = self.data.selections(self.selection_alpha)
         return [fit.then(Selection(own), len(own)) for fit, own in zip(self.data.fits, kept)]
 
     def _reduced_fits(self, sizes: Sequence[int]) -> list[list[Fit]]:
-        """The fits for each number of components; these use no labels, so the folds share them."""
-        whole = self.data.fits[0]
-        most = DEFAULT_COMPONENTS if sizes == [DEFAULT_COMPONENTS] else COMPONENT_COUNTS[-1]
+        """The fits for each number of components; each fit learns them from its own rows."""
+        most, fits = max(sizes), self.data.fits
+
+        def projection(fit: Fit) -> Projection:
+            _, loadings = leading_components(self.data.matrix, fit, most, self._seed)
+            return Projection(loadings if loadings.size else np.zeros((fit.width, 1)))
+
+        def reduced(fit: Fit, onto: Projection, size: int) -> Fit:
+            width = min(size, onto.directions.shape[1])
+            return fit.then(onto).then(LeadingComponents(width), width)
+
         if most not in self._projections:
-            _, loadings = leading_components(self.data.matrix, whole, most, self._seed)
-            directions = loadings if loadings.size else np.zeros((whole.width, 1))
-            self._projections[most] = Projection(directions)
-        projection, by_size = self._projections[most], {}
-        for size in set(sizes):
-            width = min(size, projection.directions.shape[1])
-            steps = *whole.steps, projection, LeadingComponents(width)
-            by_size[size] = [Fit(fit.left_out, fit.rows, width, steps) for fit in self.data.fits]
+            self._projections[most] = list(map(projection, fits))
+        projected = list(zip(fits, self._projections[most]))
+        by_size = {size: [reduced(*pair, size) for pair in projected] for size in set(sizes)}
         return [by_size[size] for size in sizes]
 
     def _search(self, name: str, settings: Sequence[Setting]) -> Search:
@@ -156,23 +183,26 @@ class Trainer:
                 shared = self._selected_fits if learner.selects_features else self.data.fits
                 fits = [shared] * len(settings)
         with cached(matrix.rows):
-            return search(matrix, learner, settings, fits, self._seed)
+            return search(matrix, learner, settings, fits, self.data.settings)
 
     def _wrapped(self, name: str, model: Model, setting: Mapping, report: Mapping) -> Classifier:
         data = self.data
         return Classifier(name, data.tokenizer, data.feature_names, model, setting, report)
 
-    def _reported(self, name: str, model: Model, setting: Mapping, trials: list) -> Classifier:
-        report = {"training_accuracy": training_accuracy(self.data.matrix, model), "trials": trials}
+    def _reported(self, name: str, model: Model, setting: Mapping, **report: object) -> Classifier:
+        report["training_accuracy"] = training_accuracy(self.data.matrix, model)
         return self._wrapped(name, model, setting, report)
 
     def _tuned(self, name: str) -> Classifier:
+        if name in ENSEMBLES:
+            return self._ensemble(name, self._tuned_committee)
         found = self.tune(name)
-        return self._reported(name, found.models[NO_FOLD], found.setting, found.trials())
+        return self._reported(name, found.models[NO_FOLD], found.setting, trials=found.trials())
 
-    def _ensemble(self, name: str) -> Classifier:
-        committee = self._tuned_committee
+    def _ensemble(self, name: str, committee: Committee) -> Classifier:
         best = committee.best_vote() if name == "voting" else committee.best_stack()
         trials = [{"members": names, "mean_f05": score} for names, score in best.mean_f05.items()]
         log.info("%s candidates: %s", name, trials)
-        return self._reported(name, best.model, {"members": best.members}, trials)
+        own = [committee.searches[member].setting for member in best.members.split(",")]
+        setting = {"members": best.members}
+        return self._reported(name, best.model, setting, trials=trials, member_settings=own)

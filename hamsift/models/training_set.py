@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.models.linear import LOG, Linear, Problem, fit_linear
@@ -16,12 +18,13 @@ from hamsift.models.passes import Fit, TrainingMatrix, deal_out
 from hamsift.models.sparse import SparseRows
 from hamsift.operators.corpus import is_usable, require_message_columns
 from hamsift.operators.features import NO_FOLD, best_detector, fit_features
-from hamsift.operators.splits import VALIDATION, stratified_fold, stratified_subset
+from hamsift.operators.ordering import KeyRange
+from hamsift.operators.splits import VALIDATION, Ranges, random_draw, stratified_fold, stratified_subset
 from hamsift.operators.tokens import Tokenizer
 from hamsift.session import at_once
 from hamsift.settings import DEFAULTS, Settings
-from hamsift.sizing import collect_bounded
-from hamsift.storage import cached, materialize, stage
+from hamsift.sizing import broadcast_model, collect_bounded, small_table
+from hamsift.storage import Output, cached, stage
 
 SELECTION_ALPHA = 1e-4
 _SELECTION_TOLERANCE = 5e-4
@@ -29,7 +32,7 @@ _SELECTION_TOLERANCE = 5e-4
 
 def with_count_vectors(analyzed: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     """Replace the analysis by sparse ``columns`` and ``counts`` of the named features."""
-    names = analyzed.sparkSession.sparkContext.broadcast(pa.array(feature_names, pa.string()))
+    names = broadcast_model(analyzed.sparkSession, pa.array(feature_names, pa.string()))
 
     @F.arrow_udf("columns array<int>, counts array<double>")
     def vector(features: pa.Array) -> pa.Array:
@@ -52,7 +55,8 @@ class TrainingSet:
     """Usable labelled rows with unique ids. Everything is computed once, when first needed.
 
     With ``cross_validated``, features are also learned without each fold in turn, so that no fold
-    is judged by a model that has seen it.
+    is judged by a model that has seen it. With a ``store``, the tokens, features and selections are
+    kept there, and a later training set on the same rows loads them.
     """
 
     def __init__(
@@ -61,23 +65,49 @@ class TrainingSet:
         tokenizer: Tokenizer,
         settings: Settings = DEFAULTS,
         cross_validated: bool = False,
+        store: Output | None = None,
     ) -> None:
         require_message_columns(rows, "training rows")
         self.rows, self.tokenizer, self.settings = rows, tokenizer, settings
         self.folds = settings.folds if cross_validated else 0
+        rules = repr((tokenizer.splitter, tokenizer.detectors)).encode()
+        self._store = store and store / hashlib.sha256(rules).hexdigest()[:12]
+
+    def _remembered(self, name: str, compute: Callable[[], Any]) -> Any:
+        """A model-sized JSON value from the store, computed and put there if need be."""
+        output = self._store and self._store / f"{name}_folds_{self.folds}"
+        if output and output.finished:
+            return output.read_json()
+        value = compute()
+        if output:
+            output.write_json(value)
+        return value
 
     @cached_property
     def _tokenized(self) -> DataFrame:
-        flagged = self.rows.select("message_id", "is_spam", "message", is_usable().alias("usable"))
-        return stage(self.tokenizer.analyze(flagged))
+        def analyzed() -> DataFrame:
+            usable = is_usable().alias("usable")
+            return self.tokenizer.analyze(self.rows.select("message_id", "is_spam", "message", usable))
+
+        return (self._store / "tokens").read_or_write(analyzed) if self._store else stage(analyzed())
 
     @cached_property
+    def _ranges(self) -> tuple[Ranges, Ranges]:
+        """By class, the number and range of the ids and of the draws, all from one scan."""
+        keys = F.col("message_id"), random_draw(self.settings.seed)
+        extents = (F.struct(F.count("*"), F.min(key), F.max(key)) for key in keys)
+        label = F.when(F.col("usable"), F.col("is_spam"))
+        found = {row[0]: row[1:] for row in self._tokenized.groupBy(label).agg(*extents).collect()}
+        if None in found:
+            raise ValueError(f"{found[None][0][0]} training rows lack a message or a label of 0 or 1")
+        ids, draws = ({label: KeyRange(*own[at]) for label, own in found.items()} for at in (0, 1))
+        return ids, draws
+
+    @property
     def class_rows(self) -> tuple[int, int]:
         """The numbers of ham and spam rows; refuses rows without text or label."""
-        counts = ("count_if(is_spam = 0)", "count_if(is_spam = 1)", "count_if(NOT usable)")
-        ham, spam, unusable = self._tokenized.selectExpr(*counts).first()
-        if unusable:
-            raise ValueError(f"{unusable} training rows lack a message or a label of 0 or 1")
+        ids, _ = self._ranges
+        ham, spam = (ids[label].rows if label in ids else 0 for label in (0, 1))
         return ham, spam
 
     def require_both_classes(self) -> None:
@@ -89,7 +119,7 @@ class TrainingSet:
     def analyzed(self) -> DataFrame:
         """``message_id``, ``is_spam``, ``fold``, ``matches`` and ``features`` of every row."""
         rows = self._tokenized.drop("usable")
-        fold = stratified_fold(rows, self.folds) if self.folds else F.lit(0)
+        fold = stratified_fold(rows, self.folds, self._ranges[0]) if self.folds else F.lit(0)
         return rows.withColumn("fold", fold)
 
     @property
@@ -100,23 +130,30 @@ class TrainingSet:
             remaining[fold] = size - sum(len(range(fold, n, self.folds)) for n in self.class_rows)
         return {NO_FOLD: size, **remaining}
 
-    @cached_property
-    def features(self) -> DataFrame:
-        """The features by fold left out; the detector is chosen once, on all rows."""
+    def _fitted_features(self) -> list[tuple]:
         tokenized = self._tokenized
-        analyzed, rows_without, detector = at_once(
+        (analyzed, rows_without), detector = at_once(
             self.rows.sparkSession,
-            lambda: self.analyzed,
-            lambda: self.rows_without,
+            lambda: (self.analyzed, self.rows_without),
             lambda: best_detector(tokenized, self.tokenizer.detectors),
         )
-        return materialize(fit_features(analyzed, rows_without, detector))
+        return sorted(collect_bounded(fit_features(analyzed, rows_without, detector), "features"))
+
+    @cached_property
+    def _feature_rows(self) -> list[tuple]:
+        return list(map(tuple, self._remembered("features", self._fitted_features)))
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """The features by fold left out; the detector is chosen once, on all rows."""
+        schema = "left_out int, feature_name string, doc_freq bigint, idf double"
+        return small_table(self.rows.sparkSession, self._feature_rows, schema)
 
     @cached_property
     def _idf(self) -> dict[int, dict[str, float]]:
         by_fold: dict[int, dict[str, float]] = {}
-        for row in sorted(collect_bounded(self.features, "features")):
-            by_fold.setdefault(row.left_out, {})[row.feature_name] = row.idf
+        for left_out, name, _, idf in self._feature_rows:
+            by_fold.setdefault(left_out, {})[name] = idf
         return by_fold
 
     @cached_property
@@ -126,7 +163,8 @@ class TrainingSet:
 
     def _is_validation(self, rows: DataFrame) -> Column:
         shares = {VALIDATION: self.settings.validation_share}
-        return stratified_subset(rows, shares, self.settings.seed) == VALIDATION
+        subset = stratified_subset(rows, shares, self.settings.seed, ranges=self._ranges[1])
+        return subset == VALIDATION
 
     @cached_property
     def matrix(self) -> TrainingMatrix:
@@ -134,7 +172,7 @@ class TrainingSet:
 
     def matrix_of(self, frozen_names: Sequence[str] = ()) -> TrainingMatrix:
         """The rows' counts of their own or the given features, with a validation share marked."""
-        tokenized = self._tokenized
+        tokenized, size = self._tokenized, sum(self.class_rows)
         feature_names, is_validation = at_once(
             self.rows.sparkSession,
             lambda: frozen_names or self.feature_names,
@@ -142,7 +180,7 @@ class TrainingSet:
         )
         draw = F.xxhash64("message_id", F.lit(self.settings.seed))
         marked = self.analyzed.withColumns({"validation": is_validation, "draw": draw})
-        dealt = deal_out(with_count_vectors(marked, feature_names), sum(self.class_rows))
+        dealt = deal_out(with_count_vectors(marked, feature_names), size)
         return TrainingMatrix(*dealt, len(feature_names), self.class_rows)
 
     @cached_property
@@ -162,3 +200,11 @@ class TrainingSet:
         with cached(self.matrix.rows):
             solved = fit_linear(self.matrix, problems, LOG, _SELECTION_TOLERANCE, balanced=False)
         return [solution.model.predictor for solution in solved]
+
+    def selections(self, alpha: float = SELECTION_ALPHA) -> list[np.ndarray]:
+        """For each fit, the columns that its selector keeps."""
+
+        def selected() -> list[list[int]]:
+            return [strong_columns(selector).tolist() for selector in self.selectors(alpha)]
+
+        return list(map(np.array, self._remembered(f"selection_alpha_{alpha}", selected)))

@@ -11,23 +11,27 @@ import numpy as np
 from hamsift.models.parts import Part
 from hamsift.models.sparse import Inputs, SparseRows
 
-# Bin 0 holds the absent values; the others divide the range of a feature evenly.
-BINS = 32
+MOST_BINS = 256
 
+_NEVER = MOST_BINS - 1
 _ROUTED_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True, eq=False)
 class Binning(Part):
-    """Replaces values by bins: a value is in a bin above ``b`` if it exceeds ``low + b * step``."""
+    """Replaces values by bins: a value is in a bin above ``b`` if it exceeds ``low + b * step``.
+
+    Bin 0 holds the absent values; the others divide the range of a feature evenly.
+    """
 
     low: np.ndarray
     step: np.ndarray
+    bins: int
 
     def __call__(self, inputs: Inputs) -> SparseRows:
         rows = SparseRows.of(inputs)
         bins = np.ceil((rows.values - self.low[rows.columns]) / self.step[rows.columns])
-        return rows.with_values(bins.clip(1, BINS - 1).astype(np.uint8))
+        return rows.with_values(bins.clip(1, self.bins - 1).astype(np.uint8))
 
 
 class Routes(NamedTuple):
@@ -39,31 +43,41 @@ class Routes(NamedTuple):
     bin: np.ndarray
 
     def leaves_of(self, inputs: SparseRows) -> np.ndarray:
-        """The leaf of every row, as a matrix of trees by rows."""
-        shape = self.level.searchsorted(1), len(inputs)
-        return self.descend(inputs, *np.indices(shape).reshape(2, -1)).reshape(shape)
-
-    def descend(self, inputs: SparseRows, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """The leaf of each given row in the given tree.
+        """The leaf of every row, as a matrix of trees by rows.
 
-        Rows start from the root in every pass, which spares storing a leaf per row and tree.
+        Most rows lack the feature of a root's split, so they are found through the feature, and
+        only those that have left their root are followed from level to level.
         """
-        bounds = np.flatnonzero(np.diff(self.level, append=self.level[-1] + 1)) + 1
+        trees, by_feature = self.level.searchsorted(1), inputs.T
         is_used = np.bincount(self.feature) > 0
-        bins = inputs.T[np.flatnonzero(is_used)].dense().ravel()
+        bins = by_feature[np.flatnonzero(is_used)].dense().ravel()
         # A question holds where its feature starts in the bins, and in its last byte the threshold.
         asked = ((np.cumsum(is_used) - 1) * len(inputs) << 8)[self.feature] | self.bin
-        question, child, leaves = np.full(len(asked), BINS), np.zeros(len(asked), int), tree.copy()
+        question, child = np.full(len(asked), _NEVER), np.zeros(len(asked), int)
+        leaves = np.repeat(np.arange(trees), len(inputs))
+        (places, rows, reached), followed = np.empty((3, len(leaves)), int), 0
+        bounds = np.flatnonzero(np.diff(self.level, append=self.level[-1] + 1)) + 1
         for first, last in pairwise(bounds):
             split = self.parent[first:last].astype(np.intp)
             question[split], child[split] = asked[first:last], np.arange(first, last)
-            for at in range(0, len(leaves), _ROUTED_AT_ONCE):
-                some, rows = leaves[at : at + _ROUTED_AT_ONCE], row[at : at + _ROUTED_AT_ONCE]
+            for at in range(0, followed, _ROUTED_AT_ONCE):
+                some = reached[at : min(at + _ROUTED_AT_ONCE, followed)]
                 own = question[some]
-                moving = (bins[(own >> 8) + rows] > own.astype(np.uint8)).nonzero()
+                values = bins[(own >> 8) + rows[at : at + len(some)]]
+                moving = (values > own.astype(np.uint8)).nonzero()
                 some[moving] = child[some[moving]]
-            question[split] = BINS
-        return leaves
+            question[split] = _NEVER
+
+            roots = split[split < trees]
+            entries = by_feature[self.feature[child[roots]]]
+            root = roots[entries.rows]
+            place = root * len(inputs) + entries.columns
+            leaving = (entries.values > self.bin[child[root]]) & (leaves[place] == root)
+            new = slice(followed, followed := followed + np.count_nonzero(leaving))
+            places[new], rows[new] = place[leaving], entries.columns[leaving]
+            leaves[places[new]] = reached[new] = child[root[leaving]]
+        leaves[places[:followed]] = reached[:followed]
+        return leaves.reshape(trees, len(inputs))
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,7 +86,8 @@ class Grove(Part):
 
     A split moves the rows of leaf ``parent`` whose ``feature`` is above ``bin`` into a new leaf;
     the others stay. ``received`` holds the two sums of the moved rows, ``parent_size`` the size of
-    the parent before the split, and ``gain`` the decrease in weighted impurity.
+    the parent before the split, ``gain`` the decrease in weighted impurity, and ``level`` the number
+    of the pass that made the split.
     """
 
     tree: np.ndarray

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from hamsift.models.learners import Learner
 from hamsift.models.parts import THRESHOLDS, Model, Predictor
 from hamsift.models.passes import Fit, Passes, Setting, Sums, TrainingMatrix, Trials, View
 from hamsift.operators.features import NO_FOLD
+from hamsift.settings import Settings
 
 
 def f05(outcomes: np.ndarray) -> np.ndarray:
@@ -66,25 +67,28 @@ def search(
     learner: Learner,
     settings: Sequence[Setting],
     fits: Sequence[Sequence[Fit]],
-    seed: int,
+    options: Settings,
 ) -> Search:
-    """Try every setting on its ``fits``, without each fold and on all rows, in shared passes.
+    """Try every setting on its ``fits`` without each fold, and refit the best on all rows.
 
-    The best trial is the earliest with the greatest mean F0.5. Its refit on all rows is already
-    there, which costs some arithmetic for the other trials but no further passes.
+    The best trial is the earliest with the greatest mean F0.5. A costly learner refits only that
+    one. The others refit all trials in the passes of the folds, which takes some arithmetic but
+    half as many passes.
     """
-    groups: dict[tuple[Fit, float | None], list[int]] = {}
-    for trial, setting in enumerate(settings):
-        for fit in fits[trial]:
-            groups.setdefault((fit, setting.get(learner.shared)), []).append(trial)
-    planned = [(fit, own) for (fit, _), own in groups.items()]
-    # Fits of one fold stand together, so that tasks prepare its rows once.
-    planned.sort(key=lambda group: group[0].left_out)
-    trials = [Trials(fit, [settings[trial] for trial in own]) for fit, own in planned]
-    fitted = [
-        (fit.left_out, own, model)
-        for (fit, own), model in zip(planned, learner.learn(matrix, trials, seed))
-    ]
+
+    def learned(wanted: Iterable[tuple[int, Fit]]) -> list[tuple[int, list[int], Model]]:
+        groups: dict[tuple[Fit, float | None], list[int]] = {}
+        # Fits of one fold stand together, so that tasks prepare its rows once.
+        for trial, fit in sorted(wanted, key=lambda pair: pair[1].left_out):
+            groups.setdefault((fit, settings[trial].get(learner.shared)), []).append(trial)
+        trials = [Trials(fit, [settings[at] for at in own]) for (fit, _), own in groups.items()]
+        models = learner.learn(matrix, trials, options)
+        return [(fit.left_out, own, one) for ((fit, _), own), one in zip(groups.items(), models)]
+
+    pairs = [(trial, fit) for trial, own in enumerate(fits) for fit in own]
+    postponed = learner.costly and len(settings) > 1
+    refits = {trial: fit for trial, fit in pairs if postponed and fit.left_out == NO_FOLD}
+    fitted = learned(pair for pair in pairs if pair not in refits.items())
 
     judged = [entry for entry in fitted if entry[0] != NO_FOLD]
     outcomes = np.zeros((len(settings), len({fold for fold, _, _ in judged}), 4), np.int64)
@@ -94,5 +98,7 @@ def search(
         for (fold, own, _), found in zip(judged, counts):
             outcomes[own, fold] = found
         best = int(f05(outcomes).mean(1).argmax())
+    if postponed:
+        fitted += learned([(best, refits[best])])
     models = {fold: model.pick(own.index(best)) for fold, own, model in fitted if best in own}
     return Search(settings, outcomes, best, models)

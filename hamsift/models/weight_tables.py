@@ -16,7 +16,7 @@ from hamsift.models.classifier import Classifier, names_after
 from hamsift.models.explain import coefficients
 from hamsift.models.linear import Linear
 from hamsift.models.parts import Model, Selection, UnitTfIdf
-from hamsift.operators.corpus import usable, with_text
+from hamsift.operators.corpus import as_message_table, usable, with_text
 from hamsift.operators.features import INTERCEPT, feature_counts
 from hamsift.operators.tokens import Tokenizer
 from hamsift.sizing import broadcast_if_small, collect_bounded, small_table
@@ -66,10 +66,7 @@ def accuracy_on(
     labelled: DataFrame | Sequence[tuple[str, int]], weights: DataFrame, tokenizer: Tokenizer
 ) -> DataFrame:
     """Each model's accuracy on a message table, or on a list of texts with their labels."""
-    if not isinstance(labelled, DataFrame):
-        numbered = [(number, text, label) for number, (text, label) in enumerate(labelled)]
-        schema = "message_id bigint, message string, is_spam int"
-        labelled = small_table(weights.sparkSession, numbered, schema)
+    labelled = as_message_table(weights.sparkSession, labelled)
     return (
         score_all(usable(labelled), weights, tokenizer, ("message_id", "is_spam"))
         .unionByName(weights.select("model_name"), allowMissingColumns=True)

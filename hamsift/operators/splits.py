@@ -14,18 +14,26 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.operators.ordering import key_ranges, kth_keys
+from hamsift.operators.ordering import KeyRange, key_ranges, kth_keys
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
+Ranges = Mapping[int, KeyRange]
 
-def _block_of(rows: DataFrame, key: Column, block_sizes) -> Column:
+
+def random_draw(seed: int, key: Sequence[str] = ("message_id",)) -> Column:
+    """The number by which ``stratified_subset`` orders a class."""
+    return F.xxhash64(F.lit(seed).cast("bigint"), *key)
+
+
+def _block_of(rows: DataFrame, key: Column, block_sizes, ranges: Ranges | None) -> Column:
     """The block of each row when its class, in key order, is cut into blocks of given sizes.
 
     ``block_sizes`` maps the numbers of ham and spam rows to the sizes of their leading blocks.
+    ``ranges`` of the key by class spare a scan, if they are known.
     """
     keyed = rows.select(F.col("is_spam").alias("group"), key.alias("key"))
-    ranges = key_ranges(keyed)
+    ranges = key_ranges(keyed) if ranges is None else ranges
     sizes = block_sizes(*(ranges[label].rows if label in ranges else 0 for label in (0, 1)))
     ends = {label: list(accumulate(sizes[label])) for label in (0, 1) if label in ranges}
     last_keys = kth_keys(keyed, ranges, ends)
@@ -38,7 +46,11 @@ def _block_of(rows: DataFrame, key: Column, block_sizes) -> Column:
 
 
 def stratified_subset(
-    rows: DataFrame, shares: Mapping[str, float], seed: int, key: Sequence[str] = ("message_id",)
+    rows: DataFrame,
+    shares: Mapping[str, float],
+    seed: int,
+    key: Sequence[str] = ("message_id",),
+    ranges: Ranges | None = None,
 ) -> Column:
     """A column that names each row's subset, drawn from its unique ``key`` and the seed alone.
 
@@ -56,11 +68,10 @@ def stratified_subset(
             ham, spam = ham - ham_sizes[-1], spam - spam_size
         return ham_sizes, spam_sizes
 
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), *key)
-    return F.lit([*shares, TRAIN])[_block_of(rows, draw, subset_sizes)]
+    return F.lit([*shares, TRAIN])[_block_of(rows, random_draw(seed, key), subset_sizes, ranges)]
 
 
-def stratified_fold(rows: DataFrame, folds: int) -> Column:
+def stratified_fold(rows: DataFrame, folds: int, ranges: Ranges | None = None) -> Column:
     """A column with each row's fold: every class in id order, cut into nearly equal blocks."""
 
     def fold_sizes(*class_rows: int) -> list[list[int]]:
@@ -69,4 +80,4 @@ def stratified_fold(rows: DataFrame, folds: int) -> Column:
             for count in class_rows
         ]
 
-    return _block_of(rows, F.col("message_id"), fold_sizes)
+    return _block_of(rows, F.col("message_id"), fold_sizes, ranges)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hamsift.models import explain, naive_bayes
 from hamsift.models.classifier import Classifier
-from hamsift.operators.ordering import top_places
+from hamsift.models.learners import DEFAULT_COMPONENTS
 from hamsift.plans.inputs import open_trainer
 from hamsift.settings import DEFAULTS, Settings
 from hamsift.sizing import small_table
@@ -46,10 +46,7 @@ def naive_bayes_top_features(
     else:
         has_both_classes = F.lit(all(trainer.data.class_rows))
         counts = naive_bayes.count_training_set(trainer.data).where(has_both_classes)
-    order = [F.desc("log_prob"), "feature_name"]
-    top = top_places(naive_bayes.class_features(counts), ["is_spam"], order, explain.PLACES)
-    side = "if(is_spam = 1, 'spam', 'ham') AS side"
-    return top.selectExpr(side, "place", "feature_name", "log_prob")
+    return explain.top_log_probs(counts)
 
 
 def linear_top_features(
@@ -75,9 +72,10 @@ def tree_top_features(
 def svd_top_features(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The terms of a leading component, for classifiers that work on reduced features."""
+    """The terms of a leading component, for classifiers on the vectors of ``svd_features``."""
     reducing = replace(settings, feature_selector="svd")
-    reduced = _classifiers(spark, data_dir, work_dir, reducing, "linear_svm", "random_forest")
+    trainer = open_trainer(spark, data_dir, work_dir, reducing, cross_validated=False)
+    reduced = trainer.untuned(["linear_svm", "random_forest"], components=DEFAULT_COMPONENTS)
     rows = (row for classifier in reduced for row in explain.top_loadings(classifier))
     schema = (
         "model_name string, side string, place int, component int, feature_name string, "

@@ -34,10 +34,16 @@ def read_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_training_set(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cross_validated: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    cross_validated: bool = False,
+    work_dir: str | None = None,
 ) -> TrainingSet:
-    tokenizer = read_tokenizer(spark, data_dir, settings)
-    return TrainingSet(read_training_texts(spark, data_dir), tokenizer, settings, cross_validated)
+    """The training rows. Jobs with one work folder share their tokens, features and selection."""
+    rows, tokenizer = read_training_texts(spark, data_dir), read_tokenizer(spark, data_dir, settings)
+    store = workspace(spark, work_dir) / "training_set" if work_dir else None
+    return TrainingSet(rows, tokenizer, settings, cross_validated, store)
 
 
 def open_trainer(
@@ -49,5 +55,5 @@ def open_trainer(
 ) -> Trainer:
     """A trainer on the training rows; models on reduced features have a folder of their own."""
     folder = "svd_models" if settings.feature_selector == "svd" else "models"
-    data = read_training_set(spark, data_dir, settings, cross_validated)
+    data = read_training_set(spark, data_dir, settings, cross_validated, work_dir)
     return Trainer(data, workspace(spark, work_dir) / folder)

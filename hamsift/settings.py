@@ -9,6 +9,8 @@ from pathlib import Path
 
 FEATURE_SELECTORS = ("model", "svd")
 
+_LEAST = {"seed": 0, "trials": 1, "folds": 2, "landmarks": 2, "max_tree_rows": 2, "max_tokens": 3}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -25,6 +27,9 @@ class Settings:
     feature_selector: str = "model"
     trials: int = 30
     folds: int = 3
+    bins: int = 32
+    landmarks: int = 512
+    max_tree_rows: int = 250_000
     max_tokens: int = 128
 
     def __post_init__(self) -> None:
@@ -38,7 +43,9 @@ class Settings:
         for name in ("test_share", "validation_share"):
             if not 0 < getattr(self, name) < 1:
                 raise ValueError(f"{name} must lie between 0 and 1")
-        for name, least in (("seed", 0), ("trials", 1), ("folds", 2), ("max_tokens", 3)):
+        if not 2 <= self.bins <= 256:
+            raise ValueError("bins must be from 2 to 256")
+        for name, least in _LEAST.items():
             if getattr(self, name) < least:
                 raise ValueError(f"{name} must be at least {least}")
         if not self.currencies:

@@ -7,14 +7,15 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
-from hamsift.models import growing, passes
+from hamsift import Settings, sizing
+from hamsift.models import boosting, forests, growing, linear, passes
 from hamsift.models.ada_boost import learn_ada_boost
 from hamsift.models.forests import learn_decision_tree, learn_forest
 from hamsift.models.gradient_boosting import learn_gradient_boosting
 from hamsift.models.kernels import learn_gaussian_svm, learn_polynomial_svm
 from hamsift.models.linear import HINGE, LOG, Problem, fit_linear
 from hamsift.models.parts import Part, Steps
-from hamsift.models.passes import Fit, TrainingMatrix, Trials, deal_out
+from hamsift.models.passes import Fit, TrainingMatrix, Trials, deal_out, uniform
 from hamsift.models.sparse import SparseRows
 from hamsift.models.stopping import EarlyStopping
 from hamsift.models.svd import leading_components
@@ -96,6 +97,16 @@ def test_the_kept_state_is_the_one_that_the_trace_describes(matrix):
     assert trace[-6][:3] == pytest.approx(measured)
 
 
+def test_every_pass_over_the_rows_is_an_epoch(matrix, monkeypatch):
+    made, add_up = [], passes.add_up
+    monkeypatch.setattr(passes, "add_up", lambda *a, **b: made.append(1) or add_up(*a, **b))
+    monkeypatch.setattr(linear, "_CURVATURE", 1e-4)
+    ((_, (trace,)),) = fit_linear(matrix, [Problem(WHOLE, [1e-6])], HINGE, 0, stop_early=True)
+    assert any(before[:3] == after[:3] for before, after in zip(trace, trace[1:]))
+    # One pass finds the features' scales, and one the gradient at the start.
+    assert len(made) == len(trace) + 2
+
+
 def greedy_tree(bins: np.ndarray, rows: np.ndarray, least_leaf: int, least_split: int) -> list:
     """The rows of each leaf when every split is tried."""
 
@@ -122,7 +133,7 @@ def test_the_decision_tree_equals_a_greedy_search(matrix, monkeypatch, many_task
         monkeypatch.setattr(growing, "_ENTRIES_AT_ONCE", 200)
         monkeypatch.setattr(growing, "_HELD_CELLS", 100)
     settings = [{"least_leaf": 6, "least_split": size} for size in (16, 60)]
-    (model,) = learn_decision_tree(matrix, [Trials(WHOLE, settings)], seed=1)
+    (model,) = learn_decision_tree(matrix, [Trials(WHOLE, settings)])
     bins = Steps(model.steps)(sparse(X)).dense()
     for at, setting in enumerate(settings):
         expected = np.zeros(len(Y))
@@ -133,7 +144,8 @@ def test_the_decision_tree_equals_a_greedy_search(matrix, monkeypatch, many_task
 
 @pytest.mark.parametrize("extreme", [False, True])
 def test_forests_draw_their_rows_and_survive_saving(matrix, extreme):
-    (model,) = learn_forest(matrix, [Trials(WHOLE, [{"trees": 130}, {"trees": 110}])], 1, extreme)
+    sizes = [{"trees": 130}, {"trees": 110}]
+    (model,) = learn_forest(matrix, [Trials(WHOLE, sizes)], extreme=extreme)
     forest = Part.from_bytes(model.pick(1).to_bytes())
     binned = Steps(forest.steps)(sparse(X))
     assert [grove.trees for grove in forest.predictor.groves] == [100, 10]
@@ -152,35 +164,121 @@ def test_forests_draw_their_rows_and_survive_saving(matrix, extreme):
         assert sample_sizes.std() == pytest.approx(len(Y) ** 0.5, rel=0.25)
 
 
-def test_ada_boost_votes_follow_from_exact_errors(matrix):
-    (model,) = learn_ada_boost(matrix, [Trials(WHOLE, [{"trees": 60}])], seed=1)
+def leaf_depths(grove) -> np.ndarray:
+    depths = np.zeros(len(grove.tree), int)
+    for leaf in range(grove.trees, len(depths)):
+        depths[leaf] = depths[grove.parent[leaf]] = depths[grove.parent[leaf]] + 1
+    return depths
+
+
+@pytest.mark.parametrize(("width", "density"), [(16, 0.5), (300, 0.01)])
+def test_only_the_depth_limit_stops_a_leaf_that_can_split(spark, monkeypatch, width, density):
+    monkeypatch.setattr(forests, "_GROVE_TREES", 1)
+    monkeypatch.setattr(growing, "_JOB_BYTES", 20_000)
+    random = np.random.default_rng(7)
+    dense, labels = 1.0 * (random.random((9000, width)) < density), random.integers(2, size=9000)
+    trials = [Trials(Fit(-1, *dense.shape), [{"trees": 2}])]
+    (model,) = learn_forest(matrix_of(spark, dense, labels), trials, extreme=True)
+    for tree in model.predictor.groves:
+        (leaves,), depths = tree.routes.leaves_of(Steps(model.steps)(sparse(dense))), leaf_depths(tree)
+        for rows in (leaves == leaf for leaf in np.flatnonzero(depths < 30)):
+            assert np.ptp(labels[rows]) == 0 or not np.ptp(dense[rows], axis=0).any()
+        busiest = tree.level == np.bincount(tree.level).argmax()
+        if width == 16:
+            assert busiest.sum() > 512 and len(set(tree.feature[busiest])) > 12
+        else:
+            assert depths.max() == 30
+
+
+def test_a_forest_is_fitted_on_no_more_rows_than_its_setting_allows(matrix):
+    options = Settings(max_tree_rows=150, bins=4)
+    (model,) = learn_forest(matrix, [Trials(WHOLE, [{"trees": 3}])], options, extreme=True)
+    (grove,) = model.predictor.groves
+    assert grove.received[:3].sum(1).tolist() == [150] * 3 and grove.bin.max() == 2
+
+
+def test_a_model_that_is_too_large_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_MODEL_BYTES", 10_000)
+    assert sizing.broadcast_model(spark, {"small": np.ones(100)}).value["small"].sum() == 100
+    with pytest.raises(ValueError, match="too large"):
+        sizing.broadcast_model(spark, {"large": np.ones(2000)})
+
+
+def test_every_stump_has_the_least_error_and_votes_by_it(matrix):
+    (model,) = learn_ada_boost(matrix, [Trials(WHOLE, [{"trees": 60}])])
     stumps, bins = model.predictor, Steps(model.steps)(sparse(X)).dense()
     weights, lead = WEIGHTS.copy(), np.zeros(len(Y))
-    for feature, threshold, vote in zip(stumps.feature, stumps.bin, stumps.vote):
+    for feature, threshold, vote in stumps.splits[["feature", "bin", "value"]].tolist():
+        errors = weights @ ((bins > np.arange(31)[:, None, None]) != Y[:, None]) / weights.sum()
+        errors = errors[bins.max(0) > np.arange(31)[:, None]]
         says_spam = (bins[:, feature] > threshold) == (vote > 0)
         error = np.average(says_spam != Y, weights=weights)
+        assert error == pytest.approx(min(errors.min(), 1 - errors.max()))
         assert abs(vote) == pytest.approx(np.log((1 - error) / error))
         weights[says_spam != Y] *= (1 - error) / error
         lead += abs(vote) * (2 * says_spam - 1)
-    assert len(stumps.vote) == 60 and np.mean((lead > 0) == Y) > 0.88
-    assert np.allclose(model.score(sparse(X)), lead / np.abs(stumps.vote).sum())
+    assert stumps.tree_count == 60 and np.mean((lead > 0) == Y) > 0.88
+    assert np.allclose(model.score(sparse(X)), lead / np.abs(stumps.splits["value"]).sum())
 
 
 def test_ada_boost_stops_at_a_perfect_split(spark):
     perfect = matrix_of(spark, X, (X[:, 2] > 0).astype(int))
-    (model,) = learn_ada_boost(perfect, [Trials(WHOLE, [{"trees": 60}])], seed=1)
-    assert model.predictor.feature.tolist() == [2]
+    (model,) = learn_ada_boost(perfect, [Trials(WHOLE, [{"trees": 60}])])
+    assert model.predictor.splits["feature"].tolist() == [2]
 
 
 def test_gradient_boosting_lowers_the_loss_and_stops_early(matrix):
     settings = [{"trees": size, "row_share": 0.75} for size in (1, 10, 45, 1000)]
-    (model,) = learn_gradient_boosting(matrix, [Trials(WHOLE, settings)], seed=1)
+    (model,) = learn_gradient_boosting(matrix, [Trials(WHOLE, settings)])
     of_spam = model.predictor.scores(Steps(model.steps)(sparse(X)))
     losses = WEIGHTS @ -np.log(np.abs(1 - Y[:, None] - of_spam)) / len(Y)
     assert np.log(2) > losses[0] > losses[1] > losses[2] >= losses[3] and losses[3] < 0.25
     assert np.abs(np.log(of_spam[:, 0] / (1 - of_spam[:, 0]))).max() <= 0.2
     assert model.predictor.sizes[-1] < 1000
-    assert max(pool.level.max() for pool in model.predictor.pools) == 3
+    assert max(map(len, model.predictor.trees)) == 2**3
+
+
+def newton_tree(bins: np.ndarray, pull: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's value in the tree that trying every split gives."""
+
+    def fit(part: np.ndarray) -> float:
+        return pull[part].sum() ** 2 / (curvature[part].sum() + 1)
+
+    best, chosen = fit(np.ones(len(pull), bool)) + 1e-9, None
+    for threshold in range(31 if depth else 0):
+        for above in (bins > threshold).T:
+            if fit(above) + fit(~above) > best:
+                best, chosen = fit(above) + fit(~above) + 1e-9, above
+    values = np.full(len(pull), 0.1 * pull.sum() / (curvature.sum() + 1))
+    for part in () if chosen is None else (chosen, ~chosen):
+        values[part] = newton_tree(bins[part], pull[part], curvature[part], depth - 1)
+    return values
+
+
+def test_every_boosted_tree_is_the_best_on_its_own_sample(matrix):
+    (model,) = learn_gradient_boosting(matrix, [Trials(WHOLE, [{"trees": 20, "row_share": 0.7}])])
+    binned, rows = Steps(model.steps)(sparse(X)), matrix.rows.toArrow().sort_by("message_id")
+    found, margins = model.predictor.trees.margins(binned, range(1, 21)), np.zeros(len(Y))
+    for number in range(20):
+        seen = (uniform(number, rows["draw"].to_numpy()) < 0.7) & (np.arange(len(Y)) % 10 != 0)
+        of_spam, weights = 1 / (1 + np.exp(-margins)), WEIGHTS * seen
+        pull, curvature = weights * (Y - of_spam), weights * of_spam * (1 - of_spam)
+        margins += newton_tree(binned.dense(), pull, curvature, 3)
+        assert np.allclose(found[:, number], margins, atol=1e-5)
+
+
+@pytest.mark.parametrize(("learn", "trees"), [(learn_ada_boost, 12), (learn_gradient_boosting, 4)])
+def test_boosting_over_partitioned_rows_gives_the_same_trees(matrix, monkeypatch, learn, trees):
+    setting = [{"trees": trees, "row_share": 0.5}]
+    (first,) = learn(matrix, [Trials(WHOLE, setting)])
+    trials = [Trials(Fit(fold, 400, 9, first.steps), setting) for fold in (0, 2)]
+    broadcast = learn(matrix, trials, start=first.predictor)
+    monkeypatch.setattr(boosting, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 5)
+    for one, other in zip(learn(matrix, trials, start=first.predictor), broadcast, strict=True):
+        assert list(one.predictor.trees) == list(other.predictor.trees)
+        assert list(one.predictor.trees)[:trees] == list(first.predictor.trees)
+        assert one.predictor.sizes == (2 * trees,)
 
 
 @pytest.mark.parametrize(
@@ -193,7 +291,7 @@ def test_gradient_boosting_lowers_the_loss_and_stops_early(matrix):
 def test_kernel_machines_learn_what_no_line_separates(spark, learn, setting):
     points = np.random.default_rng(5).uniform(-1, 1, (3000, 2))
     labels = (points.prod(1) > 0).astype(int)
-    (model,) = learn(matrix_of(spark, points, labels), [Trials(Fit(0, 2000, 2), [setting])], seed=1)
+    (model,) = learn(matrix_of(spark, points, labels), [Trials(Fit(0, 2000, 2), [setting])])
     assert np.mean((model.score(sparse(points[::3])) > 0) == labels[::3]) > 0.95
 
 
