@@ -11,8 +11,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamsift.functions.measures import exceeds
 from hamsift.models import naive_bayes, weight_tables
-from hamsift.models.classifier import Classifier
+from hamsift.models.classifier import Classifier, with_scores
 from hamsift.models.incremental import train_further
 from hamsift.models.linear import HINGE, LOG, Problem, fit_linear
 from hamsift.models.training_set import SELECTION_ALPHA
@@ -28,6 +29,7 @@ from hamsift.storage import workspace
 __all__ = [
     "cross_validate_naive_bayes",
     "early_stopping_trace",
+    "extend_tree_ensembles",
     "incremental_classifier_update",
     "incremental_linear_update",
     "incremental_naive_bayes",
@@ -48,6 +50,8 @@ __all__ = [
     "tune_logistic_regression",
 ]
 
+TREE_ENSEMBLES = ("random_forest", "extra_trees", "gradient_boosting")
+
 
 def _tested(spark: SparkSession, data_dir: str, classifier: Classifier, *shown: str) -> DataFrame:
     """The test messages with their scores, and the ``shown`` parts of the classifier's setting."""
@@ -194,7 +198,8 @@ def early_stopping_trace(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Accuracy and validation loss by epoch under log and hinge loss; the kept states are saved."""
-    data, work = read_training_set(spark, data_dir, settings), workspace(spark, work_dir)
+    data = read_training_set(spark, data_dir, settings, work_dir=work_dir)
+    work = workspace(spark, work_dir)
     data.require_both_classes()
     matrix, problem = data.matrix, Problem(data.fits[0], [SELECTION_ALPHA])
     names = {LOG: "logistic_regression", HINGE: "linear_svm"}
@@ -254,6 +259,50 @@ def incremental_classifier_update(
     return _tested(spark, data_dir, after)
 
 
+def extend_tree_ensembles(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    **changes: float,
+) -> DataFrame:
+    """Add trees grown on new labels to the forests and the booster, and score before and after.
+
+    Each starts from its last extension in the work folder, else from its saved model, which is
+    trained at its default setting if need be. ``changes`` are those of ``train_further``.
+    """
+    work = workspace(spark, work_dir)
+    trainer = open_trainer(spark, data_dir, work.folder.path, settings, cross_validated=False)
+    rows = winning_updates(read_table(spark, data_dir, "message_updates"))
+
+    def before_and_after(name: str) -> tuple[Classifier, Classifier]:
+        extended = trainer.models / f"{name}_extended"
+        before = Classifier.load(extended) if extended.finished else trainer.classifier(name, {})
+        after = train_further(before, rows, settings, **changes)
+        after.save(extended)
+        return before, after
+
+    pairs = side_by_side(spark, before_and_after, TREE_ENSEMBLES)
+    entries = []
+    for at, (before, after) in enumerate(pairs):
+        old_trees, trees = (one.model.predictor.tree_count for one in (before, after))
+        entries.append(
+            F.struct(
+                F.lit(before.name).alias("model_name"),
+                "message_id",
+                "is_spam",
+                F.lit(old_trees).alias("old_trees"),
+                F.lit(trees - old_trees).alias("added_trees"),
+                F.col("scores")[2 * at].alias("old_probability"),
+                F.col("scores")[2 * at + 1].alias("probability"),
+            )
+        )
+    messages = read_texts(spark, data_dir, "holdout_messages")
+    scored = with_scores([one for pair in pairs for one in pair], messages)
+    by_model = scored.select(F.inline(F.array(*entries)))
+    return by_model.withColumn("predicted", exceeds(F.col("probability"), 0.5))
+
+
 def incremental_linear_update(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 
 from hamsift import Settings
-from hamsift.models import explain, naive_bayes, weight_tables
+from hamsift.models import explain, naive_bayes, training_set, weight_tables
 from hamsift.models.classifier import Classifier, predict_with_all
 from hamsift.models.ensembles import MEMBERS
+from hamsift.models.incremental import train_further
 from hamsift.models.learners import LEARNERS
 from hamsift.models.trainer import CLASSIFIERS
 from hamsift.models.training_set import TrainingSet
 from hamsift.operators.corpus import usable, winning_updates
+from hamsift.operators.tokens import Tokenizer
 from hamsift.plans import evaluation, explanations, features, scoring, training
 from hamsift.plans.inputs import open_trainer, read_texts
 from hamsift.sizing import small_table
@@ -173,7 +175,7 @@ def test_a_weight_table_scores_like_its_classifier(trained, holdout):
     assert_same_rows(by_join.select(*columns), machine.score(holdout).select(*columns))
 
 
-@pytest.mark.parametrize("name", ["linear_svm", "poly_svm", "rbf_svm", "decision_tree"])
+@pytest.mark.parametrize("name", ["linear_svm", "poly_svm", "rbf_svm", "ada_boost", "stacking"])
 def test_further_training_keeps_the_features(spark, data_dir, work_dir, trained, name):
     tested = training.incremental_classifier_update(spark, data_dir, work_dir, name=name)
     assert balanced_accuracy(tested.toArrow().to_pandas()) > 0.75
@@ -185,6 +187,61 @@ def test_further_training_keeps_the_features(spark, data_dir, work_dir, trained,
     assert new > old
 
 
+def test_a_single_tree_is_not_replaced_by_further_training(spark, data_dir, trained):
+    rows = winning_updates(read_table(spark, data_dir, "message_updates"))
+    with pytest.raises(ValueError, match="decision_tree cannot"):
+        train_further(trained["decision_tree"], rows)
+    with pytest.raises(ValueError, match="gamma"):
+        train_further(trained["rbf_svm"], rows, gamma=1)
+
+
+def test_ensembles_keep_their_trees_and_can_be_extended_again(spark, data_dir, work_dir, verdicts):
+    first, second = (
+        training.extend_tree_ensembles(spark, data_dir, work_dir, **changes).toArrow().to_pandas()
+        for changes in ({}, {"trees": 3})
+    )
+    models = workspace(spark, work_dir) / "models"
+    for name in training.TREE_ENSEMBLES:
+        once, twice = (
+            rows[rows.model_name == name].set_index("message_id").loc[verdicts[name].index]
+            for rows in (first, second)
+        )
+        assert (once.old_probability == verdicts[name].score).all()
+        assert (twice.old_probability == once.probability).all()
+        assert (twice.old_trees == once.old_trees + once.added_trees).all()
+        assert balanced_accuracy(once) >= balanced_accuracy(verdicts[name]) - 0.02
+        old, new = (Classifier.load(models / n).model.predictor for n in (name, f"{name}_extended"))
+        if name == "gradient_boosting":
+            assert once.added_trees.between(1, 100).all() and twice.added_trees.between(1, 3).all()
+            assert list(new.trees)[: old.tree_count] == list(old.trees)
+        else:
+            assert new.tree_count == old.tree_count + 103
+            assert all(np.array_equal(a.received, b.received) for a, b in zip(old.groves, new.groves))
+
+
+def test_the_searches_cover_their_whole_ranges(trained):
+    assert len({trial["gamma"] for trial in trained["rbf_svm"].report["trials"]}) > 20
+    assert len({trial["row_share"] for trial in trained["gradient_boosting"].report["trials"]}) > 7
+
+
+def test_a_later_job_reuses_tokens_features_and_selection(
+    spark, data_dir, work_dir, trainer, trained, monkeypatch
+):
+    monkeypatch.delattr(Tokenizer, "analyze")
+    monkeypatch.delattr(training_set, "fit_features")
+    monkeypatch.delattr(TrainingSet, "selectors")
+    later = open_trainer(spark, data_dir, work_dir)
+    assert later.data.matrix.size == trainer.data.matrix.size
+    assert later.data.feature_names == trainer.data.feature_names
+    assert len(later.data.selections()[0]) == len(trained["linear_svm"].used_features())
+    assert later.selection_alpha == trained["logistic_regression"].setting["alpha"]
+
+
+def test_the_report_has_all_twelve_classifiers_from_an_empty_folder(spark, tiny_dir):
+    report = tuples(evaluation.trained_model_report(spark, tiny_dir))
+    assert [row[0] for row in report] == sorted(CLASSIFIERS)
+
+
 def test_feature_selection_is_at_the_optimum(spark, data_dir, unit_tfidf):
     values, labels = unit_tfidf
     found = features.model_feature_selection(spark, data_dir).toArrow().to_pandas()
@@ -215,6 +272,12 @@ def test_classifiers_on_reduced_features(spark, data_dir, work_dir):
     rows = tuples(explanations.svd_top_features(spark, data_dir, work_dir))
     lists = [("linear_svm", "ham"), ("linear_svm", "spam"), ("random_forest", "both")]
     assert [row[:3] for row in rows] == [(*one, place) for one in lists for place in range(1, 11)]
+    assert [rows[0][3], rows[10][3]].count(0) == 1 and max(row[3] for row in rows) <= 10
+    components = features.svd_components(spark, data_dir, work_dir).toArrow().to_pandas()
+    for *_, place, component, name, loading in rows:
+        expected = components[components.component == component].nlargest(10, "loading")
+        assert name == expected.feature_name.iloc[place - 1]
+        assert loading == pytest.approx(expected.loading.iloc[place - 1])
 
 
 def test_the_search_shows_every_trial_and_follows_the_seed(spark, tiny_dir):
