@@ -30,6 +30,7 @@ from hamsift.llm.entities import (
     luhn_remainder,
     mention_pattern,
 )
+from hamsift.llm.tables import beside_texts
 from hamsift.operators.joins import row_count, salted_join
 from hamsift.storage import stage, temporary_tables
 
@@ -211,7 +212,7 @@ def replace_personal_data(
     )
     rewritten = F.when(F.isnull("edits"), text).otherwise(F.array_join(stretches, ""))
     made = F.filter(F.coalesce("edits", F.array()), lambda edit: edit.kind != "")
-    return texts.join(edits, "row", "left").select(
+    return beside_texts(texts, edits, "left", "row").select(
         "row.doc_id",
         rewritten.alias("text"),
         F.transform(made, lambda edit: edit.dropFields("position")).alias("replacements"),

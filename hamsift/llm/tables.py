@@ -20,6 +20,15 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spread(rows, source)
 
 
+def beside_texts(texts: DataFrame, facts: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
+    """Join a few facts per document to the texts, by one plan for every size of corpus.
+
+    The facts grow with the corpus, so they are never broadcast. They are hashed partition by
+    partition, which spares sorting the texts.
+    """
+    return texts.join(facts.hint("shuffle_hash"), key, how)
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is not in ``dropped``.
 
