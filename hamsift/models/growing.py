@@ -333,7 +333,9 @@ def _opened(
     return _Level(recipe, width, grove.routes, *of_leaves)
 
 
-def _with_splits(grove: Grove, level: _Level, splits: pa.Table, number: int) -> tuple[Grove, _Level]:
+def _with_splits(
+    grove: Grove, level: _Level, splits: pa.Table, number: int
+) -> tuple[Grove, _Level]:
     columns = splits.sort_by("leaf").columns[1:]
     split, feature, bin_no, gain, *moved = (column.to_numpy() for column in columns)
     where = level.trees[split], np.full(len(split), number), level.leaves[split]

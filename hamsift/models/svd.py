@@ -45,11 +45,12 @@ def leading_components(matrix: TrainingMatrix, fit: Fit, count: int, seed: int)
         for _ in range(_MOST_PASSES):
             basis = None if spanning is None else np.linalg.qr(spanning).Q
             (spanning,) = passes.sum(_gram_times, {0: basis}, values=fit.width * size)[0]
-            squares, rotation = np.linalg.eigh(spanning if basis is None else basis.T @ spanning)
+            gram = spanning if basis is None else basis.T @ spanning
+            squares = np.linalg.eigvalsh(gram)
             earlier, values = values, np.sqrt(np.maximum(squares[::-1][:count], 0))
             if basis is None or np.allclose(earlier, values, _SETTLED, 1e-6 * values[0]):
                 break
-    rank = int(np.sum(values > 1e-6 * values[0]))
+    rank, rotation = int(np.sum(values > 1e-6 * values[0])), np.linalg.eigh(gram).eigenvectors
     loadings = rotation[:, ::-1][:, :rank] if basis is None else basis @ rotation[:, ::-1][:, :rank]
     signs = np.sign(loadings[np.abs(loadings).argmax(0), np.arange(rank)])
     return Components(values[:rank], np.ascontiguousarray(loadings * signs))

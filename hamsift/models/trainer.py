@@ -165,7 +165,7 @@ class Trainer:
             return fit.then(onto).then(LeadingComponents(width), width)
 
         if most not in self._projections:
-            self._projections[most] = list(map(projection, fits))
+            self._projections[most] = side_by_side(self._spark, projection, fits, 2)
         projected = list(zip(fits, self._projections[most]))
         by_size = {size: [reduced(*pair, size) for pair in projected] for size in set(sizes)}
         return [by_size[size] for size in sizes]

@@ -19,7 +19,13 @@ from hamsift.models.sparse import SparseRows
 from hamsift.operators.corpus import is_usable, require_message_columns
 from hamsift.operators.features import NO_FOLD, best_detector, fit_features
 from hamsift.operators.ordering import KeyRange
-from hamsift.operators.splits import VALIDATION, Ranges, random_draw, stratified_fold, stratified_subset
+from hamsift.operators.splits import (
+    VALIDATION,
+    Ranges,
+    random_draw,
+    stratified_fold,
+    stratified_subset,
+)
 from hamsift.operators.tokens import Tokenizer
 from hamsift.session import at_once
 from hamsift.settings import DEFAULTS, Settings
@@ -85,11 +91,10 @@ class TrainingSet:
 
     @cached_property
     def _tokenized(self) -> DataFrame:
-        def analyzed() -> DataFrame:
-            usable = is_usable().alias("usable")
-            return self.tokenizer.analyze(self.rows.select("message_id", "is_spam", "message", usable))
-
-        return (self._store / "tokens").read_or_write(analyzed) if self._store else stage(analyzed())
+        flagged = self.rows.select("message_id", "is_spam", "message", is_usable().alias("usable"))
+        if self._store:
+            return (self._store / "tokens").read_or_write(lambda: self.tokenizer.analyze(flagged))
+        return stage(self.tokenizer.analyze(flagged))
 
     @cached_property
     def _ranges(self) -> tuple[Ranges, Ranges]:
@@ -99,7 +104,8 @@ class TrainingSet:
         label = F.when(F.col("usable"), F.col("is_spam"))
         found = {row[0]: row[1:] for row in self._tokenized.groupBy(label).agg(*extents).collect()}
         if None in found:
-            raise ValueError(f"{found[None][0][0]} training rows lack a message or a label of 0 or 1")
+            unusable = KeyRange(*found[None][0]).rows
+            raise ValueError(f"{unusable} training rows lack a message or a label of 0 or 1")
         ids, draws = ({label: KeyRange(*own[at]) for label, own in found.items()} for at in (0, 1))
         return ids, draws
 

@@ -86,8 +86,8 @@ class Grove(Part):
 
     A split moves the rows of leaf ``parent`` whose ``feature`` is above ``bin`` into a new leaf;
     the others stay. ``received`` holds the two sums of the moved rows, ``parent_size`` the size of
-    the parent before the split, ``gain`` the decrease in weighted impurity, and ``level`` the number
-    of the pass that made the split.
+    the parent before the split, ``gain`` the decrease in weighted impurity, and ``level`` the
+    number of the pass that made the split.
     """
 
     tree: np.ndarray

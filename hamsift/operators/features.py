@@ -128,5 +128,5 @@ def describe(analyzed: DataFrame, features: DataFrame) -> DataFrame:
         parts = {"feature_name": names.take(rows.columns), "tfidf": tfidf, "normalized": normalized}
         return pa.ListArray.from_arrays(rows.starts, pa.record_batch(parts).to_struct_array())
 
-    described = analyzed.select("message_id", weighted.asNondeterministic()("features").alias("own"))
-    return described.select("message_id", F.inline("own"))
+    own = weighted.asNondeterministic()("features").alias("own")
+    return analyzed.select("message_id", own).select("message_id", F.inline("own"))

@@ -1,9 +1,9 @@
 """Finding embeddings that are close by cosine similarity.
 
 Equal embeddings are first folded into one point, so a campaign of copies is compared once. Each
-point is hashed once into a short sketch of random-hyperplane bits (Charikar 2002), and sketches meet
-in buckets by some of their bits. A crowded bucket is cut into tiles of bounded size. Embeddings are
-fetched only for the pairs whose whole sketches are close.
+point is hashed once into a short sketch of random-hyperplane bits (Charikar 2002), and sketches
+meet in buckets by some of their bits. A crowded bucket is cut into tiles of bounded size.
+Embeddings are fetched only for the pairs whose whole sketches are close.
 """
 
 from __future__ import annotations
@@ -46,12 +46,11 @@ def _bands(points: int, threshold: float, miss_rate: float, seed: int) -> tuple[
     """
     bits, flips = math.ceil(math.log2(points / _BUCKET_POINTS)), math.acos(threshold) / math.pi
     distances = range(_SKETCH_BITS + 1)
-    chances = np.array(
-        [math.comb(_SKETCH_BITS, d) * flips**d * (1 - flips) ** (_SKETCH_BITS - d) for d in distances]
-    )
+    ways = np.array([float(math.comb(_SKETCH_BITS, d)) for d in distances])
+    chances = ways * flips ** np.array(distances) * (1 - flips) ** np.array(distances[::-1])
     farthest = int(np.searchsorted(chances.cumsum(), 1 - miss_rate / 2))
     agreeing = [math.comb(_SKETCH_BITS - d, bits) for d in distances[: farthest + 1]]
-    apart = np.array([1 - ways / math.comb(_SKETCH_BITS, bits) for ways in agreeing])
+    apart = np.array([1 - masks / math.comb(_SKETCH_BITS, bits) for masks in agreeing])
     bands = next(n for n in count(1) if chances[: farthest + 1] @ apart**n <= miss_rate / 2)
     chosen = np.random.default_rng([seed, 1]).random((bands, _SKETCH_BITS)).argsort(axis=1) < bits
     return np.packbits(chosen, axis=1).view(np.uint64), farthest
@@ -60,7 +59,7 @@ def _bands(points: int, threshold: float, miss_rate: float, seed: int) -> tuple[
 def _in_tiles(
     hashed: DataFrame, check: Callable[[int, pa.Table, pa.Table], pa.Table], schema: T.StructType
 ) -> DataFrame:
-    """Apply ``check`` to the band and every two tiles of each ``bucket``, or one tile and itself."""
+    """Apply ``check`` to the band and every two tiles of each ``bucket``, equal ones too."""
 
     def check_tiles(key: tuple, members: pa.Table) -> pa.Table:
         band, _, first, second = (value.as_py() for value in key)
@@ -101,10 +100,11 @@ def _all_close_points(points: DataFrame, size: int, threshold: float) -> DataFra
 
 def _close_sketches(sketched: DataFrame, masks: np.ndarray, farthest: int) -> DataFrame:
     """The numbers of points that share a bucket and whose sketches are close, each pair once."""
+    words = masks.shape[1]
 
     def check(band: int, left: pa.Table, right: pa.Table) -> pa.Table:
         first, second = (
-            side["sketch"].combine_chunks().flatten().to_numpy().view("u8").reshape(-1, masks.shape[1])
+            side["sketch"].combine_chunks().flatten().to_numpy().view("u8").reshape(-1, words)
             for side in (left, right)
         )
         distances = np.zeros((len(first), len(second)), np.uint16)

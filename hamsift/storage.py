@@ -12,7 +12,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -216,6 +216,22 @@ def stage(rows: DataFrame) -> DataFrame:
     return scratch(rows.sparkSession).write_table(rows)
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function like ``stage`` whose tables last only until the block ends.
@@ -223,11 +239,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     They lie in a folder that is made for this block. Meanwhile Spark frees the shuffle files of
     each query as it ends, so a job of many steps needs the disk of its largest step, not of all.
     """
-    folder, before = scratch(spark), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    folder = scratch(spark)
     try:
-        yield lambda rows: (folder / uuid.uuid4().hex).write_table(rows)
+        with spark_settings(spark, {_SHUFFLE_CLEANUP: "true"}):
+            yield lambda rows: (folder / uuid.uuid4().hex).write_table(rows)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
         system, path = folder._resolve()
         system.delete(path, True)

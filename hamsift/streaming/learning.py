@@ -84,8 +84,8 @@ class RunningNaiveBayes:
         batch_output(self.output, batch_id).write(after)
 
     def writer(self) -> DataStreamWriter:
-        names = [name for (name,) in collect_bounded(self.initial.select("feature_name"), "features")]
-        changes = label_changes(self.updates, self.tokenizer, names)
+        features = collect_bounded(self.initial.select("feature_name"), "features")
+        changes = label_changes(self.updates, self.tokenizer, [name for (name,) in features])
         return checkpointed(changes, self.output).foreachBatch(self._apply)
 
     def read(self) -> DataFrame:

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hamsift.storage import Location, Output, read_tables
+from hamsift.storage import Location, Output, read_tables, spark_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # Rows may repeat however late, so state never expires and belongs on disk rather than on the heap.
@@ -118,7 +117,7 @@ class UpsertTable:
 
 @dataclass(frozen=True, kw_only=True)
 class CountTable(UpsertTable):
-    """Running ``counts`` by key, with columns ``derived`` from them, for a stream that only appends.
+    """Running ``counts`` by key, with columns ``derived`` from them, of an append-only stream.
 
     Spark cannot update an aggregate after a join of two streams, so each batch adds its own counts
     to those that the table had before it.
@@ -145,21 +144,6 @@ class CountTable(UpsertTable):
         return self._counted(super()._empty()).withColumns(self.derived)
 
 
-@contextmanager
-def _settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def start(
     spark: SparkSession, writers: Iterable[DataStreamWriter], state_partitions: int | None = None
 ) -> list[StreamingQuery]:
@@ -168,5 +152,5 @@ def start(
         wanted = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
         if state_partitions:
             wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _settings(spark, wanted):
+        with spark_settings(spark, wanted):
             return [writer.start() for writer in writers]

@@ -216,7 +216,8 @@ def test_ensembles_keep_their_trees_and_can_be_extended_again(spark, data_dir, w
             assert list(new.trees)[: old.tree_count] == list(old.trees)
         else:
             assert new.tree_count == old.tree_count + 103
-            assert all(np.array_equal(a.received, b.received) for a, b in zip(old.groves, new.groves))
+            for before, after in zip(old.groves, new.groves):
+                assert all(map(np.array_equal, vars(before).values(), vars(after).values()))
 
 
 def test_the_searches_cover_their_whole_ranges(trained):

@@ -16,8 +16,8 @@ def test_the_tuned_regression_selects_the_features(spark, data_dir, work):
         Classifier.load(work / "from_csv" / "models" / name)
         for name in ("logistic_regression", "linear_svm")
     )
-    tested = stored(data_dir, "holdout_messages")
-    assert rows.copies.sum() == sum(r["message"] is not None and r["is_spam"] in (0, 1) for r in tested)
+    with_text = [row for row in stored(data_dir, "holdout_messages") if row["message"] is not None]
+    assert rows.copies.sum() == sum(row["is_spam"] in (0, 1) for row in with_text)
     assert balanced_accuracy(rows) > 0.85
     assert rows.iloc[:, -4:].drop_duplicates().to_numpy().tolist() == [
         [

@@ -180,7 +180,8 @@ def test_only_the_depth_limit_stops_a_leaf_that_can_split(spark, monkeypatch, wi
     trials = [Trials(Fit(-1, *dense.shape), [{"trees": 2}])]
     (model,) = learn_forest(matrix_of(spark, dense, labels), trials, extreme=True)
     for tree in model.predictor.groves:
-        (leaves,), depths = tree.routes.leaves_of(Steps(model.steps)(sparse(dense))), leaf_depths(tree)
+        (leaves,) = tree.routes.leaves_of(Steps(model.steps)(sparse(dense)))
+        depths = leaf_depths(tree)
         for rows in (leaves == leaf for leaf in np.flatnonzero(depths < 30)):
             assert np.ptp(labels[rows]) == 0 or not np.ptp(dense[rows], axis=0).any()
         busiest = tree.level == np.bincount(tree.level).argmax()
@@ -238,7 +239,9 @@ def test_gradient_boosting_lowers_the_loss_and_stops_early(matrix):
     assert max(map(len, model.predictor.trees)) == 2**3
 
 
-def newton_tree(bins: np.ndarray, pull: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
+def newton_tree(
+    bins: np.ndarray, pull: np.ndarray, curvature: np.ndarray, depth: int
+) -> np.ndarray:
     """Each row's value in the tree that trying every split gives."""
 
     def fit(part: np.ndarray) -> float:

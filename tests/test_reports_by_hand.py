@@ -14,7 +14,7 @@ HOLDOUT = [(at, None if at == 6 else "w " * at, "sms", int(at < 4)) for at in ra
 
 
 def logged(tmp_path, **verdicts: str) -> str:
-    """Tables in which each model has a verdict, or a dot for none, on each message. All come twice."""
+    """Tables in which each model has a verdict, or a dot for none, twice on each message."""
     outputs = [
         (at, name, int(verdict), None, None, None, at_hour(0))
         for name, own in verdicts.items()
@@ -126,7 +126,8 @@ def test_size_histogram(spark, tmp_path):
 @pytest.mark.parametrize("label_of_the_rest", [0, 1])
 def test_detector_selection_with_a_tie_or_one_class(spark, tmp_path, label_of_the_rest):
     rest = [(at, f"text {at}", "sms", label_of_the_rest) for at in range(3)]
-    folder = write_tables(tmp_path, messages=[*rest, (8, "123 456", "sms", 1), (9, "123 456", "sms", 1)])
+    repeated = [(at, "123 456", "sms", 1) for at in (8, 9)]
+    folder = write_tables(tmp_path, messages=rest + repeated)
     idf = log(5 / 2) + 1
     # Of the sum 2 * idf, ham should have three quarters and has none.
     numbers = 1, idf, 0, 2 * idf, nan if label_of_the_rest else 6 * idf

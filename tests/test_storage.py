@@ -9,7 +9,7 @@ import pytest
 
 from hamsift import Settings, sizing
 from hamsift.__main__ import main
-from hamsift.storage import scratch
+from hamsift.storage import scratch, temporary_tables
 from tests.helpers import tuples
 
 
@@ -74,3 +74,16 @@ def test_the_command_line_runs_a_job_with_a_configuration_file(spark, odd_dir, t
     assert tuples(spark.read.parquet(output).select("fold").distinct()) == [(0,), (1,)]
     with pytest.raises(SystemExit):
         main(["class_weights", odd_dir, "--config", str(config)])
+
+
+def test_temporary_tables_go_with_their_own_block_only(spark):
+    def files_of(rows):
+        return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+
+    with temporary_tables(spark) as outer:
+        lasting = files_of(outer(spark.range(3)))
+        with pytest.raises(OSError), temporary_tables(spark) as inner:
+            brief = files_of(inner(spark.range(3)))
+            raise OSError("stopped")
+        assert all(map(Path.exists, lasting)) and brief and not any(map(Path.exists, brief))
+    assert not any(map(Path.exists, lasting))

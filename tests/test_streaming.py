@@ -76,8 +76,8 @@ def test_the_labels_are_read_once_however_many_batches_come(spark, odd_dir, inbo
 def test_small_changes_do_not_rewrite_a_large_table(spark, work):
     rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS value")
     table = UpsertTable(rows, work, ["id"], batches_per_snapshot=1)
-    batches = rows, rows.limit(1), rows.limit(2), rows.where("id > 0").selectExpr("id", "~value value")
-    snapshots = []
+    nearly_all = rows.where("id > 0").selectExpr("id", "~value AS value")
+    batches, snapshots = (rows, rows.limit(1), rows.limit(2), nearly_all), []
     for number, changed in enumerate(batches):
         table._upsert(changed, number)
         snapshots.append(last_batch(work / "snapshots"))
