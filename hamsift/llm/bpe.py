@@ -18,7 +18,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hamsift.llm.batches import code_points, id_and_text, map_pieces, offsets_of, ranges
 from hamsift.llm.word_breaks import word_starts

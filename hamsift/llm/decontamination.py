@@ -91,7 +91,8 @@ class PassageIndex:
             row[: len(codes)] = codes
 
         self.bits = (8 * self.codes.size - 1).bit_length()
-        places = ranges(np.arange(len(passages)) * self.codes.shape[1], self.lengths - self.gram + 1)
+        starts = np.arange(len(passages)) * self.codes.shape[1]
+        places = ranges(starts, self.lengths - self.gram + 1)
         slots = gram_slots(self.codes.ravel(), self.gram, self.bits)[places]
         self.places = places[np.argsort(slots)].astype(np.int32)
         self.offsets = np.zeros(2**self.bits + 1, np.int32)
@@ -188,11 +189,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         index = spark.sparkContext.broadcast(PassageIndex(block, rule))
         found.append(stage(map_pieces(texts, partial(_scan, index), _LEAKS)))
         index.destroy()
-    return (
-        reduce(DataFrame.union, found)
-        .groupBy("doc_id", "item_id")
-        .agg(F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end"))
-    )
+    merged = F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end")
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(*merged)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -5,9 +5,9 @@
 The text is judged by character trigrams. How far a declared language can be trusted, and which
 languages an address suggests, is learned from the pages themselves: each page votes with what its
 text says, and the votes are summed by grouped aggregation. A host's votes are smoothed towards its
-domain's, those towards its suffix's, and those towards the whole crawl's. Of these three, each counts
-only the votes from outside the level below it, so no vote counts twice and none for its own page. A
-long text speaks for itself, and a short one leans on its neighbours.
+domain's, those towards its suffix's, and those towards the whole crawl's. Of these three, each
+counts only the votes from outside the level below it, so no vote counts twice and none for its own
+page. A long text speaks for itself, and a short one leans on its neighbours.
 """
 
 from __future__ import annotations

@@ -157,7 +157,8 @@ def _spelled_like(mention: Column, entity: Column, surrogate: Column) -> Column:
 
     def digit(character: Column, at: Column) -> Column:
         to_come = F.length(digits_of(F.substring(mention, at + 1, F.length(mention))))
-        return F.when(character.rlike(r"\d"), F.substring(surrogate, -to_come, 1)).otherwise(character)
+        new = F.substring(surrogate, -to_come, 1)
+        return F.when(character.rlike(r"\d"), new).otherwise(character)
 
     def letter(character: Column, at: Column) -> Column:
         capital = F.substring(mention, at + 1, 1).rlike(r"\p{Lu}") | ~mention.rlike(r"\p{Ll}")
@@ -201,7 +202,7 @@ def replace_personal_data(
         assigned = _assigned(counts.where(kind != ""), key.encode(), given_names, keep)
         spelled = _spelled_like(mention, F.col("entity"), F.col("surrogate")).alias("surrogate")
         edits = stage(
-            salted_join(mentions, assigned, ["kind", "entity"], "left", spread_by="row", sizes=counts)
+            salted_join(mentions, assigned, ["kind", "entity"], "left", sizes=counts)
             .select("row", F.struct("position", kind, spelled).alias("edit"))
             .groupBy("row")
             .agg(F.sort_array(F.collect_set("edit")).alias("edits"))

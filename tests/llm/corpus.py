@@ -34,7 +34,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def words(draw: random.Random, count: int) -> list[str]:
-    return ["".join(draw.choices("abcdefghiklmnoprstu", k=draw.randint(2, 8))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstu"
+    return ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(count)]
 
 
 def prose(draw: random.Random, count: int) -> str:

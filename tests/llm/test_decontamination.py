@@ -36,7 +36,9 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, rule):
     draw = random.Random(rule.gram)
     items = [prose(draw, size) for size in (3, 7, 12, 18)] + ["ab " * 25]
     texts = [
-        prose(draw, draw.randrange(3)) + corrupted(draw, item, edits) + prose(draw, draw.randrange(3))
+        prose(draw, draw.randrange(3))
+        + corrupted(draw, item, edits)
+        + prose(draw, draw.randrange(3))
         for item in items
         for edits in range(min(13, len(item) // 2))
     ]

@@ -49,7 +49,7 @@ def test_numbers_and_addresses_keep_their_format_and_nothing_else(rewritten, mad
         assert shape(rows[doc_id].text) == shape(TEXTS[doc_id])
         assert not any(surrogate in TEXTS[doc_id] for surrogate in made[doc_id])
     kinds = [one.kind for doc_id in (20, 21, 22) for one in rows[doc_id].replacements]
-    assert kinds == [*["phone"] * 3, "email", "email", "ip_address", "card", "card", "social_security"]
+    assert kinds == "phone phone phone email email ip_address card card social_security".split()
     assert made[20][2].startswith("+49 ") and made[21][0].endswith(".org")
     assert max(map(int, made[21][2].split("."))) < 256
     digits = [int(digit) for digit in reversed(made[22][1])]
