@@ -65,8 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet table that the one before it wrote.
 
-    Give the same ``work_dir`` again to resume after the last finished stage. Without one, the tables
-    go to a new folder under ``spark.checkpoint.dir``.
+    Give the same ``work_dir`` again to resume after the last finished stage. Without one, the
+    tables go to a new folder under ``spark.checkpoint.dir``.
     """
     work, docs = workspace(spark, work_dir), read_texts(spark, sf_dir)
     for name, apply in STAGES:
