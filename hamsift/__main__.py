@@ -5,15 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from hamsift.plans import all_jobs
 from hamsift.session import start_session
 from hamsift.settings import Settings
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs()
     listing = "\n".join(f"  {name}: {jobs[name].__doc__.splitlines()[0]}" for name in sorted(jobs))
     parser = argparse.ArgumentParser(
         "hamsift", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
@@ -79,14 +79,14 @@ class TrainingSet:
         rules = repr((tokenizer.splitter, tokenizer.detectors)).encode()
         self._store = store and store / hashlib.sha256(rules).hexdigest()[:12]
 
-    def _remembered(self, name: str, compute: Callable[[], Any]) -> Any:
-        """A model-sized JSON value from the store, computed and put there if need be."""
-        output = self._store and self._store / f"{name}_folds_{self.folds}"
-        if output and output.finished:
-            return output.read_json()
-        value = compute()
-        if output:
-            output.write_json(value)
+    def _recalled(self, name: str) -> Any:
+        """A model-sized JSON value from the store; None if it is not there."""
+        is_stored = self._store and (self._store / name).finished
+        return (self._store / name).read_json() if is_stored else None
+
+    def _remember(self, name: str, value: Any) -> Any:
+        if self._store:
+            (self._store / name).write_json(value)
         return value
 
     @cached_property
@@ -147,7 +147,9 @@ class TrainingSet:
 
     @cached_property
     def _feature_rows(self) -> list[tuple]:
-        return list(map(tuple, self._remembered("features", self._fitted_features)))
+        name = f"features_for_{self.folds}_folds"
+        rows = self._recalled(name) or self._remember(name, self._fitted_features())
+        return list(map(tuple, rows))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -202,15 +204,21 @@ class TrainingSet:
 
     def selectors(self, alpha: float = SELECTION_ALPHA) -> list[Linear]:
         """For each fit, the unweighted logistic regression by which its features are selected."""
-        problems = [Problem(fit, [alpha]) for fit in self.fits]
-        with cached(self.matrix.rows):
-            solved = fit_linear(self.matrix, problems, LOG, _SELECTION_TOLERANCE, balanced=False)
-        return [solution.model.predictor for solution in solved]
 
-    def selections(self, alpha: float = SELECTION_ALPHA) -> list[np.ndarray]:
-        """For each fit, the columns that its selector keeps."""
+        def name_of(fit: Fit) -> str:
+            rows = "all" if fit.left_out == NO_FOLD else f"without_{fit.left_out}_of_{self.folds}"
+            return f"selector_{alpha}_{rows}"
 
-        def selected() -> list[list[int]]:
-            return [strong_columns(selector).tolist() for selector in self.selectors(alpha)]
+        weights = {fit: self._recalled(name_of(fit)) for fit in self.fits}
+        if problems := [Problem(fit, [alpha]) for fit in self.fits if not weights[fit]]:
+            with cached(self.matrix.rows):
+                found = fit_linear(self.matrix, problems, LOG, _SELECTION_TOLERANCE, balanced=False)
+            for problem, (model, _) in zip(problems, found):
+                own = np.append(model.predictor.coefficients, model.predictor.intercepts)
+                weights[problem.fit] = self._remember(name_of(problem.fit), own.tolist())
+        arrays = map(np.array, weights.values())
+        return [Linear(own[:-1, None], own[-1:], "probability") for own in arrays]
 
-        return list(map(np.array, self._remembered(f"selection_alpha_{alpha}", selected)))
+    def selections(self, alpha: float = SELECTION_ALPHA) -> list[np.ndarray]:
+        """For each fit, the columns that its selector keeps."""
+        return list(map(strong_columns, self.selectors(alpha)))

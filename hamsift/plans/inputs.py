@@ -14,8 +14,15 @@ from hamsift.sources.tables import read_spread, read_table, spread, table_locati
 from hamsift.storage import workspace
 
 
-def read_tokenizer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Tokenizer:
-    word_lists = read_table(spark, data_dir, "word_lists")
+def read_tokenizer(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, work_dir: str | None = None
+) -> Tokenizer:
+    """The tokenizer of the word lists, taken from the work folder if they were prepared there."""
+    prepared = work_dir and workspace(spark, work_dir) / "word_lists"
+    if prepared and prepared.finished:
+        word_lists = prepared.read()
+    else:
+        word_lists = read_table(spark, data_dir, "word_lists")
     return Tokenizer.from_word_lists(word_lists, splitter=Splitter.of(settings))
 
 
@@ -42,7 +49,7 @@ def read_training_set(
 ) -> TrainingSet:
     """The training rows. Jobs with one work folder share their tokens, features and selection."""
     rows = read_training_texts(spark, data_dir)
-    tokenizer = read_tokenizer(spark, data_dir, settings)
+    tokenizer = read_tokenizer(spark, data_dir, settings, work_dir)
     store = workspace(spark, work_dir) / "training_set" if work_dir else None
     return TrainingSet(rows, tokenizer, settings, cross_validated, store)
 

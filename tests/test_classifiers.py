@@ -230,7 +230,7 @@ def test_a_later_job_reuses_tokens_features_and_selection(
 ):
     monkeypatch.delattr(Tokenizer, "analyze")
     monkeypatch.delattr(training_set, "fit_features")
-    monkeypatch.delattr(TrainingSet, "selectors")
+    monkeypatch.delattr(training_set, "fit_linear")
     later = open_trainer(spark, data_dir, work_dir)
     assert later.data.matrix.size == trainer.data.matrix.size
     assert later.data.feature_names == trainer.data.feature_names
