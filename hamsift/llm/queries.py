@@ -23,6 +23,19 @@ from hamsift.llm.suffix_dedup import remove_repeats
 from hamsift.llm.surrogates import replace_personal_data
 from hamsift.llm.tables import read, read_texts
 
+__all__ = [
+    "benchmark_decontamination",
+    "bpe_round_trip",
+    "exact_dedup",
+    "jaccard_join",
+    "language_id",
+    "line_dedup",
+    "pii_surrogates",
+    "quality_classifier",
+    "secret_scan",
+    "suffix_dedup",
+]
+
 log = logging.getLogger(__name__)
 
 KEY_SETTING = "spark.hamsift.surrogates.secret"
