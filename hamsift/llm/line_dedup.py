@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.batches import id_and_text
+from hamsift.llm.tables import beside_texts
 from hamsift.operators.joins import row_count, salted_join
 from hamsift.storage import stage, temporary_tables
 
@@ -59,7 +60,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int =
             .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
         )
 
-    parts = texts.join(losses, "doc_id", "left").select(
+    parts = beside_texts(texts, losses, "left").select(
         "doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("dropped", F.array()).alias("dropped"),
