@@ -39,7 +39,7 @@ class Phrasing:
 
     @property
     def width(self) -> int:
-        return max(self.length // 4, 1)
+        return max(self.length // 3, 1)
 
     @property
     def gram(self) -> int:
@@ -83,23 +83,24 @@ class Phrasing:
         level = np.frexp(runs.phrases)[1] - 1
         return runs, level, cuts[last - 2**level]
 
-    def _flanks(self, text: bytes, start: int, windows: int, lead: int, core: int) -> bytes:
-        end = start + windows - 1 + self.length
-        return text[start : start + lead] + text[start + lead + core : end]
+    def _flanks(self, text: bytes, runs: Runs) -> tuple[list[bytes], list[int]]:
+        """What each run's windows cover besides the core, and a number for where the core lies."""
+        core_start, end = runs.start + runs.lead, runs.start + runs.windows - 1 + self.length
+        borders = (at.tolist() for at in (runs.start, core_start, core_start + runs.core, end))
+        shapes = np.int64(runs.phrases) << 32 | runs.lead
+        return [text[a:b] + text[c:d] for a, b, c, d in zip(*borders)], shapes.tolist()
 
     def flank_hashes(self, text: bytes, runs: Runs) -> np.ndarray:
-        """For each run a hash of all that its windows cover besides the core, and of its shape."""
+        """For each run, a hash of its flanks and its shape."""
+        hashes = map(xxh3_64_intdigest, *self._flanks(text, runs))
+        return np.fromiter(hashes, np.uint64).view(np.int64)
+
+    def window_hashes(self, text: bytes, runs: Runs) -> np.ndarray:
+        """The same hash for each single window of the runs."""
+        sizes = (self.length - runs.core).tolist()
         hashes = [
-            xxh3_64_intdigest(self._flanks(text, start, windows, lead, core), phrases << 32 | lead)
-            for start, windows, lead, core, phrases in zip(*(values.tolist() for values in runs))
+            xxh3_64_intdigest(flanks[at : at + size], shape - at)
+            for flanks, shape, size in zip(*self._flanks(text, runs), sizes)
+            for at in range(len(flanks) - size + 1)
         ]
-        return np.array(hashes, np.uint64).view(np.int64)
-
-    def window_hashes(
-        self, text: bytes, start: int, windows: int, lead: int, core: int, phrases: int
-    ) -> np.ndarray:
-        """The same hash for each single window of one run."""
-        flanks, size = self._flanks(text, start, windows, lead, core), self.length - core
-        shape = phrases << 32 | lead
-        hashes = [xxh3_64_intdigest(flanks[at : at + size], shape - at) for at in range(windows)]
-        return np.array(hashes, np.uint64).view(np.int64)
+        return np.fromiter(hashes, np.uint64).view(np.int64)

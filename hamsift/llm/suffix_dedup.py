@@ -27,15 +27,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.llm.batches import hashes_of, id_and_bytes, map_pieces, map_rows, offsets_of
+from hamsift.llm.batches import hashes_of, id_and_bytes, map_pieces, map_rows, offsets_of, ranges
 from hamsift.llm.phrases import Phrasing, Runs
+from hamsift.llm.tables import beside_texts
 from hamsift.operators.joins import row_count, salted_join
 from hamsift.storage import stage, temporary_tables
 
 Keep = Callable[[DataFrame], DataFrame]
 
 _PAIRS = "doc_id long, head long, tail long, length int, starts array<int>"
-_RUN = "start int, windows int, lead int, core int, phrases int, head long, tail long, flanks long"
+_RUN_KEY = ("head", "tail", "flanks", "windows", "lead", "core", "phrases")
+_RUNS = (
+    "array<struct<head long, tail long, flanks long, windows int, lead int, core int, phrases int, "
+    "start int, copies int>>"
+)
 _SPANS = "array<struct<start int, end int>>"
 
 
@@ -133,42 +138,55 @@ def _tied_prefixes(texts: DataFrame, phrasing: Phrasing, keep: Keep) -> DataFram
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Join ascending spans where they touch or overlap."""
-    if not len(starts):
-        return []
-    apart = starts[1:] > ends[:-1]
-    return list(zip(starts[np.r_[True, apart]].tolist(), ends[np.r_[apart, True]].tolist()))
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    return list(zip(starts[apart[:-1]].tolist(), ends[apart[1:]].tolist()))
 
 
 def _tied_runs(phrasing: Phrasing, piece: pa.RecordBatch) -> list:
-    """Each document's runs of windows whose core is tied in both halves."""
+    """Each document's distinct runs whose core is tied in both halves, and all their windows."""
     ranks, parts, suspected = _Ranks.of(piece["tied"]), [], []
     for row, text in enumerate(piece["text"].to_pylist()):
         runs, level, tail_start = phrasing.runs(text)
-        head, tail = ranks.at(row, level, runs.start + runs.lead), ranks.at(row, level, tail_start)
-        tied = (head >= 0) & (tail >= 0)
+        head, tail = ranks.at(row, level, np.array([runs.start + runs.lead, tail_start]))
+        tied = np.flatnonzero(np.minimum(head, tail) >= 0)
         runs = Runs(*(values[tied] for values in runs))
-        parts.append((*runs, head[tied], tail[tied], phrasing.flank_hashes(text, runs)))
+        names = head[tied], tail[tied], phrasing.flank_hashes(text, runs)
+        parts.append((np.full(len(tied), row), *names, *runs[1:], runs.start))
         suspected.append(_merged(runs.start, runs.start + runs.windows))
-    fields = pa.StructArray.from_arrays(
-        list(map(np.concatenate, zip(*parts))), [*Runs._fields, "head", "tail", "flanks"]
+    distinct = (
+        pa.table(list(map(np.concatenate, zip(*parts))), names=["row", *_RUN_KEY, "start"])
+        .group_by(["row", *_RUN_KEY], use_threads=False)
+        .aggregate([("start", "min"), ("start", "count")])
+        .rename_columns({"start_min": "start", "start_count": "copies"})
+        .sort_by("row")
     )
-    lists = pa.ListArray.from_arrays(offsets_of([len(part[0]) for part in parts]), fields)
-    return [piece["doc_id"], piece["text"], lists, suspected]
+    offsets = np.searchsorted(distinct["row"].to_numpy(), np.arange(len(piece) + 1))
+    fields = [*_RUN_KEY, "start", "copies"]
+    entries = pa.StructArray.from_arrays([distinct[name].to_numpy() for name in fields], fields)
+    return [piece["doc_id"], piece["text"], pa.ListArray.from_arrays(offsets, entries), suspected]
 
 
-def _window_flanks(phrasing: Phrasing, doc_id: int, text: bytes, edges: list) -> Iterator[tuple]:
-    for edge in edges:
-        hashes = phrasing.window_hashes(text, *(edge[name] for name in Runs._fields))
-        yield doc_id, edge["start"], edge["core_id"], edge["copies"], hashes
+def _windows(phrasing: Phrasing, piece: pa.RecordBatch) -> list:
+    """Every single window of the documents' ``edges``."""
+    *runs, core_id, copies = (field.to_numpy() for field in piece["edges"].flatten().flatten())
+    runs, counts = Runs(*runs), piece["edges"].value_lengths().to_numpy()
+    hashes = [
+        phrasing.window_hashes(text, Runs(*(values[first:last] for values in runs)))
+        for text, (first, last) in zip(piece["text"].to_pylist(), pairwise(offsets_of(counts)))
+    ]
+    of_run = piece["doc_id"].to_numpy().repeat(counts), core_id, copies
+    shared = [values.repeat(runs.windows) for values in of_run]
+    return [*shared, ranges(runs.start, runs.windows), np.concatenate(hashes)]
 
 
 def _lone_windows(suspects: DataFrame, phrasing: Phrasing, keep: Keep) -> DataFrame:
     """By document, the starts of windows that have a tied core and yet occur only once."""
     distinct_runs = keep(
         suspects.select("doc_id", F.inline("runs"))
-        .groupBy("head", "tail", "flanks", "windows", "lead", "core", "phrases")
+        .groupBy(*_RUN_KEY)
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("copies").alias("copies"),
             F.min("doc_id").alias("doc_id"),
             F.min_by("start", "doc_id").alias("start"),
         )
@@ -184,20 +202,16 @@ def _lone_windows(suspects: DataFrame, phrasing: Phrasing, keep: Keep) -> DataFr
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct(*Runs._fields, "core_id", "copies")).alias("edges"))
     )
-    windows = map_rows(
+    windows = map_pieces(
         suspects.select("doc_id", "text").join(edges, "doc_id"),
-        partial(_window_flanks, phrasing),
-        "doc_id long, start int, core_id long, copies long, hashes array<long>",
+        partial(_windows, phrasing),
+        "doc_id long, core_id long, copies long, start int, flanks long",
     )
-    # A window that occurs once carries its place through the aggregation, so no join back is needed.
+    # A window that occurs once carries its place through the aggregation, so it needs no join back.
+    place = F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
     return (
-        windows.select("*", F.posexplode("hashes").alias("offset", "flanks"))
-        .groupBy("core_id", "flanks")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.min("doc_id").alias("doc_id"),
-            F.min(F.col("start") + F.col("offset")).alias("start"),
-        )
+        windows.groupBy("core_id", "flanks")
+        .agg(F.sum("copies").alias("copies"), *place)
         .where("copies = 1")
         .repartition("doc_id")
         .groupBy("doc_id")
@@ -208,9 +222,11 @@ def _lone_windows(suspects: DataFrame, phrasing: Phrasing, keep: Keep) -> DataFr
 def _cut(length: int, doc_id: int, text: bytes, suspected: list, lone: list) -> Iterator[tuple]:
     spans = []
     if suspected:
-        starts = np.concatenate([np.arange(span["start"], span["end"]) for span in suspected])
-        starts = starts[~np.isin(starts, np.array(lone or [], np.int64))]
-        spans = _merged(starts, starts + length)
+        # Each lone window ends one stretch of repeated windows and starts the next.
+        lone = np.array(lone or [], np.int64)
+        starts = np.sort(np.append(lone + 1, [span["start"] for span in suspected]))
+        ends = np.sort(np.append(lone, [span["end"] for span in suspected]))
+        spans = _merged(starts[starts < ends], ends[starts < ends] - 1 + length)
     borders = [0, *(border for span in spans for border in span), len(text)]
     yield doc_id, len(text), spans, b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
 
@@ -221,21 +237,22 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     A byte goes if a string of ``min_length`` UTF-8 bytes covers it that also starts anywhere else,
     in any document or in its own, overlapping or not. No occurrence is spared. Spans are maximal
     and end exclusively; they may split a character, which is why ``kept`` is binary. Null counts as
-    empty. Repeated rows are occurrences like any other, so they remove each other. A row without an
-    id is not compared and keeps its text.
+    empty. Repeated rows count as one document and get equal results. A row without an id is not
+    compared and keeps its text.
     """
     phrasing, spark, texts = Phrasing(min_length), docs.sparkSession, id_and_bytes(docs)
     compared = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
     with temporary_tables(spark) as keep:
         with temporary_tables(spark) as while_ranking:
-            ranked = compared.join(_tied_prefixes(compared, phrasing, while_ranking), "doc_id")
-            schema = f"doc_id long, text binary, runs array<struct<{_RUN}>>, suspected {_SPANS}"
+            tied = _tied_prefixes(compared, phrasing, while_ranking)
+            ranked = compared.join(tied, "doc_id").dropDuplicates(["doc_id"])
+            schema = f"doc_id long, text binary, runs {_RUNS}, suspected {_SPANS}"
             runs = map_pieces(ranked, partial(_tied_runs, phrasing), schema)
             suspects = keep(runs.where(F.size("runs") > 0))
-        suspected = suspects.select("doc_id", "suspected").dropDuplicates(["doc_id"])
+        suspected = suspects.select("doc_id", "suspected")
         verdicts = stage(suspected.join(_lone_windows(suspects, phrasing, keep), "doc_id", "left"))
     return map_rows(
-        texts.join(verdicts, "doc_id", "left"),
+        beside_texts(texts, verdicts, "left"),
         partial(_cut, min_length),
         f"doc_id long, n_bytes long, spans {_SPANS}, kept binary",
     )
