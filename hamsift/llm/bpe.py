@@ -171,7 +171,8 @@ def encode_documents(docs: DataFrame, coder: BytePairCoder, round_trip: bool = F
     """For every row, repeats and null ids included: ``doc_id`` and ``token_ids``.
 
     A null or empty text has no tokens. ``round_trip`` adds ``decoded``, the text that the ids stand
-    for, in the same pass.
+    for, in the same pass. Of overlapping pairs that tie in rank, the leftmost merges. Long texts
+    count in full, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(coder)
 

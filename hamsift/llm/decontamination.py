@@ -179,7 +179,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``benchmark`` has ``item_id`` and ``text``. ``edits`` is that of the closest passage. The span
     covers all matching passages, in code points of the original text and to within the budget. Null
     and empty texts match nothing on either side. Repeated rows give one result, and a null id is
-    reported like any other.
+    reported like any other. Long texts count in full, other columns are ignored, and no rows give
+    no rows.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator()

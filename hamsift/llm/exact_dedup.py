@@ -49,7 +49,8 @@ def copy_groups(
     Texts are equal if they differ only in ASCII white space; null, empty and blank texts form one
     group. The longest original text of a group stays, and of those the smallest id. A repeated row
     adds to the group's size and shares the verdict of its twin. A row without an id is a group of
-    its own and stays.
+    its own and stays. Long texts count in full, other columns are ignored, and no rows give no
+    rows.
     """
     content = F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")
     claim = F.struct((-F.length("text")).alias("brevity"), "doc_id")

@@ -188,7 +188,8 @@ def identify_languages(pages: DataFrame, model: TrigramModel, strength: float =
 
     Evidence that is null, empty or unknown to the model counts for nothing; a page with none at all
     gets the crawl's most common language. Ties go to the first language in the alphabet. Repeated
-    rows and rows without an id vote and are answered like any other.
+    rows and rows without an id vote and are answered like any other. Long texts count in full,
+    other columns are ignored, and no rows give no rows.
     """
     languages = model.languages
     evidence = stage(_page_evidence(pages, model))

@@ -42,7 +42,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int =
     line of at least ``min_length`` characters that ``min_documents`` documents hold stays only in
     the one with the largest id, as often as it occurs there. A null or empty text is one empty
     line. Repeated rows count as one document and get equal results. A row without an id is not
-    counted and keeps its lines.
+    counted and keeps its lines. Long texts count in full, other columns are ignored, and no rows
+    give no rows.
     """
     texts = id_and_text(docs)
     with temporary_tables(docs.sparkSession) as keep:

@@ -169,7 +169,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` for every row. Only the text counts, so equal texts tie."""
+    """``doc_id`` and ``score`` for every row. Only the text counts, so equal texts tie.
+
+    A null text scores as the empty one does. Repeated rows and rows without an id are scored like
+    any other. Long texts count in full, other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", model.score(docs.sparkSession).alias("score"))
 
 

@@ -118,7 +118,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     Spans count code points from 0, end exclusively, and cover a whole match, so an assignment's
     includes its keyword. Those of different kinds may overlap. They are sorted by start, and ties
     in the order of ``KINDS``. A null or empty text has none. Repeated rows and rows without an id
-    are scanned like any other.
+    are scanned like any other. Long texts count in full, other columns are ignored, and no rows
+    give no rows.
     """
     scanned = stage(map_rows(id_and_text(docs), _scanned, _SCANNED))
     marks = pass_marks(scanned.select(F.inline("tested")), false_discovery_rate)

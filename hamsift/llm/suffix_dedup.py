@@ -238,7 +238,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     in any document or in its own, overlapping or not. No occurrence is spared. Spans are maximal
     and end exclusively; they may split a character, which is why ``kept`` is binary. Null counts as
     empty. Repeated rows count as one document and get equal results. A row without an id is not
-    compared and keeps its text.
+    compared and keeps its text. Long texts count in full, other columns are ignored, and no rows
+    give no rows.
     """
     phrasing, spark, texts = Phrasing(min_length), docs.sparkSession, id_and_bytes(docs)
     compared = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))

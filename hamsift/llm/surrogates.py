@@ -184,7 +184,8 @@ def replace_personal_data(
     has no free value left, the surrogate is longer, and an IP address becomes IPv6.
 
     A null text stays null, and an empty one empty. Repeated rows and rows without an id are
-    rewritten like any other.
+    rewritten like any other. Long texts count in full, other columns are ignored, and no rows give
+    no rows.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
