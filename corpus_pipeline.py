@@ -3,9 +3,9 @@
 Run it with ``python corpus_pipeline.py DATA_DIR WORK_DIR``, or with ``spark-submit``.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
-the last return the rows they keep, unchanged and with whatever columns they came with. A null text
-counts as empty, a repeated row stays once, and an empty table gives an empty one. A row without an
-id can be dropped only for its quality, since the other verdicts go by id.
+the last return the rows they keep, unchanged and with whatever columns they came with. Long texts
+count in full, and an empty table gives an empty one. A row without an id can be dropped only for
+its quality or as a repeat, since the other verdicts go by id.
 """
 
 from __future__ import annotations
@@ -28,27 +28,45 @@ from hamsift.storage import workspace
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier trained on ``labels`` accepts."""
+    """Keep the documents that a classifier trained on ``labels`` accepts.
+
+    A score right at the threshold is accepted. Null and empty texts are scored as having no words,
+    and repeated rows stay or go together.
+    """
     return without_junk(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, and of those the first."""
+    """Of texts that differ only in white space, keep the longest, and of those the first.
+
+    Null, empty and blank texts are copies of each other, and a repeated row stays once.
+    """
     return without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by 5-word shingles at a similarity of 0.8."""
+    """Keep the first document of each group linked by 5-word shingles at a similarity of 0.8.
+
+    A similarity of exactly 0.8 links. Null and empty texts are linked with nothing, and repeated
+    rows stay or go together.
+    """
     return without_near_copies(docs, words=5, threshold=0.8)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of ``benchmark``."""
+    """Keep the documents that hold no passage of ``benchmark``.
+
+    A passage that uses up its whole edit budget still counts. Null and empty texts stay, and
+    repeated rows stay or go together.
+    """
     return without_leaks(docs, read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document."""
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document.
+
+    Null and empty texts have no tokens, and repeated rows are encoded alike.
+    """
     encoded = encode_documents(docs, BytePairCoder.from_file())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
