@@ -84,7 +84,8 @@ class Trainer:
     def untuned(self, names: Sequence[str], **required: float) -> list[Classifier]:
         """Saved classifiers where they exist, else unsaved ones at their default settings.
 
-        A saved one is passed over unless its setting has the ``required`` values.
+        A saved one is passed over unless its setting has the ``required`` values. Naive Bayes has
+        nothing to tune, so it is saved.
         """
 
         def is_saved(name: str) -> bool:
