@@ -63,12 +63,16 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document.
+    """Each document's token ids, with their number and the digest of the text they decode to.
 
     Null and empty texts have no tokens, and repeated rows are encoded alike.
     """
-    encoded = encode_documents(docs, BytePairCoder.from_file())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encode_documents(docs, BytePairCoder.from_file(), round_trip=True).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
