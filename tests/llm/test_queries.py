@@ -138,6 +138,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, corp
     assert clean == [row for row in dissimilar if row[0] not in leaked]
     assert len(docs) > len(good) > len(distinct) > len(dissimilar) > len(clean)
     decoded = BytePairCoder.from_file().decode(tokens["token_ids"].combine_chunks())
+    assert tokens["decoded_sha256"].to_pylist() == list(map(sha256, decoded))
     found = sorted(row for row in zip(tokens["doc_id"].to_pylist(), decoded) if row[0] is not None)
     assert found == [(at, text or "") for at, text in clean]
 
