@@ -5,24 +5,28 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from functools import cache
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from hamsift.session import settle_worker, ship_package
+from hamsift.storage import spark_settings
 
 Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 
 PIECE_BYTES = 2 << 20
 SPACE = ord(" ")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty and U+FFFD for bytes that are no UTF-8."""
@@ -38,6 +42,14 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark sends texts to Python in small batches.
+
+    Several copies of a batch lie outside the heap, which counts where shuffles fill the heap too.
+    """
+    return spark_settings(spark, {_BATCH_SETTING: str(2 * PIECE_BYTES)})
+
+
 def pieces(batches: Iterable[Batch]) -> Iterator[Batch]:
     """The same rows in slices of at most ``PIECE_BYTES``; a larger row is a slice of its own."""
     settle_worker()

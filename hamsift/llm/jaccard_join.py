@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from hamsift.llm.batches import id_and_bytes, map_pieces, map_rows
+from hamsift.llm.batches import id_and_bytes, map_pieces, map_rows, small_batches
 from hamsift.llm.components import connected_components
 from hamsift.llm.shingles import Band, Shingling, allocate
 from hamsift.llm.tables import without_ids
@@ -250,9 +250,9 @@ def similarity_classes(
     """
     shingling, texts = Shingling(words, threshold), id_and_bytes(docs)
     schema = f"doc_id long, n_shingles long, digest binary, bands array<{_BAND}>"
-    profiles = stage(map_rows(texts, partial(_profile, shingling), schema))
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    with temporary_tables(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), temporary_tables(docs.sparkSession) as keep:
+        profiles = stage(map_rows(texts, partial(_profile, shingling), schema))
         sets = keep(
             profiles.where(comparable)
             .groupBy("digest", "bands")
