@@ -2,13 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hamsift.llm.batches import map_pieces
 from hamsift.operators.joins import row_count, salted_join
-from hamsift.storage import stage, temporary_tables
+from hamsift.storage import spark_settings, stage, temporary_tables
+
+LINKS_PER_TASK = 100_000
+
+
+def least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the least one that the given links lead to."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _local_stars(piece: pa.RecordBatch) -> list:
+    nodes, ends = np.unique([column.to_numpy() for column in piece.columns], return_inverse=True)
+    roots = nodes[least_reachable(len(nodes), *ends.reshape(2, -1))]
+    return [nodes[nodes != roots], roots[nodes != roots]]
+
+
+def _contracted(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The distinct links, with those that meet in one batch already reduced to stars."""
+    stored = keep(links.distinct())
+    packed = stored.coalesce(stored.count() // LINKS_PER_TASK + 1)
+    return keep(map_pieces(packed, _local_stars, "node long, other long"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     length, and no neighbourhood is gathered in one task. Nodes linked only to themselves are left
     out.
     """
-    node, other, least = F.col("node"), F.col("other"), F.col("least")
-    with temporary_tables(links.sparkSession) as keep:
-        links = keep(links.toDF("node", "other").where(node != other).distinct())
+    spark, (node, other, least) = links.sparkSession, map(F.col, ("node", "other", "least"))
+    batch_size = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(LINKS_PER_TASK)}
+    with spark_settings(spark, batch_size), temporary_tables(spark) as keep:
+        links = _contracted(links.toDF("node", "other").where(node != other), keep)
         for moving in cycle((other > node, other < node)):
             ends = links.union(links.select(other, node))
             nodes = keep(
@@ -31,4 +63,4 @@ def connected_components(links: DataFrame) -> DataFrame:
                 return stage(nodes.select(node, least.alias("component")))
             moved = salted_join(ends.where(moving), nodes, ["node"], spread_by="other")
             tied = F.when(other == least, node).otherwise(other)
-            links = keep(moved.select(tied.alias("node"), least.alias("other")).distinct())
+            links = _contracted(moved.select(tied.alias("node"), least), keep)

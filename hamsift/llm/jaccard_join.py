@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from hamsift.llm.batches import id_and_bytes, map_pieces, map_rows, small_batches
-from hamsift.llm.components import connected_components
+from hamsift.llm.components import connected_components, least_reachable
 from hamsift.llm.shingles import Band, Shingling, allocate
 from hamsift.llm.tables import without_ids
 from hamsift.operators.joins import row_count, salted_join
@@ -167,17 +167,6 @@ def _open_contacts(probes: DataFrame, groups: DataFrame, buckets: DataFrame) ->
     return mutual.select(F.inline(F.array_distinct(F.array(upwards, downwards))))
 
 
-def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    roots = np.arange(size)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 def _tile_links(
     members: DataFrame, contacts: DataFrame, shingling: Shingling, keep: Keep
 ) -> DataFrame:
@@ -209,7 +198,7 @@ def _tile_links(
         n_links = np.zeros(len(ids), np.int64)
         n_links[rows], n_links[columns] = linked @ copies[columns], copies[rows] @ linked
         left, right = np.nonzero(linked)
-        roots = _least_reachable(len(ids), rows[left], columns[right])
+        roots = least_reachable(len(ids), rows[left], columns[right])
         return pa.table({"doc_id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
     schema = "doc_id long, root long, n_links long"

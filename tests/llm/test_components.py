@@ -3,11 +3,16 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
+import pytest
+
+from hamsift.llm import components
 from hamsift.llm.components import connected_components
 from hamsift.sizing import small_table
 
 
-def test_components_of_a_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = random.Random(1).sample(range(100, 160), 60)
     star = [(999, leaf) for leaf in range(500, 900)]
     links = [*pairwise(chain), *star, (-5, -3), (-3, -5), (-5, -3), (7, 7), (None, 8)]
