@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from hamsift.llm.batches import id_and_bytes, map_pieces, map_rows, small_batches
 from hamsift.llm.components import connected_components, least_reachable
 from hamsift.llm.shingles import Band, Shingling, allocate
-from hamsift.llm.tables import without_ids
+from hamsift.llm.tables import beside_texts, without_ids
 from hamsift.operators.joins import row_count, salted_join
 from hamsift.storage import stage, temporary_tables
 
@@ -248,7 +248,7 @@ def similarity_classes(
             .agg(F.min("doc_id").alias("doc_id"), row_count())
         )
         open_bands = keep(_open_bands(texts.where("doc_id IS NOT NULL"), sets, shingling))
-        suspects = keep(texts.join(open_bands, "doc_id").dropDuplicates(["doc_id"]))
+        suspects = keep(beside_texts(texts, open_bands, "inner").dropDuplicates(["doc_id"]))
         probes = _allocated_probes(suspects, shingling, keep)
         links = _verified_links(suspects, probes, shingling, count_links, keep)
         components = connected_components(links.select("doc_id", "root")).toDF("doc_id", "least")
