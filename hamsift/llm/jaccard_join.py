@@ -232,7 +232,8 @@ def similarity_classes(
     Words are separated by ASCII white space, with A-Z in lower case. A text of fewer than ``words``
     words is one shingle. Documents are linked if their sets' Jaccard similarity is ``threshold`` or
     more, a tie included, and links are followed transitively. Null, empty and blank texts have no
-    shingles and no links; nor has a row without an id any link. Repeated rows are copies.
+    shingles and no links; nor has a row without an id any link. Repeated rows are copies. Long
+    texts count in full, other columns are ignored, and no rows give no rows.
 
     ``count_links`` adds ``n_links``, the number of other rows that a row is directly linked with.
     That rules out the shortcut through hubs, so close copies are then compared in tiles as well.
