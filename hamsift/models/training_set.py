@@ -143,7 +143,9 @@ class TrainingSet:
             lambda: (self.analyzed, self.rows_without),
             lambda: best_detector(tokenized, self.tokenizer.detectors),
         )
-        return sorted(collect_bounded(fit_features(analyzed, rows_without, detector), "features"))
+        # Gathered first, since a limited collect would run the partitions a few at a time.
+        features = fit_features(analyzed, rows_without, detector).repartition(1)
+        return sorted(collect_bounded(features, "features"))
 
     @cached_property
     def _feature_rows(self) -> list[tuple]:
