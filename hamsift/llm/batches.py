@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager
 from functools import cache
 from typing import TypeVar
 
@@ -18,13 +17,13 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from hamsift.session import settle_worker, ship_package
-from hamsift.storage import spark_settings
 
 Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 
 PIECE_BYTES = 2 << 20
 SPACE = ord(" ")
 
+_BATCH_BYTES = 7 * PIECE_BYTES // 2
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -42,12 +41,14 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which Spark sends texts to Python in small batches.
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package, and limit the session's Arrow batches unless it has a limit of its own.
 
-    Several copies of a batch lie outside the heap, which counts where shuffles fill the heap too.
+    Several copies of a batch of texts lie outside the heap, and workers keep what they once used.
     """
-    return spark_settings(spark, {_BATCH_SETTING: str(2 * PIECE_BYTES)})
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
 def pieces(batches: Iterable[Batch]) -> Iterator[Batch]:
@@ -62,7 +63,7 @@ def pieces(batches: Iterable[Batch]) -> Iterator[Batch]:
 
 def map_pieces(rows: DataFrame, work: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Apply ``work`` to each piece; it returns the result's columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,9 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.markup import strip_markup
-from hamsift.llm.batches import SPACE, folded, gram_slots, map_rows, pieces, whole_text
+from hamsift.llm.batches import (
+    SPACE,
+    folded,
+    gram_slots,
+    map_rows,
+    pieces,
+    prepare_workers,
+    whole_text,
+)
 from hamsift.operators.joins import row_count, salted_join
-from hamsift.session import ship_package
 from hamsift.storage import stage, temporary_tables
 
 UNDETERMINED = "und"
@@ -98,7 +105,7 @@ def fit_trigram_model(docs: DataFrame, smoothing: float = 0.05) -> TrigramModel:
                 np.add.at(counts[languages.index(language)], _slots(text), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     cells = labelled.mapInArrow(counted, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros(shape)
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()

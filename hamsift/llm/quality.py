@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamsift.llm.batches import hashes_of, id_and_bytes, map_pieces, pieces
+from hamsift.llm.batches import hashes_of, id_and_bytes, map_pieces, pieces, prepare_workers
 from hamsift.llm.network import Network, fit_network
-from hamsift.session import ship_package
 
 ACCEPT_FROM = 0.3
 MAX_TRAINING_ROWS = 20_000
@@ -62,7 +61,7 @@ def context_sums(docs: DataFrame, seed: int = 0) -> np.ndarray:
         seen = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch([seen, *table[seen].T], ["slot", *names])
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = ", ".join(f"{name} long" for name in ("slot", *names))
     partial_sums = id_and_bytes(docs).select("text").mapInArrow(summed, schema)
     slots, *totals = partial_sums.groupBy("slot").sum(*names).toArrow().columns
@@ -119,7 +118,7 @@ class QualityModel:
 
     def score(self, spark: SparkSession) -> Column:
         """The probability that ``text`` is good. Null scores as the empty text does."""
-        ship_package(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
