@@ -5,16 +5,15 @@ q-grams with the text, on k + 1 neighbouring diagonals (Rasmussen, Stoye and Mye
 q-grams are counted in overlapping bands of diagonals. Only bands that reach the bound are aligned,
 and only inside the band. The filter loses no match.
 
-The benchmark is indexed in blocks of bounded size. Each block is broadcast for one scan of the
-documents, which shuffles nothing.
+The benchmark is indexed in blocks of bounded size, each character once however many passages
+overlap there. Each block is broadcast for one scan of the documents, which shuffles nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +35,13 @@ from hamsift.llm.tables import without_ids
 from hamsift.sizing import small_table
 from hamsift.storage import stage
 
-# The characters of the passages in one block. Their index takes some 50 MB.
-BLOCK_CHARACTERS = 1 << 20
+Stretch = tuple[int | None, np.ndarray]  # an item's id, and a part of its folded text
 
-_HITS_AT_ONCE = 1 << 20
+# The characters of the benchmark in one block. Their index takes some 55 MB.
+BLOCK_CHARACTERS = 2_000_000
+
+_STRETCH_PASSAGES = 256
+_HITS_AT_ONCE = 1 << 18
 _ALIGNMENTS_AT_ONCE = 4096
 _LEAKS = "doc_id long, item_id long, edits int, start long, end long"
 
@@ -66,56 +68,87 @@ class LeakRule:
     def budget(self, length: int) -> int:
         return min(int(round(self.error_rate * length, 9)), length // self.gram - 1)
 
-    def passages(self, text: str) -> Iterator[np.ndarray]:
+    def passage_starts(self, length: int) -> list[int]:
+        last = max(length - self.passage, 0)
+        return [*range(0, last, max(self.passage // 4, 1)), last]
+
+    def stretches(self, text: str) -> Iterator[np.ndarray]:
+        """The folded text in parts of bounded size, which overlap so that no passage is cut."""
         codes = folded(text)[0]
         if len(codes) and codes[-1] == SPACE:
             codes = codes[:-1]
-        if len(codes) >= self.min_length:
-            last = max(len(codes) - self.passage, 0)
-            for start in [*range(0, last, max(self.passage // 4, 1)), last]:
-                yield codes[start : start + self.passage]
+        starts = self.passage_starts(len(codes)) if len(codes) >= self.min_length else []
+        for at in range(0, len(starts), _STRETCH_PASSAGES):
+            own = starts[at : at + _STRETCH_PASSAGES]
+            yield codes[own[0] : own[-1] + self.passage]
 
 
-class PassageIndex:
-    """Where each q-gram occurs in a block of passages. Colliding q-grams only add hits."""
+class GramTable:
+    """The entries that have each q-gram. Colliding q-grams only add entries.
+
+    A q-gram is hashed to one of many slots, of which a bitmap marks the occupied ones. Counting the
+    marks before a slot gives its place among those, so an empty slot takes only two bits.
+    """
 
-    def __init__(self, passages: Sequence[tuple[int | None, np.ndarray]], rule: LeakRule) -> None:
-        self.gram = rule.gram
-        self.item_ids = [item_id for item_id, _ in passages]
-        self.lengths = np.array([len(codes) for _, codes in passages])
-        self.budgets = np.array([rule.budget(len(codes)) for _, codes in passages])
+    def __init__(self, hashes: np.ndarray) -> None:
+        """Entry ``i`` has the 32-bit hash ``hashes[i]``, and these ascend."""
+        word_bits = (len(hashes) - 1).bit_length()
+        self._shift = 32 - 5 - word_bits
+        slots, firsts = np.unique(hashes >> self._shift, return_index=True)
+        self._offsets = np.append(firsts, len(hashes)).astype(np.int32)
+        self._marks = np.zeros(2**word_bits, np.uint32)
+        np.bitwise_or.at(self._marks, slots >> 5, np.uint32(1) << (slots & 31))
+        self._marks_so_far = np.cumsum(np.bitwise_count(self._marks), dtype=np.int32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the hashes have entries, the first entry of each, and their number."""
+        slots = hashes >> self._shift
+        from_here = self._marks.take(slots >> 5) >> (slots & 31)
+        at = np.flatnonzero(from_here & 1 == 1)
+        place = self._marks_so_far[slots[at] >> 5] - np.bitwise_count(from_here[at])
+        return at, self._offsets[place], self._offsets[place + 1] - self._offsets[place]
+
+
+class PassageIndex:
+    """Where each q-gram occurs in a block of the benchmark, and which passages hold it there."""
+
+    def __init__(self, stretches: Sequence[Stretch], rule: LeakRule) -> None:
+        item_ids, texts = zip(*stretches)
+        self.gram, self.codes = rule.gram, np.concatenate(texts)
+        sizes = np.array([len(codes) for codes in texts])
+        origins, starts = offsets_of(sizes)[:-1], list(map(rule.passage_starts, sizes.tolist()))
+        stretch = np.repeat(np.arange(len(texts)), list(map(len, starts)))
+        self.item_ids = [item_ids[at] for at in stretch.tolist()]
+        self.starts = origins[stretch] + np.concatenate(starts)
+        self.lengths = np.minimum(sizes, rule.passage)[stretch]
+        self.budgets = np.array([rule.budget(length) for length in self.lengths.tolist()])
         self.bounds = self.lengths + 1 - (self.budgets + 1) * rule.gram
-        self.bin = int(self.budgets.max()) + 1
-        self.codes = np.zeros((len(passages), self.lengths.max()), np.uint32)
-        for row, (_, codes) in zip(self.codes, passages):
-            row[: len(codes)] = codes
-
-        self.bits = (8 * self.codes.size - 1).bit_length()
-        starts = np.arange(len(passages)) * self.codes.shape[1]
-        places = ranges(starts, self.lengths - self.gram + 1)
-        slots = gram_slots(self.codes.ravel(), self.gram, self.bits)[places]
-        self.places = places[np.argsort(slots)].astype(np.int32)
-        self.offsets = np.zeros(2**self.bits + 1, np.int32)
-        np.add.at(self.offsets, slots + 1, 1)
-        self.occupied = self.offsets[1:] > 0
-        np.cumsum(self.offsets, out=self.offsets)
-
-    def dense_bands(self, slots: np.ndarray, base: int = 0) -> Iterator[np.ndarray]:
+        self.bin, self.longest = int(self.budgets.max()) + 1, int(self.lengths.max())
+
+        places = ranges(origins, sizes - self.gram + 1)
+        hashes = gram_slots(self.codes, self.gram, 32)[places]
+        order = np.argsort(hashes)
+        self.table, self.places = GramTable(hashes[order]), places[order].astype(np.int32)
+        ended = np.searchsorted(self.starts + self.lengths, places + self.gram)
+        begun = np.searchsorted(self.starts, places, "right")
+        self.first_holder = ended[order].astype(np.int32)
+        self.holders = (begun - ended)[order].astype(np.uint8)
+
+    def dense_bands(self, hashes: np.ndarray, base: int = 0) -> Iterator[np.ndarray]:
         """Rows of (passage, lowest diagonal) for the bands in which the lemma's bound is met.
 
         A band is two bins of k + 1 diagonals and overlaps the next by one bin.
         """
-        longest = self.codes.shape[1]
-        at = np.flatnonzero(self.occupied.take(slots))
-        firsts = self.offsets[slots[at]]
-        counts = self.offsets[slots[at] + 1] - firsts
-        if counts.sum() > _HITS_AT_ONCE and len(slots) > 8 * longest:
-            half = len(slots) // 2
-            yield from self.dense_bands(slots[: half + 2 * longest], base)
-            yield from self.dense_bands(slots[half:], base + half)
+        longest, (at, firsts, counts) = self.longest, self.table.find(hashes)
+        if counts.sum() > _HITS_AT_ONCE and len(hashes) > 8 * longest:
+            half = len(hashes) // 2
+            yield from self.dense_bands(hashes[: half + 2 * longest], base)
+            yield from self.dense_bands(hashes[half:], base + half)
             return
-        passage, offset = np.divmod(self.places[ranges(firsts, counts)], longest)
-        diagonal_bin = (np.repeat(at, counts) - offset + longest) // self.bin
+        entry = ranges(firsts, counts)
+        passage = ranges(self.first_holder[entry], self.holders[entry])
+        ahead = np.repeat(np.repeat(at, counts) - self.places[entry], self.holders[entry])
+        diagonal_bin = (ahead + self.starts[passage] + longest) // self.bin
         bins, hits = np.unique(np.int64(passage) << 32 | diagonal_bin, return_counts=True)
         hits[:-1] += np.where(np.diff(bins) == 1, hits[1:], 0)
         bins = bins[hits >= self.bounds[bins >> 32]]
@@ -132,8 +165,9 @@ class PassageIndex:
         end with a zero, which matches nothing.
         """
         steps, lowest = np.arange(3 * self.bin, dtype=np.int32), diagonal - self.bin
-        lengths, wanted = self.lengths[passage], self.codes[passage]
-        text = codes.take(lowest[:, None] + np.arange(wanted.shape[1] + len(steps)), mode="clip")
+        lengths = self.lengths[passage]
+        wanted = self.codes.take(self.starts[passage, None] + np.arange(self.longest), mode="clip")
+        text = codes.take(lowest[:, None] + np.arange(self.longest + len(steps)), mode="clip")
         costs = np.zeros((len(passage), len(steps)), np.int32)
         for row in range(lengths.max()):
             below = costs + (text[:, row : row + len(steps)] != wanted[:, row, None])
@@ -144,7 +178,7 @@ class PassageIndex:
 
     def matches(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Passage, edits and end of the occurrences within the budget."""
-        for bands in self.dense_bands(gram_slots(codes, self.gram, self.bits)):
+        for bands in self.dense_bands(gram_slots(codes, self.gram, 32)):
             passage, diagonal = bands.T
             edits, ends = self.align(codes, passage, diagonal)
             found = edits <= self.budgets[passage]
@@ -168,6 +202,18 @@ class PassageIndex:
                 yield row, item_id, edits, first, last + 1
 
 
+def _blocks(stretches: Iterable[Stretch]) -> Iterator[list[Stretch]]:
+    block, size = [], 0
+    for item_id, codes in stretches:
+        if block and size + len(codes) > BLOCK_CHARACTERS:
+            yield block
+            block, size = [], 0
+        block.append((item_id, codes))
+        size += len(codes)
+    if block:
+        yield block
+
+
 def _scan(index: Broadcast, piece: pa.RecordBatch) -> list:
     ids, found = piece["doc_id"].to_pylist(), index.value.leaks(piece["text"].to_pylist())
     return list(zip(*((ids[row], *leak) for row, *leak in found)))
@@ -184,9 +230,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator()
-    passages = ((item_id, codes) for item_id, text in items for codes in rule.passages(text))
+    stretches = ((item_id, codes) for item_id, text in items for codes in rule.stretches(text))
     found = [small_table(spark, [], _LEAKS)]
-    while block := list(islice(passages, max(BLOCK_CHARACTERS // rule.passage, 1))):
+    for block in _blocks(stretches):
         index = spark.sparkContext.broadcast(PassageIndex(block, rule))
         found.append(stage(map_pieces(texts, partial(_scan, index), _LEAKS)))
         index.destroy()

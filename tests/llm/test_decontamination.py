@@ -8,7 +8,7 @@ import pytest
 from hamsift.llm import decontamination
 from hamsift.llm.batches import folded
 from hamsift.llm.decontamination import LeakRule, PassageIndex, find_leaks, without_leaks
-from hamsift.sizing import small_table
+from hamsift.sizing import pickled_size, small_table
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns
 
 
@@ -22,6 +22,12 @@ def fewest_edits(passage: np.ndarray, text: np.ndarray) -> int:
     return min(row)
 
 
+def passages_of(item: str, length: int) -> list[np.ndarray]:
+    codes = folded(item.strip())[0]
+    starts = range(0, len(codes) - length, length // 4)
+    return [*(codes[start : start + length] for start in starts), codes[-length:]]
+
+
 def corrupted(draw: random.Random, text: str, edits: int) -> str:
     """The text with errors that are made up for the test."""
     for _ in range(edits):
@@ -33,6 +39,7 @@ def corrupted(draw: random.Random, text: str, edits: int) -> str:
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(24, 0.2, 3, 9), LeakRule(20, 0, 20, 20)])
 def test_the_filter_and_the_band_lose_no_match(monkeypatch, rule):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
+    monkeypatch.setattr(decontamination, "_STRETCH_PASSAGES", 5)
     draw = random.Random(rule.gram)
     items = [prose(draw, size) for size in (3, 7, 12, 18)] + ["ab " * 25]
     texts = [
@@ -43,18 +50,25 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, rule):
         for edits in range(min(13, len(item) // 2))
     ]
     texts += [items[2][:35], items[2][35:], ""]
-    passages = [(at, codes) for at, item in enumerate(items) for codes in rule.passages(item)]
+    passages = [
+        (at, codes)
+        for at, item in enumerate(items)
+        for codes in passages_of(item, rule.passage)
+        if len(codes) >= rule.min_length
+    ]
     expected = {}
     for row, text in enumerate(texts):
         for item, codes in passages:
             if (edits := fewest_edits(codes, folded(text)[0])) <= rule.budget(len(codes)):
                 expected[row, item] = min(edits, expected.get((row, item), edits))
-    found = {leak[:2]: leak[2] for leak in PassageIndex(passages, rule).leaks(texts)}
+    stretches = [(at, codes) for at, item in enumerate(items) for codes in rule.stretches(item)]
+    found = {leak[:2]: leak[2] for leak in PassageIndex(stretches, rule).leaks(texts)}
     assert found == expected and 10 < len(found) < len(texts)
 
 
 def test_leaks_are_found_in_every_block_with_their_place(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 1000)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 300)
+    monkeypatch.setattr(decontamination, "_STRETCH_PASSAGES", 4)
     draw = random.Random(1)
     first, second, long = prose(draw, 50), prose(draw, 50), prose(draw, 500_000)
     items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "too short to count")]
@@ -82,6 +96,13 @@ def test_leaks_are_found_in_every_block_with_their_place(spark, monkeypatch):
 
 def test_a_part_of_a_long_item_is_a_leak():
     item, rule = prose(random.Random(2), 80), LeakRule()
-    index = PassageIndex([(1, codes) for codes in rule.passages(item)], rule)
+    index = PassageIndex([(1, codes) for codes in rule.stretches(item)], rule)
     texts = [item[start : start + 100] for start in range(0, 300, 7)]
     assert len(list(index.leaks(texts))) == len(texts)
+
+
+def test_the_index_of_a_full_block_is_small_and_finds_its_last_words():
+    item, rule = prose(random.Random(3), 340_000)[: decontamination.BLOCK_CHARACTERS], LeakRule()
+    index = PassageIndex([(1, codes) for codes in rule.stretches(item)], rule)
+    assert len(item) == decontamination.BLOCK_CHARACTERS and pickled_size(index) < 60e6
+    assert [leak[:3] for leak in index.leaks([item[::-1][:5000], item[-90:]])] == [(1, 1, 0)]
