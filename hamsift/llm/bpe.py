@@ -3,6 +3,7 @@
 The distinct words of many texts lie in one flat array of symbols. The rank of every adjacent pair
 is found by binary search over the sorted pair keys. In each round, every word merges its pairs of
 lowest rank; only pairs beside a merge are looked up again, and finished words leave the array.
+Words are first cut between bytes that no merge ever joins, so that a huge one takes few rounds.
 Nothing is shuffled, and only the vocabulary is broadcast.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from base64 import b64decode
 from collections.abc import Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -35,6 +37,30 @@ def _byte_characters() -> list[str]:
     return [chr(byte if byte in visible else next(substitutes)) for byte in range(256)]
 
 
+def _last_merge(token: str, ranks: dict[str, int]) -> list[str]:
+    """The only two parts from which the token can arise: those its own symbols merge into."""
+    parts = list(token)
+    while len(parts) > 2:
+        pair_ranks = [ranks.get(left + right, _NO_MERGE) for left, right in pairwise(parts)]
+        at = pair_ranks.index(min(pair_ranks))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if parts[at] not in ranks:
+            raise ValueError(f"no merges lead to the token of rank {ranks[token]}")
+    return parts
+
+
+def _config_of_ranks(lines: Sequence[bytes]) -> dict:
+    """The vocabulary and merges that lines of a token in base64 and its rank stand for."""
+    characters = _byte_characters()
+    ranks = {
+        "".join(characters[byte] for byte in b64decode(token)): int(rank)
+        for token, rank in map(bytes.split, filter(None, lines))
+    }
+    merges = [_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get) if len(token) > 1]
+    model = {"type": "BPE", "vocab": ranks, "merges": merges}
+    return {"model": model, "pre_tokenizer": {"type": "ByteLevel"}}
+
+
 def _check_supported(config: dict) -> None:
     model, cutter = config["model"], config.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -78,6 +104,11 @@ class BytePairCoder:
             tokens[number] = token.encode()
         self._tokens = pa.array(tokens, pa.large_binary())
 
+        edges = [(token[0], token[-1]) if token else (0, 0) for token in tokens]
+        self._first_byte, self._last_byte = np.array(edges, np.uint8).T
+        self._joinable = np.zeros((256, 256), bool)
+        self._joinable[self._last_byte[left], self._first_byte[right]] = True
+
         # Merging all pairs of one rank at once equals merging them one by one only in this order.
         made_at = np.full(len(tokens), -1)
         made_at[self._merged] = np.arange(len(merges))
@@ -86,8 +117,14 @@ class BytePairCoder:
 
     @classmethod
     def from_file(cls, path: str | None = None) -> BytePairCoder:
-        """Read a local file; by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``."""
+        """Read a local file; by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``.
+
+        A ``.tiktoken`` file of ranks names neither special tokens nor a word pattern. It is taken
+        to have none of the first, and the usual pattern of byte-level BPE.
+        """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        if file.suffix == ".tiktoken":
+            return cls(_config_of_ranks(file.read_bytes().splitlines()))
         return cls(json.loads(file.read_bytes()))
 
     def _pair_ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -124,6 +161,13 @@ class BytePairCoder:
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
+    def _fragment_starts(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """A mask of the symbols that can never merge with what stands before them."""
+        starting = np.diff(word, prepend=-1) > 0
+        before, after = self._last_byte[symbols[:-1]], self._first_byte[symbols[1:]]
+        starting[1:] |= ~self._joinable[before, after]
+        return starting
+
     def _words(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts as bytes, and the offsets of each text's words."""
         parts = [part for text in texts for part in self._splitter.split(text)]
@@ -152,8 +196,9 @@ class BytePairCoder:
             symbols[at] = number
             symbols, word = np.delete(symbols, at[1:]), np.delete(word, at[1:])
 
-        symbols, word = self._merge(symbols, word)
-        counts = np.bincount(word, minlength=len(distinct))
+        starting = self._fragment_starts(symbols, word)
+        symbols, fragment = self._merge(symbols, np.cumsum(starting, dtype=np.int32) - 1)
+        counts = np.bincount(word[starting][fragment], minlength=len(distinct))
         ids = symbols[ranges(offsets_of(counts)[occurrences], counts[occurrences])]
         return pa.ListArray.from_arrays(offsets_of(counts[occurrences])[text_offsets], ids)
 

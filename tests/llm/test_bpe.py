@@ -2,18 +2,22 @@ from __future__ import annotations
 
 import os
 import random
+import string
+from base64 import b64decode
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from hamsift.llm.bpe import DEFAULT_FILE, BytePairCoder, decode_documents, encode_documents
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 
 PARTS = [*"'strevmld SA1½!.\n\t\x1c\x85 é中😀", "  ", "'ll", "'re", "<|endoftext|>", "<|", "aaa"]
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +63,30 @@ def test_odd_and_very_long_texts_survive_a_round_trip(spark, coder, library):
         assert row["token_ids"] == library.encode(row["decoded"]).ids
 
 
+def test_a_huge_word_takes_few_merge_rounds(coder, library, monkeypatch):
+    word, rounds = "".join(random.Random(2).choices(string.ascii_letters, k=300_000)), []
+    pair_ranks = coder._pair_ranks
+    monkeypatch.setattr(
+        BytePairCoder, "_pair_ranks", lambda _, *given: rounds.append(1) or pair_ranks(*given)
+    )
+    assert coder.encode([word]).to_pylist() == [library.encode(word).ids]
+    assert len(rounds) < 100
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_file_of_ranks_encodes_as_in_tiktoken(name):
+    file, draw = Path(os.environ["TOKENIZER_DIR"], name), random.Random(3)
+    lines = map(bytes.split, file.read_bytes().splitlines())
+    ranks = {b64decode(token): int(rank) for token, rank in lines}
+    library = Encoding(name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokens = [token.decode(errors="ignore") for token in ranks]
+    mixed = ["".join(draw.choices(some, k=30)) for some in (tokens, PARTS) for _ in range(500)]
+    coder, texts = BytePairCoder.from_file(str(file)), [*tokens, *mixed]
+    ids = coder.encode(texts)
+    assert ids.to_pylist() == list(map(library.encode_ordinary, texts))
+    assert coder.decode(ids) == texts
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCoder.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
