@@ -32,6 +32,25 @@ GIVEN_NAMES: NameLists = {
 }
 TITLES = ("Dr", "Frau", "Herr", "Madame", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Sra")
 
+# Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: ("NO",),
+    16: ("BE",),
+    18: ("DK", "FI", "NL"),
+    19: ("SI",),
+    20: ("AT", "EE", "LT", "LU"),
+    21: ("CH", "HR", "LI", "LV"),
+    22: ("BG", "DE", "GB", "IE", "RS"),
+    23: ("AE", "IL"),
+    24: ("CZ", "ES", "RO", "SA", "SE", "SK"),
+    25: ("PT",),
+    26: ("IS", "TR"),
+    27: ("FR", "GR", "IT", "MC"),
+    28: ("CY", "HU", "PL"),
+    29: ("BR", "UA"),
+    31: ("MT",),
+}
+
 _ALNUM = r"[\p{L}\p{N}]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]{1,39}+(?:-\p{Lu}[\p{L}\p{M}]{1,39}+)?"
@@ -52,6 +71,19 @@ _NUMBERS = {
         r"\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
     ),
 }
+_GROUP = r"\p{XDigit}{1,4}+"
+# Codes hold letters too. Of IPv6, only global and local addresses count, as others look like code.
+_CODES = {
+    "ip_address": (
+        r"(?<!\p{XDigit}{4}:)(?i:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)"
+        rf"(?:(?::{_GROUP}){{7}}|(?!(?::{{1,2}}{_GROUP}){{7}})(?::{_GROUP})*+:(?::{_GROUP})++)"
+        r"(?!:{1,2}\p{XDigit}|\.\d)"
+    ),
+    "iban": "|".join(
+        rf"(?:{'|'.join(countries)})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ),
+}
 
 
 def _any_case(words: Sequence[str]) -> list[str]:
@@ -75,9 +107,10 @@ def mention_pattern(text: Column, given_names: NameLists) -> Column:
     people = F.regexp_extract_all(text, F.lit(_people(given_names)), 0)
     words = F.split(F.array_join(people, " "), r"\.? ")
     parts = F.array_except(words, F.lit(["", *TITLES]))
-    numbers = "|".join(_NUMBERS.values())
+    codes, numbers = "|".join(_CODES.values()), "|".join(_NUMBERS.values())
     return F.concat(
-        F.lit(rf"{_EMAIL}|(?=[\d(+])(?<!\d)(?:{numbers})(?!\d)|(?=\p{{Lu}})(?<!{_ALNUM})(?iu:"),
+        F.lit(rf"{_EMAIL}|(?=[A-Z23f]\w{{3}}[ :A-Z\d])(?<!{_ALNUM})(?:{codes})(?!{_ALNUM})"),
+        F.lit(rf"|(?=[\d(+])(?<!\d)(?:{numbers})(?!\d)|(?=\p{{Lu}})(?<!{_ALNUM})(?iu:"),
         # In descending order a double name comes before its first half.
         F.array_join(F.array_append(F.sort_array(parts, asc=False), "(?!)"), "|"),
         F.lit(rf")(?!{_ALNUM})"),
@@ -99,20 +132,40 @@ def luhn_remainder(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10
 
 
+def iban_remainder(code: Column) -> Column:
+    """1 for an IBAN whose check digits are right."""
+
+    def carried(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    rotated = F.regexp_replace(F.replace(code, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
+    return F.aggregate(F.split(rotated, ""), F.lit(0), carried)
+
+
 def kind_of(mention: Column) -> Column:
-    """The kind of a mention; null for a long number that fails the check digit of cards."""
+    """The kind of a mention; null for a would-be card number or IBAN with wrong check digits."""
+    checks = {"card": luhn_remainder(digits_of(mention)) == 0, "iban": iban_remainder(mention) == 1}
     kind = F.when(mention.contains("@"), "email")
-    for name, pattern in _NUMBERS.items():
-        valid = luhn_remainder(digits_of(mention)) == 0 if name == "card" else F.lit(True)
+    for name, pattern in (*_NUMBERS.items(), *_CODES.items()):
+        valid = checks.get(name, F.lit(True))
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(valid, name))
     return kind.when(mention.rlike(r"^\p{L}"), "name")
 
 
+def _eight_groups(address: Column) -> Column:
+    """An IPv6 address with all seven colons and no leading zeros, so a group of zero is empty."""
+    colons = F.repeat(F.lit(":"), 9 - F.regexp_count(address, F.lit(":")))
+    return F.regexp_replace(F.replace(F.lower(address), F.lit("::"), colons), ":0+", ":")
+
+
 def entity_of(mention: Column, kind: Column) -> Column:
-    """What all spellings of one entity have in common: its digits, or its lower case."""
+    """What all spellings of one entity have in common: no separators, padding or capitals."""
     digits = digits_of(mention)
     return (
         F.when((kind == "phone") & ~mention.startswith("+"), F.concat(F.lit("1"), digits))
         .when(kind.isin("phone", "card", "social_security"), digits)
+        .when(kind == "iban", F.lower(F.replace(mention, F.lit(" "))))
+        .when(mention.contains(":"), _eight_groups(mention))
         .otherwise(F.lower(mention))
     )

@@ -2,8 +2,8 @@
 
 A surrogate has the kind and format of what it replaces: digits stay digits, vowels stay vowels of
 the same script, and separators, case, country codes, top-level domains and gendered endings stay as
-they are. A card number gets a valid check digit. A given name becomes another of the same script
-and gender.
+they are. Card numbers and IBANs get valid check digits. A given name becomes another of the same
+script and gender.
 
 Every entity gets one surrogate in the whole corpus, however it is spelled, so references to one
 person still match. Surrogates are drawn with HMAC-SHA256 and then checked: one that equals a real
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from hamsift.llm.entities import (
     GIVEN_NAMES,
     NameLists,
-    digits_of,
     entity_of,
+    iban_remainder,
     kind_of,
     luhn_remainder,
     mention_pattern,
@@ -50,6 +50,8 @@ _ALPHABETS = {
     r"\p{IsHan}": "王李张刘陈杨黄赵吴周徐孙马朱胡郭林何高罗",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
+# Without zero, which would shorten a group of an IPv6 address.
+_HEX_ALPHABETS = {"[0-9a-f]": "123456789abcdef"}
 
 # Each kind's entity as three groups: what stays, what is drawn anew, and what stays.
 _PARTS = {
@@ -57,6 +59,7 @@ _PARTS = {
     "phone": r"^([17]|\d\d)(\d*)()$",
     "card": r"^(\d)(\d*)\d()$",
     "social_security": r"^()(.*)()$",
+    "iban": r"^(..\d\d)(.*)()$",
     "name": r"^()(.{2,}?)(ov[aá]?|eva?|sk[aiy]|[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[αάηή]ς?|)$",
 }
 
@@ -86,9 +89,9 @@ def given_name_cycle(key: bytes, given_names: NameLists) -> dict[str, str]:
     return cycle
 
 
-def _scrambled(value: Column, seed: Column) -> Column:
+def _scrambled(value: Column, seed: Column, alphabets: dict[str, str] = _ALPHABETS) -> Column:
     def replaced(character: Column, at: Column) -> Column:
-        fitting = (F.when(character.rlike(kind), signs) for kind, signs in _ALPHABETS.items())
+        fitting = (F.when(character.rlike(kind), signs) for kind, signs in alphabets.items())
         alphabet = F.coalesce(*fitting, character)
         place = F.pmod(F.xxhash64(seed, at), F.length(alphabet)).cast("int")
         return F.substring(alphabet, place + 1, 1)
@@ -106,7 +109,9 @@ def _address(entity: Column, seed: Column, growth: int) -> Column:
         size = F.length(digits) - 1
         return (lowest[size] + F.pmod(F.xxhash64(seed, at), choices[size])).cast("string")
 
-    return F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
+    version_4 = F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
+    version_6 = F.overlay(_scrambled(entity, seed, _HEX_ALPHABETS), F.substring(entity, 1, 4), 1)
+    return F.when(entity.contains(":"), version_6).otherwise(version_4)
 
 
 def _proposals(entities: DataFrame, key: bytes, draw: int) -> DataFrame:
@@ -117,9 +122,11 @@ def _proposals(entities: DataFrame, key: bytes, draw: int) -> DataFrame:
         F.regexp_replace(entity, _lookup(_PARTS, kind), f"${group}") for group in (1, 2, 3)
     )
     check_digit = (10 - luhn_remainder(F.concat(drawn, F.lit("0")))) % 10
+    check_digits = F.format_string("%02d", 98 - iban_remainder(F.overlay(drawn, F.lit("00"), 3)))
     surrogate = (
         F.when(kind == "ip_address", _address(entity, seed, growth))
         .when(kind == "card", F.concat(drawn, check_digit.cast("string")))
+        .when(kind == "iban", F.overlay(drawn, check_digits, 3))
         .otherwise(drawn)
     )
     return (
@@ -152,20 +159,23 @@ def _assigned(
         waiting = judged.where("NOT won")
 
 
-def _spelled_like(mention: Column, entity: Column, surrogate: Column) -> Column:
-    """The surrogate with the separators of a number, or the capitals of a name or address."""
+def _spelled_like(mention: Column, kind: Column, entity: Column, surrogate: Column) -> Column:
+    """The surrogate in the layout of a number or code, or with the capitals of a name or email."""
+    layout = F.regexp_replace(mention, r"(?!(?<=:0{0,3})0)\w", "#")
+    signs = F.translate(surrogate, ".:", "")
 
-    def digit(character: Column, at: Column) -> Column:
-        to_come = F.length(digits_of(F.substring(mention, at + 1, F.length(mention))))
-        new = F.substring(surrogate, -to_come, 1)
-        return F.when(character.rlike(r"\d"), new).otherwise(character)
+    def sign(character: Column, at: Column) -> Column:
+        to_come = F.regexp_count(F.substring(layout, at + 1, F.length(mention)), F.lit("#"))
+        new = F.substring(signs, -to_come, 1)
+        cased = F.when(mention.rlike("[A-Z]"), F.upper(new)).otherwise(new)
+        return F.when(character == "#", cased).otherwise(character)
 
     def letter(character: Column, at: Column) -> Column:
         capital = F.substring(mention, at + 1, 1).rlike(r"\p{Lu}") | ~mention.rlike(r"\p{Ll}")
         return F.when(capital, F.upper(character)).otherwise(character)
 
-    is_number = entity.rlike(r"^\d+$") & (F.length(surrogate) == F.length(entity))
-    characters = F.when(is_number, F.transform(F.split(mention, ""), digit)).otherwise(
+    fits_layout = ~kind.isin("name", "email") & (F.length(surrogate) == F.length(entity))
+    characters = F.when(fits_layout, F.transform(F.split(layout, ""), sign)).otherwise(
         F.transform(F.split(surrogate, ""), letter)
     )
     return F.coalesce(F.array_join(characters, ""), mention)
@@ -176,12 +186,12 @@ def replace_personal_data(
 ) -> DataFrame:
     """For every row: ``doc_id``, the rewritten ``text``, and the ``replacements`` in their order.
 
-    Each replacement has its ``kind`` (name, email, phone, card, ip_address, social_security) and
-    its ``surrogate``; the original is not returned. The same ``key`` gives the same surrogates, but
-    for those that had to give way in a collision, where the smaller entity wins the tie. The key
-    enters the query plan, so guard Spark's event logs as you guard the key. Given names are swapped
-    among themselves, so theirs are the only surrogates that may equal a real entity. If a format
-    has no free value left, the surrogate is longer, and an IP address becomes IPv6.
+    Each replacement has its ``kind`` (name, email, phone, card, iban, ip_address, social_security)
+    and its ``surrogate``; the original is not returned. The same ``key`` gives the same surrogates,
+    but for those that had to give way in a collision, where the smaller entity wins the tie. The
+    key enters the query plan, so guard Spark's event logs as you guard the key. Given names are
+    swapped among themselves, so theirs are the only surrogates that may equal a real entity. If a
+    format has no free value left, the surrogate is longer, and an IP address is IPv6 in full.
 
     A null text stays null, and an empty one empty. Repeated rows and rows without an id are
     rewritten like any other. Long texts count in full, other columns are ignored, and no rows give
@@ -201,10 +211,10 @@ def replace_personal_data(
         )
         counts = keep(mentions.groupBy("kind", "entity").agg(row_count()))
         assigned = _assigned(counts.where(kind != ""), key.encode(), given_names, keep)
-        spelled = _spelled_like(mention, F.col("entity"), F.col("surrogate")).alias("surrogate")
+        spelled = _spelled_like(mention, kind, F.col("entity"), F.col("surrogate"))
         edits = stage(
             salted_join(mentions, assigned, ["kind", "entity"], "left", sizes=counts)
-            .select("row", F.struct("position", kind, spelled).alias("edit"))
+            .select("row", F.struct("position", kind, spelled.alias("surrogate")).alias("edit"))
             .groupBy("row")
             .agg(F.sort_array(F.collect_set("edit")).alias("edits"))
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hmac
 import random
 import re
+from ipaddress import IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ TEXTS = {
     26: "Version 1.2.3.4.5, 4111111111111112, 300.1.1.1, 2025-03-04, New York, Maria. Paul Paul",
     27: f"{LONG} 10.0.200.31",
     28: "4111111111111112 4111111111111111",
+    29: "GB82 WEST 1234 5698 7654 32 (GB82WEST12345698765432) OR BE68 5390 0754 7034 SOON",
+    30: "[2001:db8::a0:1]:80 is 2001:0DB8:0:0:0000:0:00A0:1, not 2001:db8:a0::1 or fe80::7.",
+    31: "GB83WEST12345698765432, DE89 3704, face::add, 2025:03:04 12:30, 2001:1:2:3:4:5:6:7:8",
 }
 ROWS = [*enumerate(ODD_TEXTS), *TEXTS.items(), (24, TEXTS[24]), (None, TEXTS[24]), (None, "plain")]
 
@@ -65,6 +69,23 @@ def test_all_spellings_of_an_entity_get_one_surrogate(made):
     assert lopez == lopez_again == made[24][0] != "Lopez" and shouted == maria.upper()
 
 
+def test_ibans_keep_their_country_and_get_right_check_digits(rewritten, made):
+    spaced, compact, belgian = made[29]
+    assert spaced.replace(" ", "") == compact and (compact[:2], belgian[:2]) == ("GB", "BE")
+    assert shape({row.doc_id: row.text for row in rewritten}[29]) == shape(TEXTS[29])
+    for iban in made[29]:
+        rotated = (iban[4:] + iban[:4]).replace(" ", "")
+        assert int("".join(str(int(sign, 36)) for sign in rotated)) % 97 == 1
+        assert iban not in TEXTS[29]
+
+
+def test_spellings_of_an_ipv6_address_keep_their_layout_and_still_agree(made):
+    short, padded, other, local = map(IPv6Address, made[30])
+    assert short == padded != other and local.is_link_local
+    assert re.fullmatch("2001:0[1-9A-F]{3}:0:0:0000:0:00[1-9A-F]{2}:[1-9A-F]", made[30][1])
+    assert not any(surrogate in TEXTS[30] for surrogate in made[30])
+
+
 def test_names_keep_gender_and_script(made):
     maria, _, john, oneill, *_ = made[23]
     olga, petrova, ivan, petrov, nikos, pappas = made[25]
@@ -83,7 +104,7 @@ def test_names_keep_gender_and_script(made):
 def test_clean_odd_and_repeated_rows(rewritten):
     texts = [(row.doc_id, row.text) for row in rewritten]
     assert len(texts) == len(ROWS)
-    assert {*enumerate(ODD_TEXTS), (26, TEXTS[26]), (None, "plain")} <= set(texts)
+    assert {*enumerate(ODD_TEXTS), (26, TEXTS[26]), (31, TEXTS[31]), (None, "plain")} <= set(texts)
     assert [text for _, text in texts].count(dict(texts)[24]) == 3
 
 
