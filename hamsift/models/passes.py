@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hamsift.functions.vectors import to_lists
 from hamsift.models.parts import Step, Steps
 from hamsift.models.sparse import Inputs, SparseRows
 from hamsift.operators.features import NO_FOLD
@@ -36,9 +36,10 @@ _MOST_PARTITION_ROWS = 250_000
 FAN_IN = 64
 _MOST_COLLECTED_VALUES = 1 << 24
 _CHUNK_VALUES = 1 << 16
+# Sums travel as raw buffers, which the JVM copies without looking at their elements.
 _PARTIALS = pa.schema(
     [(name, pa.int64()) for name in ("key", "part", "chunk")]
-    + [("shape", pa.list_(pa.int64())), ("values", pa.list_(pa.float64()))]
+    + [("shape", pa.list_(pa.int64())), ("values", pa.binary())]
 )
 
 
@@ -62,10 +63,14 @@ def _partial_rows(totals: Mapping[tuple[int, int], np.ndarray]) -> pa.RecordBatc
         flat = total.ravel()
         for at in range(0, max(flat.size, 1), _CHUNK_VALUES):
             labels.append((key, part, at, list(total.shape)))
-            chunks.append(flat[at : at + _CHUNK_VALUES])
+            chunks.append(flat[at : at + _CHUNK_VALUES].tobytes())
     return pa.record_batch([*map(list, zip(*labels)), chunks], _PARTIALS)
 
 
+def _values(partials: pa.Table) -> Iterator[np.ndarray]:
+    return (np.frombuffer(chunk.as_buffer()) for chunk in partials["values"])
+
+
 def add_up(
     rows: DataFrame,
     partitions: int,
@@ -94,9 +99,8 @@ def add_up(
             yield _partial_rows(totals)
 
     def merged(group: pa.Table) -> pa.Table:
-        stacked = group["values"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
         labels = group.select(_PARTIALS.names[:-1]).slice(0, 1)
-        return labels.append_column("values", to_lists(combine.reduce(stacked, keepdims=True)))
+        return labels.append_column("values", [[reduce(combine, _values(group)).tobytes()]])
 
     schema = from_arrow_schema(_PARTIALS)
     partials = rows.mapInArrow(of_partition, schema)
@@ -112,7 +116,7 @@ def add_up(
 def _assembled(partials: pa.Table, combine: np.ufunc) -> dict[int, list[np.ndarray]]:
     arrays: dict[tuple, dict[int, np.ndarray]] = {}
     labels = zip(*(partials[name].to_pylist() for name in _PARTIALS.names[:-1]))
-    for (key, part, at, shape), values in zip(labels, partials["values"].to_numpy()):
+    for (key, part, at, shape), values in zip(labels, _values(partials)):
         chunks = arrays.setdefault((key, part, tuple(shape)), {})
         chunks[at] = combine(chunks[at], values) if at in chunks else values
     totals: dict[int, list[np.ndarray]] = {}
