@@ -4,14 +4,28 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from hamsift.plans import all_jobs
 from hamsift.session import start_session
 from hamsift.settings import Settings
 
 
+def _job_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
+    """The values of ``NAME=VALUE`` texts: as they are where the job takes a text, else as JSON."""
+    parameters, values = inspect.signature(job).parameters, {}
+    for assignment in assignments:
+        name, sign, value = assignment.partition("=")
+        if not sign:
+            raise ValueError(f"expected NAME=VALUE, not {assignment!r}")
+        is_text = name in parameters and parameters[name].annotation in ("str", "str | None")
+        values[name] = value if is_text else json.loads(value)
+    return values
+
+
 def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     jobs = jobs or all_jobs()
     listing = "\n".join(f"  {name}: {jobs[name].__doc__.splitlines()[0]}" for name in sorted(jobs))
@@ -24,17 +38,26 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | Non
     parser.add_argument("--config", dest="settings", help="a TOML file of settings")
     parser.add_argument("--output", help="a new folder for the result; else some rows are shown")
     parser.add_argument("--master", help="the Spark master, if not set by spark-submit")
+    parser.add_argument(
+        "--with",
+        dest="assignments",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further argument of the job's function: a text, or a number or list in JSON",
+    )
     given = parser.parse_args(arguments)
 
     job = jobs[given.job]
-    options = {name: vars(given)[name] for name in ("work_dir", "settings") if vars(given)[name]}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{given.job} takes no {name}")
-    if given.settings:
-        try:
+    try:
+        options = _job_arguments(job, given.assignments)
+        if given.work_dir:
+            options["work_dir"] = given.work_dir
+        if given.settings:
             options["settings"] = Settings.from_file(given.settings)
-        except (OSError, ValueError) as error:
-            parser.error(str(error))
+        inspect.signature(job).bind(None, given.data_dir, **options)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"{given.job}: {error}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hamsift").setLevel(logging.INFO)

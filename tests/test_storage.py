@@ -76,6 +76,22 @@ def test_the_command_line_runs_a_job_with_a_configuration_file(spark, odd_dir, t
         main(["class_weights", odd_dir, "--config", str(config)])
 
 
+def test_the_command_line_passes_further_arguments_to_the_job(spark):
+    calls = []
+
+    def job(spark, data_dir: str, path: str | None = None, places: int = 10, messages=None):
+        """Note the arguments."""
+        calls.append((path, places, messages))
+        return spark.range(0)
+
+    given = ["--with", "path=2025", "--with", "places=3", "--with", 'messages=["a=b"]']
+    main(["job", "tables", *given], {"job": job})
+    for wrong in ("places", "places=many", "unknown=1", "data_dir=other"):
+        with pytest.raises(SystemExit):
+            main(["job", "tables", "--with", wrong], {"job": job})
+    assert calls == [("2025", 3, ["a=b"])]
+
+
 def test_temporary_tables_go_with_their_own_block_only(spark):
     def files_of(rows):
         return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
