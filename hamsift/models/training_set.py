@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,13 @@ from hamsift.models.parts import Selection, UnitTfIdf
 from hamsift.models.passes import Fit, TrainingMatrix, deal_out
 from hamsift.models.sparse import SparseRows
 from hamsift.operators.corpus import is_usable, require_message_columns
-from hamsift.operators.features import NO_FOLD, best_detector, fit_features
+from hamsift.operators.features import (
+    NO_FOLD,
+    MatchTotals,
+    best_detector,
+    fit_features,
+    match_totals,
+)
 from hamsift.operators.ordering import KeyRange
 from hamsift.operators.splits import (
     VALIDATION,
@@ -57,6 +63,14 @@ def strong_columns(selector: Linear) -> np.ndarray:
     return np.flatnonzero(sizes >= min(sizes.mean(), sizes.max()))
 
 
+class _Census(NamedTuple):
+    """By class: the number and range of the ids and of the draws, and the detectors' matches."""
+
+    ids: Ranges
+    draws: Ranges
+    matches: MatchTotals
+
+
 class TrainingSet:
     """Usable labelled rows with unique ids. Everything is computed once, when first needed.
 
@@ -97,22 +111,24 @@ class TrainingSet:
         return stage(self.tokenizer.analyze(flagged))
 
     @cached_property
-    def _ranges(self) -> tuple[Ranges, Ranges]:
-        """By class, the number and range of the ids and of the draws, all from one scan."""
+    def _census(self) -> _Census:
+        """All that must be known before features are fitted, from one scan."""
         keys = F.col("message_id"), random_draw(self.settings.seed)
         extents = (F.struct(F.count("*"), F.min(key), F.max(key)) for key in keys)
-        label = F.when(F.col("usable"), F.col("is_spam"))
-        found = {row[0]: row[1:] for row in self._tokenized.groupBy(label).agg(*extents).collect()}
-        if None in found:
-            unusable = KeyRange(*found[None][0]).rows
-            raise ValueError(f"{unusable} training rows lack a message or a label of 0 or 1")
-        ids, draws = ({label: KeyRange(*own[at]) for label, own in found.items()} for at in (0, 1))
-        return ids, draws
+        classes = self._tokenized.groupBy(F.when(F.col("usable"), F.col("is_spam")))
+        totals = classes.agg(*extents, match_totals(self.tokenizer.detectors))
+        census = _Census({}, {}, {})
+        for label, ids, draws, matches in totals.collect():
+            if label is None:
+                raise ValueError(f"{ids[0]} training rows lack a message or a label of 0 or 1")
+            census.ids[label], census.draws[label] = KeyRange(*ids), KeyRange(*draws)
+            census.matches[label] = matches
+        return census
 
     @property
     def class_rows(self) -> tuple[int, int]:
         """The numbers of ham and spam rows; refuses rows without text or label."""
-        ids, _ = self._ranges
+        ids = self._census.ids
         ham, spam = (ids[label].rows if label in ids else 0 for label in (0, 1))
         return ham, spam
 
@@ -125,7 +141,7 @@ class TrainingSet:
     def analyzed(self) -> DataFrame:
         """``message_id``, ``is_spam``, ``fold``, ``matches`` and ``features`` of every row."""
         rows = self._tokenized.drop("usable")
-        fold = stratified_fold(rows, self.folds, self._ranges[0]) if self.folds else F.lit(0)
+        fold = stratified_fold(rows, self.folds, self._census.ids) if self.folds else F.lit(0)
         return rows.withColumn("fold", fold)
 
     @property
@@ -137,14 +153,9 @@ class TrainingSet:
         return {NO_FOLD: size, **remaining}
 
     def _fitted_features(self) -> list[tuple]:
-        tokenized = self._tokenized
-        (analyzed, rows_without), detector = at_once(
-            self.rows.sparkSession,
-            lambda: (self.analyzed, self.rows_without),
-            lambda: best_detector(tokenized, self.tokenizer.detectors),
-        )
+        detector = best_detector(self._census.matches, self.tokenizer.detectors)
         # Gathered first, since a limited collect would run the partitions a few at a time.
-        features = fit_features(analyzed, rows_without, detector).repartition(1)
+        features = fit_features(self.analyzed, self.rows_without, detector).repartition(1)
         return sorted(collect_bounded(features, "features"))
 
     @cached_property
@@ -173,7 +184,7 @@ class TrainingSet:
 
     def _is_validation(self, rows: DataFrame) -> Column:
         shares = {VALIDATION: self.settings.validation_share}
-        subset = stratified_subset(rows, shares, self.settings.seed, ranges=self._ranges[1])
+        subset = stratified_subset(rows, shares, self.settings.seed, ranges=self._census.draws)
         return subset == VALIDATION
 
     @cached_property

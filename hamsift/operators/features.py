@@ -6,18 +6,20 @@ as many features as an average message has terms, however many messages there ar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.detectors import Detector
 from hamsift.functions.measures import NAN
 from hamsift.models.parts import UnitTfIdf
 from hamsift.models.sparse import SparseRows
-from hamsift.sizing import broadcast_model, collect_bounded
+from hamsift.sizing import broadcast_model, collect_bounded, small_table
 
 # A feature's name tells where it comes from.
 TERM_PREFIX = "TF-IDF__"
@@ -27,6 +29,19 @@ INTERCEPT = "intercept"
 # The fold that a fit on all rows leaves out.
 NO_FOLD = -1
 
+MatchTotals = Mapping[int, Sequence[tuple[int, int, int]]]
+
+
+class DetectorScore(NamedTuple):
+    """A detector's idf-weighted counts in ham and spam, and how unevenly they fall."""
+
+    detector: str
+    doc_freq: int
+    idf: float
+    ham_sum: float
+    spam_sum: float
+    chi2: float
+
 
 def smoothed_idf(doc_freq: Column, rows: Column) -> Column:
     return F.ln((1 + rows) / (1 + doc_freq)) + 1
@@ -37,48 +52,44 @@ def feature_counts(analyzed: DataFrame, *keys: str | Column) -> DataFrame:
     return analyzed.select(*keys, F.inline_outer("features").alias("feature_name", "occurrences"))
 
 
-def rank_detectors(matched: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Score each detector by how unevenly its idf-weighted counts fall on ham and spam.
-
-    The greatest chi-squared score is ``selected``; NaN ranks lowest and ties go to the later one.
-    """
-    sums = []
-    for at, detector in enumerate(detectors):
-        sums.append(
-            F.struct(
-                F.lit(detector.name).alias("detector"),
-                F.expr(f"count_if(matches[{at}] > 0) AS doc_freq"),
-                F.expr(f"zeroifnull(sum(matches[{at}] * (1 - is_spam))) AS in_ham"),
-                F.expr(f"zeroifnull(sum(matches[{at}] * is_spam)) AS in_spam"),
-            )
-        )
-    totals = matched.agg(
-        F.expr("count_if(is_spam = 0) AS ham"),
-        F.expr("count_if(is_spam = 1) AS spam"),
-        F.array(*sums).alias("sums"),
+def match_totals(detectors: Sequence[Detector]) -> Column:
+    """An aggregate with three counts per detector: all rows, those it matches, and its matches."""
+    counts = (
+        f"struct(count(*), count_if(matches[{at}] > 0), zeroifnull(sum(matches[{at}])))"
+        for at in range(len(detectors))
     )
+    return F.expr(f"array({', '.join(counts)})")
 
-    def deviation(label: str) -> Column:
-        expected = F.expr(f"try_divide({label}, ham + spam) * (ham_sum + spam_sum)")
-        return F.try_divide((F.col(f"{label}_sum") - expected) ** 2, expected)
 
-    best_first = Window.orderBy(F.desc_nulls_last("chi2"), F.desc("pos"))
-    return (
-        totals.select("ham", "spam", F.posexplode("sums"))
-        .select("ham", "spam", "pos", "col.*")
-        .withColumn("idf", smoothed_idf(F.col("doc_freq"), F.expr("ham + spam")))
-        .selectExpr("*", "in_ham * idf AS ham_sum", "in_spam * idf AS spam_sum")
-        .withColumn("chi2", deviation("ham") + deviation("spam"))
-        .select(
-            *("detector", "doc_freq", "idf", "ham_sum", "spam_sum"),
-            F.coalesce("chi2", F.lit(NAN)).alias("chi2"),
-            (F.row_number().over(best_first) == 1).alias("selected"),
-        )
-    )
+def _detector_scores(by_class: MatchTotals, detectors: Sequence[Detector]) -> list[DetectorScore]:
+    scores, no_rows = [], [(0, 0, 0)] * len(detectors)
+    for detector, ham, spam in zip(detectors, by_class.get(0, no_rows), by_class.get(1, no_rows)):
+        rows, matched, matches = zip(ham, spam)
+        idf = math.log((1 + sum(rows)) / (1 + sum(matched))) + 1
+        sums = [count * idf for count in matches]
+        fair = [own / max(sum(rows), 1) * sum(sums) for own in rows]
+        chi2 = sum((seen - due) ** 2 / due for seen, due in zip(sums, fair)) if all(fair) else NAN
+        scores.append(DetectorScore(detector.name, sum(matched), idf, *sums, chi2))
+    return scores
+
 
+def best_detector(by_class: MatchTotals, detectors: Sequence[Detector]) -> str:
+    """The one with the greatest chi-squared score; NaN ranks lowest, and ties go to the later."""
+    scores = reversed(_detector_scores(by_class, detectors))
+    return max(scores, key=lambda score: -1 if math.isnan(score.chi2) else score.chi2).detector
 
-def best_detector(matched: DataFrame, detectors: Sequence[Detector]) -> str:
-    return rank_detectors(matched, detectors).where("selected").first().detector
+
+def rank_detectors(matched: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """Each detector's ``DetectorScore`` on the labelled rows, and whether it is ``selected``."""
+    totals = matched.where("is_spam IN (0, 1)").groupBy("is_spam").agg(match_totals(detectors))
+    by_class = dict(totals.collect())
+    best = best_detector(by_class, detectors)
+    return small_table(
+        matched.sparkSession,
+        [(*score, score.detector == best) for score in _detector_scores(by_class, detectors)],
+        "detector string, doc_freq bigint, idf double, ham_sum double, spam_sum double, "
+        "chi2 double, selected boolean",
+    )
 
 
 def fit_features(
