@@ -37,7 +37,8 @@ def kth_keys(
     """The k-th smallest ``key`` of a ``group`` for each wanted rank k from 1, without sorting.
 
     Each pass counts the keys in 65,536 buckets and keeps the bucket that holds the rank, so four
-    passes settle any 64-bit key and only counts are shuffled.
+    passes settle any 64-bit key and only counts are shuffled. Once the keys left are no more than
+    the buckets, they are fetched as they are.
     """
     searches = {(group, rank): ranges[group] for group in ranks for rank in ranks[group] if rank}
     found = {}
@@ -62,14 +63,14 @@ def _narrowed(
         for at, (group, span) in enumerate(spans)
     ]
     shifts = [max((span.high - span.low).bit_length() - _BUCKET_BITS, 0) for _, span in spans]
-    buckets = (
-        keyed.selectExpr("key", f"CASE {' '.join(inside)} END AS span")
-        .where("span IS NOT NULL")
-        .groupBy("span", F.expr(f"shiftright(key, array({', '.join(map(str, shifts))})[span])"))
-        .agg(F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high"))
-        .toArrow()
-        .sort_by("low")
-    )
+    left = keyed.selectExpr("key", f"CASE {' '.join(inside)} END AS span").where("span IS NOT NULL")
+    if sum(span.rows for _, span in spans) <= len(spans) << _BUCKET_BITS:
+        counted = left.selectExpr("span", "1 AS rows", "key AS low", "key AS high")
+    else:
+        bucket = F.expr(f"shiftright(key, array({', '.join(map(str, shifts))})[span])")
+        extent = F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high")
+        counted = left.groupBy("span", bucket).agg(*extent)
+    buckets = counted.toArrow().sort_by("low")
     narrowed = {}
     for (group, rank), span in searches.items():
         own = buckets.filter(buckets["span"].to_numpy() == spans.index((group, span)))

@@ -10,6 +10,7 @@ from itertools import accumulate
 import pytest
 
 from hamsift import Settings
+from hamsift.operators import ordering
 from hamsift.operators.corpus import as_updatable, merge_updates, require_message_columns
 from hamsift.operators.ordering import key_ranges, kth_keys, numbered, running_totals
 from hamsift.operators.splits import stratified_fold, stratified_subset
@@ -20,7 +21,9 @@ from tests.helpers import assert_same_rows, by_sql, tuples
 from tests.odd_rows import UPDATES
 
 
-def test_kth_keys_equal_sorting_for_crowded_and_extreme_keys(spark):
+@pytest.mark.parametrize("bucket_bits", [8, 16])
+def test_kth_keys_equal_sorting_for_crowded_and_extreme_keys(spark, monkeypatch, bucket_bits):
+    monkeypatch.setattr(ordering, "_BUCKET_BITS", bucket_bits)
     crowded, scattered = range(10**12, 10**12 + 9000, 3), (3**n for n in range(39))
     keys = sorted({-(2**63), 2**63 - 1, *crowded, *scattered})
     keyed = small_table(spark, ((0, key) for key in keys), "group int, key bigint")
