@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -244,5 +245,26 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         with spark_settings(spark, {_SHUFFLE_CLEANUP: "true"}):
             yield lambda rows: (folder / uuid.uuid4().hex).write_table(rows)
     finally:
-        system, path = folder._resolve()
-        system.delete(path, True)
+        _remove(folder)
+
+
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``temporary_tables``, for a loop's state: each table goes once the next is whole."""
+    folder, numbers = scratch(spark), count(1)
+
+    def succeed(rows: DataFrame) -> DataFrame:
+        number = next(numbers)
+        table = (folder / str(number)).write_table(rows)
+        _remove(folder / str(number - 1))
+        return table
+
+    try:
+        yield succeed
+    finally:
+        _remove(folder)
+
+
+def _remove(own_scratch: Location) -> None:
+    system, path = own_scratch._resolve()
+    system.delete(path, True)

@@ -9,7 +9,7 @@ import pytest
 
 from hamsift import Settings, sizing
 from hamsift.__main__ import main
-from hamsift.storage import scratch, temporary_tables
+from hamsift.storage import Location, scratch, successive_tables, temporary_tables
 from tests.helpers import tuples
 
 
@@ -103,3 +103,13 @@ def test_temporary_tables_go_with_their_own_block_only(spark):
             raise OSError("stopped")
         assert all(map(Path.exists, lasting)) and brief and not any(map(Path.exists, brief))
     assert not any(map(Path.exists, lasting))
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with successive_tables(spark) as succeed:
+        first = succeed(spark.range(3))
+        files = first.inputFiles()
+        second = succeed(first.selectExpr("id + 1 AS id"))
+        assert not any(Location(spark, file).exists() for file in files)
+        assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+    assert not any(Location(spark, file).exists() for file in second.inputFiles())
