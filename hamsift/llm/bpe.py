@@ -30,7 +30,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _NO_MERGE = np.iinfo(np.int32).max
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The character that stands for each byte in a vocabulary file."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     substitutes = iter(range(0x100, 0x200))
@@ -51,7 +51,7 @@ def _last_merge(token: str, ranks: dict[str, int]) -> list[str]:
 
 def _config_of_ranks(lines: Sequence[bytes]) -> dict:
     """The vocabulary and merges that lines of a token in base64 and its rank stand for."""
-    characters = _byte_characters()
+    characters = byte_characters()
     ranks = {
         "".join(characters[byte] for byte in b64decode(token)): int(rank)
         for token, rank in map(bytes.split, filter(None, lines))
@@ -83,7 +83,7 @@ class BytePairCoder:
 
     def __init__(self, config: dict) -> None:
         _check_supported(config)
-        vocabulary, characters = config["model"]["vocab"], _byte_characters()
+        vocabulary, characters = config["model"]["vocab"], byte_characters()
         self._byte_ids = np.array([vocabulary[character] for character in characters], np.int32)
         self._special = {one["content"]: one["id"] for one in config.get("added_tokens", ())}
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -230,7 +230,11 @@ def encode_documents(docs: DataFrame, coder: BytePairCoder, round_trip: bool = F
 
 
 def decode_documents(encoded: DataFrame, coder: BytePairCoder) -> DataFrame:
-    """``doc_id`` and ``text`` for rows of ``doc_id`` and ``token_ids``; null counts as no ids."""
+    """``doc_id`` and ``text`` for every row of ``doc_id`` and ``token_ids``, repeats included.
+
+    Null counts as no ids. Long lists count in full, other columns are ignored, and no rows give no
+    rows.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(coder)
     return map_pieces(
         encoded.select("doc_id", "token_ids"),

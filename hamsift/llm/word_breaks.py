@@ -1,6 +1,6 @@
 r"""Where byte-level BPE cuts text into words, for many texts at once.
 
-The result is that of the usual pattern
+The result is that of ``BARE_WORDS`` or of the usual pattern
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
@@ -17,6 +17,9 @@ import regex
 
 from hamsift.llm.batches import SPACE
 
+# The pattern of vocabularies that drop white space and take digits one by one.
+BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 
@@ -43,20 +46,16 @@ def _classes() -> np.ndarray:
     return table
 
 
-def word_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """A mask of the code points that start a word, for texts laid end to end."""
-    classes = _classes().take(codes)
-    inside = np.ones(len(codes) + 3, bool)
-    inside[text_starts] = inside[len(codes) :] = False
+def _class_changes(classes: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Padded masks of the places where a run of one class starts, and where no text does."""
+    inside = np.ones(len(classes) + 3, bool)
+    inside[text_starts] = inside[len(classes) :] = False
     starts = ~inside
-    starts[1 : len(codes)] |= classes[1:] != classes[:-1]
+    starts[1 : len(classes)] |= classes[1:] != classes[:-1]
+    return starts, inside
 
-    # The last white space before a word leaves its run, and a plain space joins that word.
-    white = classes == _WHITE
-    last_white = np.flatnonzero(white[:-1] & ~white[1:] & inside[1 : len(codes)])
-    starts[last_white] = True
-    starts[last_white[codes[last_white] == SPACE] + 1] = False
 
+def _with_contractions(codes: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> np.ndarray:
     apostrophes = np.flatnonzero(starts[: len(codes)] & (codes == ord("'")))
     for ending in _CONTRACTIONS:
         at = apostrophes
@@ -66,3 +65,24 @@ def word_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         starts[at + 1] = False
         starts[at + 1 + len(ending)] = True
     return starts[: len(codes)]
+
+
+def word_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """A mask of the code points that start a word, for texts laid end to end."""
+    classes = _classes().take(codes)
+    starts, inside = _class_changes(classes, text_starts)
+
+    # The last white space before a word leaves its run, and a plain space joins that word.
+    white = classes == _WHITE
+    last_white = np.flatnonzero(white[:-1] & ~white[1:] & inside[1 : len(codes)])
+    starts[last_white] = True
+    starts[last_white[codes[last_white] == SPACE] + 1] = False
+    return _with_contractions(codes, starts, inside)
+
+
+def bare_word_starts(codes: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the code points that start a match of ``BARE_WORDS``, and that belong to one."""
+    classes = _classes().take(codes)
+    starts, inside = _class_changes(classes, text_starts)
+    in_word = classes != _WHITE
+    return (_with_contractions(codes, starts, inside) | (classes == _NUMBER)) & in_word, in_word
