@@ -1,11 +1,12 @@
 """Each corpus operator on a folder of tables, with production settings.
 
-Every job takes ``(spark, data_dir)`` and returns one row per document or page. Where an operator
-gives a text or token ids, the job reports their size and SHA-256, which makes runs easy to compare.
+Every job takes ``(spark, data_dir)`` and returns one row per document, page or vector. Where an
+operator gives a text or token ids, the job reports their size and SHA-256, for comparing runs.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,15 +19,21 @@ from hamsift.llm.jaccard_join import similarity_classes
 from hamsift.llm.language_id import fit_trigram_model, identify_languages
 from hamsift.llm.line_dedup import drop_common_lines
 from hamsift.llm.quality import ACCEPT_FROM, fit_quality_model, score_quality
+from hamsift.llm.resampling import fit_importance, resample
 from hamsift.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from hamsift.llm.suffix_dedup import remove_repeats
 from hamsift.llm.surrogates import replace_personal_data
 from hamsift.llm.tables import read, read_texts
+from hamsift.llm.token_counts import TokenCounter, count_tokens
+from hamsift.llm.vector_codes import compress_vectors
+from hamsift.operators.joins import row_count, salted_join
+from hamsift.storage import stage
 
 __all__ = [
     "benchmark_decontamination",
     "bpe_round_trip",
     "exact_dedup",
+    "importance_resampling",
     "jaccard_join",
     "language_id",
     "line_dedup",
@@ -34,6 +41,8 @@ __all__ = [
     "quality_classifier",
     "secret_scan",
     "suffix_dedup",
+    "token_counts",
+    "vector_codes",
 ]
 
 log = logging.getLogger(__name__)
@@ -234,3 +243,36 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         _size("spans").alias("n_spans"),
         _sha256("kept").alias("kept_sha256"),
     )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, favouring those that read like the benchmark."""
+    docs = read_texts(spark, data_dir)
+    model = fit_importance(docs, read(spark, data_dir, "benchmark"))
+    drawn = resample(docs, model, share=0.05, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 2048
+) -> DataFrame:
+    """Count each document's tokens, and flag those that exceed a model's context."""
+    counted = count_tokens(read_texts(spark, data_dir), TokenCounter.from_file(tokenizer))
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_pretokens", "n_whole")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each embedding to four bytes, with its error and that of its whole label."""
+    codes, codebooks = compress_vectors(read(spark, data_dir, "embeddings"), carried=["label"])
+    listed = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    # Inside a struct, null labels equal each other.
+    codes = codes.withColumn("label", F.struct("label"))
+    labels = stage(codes.groupBy("label").agg(F.sum("error").alias("label_error"), row_count()))
+    return salted_join(codes, labels, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -19,7 +19,7 @@ from hamsift.storage import Location, workspace
 from tests.helpers import assert_same_rows, stored
 from tests.llm import corpus
 
-TABLES = ("documents", "labels", "benchmark", "pages")
+TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 
 
 def sha256(value: str | bytes) -> str:
