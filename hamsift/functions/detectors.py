@@ -1,41 +1,61 @@
-"""Pattern detectors: they count amounts and long numbers, which word tokenising throws away."""
+"""Detectors: they count pieces such as amounts and long numbers, which word tokenising drops."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from hamsift.functions.rules import PYTHON_TEST, SQL_TEST, passed_tests, tests_among
 from hamsift.functions.text import Splitter, escaped
+from hamsift.functions.token_batch import TokenBatch
+from hamsift.session import ship_package
 from hamsift.settings import DEFAULTS
 
 
 def _either(patterns: Iterable[str]) -> str:
-    return "|".join(f"(?:{pattern})" for pattern in patterns)
+    return "|".join(f"(?:{pattern})" for pattern in patterns) or "(?!)"
 
 
 @dataclass(frozen=True)
 class Detector:
-    """Matches the pieces of text that fit one of its Java regular expressions from end to end.
+    """Matches the pieces of text that fit one of its ``patterns`` or pass one of its ``rules``.
 
-    The expressions need no anchors and must not have any.
+    Patterns are Java regular expressions for a whole piece, without anchors. Rules are the names of
+    tests in the caller's own code; see ``hamsift.functions.rules``.
     """
 
     name: str
-    patterns: Sequence[str]
+    patterns: Sequence[str] = ()
+    rules: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not self.name:
             raise ValueError("a detector needs a name")
-        if isinstance(self.patterns, str) or not self.patterns:
-            raise ValueError("a detector needs a list of at least one pattern or component")
+        if str in (type(self.patterns), type(self.rules)) or not (self.patterns or self.rules):
+            raise ValueError("a detector needs a list of at least one pattern, rule or component")
+        for field in ("patterns", "rules"):
+            object.__setattr__(self, field, tuple(getattr(self, field)))
 
-    def matches(self, piece: Column) -> Column:
-        return piece.rlike(rf"\A(?:{_either(self.patterns)})\z")
+    def matches(self, piece: Column, passed: Column | None = None) -> Column:
+        """Whether a piece matches; its tests in Python count if ``passed`` lists their names."""
+        ways = [piece.rlike(rf"\A(?:{_either(self.patterns)})\z")] if self.patterns else []
+        ways += [test(piece) for test in tests_among(self.rules, SQL_TEST).values()]
+        if passed is not None:
+            ways += [F.array_contains(passed, one) for one in tests_among(self.rules, PYTHON_TEST)]
+        return reduce(or_, ways, F.lit(False)).eqNullSafe(True)
+
+
+def python_tests(detectors: Iterable[Detector]) -> dict[str, Callable]:
+    """The detectors' tests in Python by name; refuses a rule that is not registered."""
+    return tests_among((rule for detector in detectors for rule in detector.rules), PYTHON_TEST)
 
 
 @cache
@@ -67,7 +87,8 @@ def number_detector(name: str, least_length: int = 3) -> Detector:
 
 def any_of(name: str, *components: Detector) -> Detector:
     """Matches whatever one of its components matches."""
-    return Detector(name, [pattern for component in components for pattern in component.patterns])
+    patterns = [pattern for component in components for pattern in component.patterns]
+    return Detector(name, patterns, [rule for component in components for rule in component.rules])
 
 
 def standard_detectors(currencies: str = DEFAULTS.currencies) -> tuple[Detector, ...]:
@@ -76,15 +97,42 @@ def standard_detectors(currencies: str = DEFAULTS.currencies) -> tuple[Detector,
     return currency, number, any_of("[CURRENCY_OR_NUMBER]", currency, number)
 
 
+def _passing_pieces(text: Column, tests: dict[str, Callable], splitter: Splitter) -> Column:
+    """Each ``piece`` of the text that has ``passed`` any of the tests in Python."""
+    ship_package(SparkSession.active())
+    cut = splitter.in_python()
+
+    @F.arrow_udf("array<struct<piece: string, passed: array<string>>>")
+    def passing(texts: pa.Array) -> pa.Array:
+        pieces = TokenBatch.of(texts, cut, str)
+        passed = passed_tests(tests, pieces.names)
+        parts = pa.array(pieces.names, pa.string()), pa.array(passed, pa.list_(pa.string()))
+        kept = pieces.only(np.array(list(map(bool, passed)), bool))
+        return kept.lists(pa.StructArray.from_arrays(parts, ["piece", "passed"]))
+
+    return passing(text)
+
+
 def count_matches(text: Column, detectors: Sequence[Detector], splitter: Splitter) -> Column:
     """An array with the number of the text's pieces that each detector matches.
 
-    One scan finds the few pieces that start like a match, and only those are put to the detectors.
+    One scan finds the few pieces that start like a pattern, and only those are put to the patterns.
+    Tests in Python see each distinct piece of a batch once. A piece counts once however it matches.
     """
     patterns = dict.fromkeys(part for detector in detectors for part in detector.patterns)
-    likely = splitter.pieces(text, _either(patterns))
-    # As the one element of an array, the scan's result is bound once for all detectors.
+    has_sql_tests = any(tests_among(detector.rules, SQL_TEST) for detector in detectors)
+    scans = [splitter.pieces(text, "" if has_sql_tests else _either(patterns)).alias("likely")]
+    if tests := python_tests(detectors):
+        scans.append(_passing_pieces(text, tests, splitter).alias("passing"))
+
+    def count(found: Column, detector: Detector) -> Column:
+        def only_in_python(one: Column) -> Column:
+            return detector.matches(one["piece"], one["passed"]) & ~detector.matches(one["piece"])
+
+        in_sql = F.size(F.filter(found["likely"], lambda piece: detector.matches(piece)))
+        return in_sql + F.size(F.filter(found["passing"], only_in_python)) if tests else in_sql
+
+    # As the one element of an array, the scans' results are bound once for all detectors.
     return F.transform(
-        F.array(likely),
-        lambda found: F.array(*(F.size(F.filter(found, one.matches)) for one in detectors)),
+        F.array(F.struct(*scans)), lambda found: F.array(*(count(found, one) for one in detectors))
     )[0]

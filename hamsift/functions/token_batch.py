@@ -45,6 +45,11 @@ class TokenBatch:
         kept = np.flatnonzero(codes >= 0)
         return cls(names, codes[kept], rows[kept], len(texts))
 
+    def only(self, is_kept: np.ndarray) -> TokenBatch:
+        """The tokens whose names are marked."""
+        kept = np.flatnonzero(is_kept[self.codes])
+        return TokenBatch(self.names, self.codes[kept], self.rows[kept], self.size)
+
     def _by_text(self, rows: np.ndarray, values: pa.Array) -> pa.ListArray:
         offsets = rows.searchsorted(np.arange(self.size + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -90,7 +90,7 @@ class TrainingSet:
         require_message_columns(rows, "training rows")
         self.rows, self.tokenizer, self.settings = rows, tokenizer, settings
         self.folds = settings.folds if cross_validated else 0
-        rules = repr((tokenizer.splitter, tokenizer.detectors)).encode()
+        rules = repr((tokenizer.splitter, tokenizer.detectors, tokenizer.rule)).encode()
         self._store = store and store / hashlib.sha256(rules).hexdigest()[:12]
 
     def _recalled(self, name: str) -> Any:

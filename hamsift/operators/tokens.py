@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.functions.detectors import Detector, count_matches, standard_detectors
+from hamsift.functions.detectors import Detector, count_matches, python_tests, standard_detectors
+from hamsift.functions.rules import TOKENIZER, find_rule
 from hamsift.functions.stemming import stem
 from hamsift.functions.text import Splitter
 from hamsift.functions.token_batch import TokenBatch
 from hamsift.operators.features import DETECTOR_PREFIX, INTERCEPT, TERM_PREFIX
 from hamsift.session import settle_worker, ship_package
-from hamsift.sizing import collect_if_small
+from hamsift.sizing import collect_if_small, small_table
 from hamsift.sources.word_lists import NAMES, STOPWORDS, words_of
 from hamsift.storage import Location, materialize
 
@@ -50,21 +51,53 @@ class WordRules:
         return TokenBatch.of(texts, self.lowered_pieces, self.token)
 
 
+@dataclass(frozen=True)
+class _OwnWordRules(WordRules):
+    """The caller's ``tokenize`` in place of lower-casing, cutting, judging and stemming."""
+
+    tokenize: Callable[[str], Iterable[str]]
+
+    def lowered_pieces(self, text: str) -> list[str]:
+        return list(self.tokenize(text))
+
+    def word(self, piece: str) -> str | None:
+        if not piece or piece in self.dropped:
+            return None
+        # A space would make the token look like a pair of tokens.
+        return piece.replace(" ", "\N{OPEN BOX}")
+
+    token = word
+
+
+def word_rules(splitter: Splitter, rule: str = "") -> Callable[[Container[str]], WordRules]:
+    """What makes the usual ``WordRules``, or those of a registered rule, from the dropped words."""
+    if not rule:
+        return partial(WordRules, splitter.in_python())
+    return partial(_OwnWordRules, splitter.in_python(), tokenize=find_rule(rule, TOKENIZER).code)
+
+
 class Tokenizer:
-    """The rules by which a model reads text: which words it drops and which patterns it counts."""
+    """The rules by which a model reads text: which words it drops and which pieces it counts.
+
+    ``rule`` names a registered tokenizer to use instead of the usual one. If that or a detector's
+    rule is not registered, the tokenizer can be neither made nor loaded.
+    """
 
     def __init__(
         self,
         dropped_words: DataFrame,
         splitter: Splitter = Splitter(),
         detectors: Sequence[Detector] | None = None,
+        rule: str = "",
     ) -> None:
         self.spark = dropped_words.sparkSession
         self.dropped_words = dropped_words
-        self.splitter = splitter
+        self.splitter, self.rule = splitter, rule
         self.detectors = tuple(detectors or standard_detectors(splitter.currencies))
         if len({detector.name for detector in self.detectors}) < len(self.detectors):
             raise ValueError("detector names must differ")
+        self.python_tests = python_tests(self.detectors)
+        self._word_rules = word_rules(splitter, rule)
         ship_package(self.spark)
 
     @classmethod
@@ -72,10 +105,21 @@ class Tokenizer:
         """Drop the names and the stopwords of every language."""
         return cls(words_of(word_lists, NAMES, STOPWORDS), **rules)
 
+    @classmethod
+    def from_rule(
+        cls,
+        spark: SparkSession,
+        rule: str,
+        splitter: Splitter = Splitter(),
+        detectors: Sequence[Detector] | None = None,
+    ) -> Tokenizer:
+        """Keep every token that a registered rule gives; the splitter serves the detectors."""
+        return cls(small_table(spark, [], "word string"), splitter, detectors, rule)
+
     def save(self, folder: Location) -> None:
         (folder / "dropped_words").write_table(self.dropped_words)
         detectors = [asdict(detector) for detector in self.detectors]
-        rules = {"splitter": asdict(self.splitter), "detectors": detectors}
+        rules = {"splitter": asdict(self.splitter), "detectors": detectors, "rule": self.rule}
         (folder / "rules.json").write_json(rules)
 
     @classmethod
@@ -83,7 +127,7 @@ class Tokenizer:
         rules = (folder / "rules.json").read_json()
         detectors = [Detector(**fields) for fields in rules["detectors"]]
         dropped_words = (folder / "dropped_words").read_table()
-        return cls(dropped_words, Splitter(**rules["splitter"]), detectors)
+        return cls(dropped_words, Splitter(**rules["splitter"]), detectors, rules.get("rule", ""))
 
     @cached_property
     def _dropped_set(self) -> Broadcast | None:
@@ -92,6 +136,8 @@ class Tokenizer:
         return None if found is None else context.broadcast(frozenset(row.word for row in found))
 
     def _with_listed_words(self, rows: DataFrame) -> DataFrame:
+        if self.rule:
+            raise ValueError("too many dropped words to send along with a tokenizer rule")
         keyed = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
         own_words = F.array_distinct(self.splitter.pieces(F.lower("message")))
         listed = (
@@ -114,13 +160,13 @@ class Tokenizer:
 
         The dropped words are broadcast. If they are too many, a join brings each row its own.
         """
-        shared, pieces = self._dropped_set, self.splitter.in_python()
+        shared, rules_for = self._dropped_set, self._word_rules
 
         @F.arrow_udf(kind)
         def computed(*arrays: pa.Array) -> pa.Array:
             settle_worker()
             dropped = shared.value if shared else set(arrays[-1].flatten().to_pylist())
-            return compute(WordRules(pieces, dropped), *(arrays if shared else arrays[:-1]))
+            return compute(rules_for(dropped), *(arrays if shared else arrays[:-1]))
 
         # Marked nondeterministic so that the optimizer never copies the call into a filter.
         once = computed.asNondeterministic()
