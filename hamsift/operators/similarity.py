@@ -1,16 +1,14 @@
 """Finding embeddings that are close by cosine similarity.
 
 Equal embeddings are first folded into one point, so a campaign of copies is compared once. Each
-point is hashed once into a short sketch of random-hyperplane bits (Charikar 2002), and sketches
-meet in buckets by some of their bits. A crowded bucket is cut into tiles of bounded size.
-Embeddings are fetched only for the pairs whose whole sketches are close.
+point lives in one cell and visits ``PROBES`` cells, however large the table is. What travels is a
+short sketch of random-hyperplane bits (Charikar 2002). Embeddings are fetched only for the pairs
+whose sketches are close.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +18,18 @@ from pyspark.sql import types as T
 
 from hamsift.functions import vectors
 from hamsift.functions.measures import is_finite
+from hamsift.operators.cells import Cells, Visit, directions, meet_in_cells
 from hamsift.operators.features import INTERCEPT, TERM_PREFIX
 from hamsift.operators.ordering import top_places
-from hamsift.session import ship_package
 from hamsift.settings import DEFAULTS
-from hamsift.sizing import broadcast_if_small
 from hamsift.storage import materialize
 
+# Enough for 95 in 100 pairs right at a cosine of 0.9 in the worst case: the greatest number of
+# cells, and 64 values without any structure. Closer pairs and smaller tables lose far fewer.
+PROBES = 40
+
 _SKETCH_BITS = 256
-_BUCKET_POINTS = 512
+_FEW_POINTS = 512
 _TILE_POINTS = 1024
 _COPY_SALTS = 256
 
@@ -38,92 +39,63 @@ def point_id() -> Column:
     return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), "embedding")) for half in (0, 1)))
 
 
-def _bands(points: int, threshold: float, miss_rate: float, seed: int) -> tuple[np.ndarray, int]:
-    """Each band's mask of sketch bits, and the most bits in which a close pair's sketches differ.
-
-    There are enough bits for small buckets. Half the miss rate goes to pairs whose sketches differ
-    in more bits, and there are enough bands to lose no more than the other half.
-    """
-    bits, flips = math.ceil(math.log2(points / _BUCKET_POINTS)), math.acos(threshold) / math.pi
-    distances = range(_SKETCH_BITS + 1)
+def _farthest(threshold: float, miss_rate: float) -> int:
+    """The most bits in which the sketches of a pair at the threshold differ, but for that rate."""
+    flips, distances = math.acos(threshold) / math.pi, np.arange(_SKETCH_BITS + 1)
     ways = np.array([float(math.comb(_SKETCH_BITS, d)) for d in distances])
-    chances = ways * flips ** np.array(distances) * (1 - flips) ** np.array(distances[::-1])
-    farthest = int(np.searchsorted(chances.cumsum(), 1 - miss_rate / 2))
-    agreeing = [math.comb(_SKETCH_BITS - d, bits) for d in distances[: farthest + 1]]
-    apart = np.array([1 - masks / math.comb(_SKETCH_BITS, bits) for masks in agreeing])
-    bands = next(n for n in count(1) if chances[: farthest + 1] @ apart**n <= miss_rate / 2)
-    chosen = np.random.default_rng([seed, 1]).random((bands, _SKETCH_BITS)).argsort(axis=1) < bits
-    return np.packbits(chosen, axis=1).view(np.uint64), farthest
+    chances = ways * flips**distances * (1 - flips) ** distances[::-1]
+    return int(np.searchsorted(chances.cumsum(), 1 - miss_rate))
 
 
-def _in_tiles(
-    hashed: DataFrame, check: Callable[[int, pa.Table, pa.Table], pa.Table], schema: T.StructType
-) -> DataFrame:
-    """Apply ``check`` to the band and every two tiles of each ``bucket``, equal ones too."""
+def _all_close_points(points: DataFrame, size: int, threshold: float) -> DataFrame:
+    def receive(residents: pa.RecordBatch) -> Visit:
+        known = directions(residents["embedding"], size)
 
-    def check_tiles(key: tuple, members: pa.Table) -> pa.Table:
-        band, _, first, second = (value.as_py() for value in key)
-        tile = members["tile"].to_numpy()
-        left = members.filter(tile == first)
-        return check(band, left, left if first == second else members.filter(tile == second))
+        def visit(visitors: pa.RecordBatch) -> pa.RecordBatch:
+            cosines = directions(visitors["embedding"], size) @ known.T
+            is_earlier = visitors["number"].to_numpy()[:, None] < residents["number"].to_numpy()
+            a, b = np.nonzero((cosines >= threshold) & is_earlier)
+            pairs = {"a": visitors["point"].take(a), "b": residents["point"].take(b)}
+            return pa.record_batch({**pairs, "similarity": cosines[a, b]})
 
-    sizes = hashed.groupBy("band", "bucket").agg(F.ceil(F.count("*") / _TILE_POINTS).alias("tiles"))
-    crowded = broadcast_if_small(materialize(sizes.where("tiles > 1")))
-    return (
-        hashed.join(crowded, ["band", "bucket"], "left")
-        .fillna({"tiles": 1})
-        .selectExpr("*", "pmod(xxhash64(number), tiles) AS tile")
-        .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr("*", "least(tile, other) AS first", "greatest(tile, other) AS second")
-        .groupBy("band", "bucket", "first", "second")
-        .applyInArrow(check_tiles, schema)
+        return visit
+
+    point_type = points.schema["point"].dataType
+    schema = T.StructType().add("a", point_type).add("b", point_type).add("similarity", "double")
+    together = materialize(
+        points.selectExpr("point", "embedding", "monotonically_increasing_id() number", "0 cell")
     )
+    return meet_in_cells(together, together, (_TILE_POINTS, _TILE_POINTS), receive, schema)
 
 
-def _all_close_points(points: DataFrame, size: int, threshold: float) -> DataFrame:
-    def check(_: int, left: pa.Table, right: pa.Table) -> pa.Table:
-        first, second = (
-            vectors.unit_rows(vectors.to_matrix(side["embedding"].combine_chunks(), size))
-            for side in (left, right)
-        )
-        cosines = first @ second.T
-        close = cosines >= threshold
-        a, b = np.nonzero(np.triu(close, 1) if left is right else close)
-        pairs = {"a": left["point"].take(a), "b": right["point"].take(b)}
-        return pa.table({**pairs, "similarity": cosines[a, b]})
+def _close_sketches(sketched: DataFrame, tile_rows: int, farthest: int) -> DataFrame:
+    """The numbers of points that meet in a cell and whose sketches are close, each pair once."""
 
-    point_type = points.schema["point"].dataType
-    schema = T.StructType().add("a", point_type).add("b", point_type).add("similarity", "double")
-    together = points.selectExpr("point", "embedding", "point.id number", "0 band", "0L bucket")
-    return _in_tiles(together, check, schema)
+    def words_of(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["sketch"].flatten().to_numpy().view("u8").reshape(len(rows), -1).T.copy()
 
+    def receive(residents: pa.RecordBatch) -> Visit:
+        known = words_of(residents)
 
-def _close_sketches(sketched: DataFrame, masks: np.ndarray, farthest: int) -> DataFrame:
-    """The numbers of points that share a bucket and whose sketches are close, each pair once."""
-    words = masks.shape[1]
+        def visit(visitors: pa.RecordBatch) -> pa.RecordBatch:
+            distances = np.zeros((len(visitors), len(residents)), np.uint16)
+            for word, other in zip(words_of(visitors), known):
+                distances += np.bitwise_count(word[:, None] ^ other)
+            a, b = np.nonzero(distances <= farthest)
+            a, b = visitors["number"].to_numpy()[a], residents["number"].to_numpy()[b]
+            return pa.record_batch({"number_a": np.minimum(a, b), "number_b": np.maximum(a, b)})
 
-    def check(band: int, left: pa.Table, right: pa.Table) -> pa.Table:
-        first, second = (
-            side["sketch"].combine_chunks().flatten().to_numpy().view("u8").reshape(-1, words)
-            for side in (left, right)
-        )
-        distances = np.zeros((len(first), len(second)), np.uint16)
-        for word, other in zip(first.T, second.T):
-            distances += np.bitwise_count(word[:, None] ^ other)
-        close = distances <= farthest
-        a, b = np.nonzero(np.triu(close, 1) if left is right else close)
-        # A pair is reported by the first band that brings it together, so none needs deduplicating.
-        for earlier in masks[:band]:
-            apart = ((first[a] ^ second[b]) & earlier).any(axis=1)
-            a, b = a[apart], b[apart]
-        return pa.table({"number_a": left["number"].take(a), "number_b": right["number"].take(b)})
-
-    listed = F.from_json(F.lit(str(masks.view(np.int64).tolist())), "array<array<bigint>>")
-    buckets = F.transform(
-        listed, lambda mask: F.xxhash64(F.zip_with("sketch", mask, lambda a, b: a.bitwiseAND(b)))
+        return visit
+
+    pairs = meet_in_cells(
+        sketched.selectExpr("cells[0] AS cell", "number", "sketch"),
+        sketched.selectExpr("explode(cells) AS cell", "number", "sketch"),
+        (tile_rows, tile_rows * PROBES),
+        receive,
+        T.StructType.fromDDL("number_a bigint, number_b bigint"),
     )
-    hashed = sketched.select("number", "sketch", F.posexplode(buckets).alias("band", "bucket"))
-    return _in_tiles(hashed, check, T.StructType.fromDDL("number_a bigint, number_b bigint"))
+    # Most pairs are found from both ends. This shuffle also serves the join that follows.
+    return pairs.where("number_a != number_b").repartition("number_a").distinct()
 
 
 def close_points(
@@ -131,12 +103,14 @@ def close_points(
 ) -> DataFrame:
     """Pairs ``a``, ``b`` of different ``point`` structs with their ``similarity``, each pair once.
 
-    A pair right at the threshold is missed with chance ``miss_rate``, closer ones less often. With
-    a rate of 0 all points share one bucket, and the work grows with the square of their number.
+    A pair is missed if neither visits the other's cell, for which see ``PROBES``, or if their
+    sketches happen to be far apart, which right at the threshold has the chance ``miss_rate``. With
+    a rate of 0 all points share one cell, and the work grows with the square of their number.
     """
-    ship_package(points.sparkSession)
-    if not miss_rate or (total := points.count()) <= _BUCKET_POINTS:
+    if not miss_rate or (total := points.count()) <= _FEW_POINTS:
         return _all_close_points(points, size, threshold)
+    points = points.select("point", "embedding")
+    cells = Cells.fit(points.select("point.id", "embedding"), total, size, seed)
     planes = np.random.default_rng(seed).standard_normal((size, _SKETCH_BITS))
 
     @F.arrow_udf("array<bigint>")
@@ -146,12 +120,15 @@ def close_points(
 
     @F.arrow_udf("double")
     def cosine(*embeddings: pa.Array) -> pa.Array:
-        units = (vectors.unit_rows(vectors.to_matrix(side, size)) for side in embeddings)
-        return pa.array(np.vecdot(*units))
-
-    added = {"sketch": sketch("embedding"), "number": F.monotonically_increasing_id()}
-    sketched = materialize(points.select("point", "embedding").withColumns(added))
-    pairs = _close_sketches(sketched, *_bands(total, threshold, miss_rate, seed))
+        return pa.array(np.vecdot(*(directions(side, size) for side in embeddings)))
+
+    added = {
+        "sketch": sketch("embedding"),
+        "cells": cells.closest_to(F.col("embedding"), PROBES),
+        "number": F.monotonically_increasing_id(),
+    }
+    sketched = materialize(points.withColumns(added))
+    pairs = _close_sketches(sketched, cells.tile_rows(total), _farthest(threshold, miss_rate))
     for side in "ab":
         of_side = sketched.select("number", "point", "embedding")
         pairs = pairs.join(of_side.toDF(f"number_{side}", side, f"vector_{side}"), f"number_{side}")

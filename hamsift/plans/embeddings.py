@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hamsift.models.weight_tables import rows_of
 from hamsift.operators import grouping, similarity
+from hamsift.operators.corpus import has_label
+from hamsift.operators.neighbours import VectorIndex
 from hamsift.plans.sequences import VOCABULARY_MODEL
 from hamsift.settings import DEFAULTS, Settings
 from hamsift.sources.tables import read_spread, read_table
+from hamsift.storage import workspace
 
 __all__ = [
     "label_spreading",
     "message_clusters",
+    "nearest_labelled_messages",
     "similar_message_pairs",
     "token_cosine_pairs",
     "top_feature_similarity",
@@ -20,7 +24,7 @@ __all__ = [
 
 TOKEN_VECTOR_SIZE, CLOSE_TOKENS = 128, 0.8
 MESSAGE_VECTOR_SIZE, CLOSE_MESSAGES = 64, 0.9
-# The chance of missing a pair of messages that is only just close enough.
+# The chance that their sketches hide a pair of messages that is only just close enough.
 MISS_RATE = 0.001
 
 
@@ -42,7 +46,7 @@ def token_cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_message_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Pairs of messages with close embeddings, found by hashing, and whether their labels agree."""
+    """Pairs of messages with close embeddings, found in cells, and whether their labels agree."""
     rows = read_spread(spark, data_dir, "message_vectors")
     pairs = similarity.similar_pairs(
         rows, MESSAGE_VECTOR_SIZE, CLOSE_MESSAGES, MISS_RATE, settings.seed
@@ -70,3 +74,35 @@ def label_spreading(spark: SparkSession, data_dir: str, settings: Settings = DEF
         rows, MESSAGE_VECTOR_SIZE, CLOSE_MESSAGES, MISS_RATE, settings.seed
     )
     return spread.select("vector_id", "spread_label", "round_no")
+
+
+def nearest_labelled_messages(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    neighbours: int = 5,
+    recall: float = 0.95,
+) -> DataFrame:
+    """Each unlabelled message's closest labelled ones, and the class that most of them have.
+
+    The labelled embeddings are indexed once; a work folder that holds the index reuses it.
+    """
+    rows = read_spread(spark, data_dir, "message_vectors")
+    output = workspace(spark, work_dir) / "labelled_vectors"
+    if not output.finished:
+        VectorIndex.build(rows.where(has_label()), MESSAGE_VECTOR_SIZE, output, settings.seed)
+    found = VectorIndex.load(output).nearest(rows.where(~has_label()), neighbours, recall)
+    spam_votes = "size(filter(neighbours, one -> one.is_spam = 1))"
+    return found.selectExpr(
+        "vector_id",
+        "posexplode(neighbours) AS (at, one)",
+        f"int(2 * {spam_votes} > size(neighbours)) AS predicted",
+    ).selectExpr(
+        "vector_id",
+        "at + 1 AS place",
+        "one.vector_id AS neighbour_id",
+        "one.similarity AS similarity",
+        "one.is_spam AS neighbour_label",
+        "predicted",
+    )

@@ -8,7 +8,7 @@ from itertools import count
 import numpy as np
 import pytest
 
-from hamsift.operators import similarity
+from hamsift.operators import cells, similarity
 from hamsift.plans import embeddings
 from tests.helpers import tuples, write_tables
 
@@ -39,10 +39,12 @@ def folder(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("vectors"), message_vectors=ROWS)
 
 
-@pytest.mark.parametrize(("bucket", "tile"), [(1024, 2048), (1024, 50), (32, 20)])
-def test_similar_pairs_with_buckets_and_tiles(spark, folder, monkeypatch, bucket, tile):
-    monkeypatch.setattr(similarity, "_BUCKET_POINTS", bucket)
+@pytest.mark.parametrize(("few", "tile"), [(1024, 2048), (1024, 50), (32, 20)])
+def test_similar_pairs_with_cells_and_tiles(spark, folder, monkeypatch, few, tile):
+    monkeypatch.setattr(similarity, "_FEW_POINTS", few)
     monkeypatch.setattr(similarity, "_TILE_POINTS", tile)
+    monkeypatch.setattr(similarity, "PROBES", 4)
+    monkeypatch.setattr(cells, "MOST_TILE_ROWS", tile)
     expected = {}
     for a, b in np.argwhere(np.triu(COSINES >= 0.9, 1)):
         same = LABELS[a] == LABELS[b] if {LABELS[a], LABELS[b]} <= {0, 1} else None
@@ -50,7 +52,7 @@ def test_similar_pairs_with_buckets_and_tiles(spark, folder, monkeypatch, bucket
     found = tuples(embeddings.similar_message_pairs(spark, folder))
     assert all(row[2:] == expected[row[:2]] for row in found)
     assert len({row[:2] for row in found}) == len(found)
-    assert len(expected) - len(found) <= (0 if bucket > len(ROWS) else 2)
+    assert len(expected) - len(found) <= (0 if few > len(ROWS) else 2)
 
 
 def test_labels_spread_as_over_all_pairs(spark, folder):

@@ -78,11 +78,11 @@ def test_messages_are_described_without_a_shuffle(spark, data_dir, large_message
     assert "Exchange" not in plan_of(describe(tokenizer.analyze(large_messages), features))
 
 
-def test_embeddings_are_not_copied_for_every_band(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(similarity, "_BUCKET_POINTS", 16)
+def test_embeddings_are_not_copied_for_every_cell(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "_FEW_POINTS", 16)
     pairs = similarity.similar_pairs(read_table(spark, data_dir, "message_vectors"), 64, 0.9, 0.001)
-    per_band = [line for line in plan_of(pairs).splitlines() if "band#" in line]
-    assert per_band and not any("embedding" in line for line in per_band)
+    per_cell = [line for line in plan_of(pairs).splitlines() if "cell#" in line]
+    assert per_cell and not any("embedding" in line for line in per_cell)
 
 
 def test_equal_embeddings_get_their_labels_in_many_tasks(spark, as_on_a_cluster):
