@@ -1,11 +1,13 @@
 """Jobs that replay a stored table through a streaming job and return its final result.
 
-To follow live data instead, pass ``watch_folder`` to the same functions of ``streaming.jobs``.
+To follow live data instead, pass ``watch_folder`` to the same functions of ``streaming``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,14 @@ from hamsift.operators.features import INTERCEPT, NO_FOLD
 from hamsift.plans.inputs import read_tokenizer
 from hamsift.sources.tables import read_table, table_location
 from hamsift.storage import workspace
-from hamsift.streaming import jobs
+from hamsift.streaming import jobs, windows
 from hamsift.streaming.jobs import StreamingJob
 from hamsift.streaming.sources import partitions_for, replay_table
 
 __all__ = [
+    "stream_event_windows",
     "stream_mail_scoring",
+    "stream_message_bursts",
     "stream_model_metrics",
     "stream_naive_bayes_update",
     "stream_score_messages",
@@ -31,6 +35,8 @@ __all__ = [
     "stream_spam_rate",
 ]
 
+log = logging.getLogger(__name__)
+
 
 def _replay(
     spark: SparkSession,
@@ -39,11 +45,13 @@ def _replay(
     table: str,
     job: Callable[..., StreamingJob],
     *arguments: object,
+    order: Sequence[str] = (),
+    **options: object,
 ) -> DataFrame:
     work = workspace(spark, work_dir) / "streams" / job.__name__
-    stream = replay_table(spark, data_dir, table, work / "landing")
+    stream = replay_table(spark, data_dir, table, work / "landing", order=order)
     state_partitions = partitions_for(table_location(spark, data_dir, table))
-    return job(stream, *arguments, work).catch_up(state_partitions)
+    return job(stream, *arguments, work, **options).catch_up(state_partitions)
 
 
 def _saved_classifier(spark: SparkSession, data_dir: str, name: str) -> Classifier:
@@ -100,3 +108,52 @@ def stream_model_metrics(
     """Each classifier's daily errors and spam precision as its logged outputs arrive."""
     labels = true_labels(read_table(spark, data_dir, "holdout_messages"))
     return _replay(spark, data_dir, work_dir, "model_outputs", jobs.daily_model_metrics, labels)
+
+
+def stream_message_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    gap_minutes: float = 60,
+    lateness_minutes: float = 60,
+) -> DataFrame:
+    """The bursts in which copies of a text were sent, each with the saved regression's verdict.
+
+    Bursts that are open at the end are included. The number of late deliveries is saved as well.
+    """
+    work, model = workspace(spark, work_dir), _saved_classifier(spark, data_dir, PROBABILISTIC)
+    bursts = _replay(
+        spark,
+        data_dir,
+        work.folder.path,
+        "incoming_messages",
+        windows.message_bursts,
+        model,
+        order=("received_at", "delivery_id"),
+        gap=timedelta(minutes=gap_minutes),
+        lateness=timedelta(minutes=lateness_minutes),
+    )
+    late = bursts.select("is_late").where("is_late").count()
+    log.info("%d deliveries were late", late)
+    (work / "burst_report").write_json({"late_deliveries": late})
+    return bursts.drop("is_closed")
+
+
+def stream_event_windows(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    window_minutes: float = 60,
+    lateness_minutes: float = 60,
+) -> DataFrame:
+    """Hourly counts of logged events by type, and how many came after their hour was published."""
+    return _replay(
+        spark,
+        data_dir,
+        work_dir,
+        "events",
+        windows.windowed_events,
+        order=("event_id",),
+        length=timedelta(minutes=window_minutes),
+        lateness=timedelta(minutes=lateness_minutes),
+    )

@@ -31,6 +31,7 @@ SCHEMAS = {
     "token_vectors": "token string, embedding array<float>",
     "word_lists": "list_name string, lang string, word string",
     "pages": "page_id bigint, url string, html string",
+    "events": "event_id bigint, ts timestamp, event_type string, value double",
 }
 
 # The usual size of a Parquet row group, the least that one scan task reads.

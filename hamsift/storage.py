@@ -64,6 +64,13 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getFileCount()
 
+    def set_date(self, unix_seconds: int) -> None:
+        """Set a file's modification time; fails on a file system that keeps its own."""
+        system, path = self._resolve()
+        system.setTimes(path, 1000 * unix_seconds, -1)
+        if system.getFileStatus(path).getModificationTime() != 1000 * unix_seconds:
+            raise OSError(f"the file system of {self.path} does not let files be dated")
+
     def uri(self) -> str:
         system, path = self._resolve()
         return system.makeQualified(path).toString()

@@ -1,11 +1,14 @@
 """The streaming jobs. Each takes any stream with the right columns and a folder for its outputs.
 
 A repeat or a late row may come after any delay and must still count exactly once, so there are no
-watermarks: state holds one small entry per id or group for good.
+watermarks: state holds one small entry per id or group for good. For jobs that forget old rows, see
+``windows``.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,25 +26,31 @@ from hamsift.sources.sms import parse_sms
 from hamsift.storage import Output
 from hamsift.streaming import sinks
 from hamsift.streaming.learning import RunningNaiveBayes
-from hamsift.streaming.sinks import AppendTable, CountTable, UpsertTable
+from hamsift.streaming.sinks import AppendTable, CountTable, Sink, UpsertTable
 from hamsift.streaming.sources import thin_out
 
+log = logging.getLogger(__name__)
+
 _HOUR_SECONDS, _DAY_SECONDS = 3_600, 86_400
 
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A result that a stream keeps current, and the quarantine for the rows that it cannot use."""
+    """A result that a stream keeps current, and the quarantine for the rows that it cannot use.
+
+    Further tables that the result draws on are kept ``beside`` it.
+    """
 
-    result: AppendTable | UpsertTable | RunningNaiveBayes
+    result: Sink
     quarantine: AppendTable | None = None
+    beside: Sequence[Sink] = ()
 
     @property
     def _spark(self) -> SparkSession:
         return self.result.output.folder.spark
 
     def _writers(self) -> list[DataStreamWriter]:
-        return [sink.writer() for sink in (self.result, self.quarantine) if sink]
+        return [sink.writer() for sink in (self.result, self.quarantine, *self.beside) if sink]
 
     def start(self, state_partitions: int | None = None) -> list[StreamingQuery]:
         """Keep running until the returned queries are stopped.
@@ -60,9 +69,16 @@ class StreamingJob:
         finally:
             for query in queries:
                 query.stop()
+        operators = (one for batch in queries[0].recentProgress for one in batch.stateOperators)
+        if any(operator.numRowsDroppedByWatermark for operator in operators):
+            log.warning("%s: rows came behind the watermark", self.result.output.folder.path)
         return self.result.read()
 
 
+def textless(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where("message IS NULL").withColumn("reason", F.lit("null_message"))
+
+
 def _once(rows: DataFrame, *key: str) -> DataFrame:
     return thin_out(rows, key).dropDuplicates(list(key))
 
@@ -76,10 +92,10 @@ def score_deliveries(deliveries: DataFrame, classifier: Classifier, work: Output
     """Score each delivery once, rounded to three decimals; those without text are quarantined."""
     kept, name = ("delivery_id", "kind", "received_at"), classifier.score_name
     scored = classifier.score(_once(with_text(deliveries).select(*kept, "message"), "delivery_id"))
-    textless = deliveries.where("message IS NULL").withColumn("reason", F.lit("null_message"))
     rounded = scored.select(*kept, F.round(name, 3).alias(name), "predicted")
     return StreamingJob(
-        AppendTable(rounded, work / "scored"), AppendTable(textless, work / "quarantine")
+        AppendTable(rounded, work / "scored"),
+        AppendTable(textless(deliveries), work / "quarantine"),
     )
 
 

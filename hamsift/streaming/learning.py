@@ -2,46 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from hamsift.models import naive_bayes
 from hamsift.models.sparse import SparseRows
 from hamsift.operators.corpus import usable
 from hamsift.operators.tokens import Tokenizer
 from hamsift.sizing import broadcast_model, collect_bounded
-from hamsift.storage import Output
-from hamsift.streaming.sinks import batch_output, checkpointed, last_batch
-from hamsift.streaming.sources import thin_out
+from hamsift.storage import Output, materialize
+from hamsift.streaming.sinks import UpsertTable, batch_output, checkpointed, last_batch
 
-# A message's state: when and how it was labelled, and its counts of the model's features as JSON.
-_STATE = "labelled_at bigint, update_id bigint, is_spam int, features string"
-_LABEL = ("labelled_at", "update_id", "is_spam", "features")
-_CHANGE = "times int, is_spam int, features string"
 
+def counted_labels(updates: DataFrame, tokenizer: Tokenizer, feature_names: list[str]) -> DataFrame:
+    """``message_id`` and its ``label``: when and how it was labelled, and its counted features.
 
-def _replace_label(
-    _: tuple, updates: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    held = tuple(state.get) if state.exists else ()
-    newest = max(max(zip(*(part[name].tolist() for name in _LABEL))) for part in updates)
-    if newest[:2] > held[:2]:
-        state.update(newest)
-        changes = [(times, *label[2:]) for times, label in ((1, newest), (-1, held)) if label]
-        yield pd.DataFrame(changes, columns=["times", "is_spam", "features"])
-
-
-def label_changes(updates: DataFrame, tokenizer: Tokenizer, feature_names: list[str]) -> DataFrame:
-    """Each message's newest label with ``times`` 1, and the label that it replaces with -1.
-
-    Each comes with its counts of the named ``features``; texts are neither shuffled nor kept.
+    A later label compares greater. Only the named features are kept, and no text.
     """
     known = broadcast_model(updates.sparkSession, pa.array(feature_names, pa.string()))
 
@@ -51,22 +31,17 @@ def label_changes(updates: DataFrame, tokenizer: Tokenizer, feature_names: list[
         entries = pa.StructArray.from_arrays(parts, ["name", "occurrences"])
         return pa.ListArray.from_arrays(rows.starts, entries)
 
-    timed = usable(updates).withColumn("labelled_at", F.unix_micros("labelled_at"))
-    labels = timed.select("message_id", *_LABEL[:-1], "message")
-    analyzed = tokenizer.analyze(thin_out(labels, ["message_id"], _LABEL[:2]), only_known)
-    return (
-        analyzed.select("message_id", *_LABEL[:-1], F.to_json("features").alias("features"))
-        .groupBy("message_id")
-        .applyInPandasWithState(_replace_label, _CHANGE, _STATE, "append", "NoTimeout")
-        .withColumn("features", F.from_json("features", analyzed.schema["features"].dataType))
-    )
+    label = F.struct("labelled_at", "update_id", "is_spam", "features").alias("label")
+    return tokenizer.analyze(usable(updates), only_known).select("message_id", label)
 
 
 @dataclass(frozen=True)
 class RunningNaiveBayes:
     """Counts that start as ``initial`` and are saved after each micro-batch of ``updates``.
 
-    A batch always builds on the counts of the batch before it, so running it twice does no harm.
+    Beside them lies a table of each message's current label. A batch counts in the labels that are
+    newer than the stored ones, and counts those out. It always builds on the tables of the batch
+    before it, so running it twice does no harm.
     """
 
     updates: DataFrame
@@ -79,14 +54,23 @@ class RunningNaiveBayes:
             return self.initial
         return batch_output(self.output, batch_id).read()
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        after = naive_bayes.add_rows(self._counts_after(batch_id - 1), changes, F.col("times"))
+    def _apply(self, labels: DataFrame, batch_id: int) -> None:
+        stored = UpsertTable(labels, self.output / "labels", ["message_id"])
+        newest = materialize(labels.groupBy("message_id").agg(F.max("label").alias("label")))
+        held = stored.before(batch_id, newest).withColumnRenamed("label", "held")
+        changed = materialize(
+            newest.join(held, "message_id", "left").where("held IS NULL OR label > held")
+        )
+        stored.upsert(changed.drop("held"), batch_id)
+        signed = changed.selectExpr("stack(2, 1, label, -1, held) AS (times, one)").dropna()
+        rows = signed.select("times", "one.*")
+        after = naive_bayes.add_rows(self._counts_after(batch_id - 1), rows, F.col("times"))
         batch_output(self.output, batch_id).write(after)
 
     def writer(self) -> DataStreamWriter:
         features = collect_bounded(self.initial.select("feature_name"), "features")
-        changes = label_changes(self.updates, self.tokenizer, [name for (name,) in features])
-        return checkpointed(changes, self.output).foreachBatch(self._apply)
+        labels = counted_labels(self.updates, self.tokenizer, [name for (name,) in features])
+        return checkpointed(labels, self.output).foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         return naive_bayes.class_features(self._counts_after(last_batch(self.output)))

@@ -6,15 +6,17 @@ import math
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hamsift.sizing import broadcast_if_small
 from hamsift.storage import Location, Output, read_tables, spark_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-# Rows may repeat however late, so state never expires and belongs on disk rather than on the heap.
+# Where rows may repeat however late, state never expires and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,12 +24,28 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # One store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Tasks merge their own rows into sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _starting = threading.Lock()
 
 
+class Sink(Protocol):
+    """A table that a stream keeps current."""
+
+    output: Output
+
+    def writer(self) -> DataStreamWriter: ...
+
+    def read(self) -> DataFrame: ...
+
+
+def checkpoint_of(output: Output) -> Location:
+    return output.folder / "checkpoint"
+
+
 def checkpointed(rows: DataFrame, output: Output) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", (output.folder / "checkpoint").path)
+    return rows.writeStream.option("checkpointLocation", checkpoint_of(output).path)
 
 
 def batch_output(output: Output, batch_id: int) -> Output:
@@ -88,15 +106,27 @@ class UpsertTable:
         since = range(0 if last is None else last + 1, batch_id + 1)
         return snapshot, [batch_output(self.output, number).current for number in since]
 
-    def _after(self, batch_id: int) -> DataFrame:
+    def _after(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
         snapshot, changes = self._parts(batch_id)
         versions = read_tables(snapshot + changes)
+        if keys is not None:
+            versions = versions.join(keys, list(self.key), "left_semi")
         values = [name for name in versions.columns if name not in (*self.key, "batch_id")]
         newest = F.max(F.struct("batch_id", *values)).alias("newest")
         by_key = versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
         return by_key.select(*versions.columns)
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+    def before(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """What the table held for the keys of some rows when a batch began.
+
+        Unless the keys are too many to broadcast, the table is scanned for them but not shuffled.
+        """
+        if not batch_id:
+            return rows.limit(0)
+        keys = broadcast_if_small(rows.select(*self.key))
+        return self._after(batch_id - 1, keys).drop("batch_id")
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
         rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         batch_output(self.output, batch_id).write(rows)
         if batch_id and batch_id % self.batches_per_snapshot == 0:
@@ -105,7 +135,7 @@ class UpsertTable:
                 batch_output(self._snapshots, batch_id).write(self._after(batch_id))
 
     def writer(self) -> DataStreamWriter:
-        return checkpointed(self.rows, self.output).outputMode("update").foreachBatch(self._upsert)
+        return checkpointed(self.rows, self.output).outputMode("update").foreachBatch(self.upsert)
 
     def _empty(self) -> DataFrame:
         return self.rows.sparkSession.createDataFrame([], self.rows.schema)
@@ -135,7 +165,7 @@ class CountTable(UpsertTable):
         if batch_id:
             counted = counted.unionByName(self._after(batch_id - 1), allowMissingColumns=True)
         changed = counted.groupBy(*self.key).agg(*sums, F.max("is_new").alias("is_new"))
-        self._upsert(changed.where("is_new").drop("is_new").withColumns(self.derived), batch_id)
+        self.upsert(changed.where("is_new").drop("is_new").withColumns(self.derived), batch_id)
 
     def writer(self) -> DataStreamWriter:
         return checkpointed(self.rows, self.output).foreachBatch(self._add)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -45,19 +46,38 @@ def partitions_for(table: Location) -> int:
     return max(2, min(cores, table.size() // _LEAST_PARTITION_BYTES))
 
 
+def _date_in_turn(folder: Location) -> None:
+    parts = [name for name in folder.names() if name.startswith("part-")]
+    newest_first, now = sorted(parts, key=lambda name: -int(name.split("-")[1])), int(time.time())
+    for age, name in enumerate(newest_first):
+        (folder / name).set_date(now - age)
+
+
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, landing: Output, least_batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    landing: Output,
+    least_batches: int = 3,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Stream all rows of a stored table, unchanged, in several batches of bounded size.
 
     A file stream cannot cut a file into batches, so a table of few files is laid out in ``landing``
-    first, once. The jobs give the same result for any order of rows, so none is kept.
+    first, once. So is any table whose batches must follow the ``order`` of some columns: its files
+    then hold ranges of them, and are dated in turn, because a stream takes the oldest first.
     """
     source = table_location(spark, data_dir, table)
     least_files = least_batches * partitions_for(source)
-    if source.file_count() <= least_files:
-        files = max(least_files, math.ceil(source.size() / _FILE_BYTES))
-        landing.read_or_write(lambda: read_table(spark, data_dir, table).repartition(files))
+    if order or source.file_count() <= least_files:
+        if not landing.finished:
+            rows = read_table(spark, data_dir, table)
+            files = max(least_files, math.ceil(source.size() / _FILE_BYTES))
+            laid_out = rows.repartitionByRange(files, *order) if order else rows.repartition(files)
+            with landing.new_version() as version:
+                version.write_table(laid_out)
+                if order:
+                    _date_in_turn(version)
         source = landing.current
     # Half a file of slack keeps files of nearly equal size from spilling into one more batch.
     share = math.ceil(source.size() * (1 / least_batches + 0.5 / source.file_count()))

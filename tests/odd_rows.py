@@ -143,7 +143,13 @@ WORD_LISTS = [
     *(("english", "en", word) for word in "Lunch lunch meeting tomorrow at the free prize".split()),
 ]
 
+EVENTS = 2 * [
+    (at, at_hour(at / 3) if at % 7 else None, ("open", None)[at % 2], at / 2 if at % 5 else None)
+    for at in range(31)
+]
+
 TABLES = {
+    "events": EVENTS,
     "messages": MESSAGES,
     "holdout_messages": HOLDOUT,
     "message_updates": UPDATES,

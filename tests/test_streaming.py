@@ -79,7 +79,7 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, work):
     nearly_all = rows.where("id > 0").selectExpr("id", "~value AS value")
     batches, snapshots = (rows, rows.limit(1), rows.limit(2), nearly_all), []
     for number, changed in enumerate(batches):
-        table._upsert(changed, number)
+        table.upsert(changed, number)
         snapshots.append(last_batch(work / "snapshots"))
     assert snapshots == [None, 1, 1, 3]
     assert table.read().count() == 20_000 and table.read().intersect(rows).count() == 1
