@@ -21,7 +21,7 @@ def _job_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
         name, sign, value = assignment.partition("=")
         if not sign:
             raise ValueError(f"expected NAME=VALUE, not {assignment!r}")
-        is_text = name in parameters and parameters[name].annotation in ("str", "str | None")
+        is_text = name in parameters and str(parameters[name].annotation).split(" | ")[0] == "str"
         values[name] = value if is_text else json.loads(value)
     return values
 

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from hamsift.functions.measures import exceeds
 from hamsift.models.classifier import MemberScores, computed_from_counts
+from hamsift.models.criteria import f05
 from hamsift.models.linear import LOG, Problem, fit_linear
 from hamsift.models.parts import Model, Predictor, Selection
 from hamsift.models.passes import Fit, TrainingMatrix
 from hamsift.models.sparse import SparseRows
-from hamsift.models.tuning import Search, f05, held_out_outcomes
+from hamsift.models.tuning import Search, held_out_outcomes
 from hamsift.operators.comparison import majority_outcomes
 from hamsift.operators.features import NO_FOLD
 from hamsift.storage import materialize

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import cycle, islice
 from random import Random
 
 from hamsift.models.ada_boost import learn_ada_boost
@@ -15,6 +16,7 @@ from hamsift.models.kernels import learn_gaussian_svm, learn_polynomial_svm
 from hamsift.models.linear import HINGE, LOG, learn_linear
 from hamsift.models.parts import Model
 from hamsift.models.passes import Setting, TrainingMatrix, Trials
+from hamsift.models.stochastic import OPTIMAL, SCHEDULES, learn_stochastic
 from hamsift.settings import Settings
 
 
@@ -24,15 +26,21 @@ class Learner:
 
     ``learn`` gets the trials in groups that agree in the ``shared`` parameter, and returns a model
     with one score column per setting for each group. If it is ``costly``, a group costs more than
-    reading the rows does.
+    reading the rows does. If its models are ``small``, a search keeps those of every trial. The
+    trials take the ``variants`` in turn, so that none is left out, and pass them to ``draw``.
     """
 
     learn: Callable[[TrainingMatrix, Sequence[Trials], Settings], list[Model]]
-    draw: Callable[[Random], Setting]
+    draw: Callable[..., Setting]
     default: Setting
     shared: str | None = None
     selects_features: bool = True
     costly: bool = False
+    small: bool = False
+    variants: Sequence[Setting] = ({},)
+
+    def drawn(self, random: Random, trials: int) -> list[Setting]:
+        return [self.draw(random, **variant) for variant in islice(cycle(self.variants), trials)]
 
 
 def _log_uniform(random: Random, low: float, high: float) -> float:
@@ -43,6 +51,12 @@ def _penalty(random: Random) -> Setting:
     return {"alpha": _log_uniform(random, 0.0001, 0.1)}
 
 
+def _steps(random: Random, schedule: str) -> Setting:
+    drawn = _log_uniform(random, 0.0001, 0.1)
+    alpha, eta0 = (drawn, 0.0) if schedule == OPTIMAL else (0.0001, drawn)
+    return {"schedule": schedule, "alpha": alpha, "eta0": eta0}
+
+
 def _node_sizes(random: Random) -> Setting:
     least_leaf = random.randint(1, 10)
     return {"least_leaf": least_leaf, "least_split": least_leaf + random.randint(10, 20)}
@@ -70,9 +84,15 @@ def _polynomial(random: Random) -> Setting:
 
 LEARNERS = {
     "logistic_regression": Learner(
-        partial(learn_linear, loss=LOG), _penalty, {"alpha": 0.0001}, selects_features=False
+        partial(learn_linear, loss=LOG),
+        _penalty,
+        {"alpha": 0.0001},
+        selects_features=False,
+        small=True,
+    ),
+    "linear_svm": Learner(
+        partial(learn_linear, loss=HINGE), _penalty, {"alpha": 0.0005}, small=True
     ),
-    "linear_svm": Learner(partial(learn_linear, loss=HINGE), _penalty, {"alpha": 0.0005}),
     "decision_tree": Learner(
         learn_decision_tree, _node_sizes, {"least_leaf": 5, "least_split": 20}, "least_leaf"
     ),
@@ -95,3 +115,21 @@ LEARNERS = {
 # The number of singular components, when features are reduced instead of selected.
 MOST_COMPONENTS = 1000
 DEFAULT_COMPONENTS = 20
+
+LINEAR_LOSSES = {"logistic_regression": LOG, "linear_svm": HINGE}
+
+
+def learners_for(settings: Settings) -> dict[str, Learner]:
+    """``LEARNERS``, with the linear ones trained by the solver that the settings choose."""
+    if settings.linear_solver != "sgd":
+        return dict(LEARNERS)
+    return LEARNERS | {
+        name: replace(
+            LEARNERS[name],
+            learn=partial(learn_stochastic, loss=loss),
+            draw=_steps,
+            default={"schedule": OPTIMAL, **LEARNERS[name].default, "eta0": 0.0},
+            variants=[{"schedule": schedule} for schedule in SCHEDULES],
+        )
+        for name, loss in LINEAR_LOSSES.items()
+    }

@@ -40,12 +40,18 @@ class Linear(Predictor):
     intercepts: np.ndarray
     score_name: str
 
-    def scores(self, inputs: Inputs) -> np.ndarray:
+    @staticmethod
+    def score_under(loss: str) -> str:
+        return "probability" if loss == LOG else "margin"
+
+    def decisions(self, inputs: Inputs) -> np.ndarray:
         if isinstance(inputs, np.ndarray):
             # Row by row, since a matrix product may round equal rows differently.
-            margins = np.vecdot(inputs[:, None], self.coefficients.T.copy()) + self.intercepts
-        else:
-            margins = inputs @ self.coefficients + self.intercepts
+            return np.vecdot(inputs[:, None], self.coefficients.T.copy()) + self.intercepts
+        return inputs @ self.coefficients + self.intercepts
+
+    def scores(self, inputs: Inputs) -> np.ndarray:
+        margins = self.decisions(inputs)
         return logistic(margins) if self.score_name == "probability" else margins
 
     def pick(self, setting: int) -> Linear:
@@ -241,7 +247,7 @@ def fit_linear(
     solutions = []
     for problem, own in zip(problems, runs):
         kept = np.column_stack([run.kept for run in own])
-        predictor = Linear(kept[:-1], kept[-1], "probability" if loss == LOG else "margin")
+        predictor = Linear(kept[:-1], kept[-1], Linear.score_under(loss))
         solutions.append(Solution(Model(problem.fit.steps, predictor), [run.trace for run in own]))
     return solutions
 

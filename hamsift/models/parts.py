@@ -21,6 +21,8 @@ Step = Callable[[Inputs], Inputs]
 
 # A model predicts spam if its score exceeds the threshold for that kind of score.
 THRESHOLDS = {"probability": 0.5, "margin": 0.0, "log_odds": 0.0, "spam_votes": 1.5}
+# Added to both sides of a probability, so that its log odds are finite.
+LEAST_PROBABILITY = 1e-15
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -128,6 +130,13 @@ class Predictor(Part):
         """One row per input row and one column per setting."""
         raise NotImplementedError
 
+    def decisions(self, inputs: Inputs) -> np.ndarray:
+        """The scores on a scale where spam lies above 0; probabilities become log odds."""
+        scores = self.scores(inputs)
+        if self.score_name == "probability":
+            return np.log((scores + LEAST_PROBABILITY) / ((1 - scores).clip(0) + LEAST_PROBABILITY))
+        return scores - THRESHOLDS[self.score_name]
+
     def pick(self, setting: int) -> Predictor:
         """The predictor of a single setting."""
         raise NotImplementedError

@@ -28,7 +28,7 @@ from hamsift.sizing import broadcast_model
 from hamsift.storage import materialize
 
 Sums = Sequence[np.ndarray]
-Setting = Mapping[str, float]
+Setting = Mapping[str, float | str]
 
 _LEAST_PARTITION_ROWS = 1_000
 _MOST_PARTITION_ROWS = 250_000
@@ -78,17 +78,21 @@ def add_up(
     argument: Any,
     values: int = 0,
     combine: np.ufunc = np.add,
+    whole_partitions: bool = False,
 ) -> dict[int, list[np.ndarray]]:
     """One pass: add up, key by key, the arrays that ``work`` gives for each batch of rows.
 
     ``values`` tells about how many numbers a task returns. Many or bulky partial sums are merged by
-    shuffles, so that only a bounded amount is collected.
+    shuffles, so that only a bounded amount is collected. With ``whole_partitions``, each partition
+    is one batch; that is for rows from ``deal_out``, which bounds their size.
     """
     shared = broadcast_model(rows.sparkSession, argument)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settle_worker()
         totals: dict[tuple[int, int], np.ndarray] = {}
+        if whole_partitions and (batches := list(batches)):
+            batches = [pa.concat_batches(batches)]
         for batch in batches:
             for key, sums in work(batch, shared.value):
                 for part, value in enumerate(sums):

@@ -12,8 +12,15 @@ import numpy as np
 
 from hamsift.models import naive_bayes
 from hamsift.models.classifier import Classifier, saved_setting
+from hamsift.models.criteria import Measure, measure_of
 from hamsift.models.ensembles import MEMBERS, Committee
-from hamsift.models.learners import DEFAULT_COMPONENTS, LEARNERS, MOST_COMPONENTS
+from hamsift.models.learners import (
+    DEFAULT_COMPONENTS,
+    LEARNERS,
+    MOST_COMPONENTS,
+    Learner,
+    learners_for,
+)
 from hamsift.models.parts import LeadingComponents, Model, Projection, Selection
 from hamsift.models.passes import Fit, Setting
 from hamsift.models.svd import leading_components
@@ -34,10 +41,21 @@ class Trainer:
 
     Tokens, features, feature selection and fitted members are shared by all that it trains. If
     ``models`` already holds a logistic regression, features are selected with its penalty.
+
+    Trials are judged by ``measure``, by default that of the settings; the members of a vote or
+    stack are always combined by spam F0.5. ``learners`` adds to the usual ones or replaces them.
     """
 
-    def __init__(self, data: TrainingSet, models: Output) -> None:
+    def __init__(
+        self,
+        data: TrainingSet,
+        models: Output,
+        measure: Measure | str | None = None,
+        learners: Mapping[str, Learner] | None = None,
+    ) -> None:
         self.data, self.models = data, models
+        self.measure = measure_of(measure or data.settings.measure)
+        self.learners = {**learners_for(data.settings), **(learners or {})}
         selector = saved_setting(models / "logistic_regression")
         self.selection_alpha = selector["alpha"] if selector else SELECTION_ALPHA
         self._spark, self._seed = data.rows.sparkSession, data.settings.seed
@@ -51,13 +69,13 @@ class Trainer:
 
         A ``setting`` replaces the tuning; parameters that it leaves out get their defaults.
         """
-        if name not in CLASSIFIERS:
+        if name not in (*CLASSIFIERS, *self.learners):
             raise ValueError(f"unknown classifier {name!r}; choose from {', '.join(CLASSIFIERS)}")
         output = self.models / name
         if output.finished:
             return Classifier.load(output)
         if setting is not None:
-            if name not in LEARNERS:
+            if name not in self.learners:
                 raise ValueError(f"{name} takes no setting")
             self._searches[name] = self._at(name, setting)
         if name == "naive_bayes":
@@ -77,7 +95,7 @@ class Trainer:
 
     def classifiers(self, names: Sequence[str] = CLASSIFIERS) -> list[Classifier]:
         """Several classifiers; those that do not build on others train side by side."""
-        tunable = [name for name in names if name in LEARNERS]
+        tunable = [name for name in names if name in self.learners]
         ready = dict(zip(tunable, side_by_side(self._spark, self.classifier, tunable)))
         return [ready.get(name) or self.classifier(name) for name in names]
 
@@ -112,7 +130,7 @@ class Trainer:
             if not self.data.folds:
                 raise ValueError("tuning needs a cross-validated training set")
             random = Random(self._seed)
-            drawn = [LEARNERS[name].draw(random) for _ in range(self.data.settings.trials)]
+            drawn = self.learners[name].drawn(random, self.data.settings.trials)
             if self._reduces(name):
                 with self._preparing:
                     most = min(MOST_COMPONENTS, self.data.fits[0].width)
@@ -138,7 +156,7 @@ class Trainer:
         """The models of one setting; parameters that it leaves out get their defaults."""
         key = name, *setting.items()
         if key not in self._fixed:
-            self._fixed[key] = self._search(name, [{**LEARNERS[name].default, **setting}])
+            self._fixed[key] = self._search(name, [{**self.learners[name].default, **setting}])
         return self._fixed[key]
 
     @cached_property
@@ -146,7 +164,7 @@ class Trainer:
         return self.committee()
 
     def _reduces(self, name: str) -> bool:
-        return LEARNERS[name].selects_features and self.data.settings.feature_selector == "svd"
+        return self.learners[name].selects_features and self.data.settings.feature_selector == "svd"
 
     @cached_property
     def _selected_fits(self) -> list[Fit]:
@@ -172,7 +190,7 @@ class Trainer:
         return [by_size[size] for size in sizes]
 
     def _search(self, name: str, settings: Sequence[Setting]) -> Search:
-        learner = LEARNERS[name]
+        learner = self.learners[name]
         with self._preparing:
             self.data.require_both_classes()
             matrix = self.data.matrix
@@ -184,7 +202,7 @@ class Trainer:
                 shared = self._selected_fits if learner.selects_features else self.data.fits
                 fits = [shared] * len(settings)
         with cached(matrix.rows):
-            return search(matrix, learner, settings, fits, self.data.settings)
+            return search(matrix, learner, settings, fits, self.data.settings, self.measure)
 
     def _wrapped(self, name: str, model: Model, setting: Mapping, report: Mapping) -> Classifier:
         data = self.data

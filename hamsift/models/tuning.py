@@ -1,41 +1,82 @@
-"""Choosing among settings by their mean spam F0.5 over stratified folds."""
+"""Choosing among settings by the mean of a measure over stratified folds."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
+from hamsift.models.criteria import SPAM_F05, Measure, SummedMeasure, TableMeasure, f05
 from hamsift.models.learners import Learner
-from hamsift.models.parts import THRESHOLDS, Model, Predictor
+from hamsift.models.parts import Model, Predictor
 from hamsift.models.passes import Fit, Passes, Setting, Sums, TrainingMatrix, Trials, View
 from hamsift.operators.features import NO_FOLD
 from hamsift.settings import Settings
+from hamsift.sizing import broadcast_model, collect_bounded
 
+# Models, each with the fold that it left out.
+Judged = Sequence[tuple[int, Model]]
 
-def f05(outcomes: np.ndarray) -> np.ndarray:
-    """Spam F0.5 from counts of tp, fp, fn and tn along the last axis."""
-    tp, fp, fn, _ = np.moveaxis(outcomes, -1, 0)
-    return 5 * tp / np.maximum(5 * tp + fn + 4 * fp, 1)
 
+def _held_out(matrix: TrainingMatrix, models: Judged) -> tuple[Passes, dict[int, Predictor]]:
+    fits = [Fit(left_out, matrix.size, matrix.width, model.steps) for left_out, model in models]
+    return Passes(matrix, fits), {at: model.predictor for at, (_, model) in enumerate(models)}
+
+
+def _held_out_sums(
+    matrix: TrainingMatrix, models: Judged, measure: SummedMeasure, settings: int = 0
+) -> list[np.ndarray]:
+    def summed(view: View, predictor: Predictor) -> Sums:
+        by_setting = predictor.decisions(view.inputs).T
+        return (np.array([measure.sums(view["is_spam"], decisions) for decisions in by_setting]),)
+
+    passes, predictors = _held_out(matrix, models)
+    with passes:
+        totals = passes.sum(summed, predictors, held_out=True, values=settings * measure.size)
+    return [totals[at][0] for at in predictors]
+
+
+def _decided(view: View, predictor: Predictor) -> tuple[np.ndarray, np.ndarray]:
+    return view["is_spam"], predictor.decisions(view.inputs)
+
+
+def _queried(
+    matrix: TrainingMatrix, models: Judged, measure: TableMeasure, firsts: np.ndarray
+) -> dict[int, float]:
+    """The measure by setting; each model's settings are numbered from its entry in ``firsts``."""
+    passes, predictors = _held_out(matrix, models)
+    shared = broadcast_model(matrix.rows.sparkSession, predictors)
+    decided = passes.per_batch(_decided, held_out=True)
 
-def _outcomes(view: View, predictor: Predictor) -> Sums:
-    flagged = predictor.scores(view.inputs) > THRESHOLDS[predictor.score_name]
-    spam = view["is_spam"][:, None] == 1
-    cells = flagged & spam, flagged & ~spam, ~flagged & spam, ~flagged & ~spam
-    return (np.column_stack([cell.sum(0) for cell in cells]),)
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, (labels, values) in decided(batch, shared.value):
+                row, setting = np.indices(values.shape).reshape(2, -1)
+                columns = [firsts[at] + setting, labels[row], values.ravel()]
+                yield pa.record_batch(columns, ["model_name", "is_spam", "score"])
 
+    with passes:
+        rows = matrix.rows.mapInArrow(listed, "model_name bigint, is_spam int, score double")
+        return dict(collect_bounded(measure.query(rows), "measured trials"))
 
-def held_out_outcomes(
-    matrix: TrainingMatrix, models: Sequence[tuple[int, Model]]
+
+def held_out_scores(
+    matrix: TrainingMatrix, models: Judged, settings: Sequence[int], measure: Measure
 ) -> list[np.ndarray]:
+    """For each model, which has so many ``settings``: their measure on the fold it left out."""
+    if isinstance(measure, SummedMeasure):
+        sums = _held_out_sums(matrix, models, measure, sum(settings))
+        return [np.array([*map(measure.finish, own)], float) for own in sums]
+    firsts = np.cumsum([0, *settings])
+    found = _queried(matrix, models, measure, firsts)
+    return np.split(np.array([*map(found.get, range(firsts[-1]))], float), firsts[1:-1])
+
+
+def held_out_outcomes(matrix: TrainingMatrix, models: Judged) -> list[np.ndarray]:
     """For each model and the fold it left out: tp, fp, fn and tn there, one row per setting."""
-    fits = [Fit(left_out, matrix.size, matrix.width, model.steps) for left_out, model in models]
-    with Passes(matrix, fits) as passes:
-        predictors = {at: model.predictor for at, (_, model) in enumerate(models)}
-        totals = passes.sum(_outcomes, predictors, held_out=True)
-    return [totals[at][0].astype(np.int64) for at in predictors]
+    return [own.astype(np.int64) for own in _held_out_sums(matrix, models, SPAM_F05)]
 
 
 def training_accuracy(matrix: TrainingMatrix, model: Model) -> float:
@@ -45,21 +86,30 @@ def training_accuracy(matrix: TrainingMatrix, model: Model) -> float:
 
 @dataclass(frozen=True)
 class Search:
-    """All trials' ``outcomes`` by trial and fold, and the best trial's models by fold left out."""
+    """``outcomes`` and ``scores`` by trial and fold, and the best trial's models by fold left out.
+
+    ``all_models`` holds those of every trial as well, unless they are large.
+    """
 
     settings: Sequence[Setting]
+    measure: Measure
     outcomes: np.ndarray
+    scores: np.ndarray
     best: int
-    models: Mapping[int, Model]
+    all_models: Mapping[int, Mapping[int, Model]]
 
     @property
     def setting(self) -> Setting:
         return self.settings[self.best]
 
+    @property
+    def models(self) -> Mapping[int, Model]:
+        return self.all_models[self.best]
+
     def trials(self) -> list[dict]:
-        """Every setting with its mean F0.5; none if there were no folds to judge by."""
-        scores = f05(self.outcomes).mean(1) if self.outcomes.size else ()
-        return [{**tried, "mean_f05": float(score)} for tried, score in zip(self.settings, scores)]
+        """Every setting with its mean score; none if there were no folds to judge by."""
+        name, means = f"mean_{self.measure.name}", self.scores.mean(1) if self.scores.size else ()
+        return [{**tried, name: float(mean)} for tried, mean in zip(self.settings, means)]
 
 
 def search(
@@ -68,12 +118,13 @@ def search(
     settings: Sequence[Setting],
     fits: Sequence[Sequence[Fit]],
     options: Settings,
+    measure: Measure = SPAM_F05,
 ) -> Search:
     """Try every setting on its ``fits`` without each fold, and refit the best on all rows.
 
-    The best trial is the earliest with the greatest mean F0.5. A costly learner refits only that
-    one. The others refit all trials in the passes of the folds, which takes some arithmetic but
-    half as many passes.
+    The best trial is the earliest with the best mean score. A costly learner refits only that one.
+    The others refit all trials in the passes of the folds, which takes some arithmetic but half as
+    many passes.
     """
 
     def learned(wanted: Iterable[tuple[int, Fit]]) -> list[tuple[int, list[int], Model]]:
@@ -92,13 +143,21 @@ def search(
 
     judged = [entry for entry in fitted if entry[0] != NO_FOLD]
     outcomes = np.zeros((len(settings), len({fold for fold, _, _ in judged}), 4), np.int64)
-    best = 0
+    scores, best = np.zeros(outcomes.shape[:2]), 0
     if judged:
-        counts = held_out_outcomes(matrix, [(fold, model) for fold, _, model in judged])
-        for (fold, own, _), found in zip(judged, counts):
-            outcomes[own, fold] = found
-        best = int(f05(outcomes).mean(1).argmax())
+        models = [(fold, model) for fold, _, model in judged]
+        counts = held_out_outcomes(matrix, models)
+        if measure == SPAM_F05:
+            measured = map(f05, counts)
+        else:
+            measured = held_out_scores(matrix, models, list(map(len, counts)), measure)
+        for (fold, own, _), counted, score in zip(judged, counts, measured):
+            outcomes[own, fold], scores[own, fold] = counted, score
+        best = measure.best_of(scores.mean(1))
     if postponed:
         fitted += learned([(best, refits[best])])
-    models = {fold: model.pick(own.index(best)) for fold, own, model in fitted if best in own}
-    return Search(settings, outcomes, best, models)
+    all_models = {
+        trial: {fold: model.pick(own.index(trial)) for fold, own, model in fitted if trial in own}
+        for trial in (range(len(settings)) if learner.small else [best])
+    }
+    return Search(settings, measure, outcomes, scores, best, all_models)

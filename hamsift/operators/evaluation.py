@@ -118,13 +118,16 @@ def curve_points(scored: DataFrame) -> DataFrame:
     )
 
 
+def average_precision(points: DataFrame) -> DataFrame:
+    """Each model's stepwise area under its ``curve_points``; NaN without spam."""
+    area = ratio(F.expr("sum(spam_precision * spam)"), F.sum("spam"))
+    return points.groupBy("model_name").agg(area.alias("average_precision"))
+
+
 def summarize(counts: DataFrame, points: DataFrame) -> DataFrame:
-    """From ``outcomes`` and ``curve_points``: accuracy, F0.5 and stepwise average precision."""
-    area = points.groupBy("model_name").agg(
-        ratio(F.expr("sum(spam_precision * spam)"), F.sum("spam")).alias("average_precision")
-    )
+    """From ``outcomes`` and ``curve_points``: accuracy, F0.5 and average precision."""
     rates = {"accuracy": measures.accuracy(), "spam_f05": measures.f05()}
-    return counts.withColumns(rates).join(area, "model_name")
+    return counts.withColumns(rates).join(average_precision(points), "model_name")
 
 
 def _score_bucket(scored: DataFrame) -> Column:

@@ -8,17 +8,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamsift.functions.measures import exceeds
 from hamsift.models import naive_bayes, weight_tables
-from hamsift.models.classifier import Classifier, with_scores
+from hamsift.models.classifier import Classifier, names_after, with_scores
+from hamsift.models.criteria import SPAM_F05, Measure, measure_of
 from hamsift.models.incremental import train_further
+from hamsift.models.learners import LINEAR_LOSSES, learners_for
 from hamsift.models.linear import HINGE, LOG, Problem, fit_linear
+from hamsift.models.trainer import Trainer
 from hamsift.models.training_set import SELECTION_ALPHA
-from hamsift.models.tuning import f05
 from hamsift.operators.corpus import winning_updates
+from hamsift.operators.features import DETECTOR_PREFIX
 from hamsift.plans.inputs import open_trainer, read_texts, read_tokenizer, read_training_set
 from hamsift.session import side_by_side
 from hamsift.settings import DEFAULTS, Settings
@@ -48,6 +52,7 @@ __all__ = [
     "train_svd_classifier",
     "train_voting",
     "tune_logistic_regression",
+    "tune_step_schedules",
 ]
 
 TREE_ENSEMBLES = ("random_forest", "extra_trees", "gradient_boosting")
@@ -180,8 +185,9 @@ def tune_logistic_regression(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every trial of the search for the logistic regression's penalty, fold by fold."""
-    found = open_trainer(spark, data_dir, None, settings).tune("logistic_regression")
-    scores, rows = f05(found.outcomes), []
+    trainer = open_trainer(spark, data_dir, None, replace(settings, measure=SPAM_F05.name))
+    found = trainer.tune("logistic_regression")
+    scores, rows = found.scores, []
     for trial, setting in enumerate(found.settings):
         for fold, (tp, fp, fn, tn) in enumerate(found.outcomes[trial].tolist()):
             judged = scores[trial, fold], scores[trial].mean(), trial == found.best
@@ -194,6 +200,49 @@ def tune_logistic_regression(
     return small_table(spark, rows, schema)
 
 
+def _schedule_trials(trainer: Trainer, name: str) -> DataFrame:
+    found, rows = trainer.tune(name), []
+    for trial, fold in np.ndindex(found.scores.shape):
+        model, scores = found.all_models[trial][fold], found.scores[trial]
+        names = names_after(model.steps, trainer.data.feature_names)
+        detector_last = np.argsort([one.startswith(DETECTOR_PREFIX) for one in names], stable=True)
+        tried = map(found.settings[trial].get, ("schedule", "alpha", "eta0"))
+        weights = model.predictor.coefficients[detector_last, 0], model.predictor.intercepts.item()
+        judged = scores[fold], scores.mean(), trial == found.best
+        rows.append((trial, fold, *tried, *weights, *judged))
+    schema = (
+        "trial int, fold int, schedule string, alpha double, eta0 double, "
+        "coefficients array<double>, intercept double, score double, mean_score double, "
+        "is_best boolean"
+    )
+    return small_table(trainer.data.rows.sparkSession, rows, schema)
+
+
+def tune_step_schedules(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    measure: str | Measure = "average_precision",
+    loss: str = LOG,
+) -> DataFrame:
+    """Every trial of a search over step schedules and sizes for stochastic training, by fold.
+
+    The model is linear in all features, under ``log`` or ``hinge`` loss. The trial that is best by
+    the measure is refitted on all rows and saved. Coefficients list the terms, then the detector.
+    """
+    names, measure = {own: name for name, own in LINEAR_LOSSES.items()}, measure_of(measure)
+    if loss not in names:
+        raise ValueError(f"unknown loss {loss!r}; choose from {', '.join(names)}")
+    name, settings = names[loss], replace(settings, linear_solver="sgd")
+    work = workspace(spark, work_dir) / "stochastic_models" / measure.name
+    data = read_training_set(spark, data_dir, settings, True, work_dir)
+    learner = replace(learners_for(settings)[name], selects_features=False)
+    trainer = Trainer(data, work, measure, {name: learner})
+    trainer.saved(name)
+    return (work / f"{name}_trials").read_or_write(lambda: _schedule_trials(trainer, name))
+
+
 def early_stopping_trace(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -7,9 +7,16 @@ import tomllib
 from dataclasses import dataclass, fields
 from pathlib import Path
 
-FEATURE_SELECTORS = ("model", "svd")
-
-_LEAST = {"seed": 0, "trials": 1, "folds": 2, "landmarks": 2, "max_tree_rows": 2, "max_tokens": 3}
+_CHOICES = {"feature_selector": ("model", "svd"), "linear_solver": ("lbfgs", "sgd")}
+_LEAST = {
+    "seed": 0,
+    "trials": 1,
+    "folds": 2,
+    "max_epochs": 1,
+    "landmarks": 2,
+    "max_tree_rows": 2,
+    "max_tokens": 3,
+}
 
 
 @dataclass(frozen=True)
@@ -27,6 +34,9 @@ class Settings:
     feature_selector: str = "model"
     trials: int = 30
     folds: int = 3
+    measure: str = "f05"
+    linear_solver: str = "lbfgs"
+    max_epochs: int = 50
     bins: int = 32
     landmarks: int = 512
     max_tree_rows: int = 250_000
@@ -35,11 +45,9 @@ class Settings:
     def __post_init__(self) -> None:
         if not (self.use_mail or self.use_sms):
             raise ValueError("switch on at least one source: use_mail or use_sms")
-        if self.feature_selector not in FEATURE_SELECTORS:
-            raise ValueError(
-                f"feature_selector must be one of {FEATURE_SELECTORS}, "
-                f"not {self.feature_selector!r}"
-            )
+        for name, choices in _CHOICES.items():
+            if getattr(self, name) not in choices:
+                raise ValueError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
         for name in ("test_share", "validation_share"):
             if not 0 < getattr(self, name) < 1:
                 raise ValueError(f"{name} must lie between 0 and 1")
