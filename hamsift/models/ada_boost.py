@@ -12,11 +12,11 @@ from functools import partial
 
 import numpy as np
 
-from hamsift.models.boosting import Measuring, boost, summable
+from hamsift.models.boosting import Block, Measuring, boost, summable
+from hamsift.models.cuts import binned
 from hamsift.models.gradient_boosting import BoostedTrees
-from hamsift.models.growing import binned
 from hamsift.models.parts import Model
-from hamsift.models.passes import Sums, TrainingMatrix, Trials, View
+from hamsift.models.passes import Sums, TrainingMatrix, Trials
 from hamsift.models.shallow_trees import Leaf, ShallowTree
 from hamsift.models.sparse import SparseRows
 from hamsift.settings import DEFAULTS, Settings
@@ -44,14 +44,15 @@ class Stumps(BoostedTrees):
 
 
 def _weighed(
-    class_weights: np.ndarray, log_scale: float, bins: int, view: View, spam_lead: np.ndarray
+    class_weights: np.ndarray, log_scale: float, bins: int, block: Block, spam_lead: np.ndarray
 ) -> Sums:
     """Spam's weight less ham's by feature and bin, each class's weight, and the number of rows."""
-    inputs, labels = view.inputs, view["is_spam"]
+    inputs, labels = block.inputs, block.labels
     weights = summable(class_weights[labels] * np.exp((0.5 - labels) * spam_lead - log_scale))
     signed = (weights * (2 * labels - 1)).repeat(inputs.lengths)
-    excess = np.bincount(inputs.columns * bins + inputs.values, signed, inputs.width * bins)
-    return excess.reshape(-1, bins), np.bincount(labels, weights, 2), len(view)
+    cells = inputs.columns * np.intp(bins) + inputs.values
+    excess = np.bincount(cells, signed, inputs.width * bins)
+    return excess.reshape(-1, bins), np.bincount(labels, weights, 2), len(labels)
 
 
 def _booster(
@@ -91,7 +92,8 @@ def learn_ada_boost(
         partial(_booster, matrix.class_weights, fit.steps[-1].bins, max(own))
         for fit, own in zip(fits, sizes)
     ]
+    boosted = boost(matrix, fits, boosters, old, options.max_tree_rows)
     return [
         Model(fit.steps, Stumps(trees, tuple(min(len(old) + n, len(trees)) for n in own)))
-        for fit, trees, own in zip(fits, boost(matrix, fits, boosters, old), sizes)
+        for fit, trees, own in zip(fits, boosted, sizes)
     ]

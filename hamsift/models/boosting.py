@@ -1,35 +1,64 @@
 """Running boosters, whose every tree depends on sums over all rows under the trees before it.
 
 A booster is a generator. It yields what to measure, is sent the sums, and appends its trees to a
-list. Spark gets those sums in one of two ways, chosen by size as between a broadcast and a shuffle
-join. Large training sets stay partitioned, and each pass serves all boosters. Small ones are
-broadcast and the boosters are partitioned, which spares thousands of short jobs. The trees are the
-same either way.
+list. A model that is kept is always boosted on all rows, which stay partitioned: each measurement
+is one Spark job that returns only histograms. There are thousands of these jobs, so the rows are
+binned once and cached with their margins, as an RDD of one block per partition. Planning a
+DataFrame job would cost more than the work in it.
+
+The dozens of boosters that only judge a setting on a fold are spread over the cluster instead. Each
+is one task, to which a shuffle brings a bounded sample of binned rows. No row is ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
-from dataclasses import replace
+import math
+import pickle
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hamsift.models.parts import Part
-from hamsift.models.passes import Fit, Passes, Sums, TrainingMatrix, View, views
+from hamsift.models.passes import FAN_IN, Fit, Passes, Sums, TrainingMatrix, View
 from hamsift.models.shallow_trees import ShallowTree, ShallowTrees, with_trees
-from hamsift.sizing import broadcast_model
-from hamsift.storage import cached, materialize
+from hamsift.models.sparse import SparseRows
+from hamsift.operators.features import NO_FOLD
+from hamsift.session import settle_worker, side_by_side
+
+LEAST_PARTITION_ROWS = 12_000
+# A sample with more non-zero values than one task should hold stays partitioned as well.
+MOST_TASK_ENTRIES = 1 << 23
+
+_PASSES_PER_UPDATE, _UPDATES_PER_CHECKPOINT = 24, 10
+
+
+class Block(NamedTuple):
+    """Some of the rows that a fit uses, as bins."""
+
+    inputs: SparseRows
+    labels: np.ndarray
+    validation: np.ndarray
+    draws: np.ndarray
+
+    @classmethod
+    def joined(cls, packed: Iterable[bytes]) -> Block:
+        inputs, *columns = zip(*map(pickle.loads, packed))
+        return cls(SparseRows.stacked(inputs), *map(np.concatenate, columns))
 
-Measure = Callable[[View, np.ndarray], Sums]
+
+Measure = Callable[[Block, np.ndarray], Sums]
 Measuring = Generator[Measure, Sums, None]
 Booster = Callable[[list[ShallowTree]], Measuring]
-
-BROADCAST_BYTES = 64 << 20
-_PASSES_PER_CHECKPOINT = 50
-_BYTES_PER_ENTRY = 16
+# A block with each booster's margins, and the trees that those margins do not hold yet.
+State = tuple[Block, Mapping[int, np.ndarray]]
+Recent = Mapping[int, Sequence[ShallowTree]]
 
 
 def summable(values: np.ndarray) -> np.ndarray:
@@ -37,105 +66,157 @@ def summable(values: np.ndarray) -> np.ndarray:
     return np.rint(values * 2.0**24) * 2.0**-24
 
 
-class _Request(NamedTuple):
-    """A booster's margins are a stored ``column`` plus the ``trees`` that came after it."""
+def _packed(view: View, _: None) -> bytes:
+    return pickle.dumps((view.inputs.narrowed(), view["is_spam"], view["validation"], view["draw"]))
 
-    column: str
-    trees: Sequence[ShallowTree]
-    measure: Measure
 
+def _blocks(passes: Passes, numbers: Iterable[int]) -> DataFrame:
+    """One packed ``block`` for each batch of rows and numbered ``fit``."""
+    of_batch, wanted = passes.per_batch(_packed), dict.fromkeys(numbers)
 
-def _margins(view: View, request: _Request) -> np.ndarray:
-    margins = view.batch[request.column].to_numpy().copy()
-    margins[view.positions] = with_trees(margins[view.positions], request.trees, view.inputs)
-    return margins
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, block in of_batch(batch, wanted):
+                yield pa.record_batch({"fit": [number], "block": [block]})
 
+    return passes.matrix.rows.mapInArrow(packed, "fit long, block binary")
 
-def _measured(view: View, request: _Request) -> Sums:
-    return request.measure(view, _margins(view, request)[view.positions])
 
+def _first_state(rows: Iterable[Row]) -> Iterator[State]:
+    if packed := [row.block for row in rows]:
+        block = Block.joined(packed)
+        yield block._replace(inputs=block.inputs.narrowed(with_transpose=True)), {}
 
-def _next(running: Measuring, sums: Sums | None) -> Measure | None:
-    try:
-        return running.send(sums)
-    except StopIteration:
-        return None
 
+def _updated(recent: Recent, state: State) -> State:
+    settle_worker()
+    block, margins = state
+    margins = margins or dict.fromkeys(recent, np.zeros(len(block.labels)))
+    return block, {at: with_trees(margins[at], trees, block.inputs) for at, trees in recent.items()}
 
-def _with_stored_margins(passes: Passes, requests: Mapping[int, _Request]) -> TrainingMatrix:
-    update, rows = passes.per_batch(_margins), passes.matrix.rows
 
-    def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            new = {requests[at].column: margins for at, margins in update(batch, requests)}
-            yield pa.record_batch({name: new.get(name, batch[name]) for name in batch.column_names})
+def _without_zeros(sums: np.ndarray) -> tuple:
+    places = np.flatnonzero(sums != 0)
+    return sums.shape, places.astype(np.min_scalar_type(sums.size)), sums.take(places)
+
+
+def _measured(recent: Recent, wanted: Mapping[int, Measure], state: State) -> dict[int, list]:
+    block, margins = _updated(recent, state)
+    return {
+        at: [_without_zeros(np.asarray(sums, float)) for sums in measure(block, margins[at])]
+        for at, measure in wanted.items()
+    }
 
-    return replace(passes.matrix, rows=materialize(rows.mapInArrow(updated, rows.schema)))
 
+def _total(partials: Sequence[tuple]) -> np.ndarray:
+    (shape, *_), places, values = zip(*partials)
+    totals = np.bincount(np.concatenate(places), np.concatenate(values), math.prod(shape))
+    return totals.astype(float, copy=False).reshape(shape)
 
-def _with_partitioned_rows(
-    passes: Passes, boosters: Sequence[Booster], start: Sequence[ShallowTree], values: int
+
+def _merged(one: Mapping[int, list], other: Mapping[int, list]) -> dict[int, list]:
+    return {at: [_without_zeros(_total(both)) for both in zip(one[at], other[at])] for at in one}
+
+
+def _summed(measured: RDD[dict[int, list]], partitions: int) -> dict[int, Sums]:
+    stages = math.ceil(math.log(partitions, FAN_IN))
+    found = measured.collect() if stages <= 1 else [measured.treeReduce(_merged, stages)]
+    return {at: [*map(_total, zip(*(own[at] for own in found)))] for at in found[0]}
+
+
+def _wanted(running: Sequence[Measuring], sums: Mapping[int, Sums | None]) -> dict[int, Measure]:
+    """What each booster measures next, once it has been sent its sums; nothing if it has ended."""
+    wanted = {}
+    for at, own in sums.items():
+        try:
+            wanted[at] = running[at].send(own)
+        except StopIteration:
+            continue
+    return wanted
+
+
+def _on_partitions(
+    matrix: TrainingMatrix, fit: Fit, boosters: Sequence[Booster], start: Sequence[ShallowTree]
 ) -> list[ShallowTrees]:
+    partitions = min(max(matrix.size // LEAST_PARTITION_ROWS, 2), matrix.partitions)
+    with Passes(matrix, [fit]) as passes:
+        states = _blocks(passes, [0]).coalesce(partitions).rdd.mapPartitions(_first_state)
+        return _in_passes(states, partitions, boosters, start)
+
+
+def _in_passes(
+    states: RDD[State], partitions: int, boosters: Sequence[Booster], start: Sequence[ShallowTree]
+) -> list[ShallowTrees]:
+    """Now and then the margins take in the recent trees, and more rarely they are checkpointed."""
     trees, stored = [list(start) for _ in boosters], [0] * len(boosters)
     running = [booster(own) for booster, own in zip(boosters, trees)]
-    wanted = [_next(one, None) for one in running]
-
-    def requests() -> dict[int, _Request]:
-        return {
-            at: _Request(f"margin_{at}", trees[at][stored[at] :], measure)
-            for at, measure in enumerate(wanted)
-            if measure
-        }
-
-    zeros = {request.column: F.lit(0.0) for request in requests().values()}
-    passes.matrix = replace(passes.matrix, rows=passes.matrix.rows.withColumns(zeros))
-    while any(wanted):
-        passes.matrix, stored = _with_stored_margins(passes, requests()), list(map(len, trees))
-        with cached(passes.matrix.rows):
-            for _ in range(_PASSES_PER_CHECKPOINT):
-                if not any(wanted):
-                    break
-                for at, sums in passes.sum(_measured, requests(), values=values).items():
-                    wanted[at] = _next(running[at], sums)
-    return list(map(ShallowTrees.of, trees))
-
-
-def _with_broadcast_rows(
-    passes: Passes, boosters: Sequence[Booster], start: Sequence[ShallowTree]
-) -> list[ShallowTrees]:
-    spark, width = passes.matrix.rows.sparkSession, passes.matrix.width
-    (rows,) = passes.matrix.rows.toArrow().combine_chunks().to_batches()
-    shared = broadcast_model(spark, (rows, passes.fits, boosters, start))
+    wanted, earlier = _wanted(running, dict.fromkeys(range(len(boosters)))), states
 
+    def recent() -> Recent:
+        return {at: trees[at][stored[at] :] for at in wanted}
+
+    try:
+        for update in count():
+            earlier.unpersist()
+            earlier, states = states, states.map(partial(_updated, recent()))
+            stored = list(map(len, trees))
+            states.persist(StorageLevel.MEMORY_AND_DISK)
+            if update % _UPDATES_PER_CHECKPOINT == 0:
+                states.checkpoint()
+            for _ in range(_PASSES_PER_UPDATE):
+                if not wanted:
+                    return list(map(ShallowTrees.of, trees))
+                measured = states.map(partial(_measured, recent(), wanted))
+                wanted = _wanted(running, _summed(measured, partitions))
+    finally:
+        earlier.unpersist()
+        states.unpersist()
+
+
+def _one_per_task(
+    passes: Passes, fits: Sequence[Fit], boosters: Sequence[Booster], start: Sequence[ShallowTree]
+) -> list[ShallowTrees]:
     def boosted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, fits, boosters, start = shared.value
-        for at in (number for batch in batches for number in batch["id"].to_pylist()):
-            (view,), trees = views(rows, width, [fits[at]]), list(start)
-            running, margins, applied, sums = boosters[at](trees), np.zeros(len(view)), 0, None
-            while measure := _next(running, sums):
-                margins, applied = with_trees(margins, trees[applied:], view.inputs), len(trees)
-                sums = measure(view, margins)
-            yield pa.record_batch({"id": [at], "trees": [ShallowTrees.of(trees).to_bytes()]})
+        own = pa.Table.from_batches(batches)
+        at, block, trees = own["at"][0].as_py(), Block.joined(own["block"].to_pylist()), list(start)
+        running, margins, applied, sums = boosters[at](trees), np.zeros(len(block.labels)), 0, None
+        while wanted := _wanted([running], {0: sums}):
+            margins, applied = with_trees(margins, trees[applied:], block.inputs), len(trees)
+            sums = wanted[0](block, margins)
+        yield pa.record_batch({"at": [at], "trees": [ShallowTrees.of(trees).to_bytes()]})
 
-    numbers = spark.range(len(boosters), numPartitions=len(boosters))
-    found = dict(numbers.mapInArrow(boosted, "id long, trees binary").collect())
-    shared.destroy()
-    return [Part.from_bytes(found[at]) for at in range(len(boosters))]
+    by_fit = [[at for at, own in enumerate(fits) if own is fit] for fit in passes.fits]
+    blocks = _blocks(passes, range(len(by_fit)))
+    sent = blocks.withColumn("at", F.explode(F.lit(by_fit)[F.col("fit")]))
+    found = sent.repartitionById(len(boosters), "at").mapInArrow(boosted, "at long, trees binary")
+    return [Part.from_bytes(trees) for _, trees in sorted(found.collect())]
 
 
-def _size(view: View, _: None) -> Sums:
-    return (view.batch.nbytes + _BYTES_PER_ENTRY * len(view.inputs.columns),)
+def _entries(view: View, _: None) -> Sums:
+    return (len(view.inputs.columns),)
 
 
 def boost(
     matrix: TrainingMatrix,
     fits: Sequence[Fit],
     boosters: Sequence[Booster],
-    start: Sequence[ShallowTree] = (),
+    start: Sequence[ShallowTree],
+    most_trial_rows: int,
 ) -> list[ShallowTrees]:
-    """The trees of each booster on its binned fit, beginning with those of ``start``."""
-    with Passes(matrix, fits) as passes:
-        if max(size for (size,) in passes.sum(_size).values()) <= BROADCAST_BYTES:
-            return _with_broadcast_rows(passes, boosters, start)
-        values = 4 * sum(fit.width * fit.steps[-1].bins for fit in fits)
-        return _with_partitioned_rows(passes, boosters, start, values)
+    """The trees of each booster on its binned fit, beginning with those of ``start``.
+
+    If every fit leaves out a fold, they are trials, and see at most ``most_trial_rows``.
+    """
+    distinct = list(dict.fromkeys(fits))
+    if all(fit.left_out != NO_FOLD for fit in fits):
+        matrix = matrix.sample(most_trial_rows)
+        with Passes(matrix, distinct) as passes:
+            if max(size for (size,) in passes.sum(_entries).values()) <= MOST_TASK_ENTRIES:
+                return _one_per_task(passes, fits, boosters, start)
+
+    def of_fit(fit: Fit) -> Iterator[ShallowTrees]:
+        own = [booster for booster, used in zip(boosters, fits) if used is fit]
+        return iter(_on_partitions(matrix, fit, own, start))
+
+    found = dict(zip(distinct, side_by_side(matrix.rows.sparkSession, of_fit, distinct)))
+    return [next(found[fit]) for fit in fits]

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hamsift.models.growing import Recipe, binned, grow
+from hamsift.models.cuts import binned
+from hamsift.models.growing import Recipe, grow
 from hamsift.models.parts import Model, Predictor
 from hamsift.models.passes import Passes, TrainingMatrix, Trials, View, uniform
 from hamsift.models.sparse import SparseRows

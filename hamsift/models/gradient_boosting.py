@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-from hamsift.models.boosting import Measure, Measuring, boost, summable
-from hamsift.models.growing import binned
+from hamsift.models.boosting import Block, Measure, Measuring, boost, summable
+from hamsift.models.cuts import binned
 from hamsift.models.parts import Model, Predictor, logistic
-from hamsift.models.passes import Sums, TrainingMatrix, Trials, View, uniform
+from hamsift.models.passes import Sums, TrainingMatrix, Trials, uniform
 from hamsift.models.shallow_trees import Leaf, ShallowTree, ShallowTrees, leaves_of
 from hamsift.models.sparse import SparseRows
 from hamsift.models.stopping import EarlyStopping
@@ -56,7 +57,7 @@ class BoostedTrees(Predictor):
 class _Histograms:
     """Sums the loss's negative gradient and its curvature in the leaves from ``first_new`` on.
 
-    Gives them by leaf, bin and feature, then by leaf, and then the weighted validation loss.
+    Gives them by leaf, feature and bin, then by leaf, and at the root also the validation loss.
     """
 
     class_weights: np.ndarray
@@ -66,57 +67,87 @@ class _Histograms:
     tree: ShallowTree = (Leaf(0.0),)
     first_new: int = 0
 
-    def __call__(self, view: View, margins: np.ndarray) -> Sums:
-        labels, held = view["is_spam"], view["validation"]
-        leaves = leaves_of(self.tree, view.inputs) - self.first_new
+    def __call__(self, block: Block, margins: np.ndarray) -> Sums:
+        labels, held = block.labels, block.validation
+        leaves = leaves_of(self.tree, block.inputs) - self.first_new
         rows = np.flatnonzero((leaves >= 0) & ~held)
-        rows = rows[uniform(self.tree_no, view["draw"][rows]) < self.row_share]
+        rows = rows[uniform(self.tree_no, block.draws[rows]) < self.row_share]
         weights, of_spam = self.class_weights[labels[rows]], logistic(margins[rows])
         sums = summable(weights * np.array([labels[rows] - of_spam, of_spam * (1 - of_spam)]))
 
-        inputs, count = view.inputs[rows], len(self.tree) - self.first_new
-        shape = 2, count, self.bins, inputs.width
-        cells = (leaves[rows] * self.bins).repeat(inputs.lengths) + inputs.values
-        cells = cells * inputs.width + inputs.columns
+        inputs, count = block.inputs[rows], len(self.tree) - self.first_new
+        shape = 2, count, inputs.width, self.bins
+        cells = (leaves[rows] * inputs.width).repeat(inputs.lengths) + inputs.columns
+        cells = cells * self.bins + inputs.values
         by_cell = [np.bincount(cells, s.repeat(inputs.lengths), np.prod(shape[1:])) for s in sums]
         by_leaf = [np.bincount(leaves[rows], part, count) for part in sums]
+        measured = np.array(by_cell, float).reshape(shape), np.array(by_leaf, float)
+        if self.first_new:
+            return measured
 
         losses = np.logaddexp(0, (1 - 2 * labels[held]) * margins[held])
         validation = summable(self.class_weights[labels[held]] * [losses, np.ones(len(losses))])
-        return np.array(by_cell, float).reshape(shape), np.array(by_leaf, float), validation.sum(1)
+        return *measured, validation.sum(1)
 
 
 def _fit_of(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + DAMPING)
 
 
-def _best_split(parent: int, histogram: np.ndarray, total: np.ndarray) -> tuple[Leaf, np.ndarray]:
-    """The new leaf that lowers the loss most, and the sums of its rows."""
-    above = np.cumsum(histogram[:, :0:-1], axis=1)[:, ::-1]
-    fits = _fit_of(above) + _fit_of(total[:, None, None] - above)
-    bin_no, feature = np.unravel_index(fits.argmax(), fits.shape)
-    gain = fits[bin_no, feature] - _fit_of(total)
-    return Leaf(0.0, parent, int(feature), int(bin_no), float(gain)), above[:, bin_no, feature]
+class _Cells(NamedTuple):
+    """A leaf's two ``sums`` for each feature and bin that it has rows in, by ascending number."""
+
+    numbers: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, histogram: np.ndarray) -> _Cells:
+        sums = histogram.reshape(2, -1)
+        numbers = np.flatnonzero((sums[0] != 0) | (sums[1] != 0))
+        return cls(numbers, sums.take(numbers, axis=1))
+
+    def give_up(self, moved: _Cells) -> None:
+        self.sums[:, self.numbers.searchsorted(moved.numbers)] -= moved.sums
+
+
+def _best_split(parent: int, cells: _Cells, total: np.ndarray, bins: int) -> tuple[Leaf, Sums]:
+    """The new leaf that lowers the loss most, and the sums of its rows.
+
+    Every cell proposes to move itself and the higher bins of its feature. Ties go to the lowest
+    threshold, then to the first feature.
+    """
+    if not len(cells.numbers):
+        return Leaf(0.0), total
+    features, running = cells.numbers // bins, cells.sums.cumsum(axis=1)
+    lasts = np.bincount(features).cumsum() - 1
+    above = running.take(lasts.take(features), axis=1) - running + cells.sums
+    fits = _fit_of(above) + _fit_of(total[:, None] - above)
+    tied = np.flatnonzero(fits == fits.max())
+    is_lowest = (tied == 0) | (features[tied - 1] != features[tied])
+    thresholds = np.where(is_lowest, 0, cells.numbers[tied - 1] % bins)
+    best = tied[thresholds.argmin()]
+    gain = float(fits[best] - _fit_of(total))
+    return Leaf(0.0, parent, int(features[best]), int(thresholds.min()), gain), above[:, best]
 
 
 def _grown(
     measure: _Histograms, histogram: np.ndarray, total: np.ndarray
 ) -> Generator[Measure, Sums, ShallowTree]:
-    tree, histograms, totals = [Leaf(0.0)], [histogram], [total]
+    tree, cells, totals = [Leaf(0.0)], [_Cells.of(histogram)], [total]
     for level in range(1, DEPTH + 1):
         first_new = len(tree)
         for parent in range(first_new):
-            leaf, moved = _best_split(parent, histograms[parent], totals[parent])
+            leaf, moved = _best_split(parent, cells[parent], totals[parent], measure.bins)
             if leaf.gain > 1e-12:
                 tree.append(leaf)
                 totals.append(moved)
                 totals[parent] = totals[parent] - moved
         if len(tree) == first_new or level == DEPTH:
             break
-        measured, _, _ = yield replace(measure, tree=tuple(tree), first_new=first_new)
+        measured, _ = yield replace(measure, tree=tuple(tree), first_new=first_new)
         for at, leaf in enumerate(tree[first_new:]):
-            histograms.append(measured[:, at])
-            histograms[leaf.parent] = histograms[leaf.parent] - measured[:, at]
+            cells.append(_Cells.of(measured[:, at]))
+            cells[leaf.parent].give_up(cells[-1])
     values = (LEARNING_RATE * pull / (curvature + DAMPING) for pull, curvature in totals)
     return [leaf._replace(value=float(value)) for leaf, value in zip(tree, values)]
 
@@ -151,7 +182,8 @@ def learn_gradient_boosting(
     for fit, (_, settings), own in zip(fits, trials, sizes):
         measure = _Histograms(matrix.class_weights, fit.steps[-1].bins, settings[0]["row_share"])
         boosters.append(partial(_booster, measure, max(own)))
+    boosted = boost(matrix, fits, boosters, old, options.max_tree_rows)
     return [
         Model(fit.steps, BoostedTrees(trees, tuple(min(len(old) + n, len(trees)) for n in own)))
-        for fit, trees, own in zip(fits, boost(matrix, fits, boosters, old), sizes)
+        for fit, trees, own in zip(fits, boosted, sizes)
     ]

@@ -22,8 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hamsift.models.passes import FAN_IN, Fit, Passes, Sums, TrainingMatrix, Trials, View, uniform
-from hamsift.models.trees import MOST_BINS, Binning, Grove, Routes
+from hamsift.models.passes import FAN_IN, Passes, Sums, View, uniform
+from hamsift.models.trees import MOST_BINS, Grove, Routes
 from hamsift.session import settle_worker
 from hamsift.sizing import broadcast_model, pickled_size
 
@@ -47,29 +47,6 @@ _SPLITS = (
 Batches = Iterator[pa.RecordBatch]
 
 
-def _extremes(view: View, _: None) -> Sums:
-    if isinstance(view.inputs, np.ndarray):
-        return (-view.inputs).max(0, initial=0), view.inputs.max(0, initial=0)
-    high = np.zeros(view.inputs.width)
-    np.maximum.at(high, view.inputs.columns, view.inputs.values)
-    return np.zeros_like(high), high
-
-
-def binned(matrix: TrainingMatrix, trials: Sequence[Trials], bins: int) -> list[Fit]:
-    """The fit of each trial group, ending in a binning: its own, or one learned from its rows."""
-    if all(fit.steps and isinstance(fit.steps[-1], Binning) for fit, _ in trials):
-        return [fit for fit, _ in trials]
-    fits = list(dict.fromkeys(fit for fit, _ in trials))
-    with Passes(matrix, fits) as passes:
-        extremes = passes.sum(_extremes, combine=np.maximum)
-    # The steps are a little too wide, so that common values such as 0.5 do not lie on an edge.
-    extended = {
-        fits[at]: fits[at].then(Binning(0 - below, (above + below + 1e-6) / (bins - 1), bins))
-        for at, (below, above) in extremes.items()
-    }
-    return [extended[fit] for fit, _ in trials]
-
-
 class Recipe:
     """How the trees of a grove are grown."""
 

@@ -49,7 +49,7 @@ def _updated(
     setting = {key: wanted.get(key, default) for key, default in learner.default.items()}
     if isinstance(model.predictor, Linear):
         return _continued(model, setting, matrix)
-    trials = [Trials(Fit(NO_FOLD, matrix.size, len(model.steps[-1].low), model.steps), [setting])]
+    trials = [Trials(Fit(NO_FOLD, matrix.size, model.steps[-1].width, model.steps), [setting])]
     (extended,) = learner.learn(matrix, trials, settings, start=model.predictor)
     return extended.pick(0)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -55,6 +56,12 @@ class SparseRows:
         columns = np.tile(np.arange(width), rows)
         return cls(np.arange(rows + 1) * width, columns, inputs.ravel(), width)
 
+    @classmethod
+    def stacked(cls, blocks: Sequence[SparseRows]) -> SparseRows:
+        parts = zip(*((block.lengths, block.columns, block.values) for block in blocks))
+        lengths, columns, values = map(np.concatenate, parts)
+        return cls(_starts(lengths), columns.astype(np.intp), values, blocks[0].width)
+
     def __len__(self) -> int:
         return len(self.starts) - 1
 
@@ -115,6 +122,14 @@ class SparseRows:
         position[columns] = np.arange(len(columns))
         return self._without_unknown(self.starts, position[self.columns], self.values, len(columns))
 
+    def narrowed(self, with_transpose: bool = False) -> SparseRows:
+        """The same rows in few bytes, to be sent or stored, perhaps with ``T`` ready."""
+        columns = self.columns.astype(np.min_scalar_type(self.width))
+        rows = SparseRows(self.starts, columns, self.values, self.width)
+        if with_transpose:
+            vars(rows)["T"] = self.T.narrowed()
+        return rows
+
     def dense(self) -> np.ndarray:
         matrix = np.zeros(self.shape, self.values.dtype)
         matrix[self.rows, self.columns] = self.values

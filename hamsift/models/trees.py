@@ -17,21 +17,40 @@ _NEVER = MOST_BINS - 1
 _ROUTED_AT_ONCE = 1 << 13
 
 
+def cuts_below(cuts: np.ndarray, rows: SparseRows) -> np.ndarray:
+    """How many of its feature's ascending cuts each value exceeds, by one binary search for all."""
+    count = cuts.shape[1]
+    before, found = rows.columns * count - 1, np.zeros(len(rows.values), np.intp)
+    for bit in reversed(range(count.bit_length())):
+        further = np.minimum(found + (1 << bit), count)
+        found += (further - found) * (cuts.take(before + further) < rows.values)
+    return found
+
+
 @dataclass(frozen=True, eq=False)
 class Binning(Part):
-    """Replaces values by bins: a value is in a bin above ``b`` if it exceeds ``low + b * step``.
+    """Replaces values by bins. Bin 0 holds the absent values, and ``cuts`` divide the others.
 
-    Bin 0 holds the absent values; the others divide the range of a feature evenly.
+    Each feature has a row of ascending cuts, filled up with infinity.
     """
 
-    low: np.ndarray
-    step: np.ndarray
-    bins: int
+    cuts: np.ndarray
+
+    @property
+    def width(self) -> int:
+        return len(self.cuts)
+
+    @property
+    def bins(self) -> int:
+        return self.cuts.shape[1] + 2
+
+    def threshold(self, feature: int, bin_no: int) -> float:
+        """What a value must exceed to be above that bin."""
+        return float(self.cuts[feature, bin_no - 1]) if bin_no else 0.0
 
     def __call__(self, inputs: Inputs) -> SparseRows:
         rows = SparseRows.of(inputs)
-        bins = np.ceil((rows.values - self.low[rows.columns]) / self.step[rows.columns])
-        return rows.with_values(bins.clip(1, self.bins - 1).astype(np.uint8))
+        return rows.with_values((1 + cuts_below(self.cuts, rows)).astype(np.uint8))
 
 
 class Routes(NamedTuple):

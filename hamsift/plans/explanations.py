@@ -87,9 +87,13 @@ def svd_top_features(
 def decision_tree_rules(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every node of the decision tree with its rule and rows; the rules are written as text too."""
-    (tree,) = _classifiers(spark, data_dir, work_dir, settings, "decision_tree")
-    nodes = explain.tree_nodes(tree)
+    """Every node of the decision tree with its rule and rows; the rules are written as text too.
+
+    All training rows are counted, also if the tree was grown on a sample of them.
+    """
+    trainer = open_trainer(spark, data_dir, work_dir, settings, cross_validated=False)
+    (tree,) = trainer.untuned(["decision_tree"])
+    nodes = explain.tree_nodes(tree, trainer.data.matrix_of(tree.feature_names))
     with (workspace(spark, work_dir) / "tree_rules").new_version() as version:
         (version / "rules.txt").write_bytes(explain.tree_text(nodes).encode())
     schema = (

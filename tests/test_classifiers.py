@@ -137,10 +137,14 @@ def test_tree_top_features_are_ranked_shares(spark, data_dir, work_dir, trained)
         assert len(own) == 10 and own == sorted(own, reverse=True) and 0 < sum(own) <= 1
 
 
-def test_tree_rules_count_the_rows_that_they_lead(spark, data_dir, work_dir, trained, unit_tfidf):
+@pytest.mark.parametrize("is_sampled", [False, True])
+def test_tree_rules_count_all_rows_that_they_lead(
+    spark, data_dir, work_dir, trained, unit_tfidf, is_sampled
+):
     values, labels = unit_tfidf
+    options = (None, Settings(max_tree_rows=1000)) if is_sampled else (work_dir,)
     waiting = {"": np.ones(len(labels), bool)}
-    for node in tuples(explanations.decision_tree_rules(spark, data_dir, work_dir)):
+    for node in tuples(explanations.decision_tree_rules(spark, data_dir, *options)):
         path, name, threshold, ham, spam, verdict = node
         rows = waiting.pop(path)
         assert [ham, spam] == np.bincount(labels[rows], minlength=2).tolist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
@@ -275,15 +276,28 @@ def test_boosting_over_partitioned_rows_gives_the_same_trees(matrix, monkeypatch
     setting = [{"trees": trees, "row_share": 0.5}]
     (first,) = learn(matrix, [Trials(WHOLE, setting)])
     trials = [Trials(Fit(fold, 400, 9, first.steps), setting) for fold in (0, 2)]
-    broadcast = learn(matrix, trials, start=first.predictor)
-    monkeypatch.setattr(boosting, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 5)
-    for one, other in zip(learn(matrix, trials, start=first.predictor), broadcast, strict=True):
+    in_tasks = learn(matrix, trials, start=first.predictor)
+    monkeypatch.setattr(boosting, "MOST_TASK_ENTRIES", 0)
+    monkeypatch.setattr(boosting, "_PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "_UPDATES_PER_CHECKPOINT", 2)
+    # Nothing stays cached, as if the executors were lost after every job.
+    monkeypatch.setattr(RDD, "persist", lambda rows, _: rows)
+    for one, other in zip(learn(matrix, trials, start=first.predictor), in_tasks, strict=True):
         assert list(one.predictor.trees) == list(other.predictor.trees)
         assert list(one.predictor.trees)[:trees] == list(first.predictor.trees)
         assert one.predictor.sizes == (2 * trees,)
 
 
+def test_a_kept_booster_sees_all_rows_however_many_partitions_they_fill(spark, matrix, monkeypatch):
+    (first,) = learn_ada_boost(matrix, [Trials(WHOLE, [{"trees": 3}])])
+    monkeypatch.setattr(passes, "_MOST_PARTITION_ROWS", 70)
+    monkeypatch.setattr(boosting, "LEAST_PARTITION_ROWS", 1)
+    monkeypatch.setattr(boosting, "FAN_IN", 3)
+    trials, options = [Trials(WHOLE, [{"trees": 3}])], Settings(max_tree_rows=50)
+    (again,) = learn_ada_boost(matrix_of(spark, X, Y), trials, options)
+    assert list(again.predictor.trees) == list(first.predictor.trees)
+
+
 @pytest.mark.parametrize(
     ("learn", "setting"),
     [
