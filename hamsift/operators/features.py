@@ -122,10 +122,10 @@ def fit_features(
     )
 
 
-def describe(analyzed: DataFrame, features: DataFrame) -> DataFrame:
+def describe(analyzed: DataFrame, features: DataFrame, key: str = "message_id") -> DataFrame:
     """One row per message and known feature: ``tfidf``, and ``normalized`` to unit length.
 
-    A message is scaled before it is exploded, so nothing is shuffled.
+    Each has its message's ``key``. A message is scaled before it is exploded, without a shuffle.
     """
     idf = dict(collect_bounded(features.select("feature_name", "idf"), "features"))
     lookup = pa.array(idf.keys(), pa.string()), np.array([*idf.values()])
@@ -140,4 +140,4 @@ def describe(analyzed: DataFrame, features: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(rows.starts, pa.record_batch(parts).to_struct_array())
 
     own = weighted.asNondeterministic()("features").alias("own")
-    return analyzed.select("message_id", own).select("message_id", F.inline("own"))
+    return analyzed.select(key, own).select(key, F.inline("own"))
