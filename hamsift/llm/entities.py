@@ -2,35 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NameLists = Mapping[tuple[str, str], Sequence[str]]
-
-# Common given names by script and gender.
-GIVEN_NAMES: NameLists = {
-    ("latin", "female"): """
-        Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Hannah Isabel
-        Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria Marie Mary Monika Olivia
-        Patricia Sabine Sarah Sophie Susan
-    """.split(),
-    ("latin", "male"): """
-        Andreas Andrew Antonio Carlos Charles Daniel David François George Hans Jacques James Javier
-        John José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Paul Peter Pierre
-        Richard Robert Stefan Thomas William
-    """.split(),
-    ("cyrillic", "female"): """
-        Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
-    """.split(),
-    ("cyrillic", "male"): """
-        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей
-    """.split(),
-    ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
-    ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
-}
-TITLES = ("Dr", "Frau", "Herr", "Madame", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Sra")
+from hamsift.llm.names import NAME_WORD
 
 # Countries by the length of their IBANs.
 IBAN_COUNTRIES = {
@@ -53,7 +28,6 @@ IBAN_COUNTRIES = {
 
 _ALNUM = r"[\p{L}\p{N}]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]{1,39}+(?:-\p{Lu}[\p{L}\p{M}]{1,39}+)?"
 _EMAIL = (
     r"(?<![\p{L}\p{N}_%+-])[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]{0,63}+"
     r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
@@ -69,6 +43,7 @@ _NUMBERS = {
         r"(?:\+1[\s.-]{0,2})?(?:\(\d{3}\)\s{0,2}|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+(?=(?:[ .()-]{0,2}\d){8})[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\) ?)?"
         r"\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
+        r"|(?<!\d )0(?:2\d \d{4} \d{4}|[138]\d\d \d{3} \d{4}|[17]\d{3} \d{6})(?! \d)"
     ),
 }
 _GROUP = r"\p{XDigit}{1,4}+"
@@ -86,35 +61,17 @@ _CODES = {
 }
 
 
-def _any_case(words: Sequence[str]) -> list[str]:
-    return [form for word in words for form in (word, word.upper())]
-
-
-def _people(given_names: NameLists) -> str:
-    """A title and a name, or a known given name and a family name; not one word twice."""
-    names = _any_case([name for group in given_names.values() for name in group])
-    given = "(?:(?:" + "|".join(rf"\Q{name}\E" for name in names) + ") )"
-    titled = rf"(?:{'|'.join(TITLES)})\.? {given}{{0,2}}"
-    two_capitals = rf"(?=\p{{Lu}})(?<!{_ALNUM})(?=(\p{{L}}++)\.? (?!\1(?!\p{{L}}))\p{{Lu}})"
-    return rf"{two_capitals}(?:{titled}|{given}{{1,2}}){_NAME}(?!{_ALNUM})"
-
-
-def mention_pattern(text: Column, given_names: NameLists) -> Column:
-    """The regular expression for all mentions in this text.
+def mention_pattern(names_people: Column) -> Column:
+    """The regular expression for all mentions in a text.
 
-    Once the text names a person in full, each part of that name is a mention wherever it stands.
+    If the text names anyone in full, any capitalised word may mention that person again.
     """
-    people = F.regexp_extract_all(text, F.lit(_people(given_names)), 0)
-    words = F.split(F.array_join(people, " "), r"\.? ")
-    parts = F.array_except(words, F.lit(["", *TITLES]))
     codes, numbers = "|".join(_CODES.values()), "|".join(_NUMBERS.values())
-    return F.concat(
-        F.lit(rf"{_EMAIL}|(?=[A-Z23f]\w{{3}}[ :A-Z\d])(?<!{_ALNUM})(?:{codes})(?!{_ALNUM})"),
-        F.lit(rf"|(?=[\d(+])(?<!\d)(?:{numbers})(?!\d)|(?=\p{{Lu}})(?<!{_ALNUM})(?iu:"),
-        # In descending order a double name comes before its first half.
-        F.array_join(F.array_append(F.sort_array(parts, asc=False), "(?!)"), "|"),
-        F.lit(rf")(?!{_ALNUM})"),
+    by_form = (
+        rf"{_EMAIL}|(?=[A-Z23f]\w{{3}}[ :A-Z\d])(?<!{_ALNUM})(?:{codes})(?!{_ALNUM})"
+        rf"|(?=[\d(+])(?<!\d)(?:{numbers})(?!\d)"
     )
+    return F.when(names_people, f"{by_form}|{NAME_WORD}").otherwise(by_form)
 
 
 def digits_of(value: Column) -> Column:
@@ -163,7 +120,7 @@ def entity_of(mention: Column, kind: Column) -> Column:
     """What all spellings of one entity have in common: no separators, padding or capitals."""
     digits = digits_of(mention)
     return (
-        F.when((kind == "phone") & ~mention.startswith("+"), F.concat(F.lit("1"), digits))
+        F.when((kind == "phone") & ~mention.rlike(r"^\+|^0\d+ "), F.concat(F.lit("1"), digits))
         .when(kind.isin("phone", "card", "social_security"), digits)
         .when(kind == "iban", F.lower(F.replace(mention, F.lit(" "))))
         .when(mention.contains(":"), _eight_groups(mention))

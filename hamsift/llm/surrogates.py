@@ -2,8 +2,8 @@
 
 A surrogate has the kind and format of what it replaces: digits stay digits, vowels stay vowels of
 the same script, and separators, case, country codes, top-level domains and gendered endings stay as
-they are. Card numbers and IBANs get valid check digits. A given name becomes another of the same
-script and gender.
+they are. Card numbers and IBANs get valid check digits. A listed given name becomes another of the
+same script and gender, in the same grammatical case; any other takes its gender from its title.
 
 Every entity gets one surrogate in the whole corpus, however it is spelled, so references to one
 person still match. Surrogates are drawn with HMAC-SHA256 and then checked: one that equals a real
@@ -21,14 +21,16 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamsift.llm.entities import (
+from hamsift.llm.entities import entity_of, iban_remainder, kind_of, luhn_remainder, mention_pattern
+from hamsift.llm.names import (
     GIVEN_NAMES,
     NameLists,
-    entity_of,
-    iban_remainder,
-    kind_of,
-    luhn_remainder,
-    mention_pattern,
+    base_form,
+    declension_groups,
+    inflected_like,
+    lookup,
+    name_parts,
+    people_in,
 )
 from hamsift.llm.tables import beside_texts
 from hamsift.operators.joins import row_count, salted_join
@@ -53,6 +55,9 @@ _ALPHABETS = {
 # Without zero, which would shorten a group of an IPv6 address.
 _HEX_ALPHABETS = {"[0-9a-f]": "123456789abcdef"}
 
+# How an invented given name in Latin letters ends.
+_GENDERED_ENDINGS = {"female": "a", "male": "o"}
+
 # Each kind's entity as three groups: what stays, what is drawn anew, and what stays.
 _PARTS = {
     "email": r"^()(.*)(\.[^.]+)$",
@@ -64,11 +69,6 @@ _PARTS = {
 }
 
 
-def _lookup(table: dict[str, str], key: Column) -> Column:
-    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
-    return F.try_element_at(entries.cast("map<string, string>"), key)
-
-
 def keyed_digest(key: bytes, message: Column) -> Column:
     """HMAC-SHA256 in hexadecimal."""
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
@@ -84,8 +84,9 @@ def given_name_cycle(key: bytes, given_names: NameLists) -> dict[str, str]:
         lowered = {name.lower() for name in names}
         if len(lowered) < 2 or lowered & cycle.keys():
             raise ValueError("each list needs two names, and no name may be in two lists")
-        order = sorted(lowered, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        cycle |= zip(order, [*order[1:], order[0]])
+        for alike in declension_groups(lowered):
+            order = sorted(alike, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+            cycle |= zip(order, [*order[1:], order[0]])
     return cycle
 
 
@@ -119,20 +120,22 @@ def _proposals(entities: DataFrame, key: bytes, draw: int) -> DataFrame:
     kind, entity, seed, drawn = map(F.col, ("kind", "entity", "seed", "drawn"))
     growth = max(draw - DRAWS_IN_FORMAT + 2, 1)
     before, middle, after = (
-        F.regexp_replace(entity, _lookup(_PARTS, kind), f"${group}") for group in (1, 2, 3)
+        F.regexp_replace(entity, lookup(_PARTS, kind), f"${group}") for group in (1, 2, 3)
     )
     check_digit = (10 - luhn_remainder(F.concat(drawn, F.lit("0")))) % 10
     check_digits = F.format_string("%02d", 98 - iban_remainder(F.overlay(drawn, F.lit("00"), 3)))
+    ending = F.when(drawn.rlike("[a-z]$"), lookup(_GENDERED_ENDINGS, F.col("gender")))
     surrogate = (
         F.when(kind == "ip_address", _address(entity, seed, growth))
         .when(kind == "card", F.concat(drawn, check_digit.cast("string")))
         .when(kind == "iban", F.overlay(drawn, check_digits, 3))
+        .when(ending.isNotNull(), F.concat(F.regexp_replace(drawn, "[aeiou]$", ""), ending))
         .otherwise(drawn)
     )
     return (
         entities.withColumn("seed", keyed_digest(key, F.concat_ws(":", F.lit(draw), kind, entity)))
         .withColumn("drawn", F.concat(before, _scrambled(F.repeat(middle, growth), seed), after))
-        .select("kind", "entity", "n_rows", surrogate.alias("surrogate"))
+        .select("kind", "entity", "n_rows", "gender", surrogate.alias("surrogate"))
     )
 
 
@@ -141,7 +144,7 @@ def _assigned(
 ) -> DataFrame:
     """The entities, each with a ``surrogate`` that no other entity of its kind has."""
     cycle = given_name_cycle(key, given_names)
-    listed = entities.withColumn("surrogate", _lookup(cycle, F.col("entity")))
+    listed = entities.withColumn("surrogate", lookup(cycle, F.col("entity")))
     settled, waiting = [listed.where("surrogate IS NOT NULL")], listed.where("surrogate IS NULL")
     real, value = entities.select("kind", F.col("entity").alias("surrogate")), ["kind", "surrogate"]
     for draw in count():
@@ -178,7 +181,27 @@ def _spelled_like(mention: Column, kind: Column, entity: Column, surrogate: Colu
     characters = F.when(fits_layout, F.transform(F.split(layout, ""), sign)).otherwise(
         F.transform(F.split(surrogate, ""), letter)
     )
-    return F.coalesce(F.array_join(characters, ""), mention)
+    return F.coalesce(F.array_join(characters, ""), mention).alias("surrogate")
+
+
+def _classified(scanned: DataFrame, given_names: NameLists) -> DataFrame:
+    """One row per mention with its ``kind`` and ``entity``, which are empty if it is to stay."""
+    mention, kind, entity = F.col("mention"), F.col("kind"), F.col("entity")
+    words = scanned.select("row", F.inline(name_parts(F.col("people"))))
+    parts = words.groupBy("row", base_form(F.col("word"), given_names).alias("entity")).agg(
+        F.max("gender").alias("gender"), F.lit(True).alias("is_part")
+    )
+    named = F.when(kind == "name", base_form(mention, given_names))
+    is_personal = F.when(kind == "name", F.col("is_part")).otherwise(kind.isNotNull())
+    names_people = (F.size("people") > 0).alias("names_people")
+    return (
+        scanned.select("row", names_people, F.posexplode("mentions").alias("position", "mention"))
+        .withColumn("kind", kind_of(mention))
+        .withColumn("entity", named.otherwise(entity_of(mention, kind)))
+        .join(parts.hint("shuffle_hash"), ["row", "entity"], "left")
+        .withColumn("entity", F.when(is_personal, entity).otherwise(""))
+        .withColumn("kind", F.when(is_personal, kind).otherwise(""))
+    )
 
 
 def replace_personal_data(
@@ -200,25 +223,25 @@ def replace_personal_data(
     if not key:
         raise ValueError("surrogates need a secret key")
     text, mention, kind = F.col("text"), F.col("mention"), F.col("kind")
-    pattern = mention_pattern(text, given_names)
     texts = docs.select(F.struct("doc_id", F.xxhash64(text).alias("version")).alias("row"), text)
-    found = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("position", "mention")
+    found = F.regexp_extract_all(text, mention_pattern(F.size("people") > 0), 0).alias("mentions")
     with temporary_tables(docs.sparkSession) as keep:
-        mentions = keep(
-            texts.select("row", found)
-            .withColumn("kind", F.coalesce(kind_of(mention), F.lit("")))
-            .withColumn("entity", entity_of(mention, kind))
-        )
-        counts = keep(mentions.groupBy("kind", "entity").agg(row_count()))
+        peopled = texts.withColumn("people", people_in(text, given_names))
+        mentions = keep(_classified(keep(peopled.select("row", "people", found)), given_names))
+        gender = F.max("gender").alias("gender")
+        counts = keep(mentions.groupBy("kind", "entity").agg(row_count(), gender))
         assigned = _assigned(counts.where(kind != ""), key.encode(), given_names, keep)
-        spelled = _spelled_like(mention, kind, F.col("entity"), F.col("surrogate"))
+        entity, drawn = F.col("entity"), F.col("surrogate")
+        inflected = F.when(kind == "name", inflected_like(mention, entity, drawn)).otherwise(drawn)
+        edit = F.struct("position", kind, _spelled_like(mention, kind, entity, drawn))
         edits = stage(
-            salted_join(mentions, assigned, ["kind", "entity"], "left", sizes=counts)
-            .select("row", F.struct("position", kind, spelled.alias("surrogate")).alias("edit"))
-            .groupBy("row")
-            .agg(F.sort_array(F.collect_set("edit")).alias("edits"))
+            salted_join(mentions, assigned.drop("gender"), ["kind", "entity"], "left", sizes=counts)
+            .withColumn("surrogate", inflected)
+            .groupBy("row", "names_people")
+            .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
         )
 
+    pattern = mention_pattern(F.col("names_people"))
     stretches = F.zip_with(
         F.split(text, pattern), "edits.surrogate", lambda before, new: F.concat_ws("", before, new)
     )

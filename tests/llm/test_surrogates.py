@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hamsift.llm import surrogates
-from hamsift.llm.entities import GIVEN_NAMES
+from hamsift.llm.names import GIVEN_NAMES, given_names_from
 from hamsift.llm.surrogates import keyed_digest, replace_personal_data
+from hamsift.sizing import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 LONG = prose(random.Random(1), 200_000)
@@ -29,6 +30,12 @@ TEXTS = {
     29: "GB82 WEST 1234 5698 7654 32 (GB82WEST12345698765432) OR BE68 5390 0754 7034 SOON",
     30: "[2001:db8::a0:1]:80 is 2001:0DB8:0:0:0000:0:00A0:1, not 2001:db8:a0::1 or fe80::7.",
     31: "GB83WEST12345698765432, DE89 3704, face::add, 2025:03:04 12:30, 2001:1:2:3:4:5:6:7:8",
+    32: "Kevin Anderson wrote to Priya Sharma, John F. Kennedy and Maria van der Berg.",
+    33: "Mr. Tobiah Quill Marsh met Mrs. Dr. Ysolde Green-Vale. Then Marsh left.",
+    34: "Smith, John; Hello, Maria",
+    35: "Иван Петров и Анна Смирнова ждали Ивана Петрова с Анной Смирновой.",
+    36: "Mary May left in May, and May rang 020 7946 0958.",
+    37: " and ".join(f"Dr {name.title()}x" for name in LONG.split()[:8000]),
 }
 ROWS = [*enumerate(ODD_TEXTS), *TEXTS.items(), (24, TEXTS[24]), (None, TEXTS[24]), (None, "plain")]
 
@@ -101,6 +108,32 @@ def test_names_keep_gender_and_script(made):
     assert re.fullmatch("[Α-Ω][α-ω]{3}άς", pappas) and shape(oneill) == "A'Aaaaa"
 
 
+def test_no_part_of_a_full_name_survives(rewritten, made):
+    texts = {row.doc_id: row.text for row in rewritten}
+    assert texts[32] == "{} {} wrote to {} {}, {} F. {} and {} van der {}.".format(*made[32])
+    assert texts[33] == "Mr. {} {} {} met Mrs. Dr. {} {}-{}. Then {} left.".format(*made[33])
+    assert texts[34] == "{}, {}; Hello, Maria".format(*made[34])
+    assert texts[36] == "{0} {1} left in May, and {1} rang {3}.".format(*made[36])
+    assert not any(one in TEXTS[doc_id] for doc_id in (33, 34, 36) for one in made[doc_id])
+    assert not {"Anderson", "Sharma", "Kennedy", "Berg"} & set(made[32])
+    assert re.fullmatch(r"02\d \d{4} \d{4}", made[36][3]) and len(made[37]) == 8000
+    tobiah, _, marsh, ysolde, *_, marsh_again = made[33]
+    assert (tobiah[-1], ysolde[-1], marsh) == ("o", "a", marsh_again)
+
+
+def test_a_declined_name_gets_its_surrogate_in_the_same_case(made):
+    ivan, petrov, anna, smirnova, *declined = made[35]
+    assert declined == [f"{ivan}а", f"{petrov}а", f"{anna[:-1]}ой", f"{smirnova[:-1]}ой"]
+    assert anna[-1] == "а" and ivan[-1] != "й" and [ivan, petrov] == made[25][2:4]
+
+
+def test_given_names_may_come_from_a_table(spark):
+    rows = [(name, "latin", "female") for name in ("Ngozi", "Adaeze", "Adaeze", None)]
+    names = given_names_from(small_table(spark, rows, "name string, script string, gender string"))
+    text = replace_personal_data(documents(spark, [(1, "Ngozi Obi")]), "key", names).first().text
+    assert text.startswith("Adaeze ") and "Obi" not in text
+
+
 def test_clean_odd_and_repeated_rows(rewritten):
     texts = [(row.doc_id, row.text) for row in rewritten]
     assert len(texts) == len(ROWS)
