@@ -11,6 +11,7 @@ overlap there. Each block is broadcast for one scan of the documents, which shuf
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,6 +28,7 @@ from hamsift.llm.batches import (
     gram_slots,
     id_and_text,
     map_pieces,
+    map_rows,
     offsets_of,
     ranges,
     whole_text,
@@ -35,6 +37,8 @@ from hamsift.llm.tables import without_ids
 from hamsift.sizing import small_table
 from hamsift.storage import stage
 
+log = logging.getLogger(__name__)
+
 Stretch = tuple[int | None, np.ndarray]  # an item's id, and a part of its folded text
 
 # The characters of the benchmark in one block. Their index takes some 55 MB.
@@ -50,10 +54,14 @@ _LEAKS = "doc_id long, item_id long, edits int, start long, end long"
 class LeakRule:
     """What counts as a leak. Case, punctuation and spacing never matter.
 
-    An item is cut into passages of ``passage`` characters that start a quarter of that apart; a
-    shorter item is one passage. It has leaked if any passage occurs with at most ``error_rate``
-    edits per character, and fewer than one per ``gram`` characters, beyond which the lemma says
-    nothing. Items of under ``min_length`` characters occur by chance and never count.
+    An item is cut into overlapping passages of ``passage`` characters; a shorter item is one
+    passage. It has leaked if any passage occurs with at most ``error_rate`` edits per character,
+    and fewer than one per ``gram`` characters, beyond which the lemma says nothing. Passages start
+    ``stride`` apart, which is so close that every verbatim excerpt of that length is within the
+    budget of one. An excerpt that is longer by a stride may have the whole budget of edits as well.
+
+    Items of under ``min_length`` characters must occur exactly. Those of under ``gram`` characters
+    occur by chance; they are not searched, and ``unchecked_items`` lists them.
     """
 
     passage: int = 80
@@ -66,18 +74,24 @@ class LeakRule:
             raise ValueError("need 1 <= gram <= min_length <= passage and 0 <= error_rate < 0.5")
 
     def budget(self, length: int) -> int:
+        if length < self.min_length:
+            return 0
         return min(int(round(self.error_rate * length, 9)), length // self.gram - 1)
 
+    @property
+    def stride(self) -> int:
+        return min(2 * self.budget(self.passage) + 1, self.passage)
+
     def passage_starts(self, length: int) -> list[int]:
         last = max(length - self.passage, 0)
-        return [*range(0, last, max(self.passage // 4, 1)), last]
+        return [*range(0, last, self.stride), last]
 
     def stretches(self, text: str) -> Iterator[np.ndarray]:
         """The folded text in parts of bounded size, which overlap so that no passage is cut."""
         codes = folded(text)[0]
         if len(codes) and codes[-1] == SPACE:
             codes = codes[:-1]
-        starts = self.passage_starts(len(codes)) if len(codes) >= self.min_length else []
+        starts = self.passage_starts(len(codes)) if len(codes) >= self.gram else []
         for at in range(0, len(starts), _STRETCH_PASSAGES):
             own = starts[at : at + _STRETCH_PASSAGES]
             yield codes[own[0] : own[-1] + self.passage]
@@ -132,7 +146,7 @@ class PassageIndex:
         ended = np.searchsorted(self.starts + self.lengths, places + self.gram)
         begun = np.searchsorted(self.starts, places, "right")
         self.first_holder = ended[order].astype(np.int32)
-        self.holders = (begun - ended)[order].astype(np.uint8)
+        self.holders = (begun - ended)[order].astype(np.min_scalar_type(rule.passage))
 
     def dense_bands(self, hashes: np.ndarray, base: int = 0) -> Iterator[np.ndarray]:
         """Rows of (passage, lowest diagonal) for the bands in which the lemma's bound is met.
@@ -202,6 +216,29 @@ class PassageIndex:
                 yield row, item_id, edits, first, last + 1
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), whole_text())
+
+
+def unchecked_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """``item_id`` and ``text`` of every row that is too short to search for; null is empty."""
+
+    def if_short(item_id: int, text: str) -> list[tuple]:
+        return [(item_id, text)] if next(rule.stretches(text), None) is None else []
+
+    return map_rows(_items(benchmark), if_short, "item_id long, text string")
+
+
+def _stretches(benchmark: DataFrame, rule: LeakRule) -> Iterator[Stretch]:
+    too_short = 0
+    for item_id, text in _items(benchmark).toLocalIterator():
+        own = [(item_id, codes) for codes in rule.stretches(text)]
+        too_short += not own
+        yield from own
+    if too_short:
+        log.warning("%d benchmark items are too short to find; see unchecked_items", too_short)
+
+
 def _blocks(stretches: Iterable[Stretch]) -> Iterator[list[Stretch]]:
     block, size = [], 0
     for item_id, codes in stretches:
@@ -229,10 +266,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     no rows.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator()
-    stretches = ((item_id, codes) for item_id, text in items for codes in rule.stretches(text))
     found = [small_table(spark, [], _LEAKS)]
-    for block in _blocks(stretches):
+    for block in _blocks(_stretches(benchmark, rule)):
         index = spark.sparkContext.broadcast(PassageIndex(block, rule))
         found.append(stage(map_pieces(texts, partial(_scan, index), _LEAKS)))
         index.destroy()

@@ -3,11 +3,19 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from hamsift.llm import decontamination
+from hamsift.llm import decontamination, queries
 from hamsift.llm.batches import folded
-from hamsift.llm.decontamination import LeakRule, PassageIndex, find_leaks, without_leaks
+from hamsift.llm.decontamination import (
+    LeakRule,
+    PassageIndex,
+    find_leaks,
+    unchecked_items,
+    without_leaks,
+)
 from hamsift.sizing import pickled_size, small_table
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns
 
@@ -22,9 +30,9 @@ def fewest_edits(passage: np.ndarray, text: np.ndarray) -> int:
     return min(row)
 
 
-def passages_of(item: str, length: int) -> list[np.ndarray]:
+def passages_of(item: str, length: int, stride: int) -> list[np.ndarray]:
     codes = folded(item.strip())[0]
-    starts = range(0, len(codes) - length, length // 4)
+    starts = range(0, len(codes) - length, stride)
     return [*(codes[start : start + length] for start in starts), codes[-length:]]
 
 
@@ -53,8 +61,8 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, rule):
     passages = [
         (at, codes)
         for at, item in enumerate(items)
-        for codes in passages_of(item, rule.passage)
-        if len(codes) >= rule.min_length
+        for codes in passages_of(item, rule.passage, rule.stride)
+        if len(codes) >= rule.gram
     ]
     expected = {}
     for row, text in enumerate(texts):
@@ -66,12 +74,12 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, rule):
     assert found == expected and 10 < len(found) < len(texts)
 
 
-def test_leaks_are_found_in_every_block_with_their_place(spark, monkeypatch):
+def test_leaks_are_found_in_every_block_with_their_place(spark, monkeypatch, caplog):
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 300)
     monkeypatch.setattr(decontamination, "_STRETCH_PASSAGES", 4)
     draw = random.Random(1)
     first, second, long = prose(draw, 50), prose(draw, 50), prose(draw, 500_000)
-    items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "too short to count")]
+    items = [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "too short")]
     benchmark = with_clashing_columns(small_table(spark, items, "item_id long, text string"))
     shouted = first.upper().replace(" ", ",\n ")
     rows = [
@@ -91,6 +99,8 @@ def test_leaks_are_found_in_every_block_with_their_place(spark, monkeypatch):
             (None, None, 0, 0, len(second)),
         ]
     )
+    assert bag(unchecked_items(benchmark)) == bag([(3, ""), (4, ""), (5, "too short")])
+    assert "3 benchmark items are too short" in caplog.text
     assert without_leaks(docs, benchmark.limit(0)).count() == len(rows)
 
 
@@ -101,6 +111,32 @@ def test_a_part_of_a_long_item_is_a_leak():
     assert len(list(index.leaks(texts))) == len(texts)
 
 
+def test_every_verbatim_excerpt_of_a_passages_length_is_found():
+    item, rule = prose(random.Random(2), 120).replace(" ", ""), LeakRule()
+    index = PassageIndex([(1, codes) for codes in rule.stretches(item)], rule)
+    texts = [f"0123456789{item[at : at + 80]}0123456789" for at in range(len(item) - 79)]
+    assert len(list(index.leaks(texts))) == len(texts)
+
+
+def test_the_job_equals_the_full_edit_matrix_and_finds_short_items(spark, tmp_path):
+    draw = random.Random(6)
+    items = ["Who wrote Moby Dick in 1851", prose(draw, 9), prose(draw, 19)]
+    texts = [f"Q: {corrupted(draw, item, edits)}? A" for item in items for edits in range(0, 14, 2)]
+    for name, key, own in (("benchmark", "item_id", items), ("documents", "doc_id", texts)):
+        pq.write_table(pa.table({key: range(len(own)), "text": own}), tmp_path / f"{name}.parquet")
+    found = sorted(queries.benchmark_decontamination(spark, str(tmp_path)).collect())
+    for row, text in zip(found, texts, strict=True):
+        close = [
+            (edits, at)
+            for at, item in enumerate(items)
+            for codes in passages_of(item, 80, 13)
+            if (edits := fewest_edits(codes, folded(text)[0])) <= 0.08 * len(codes) * (at > 0)
+        ]
+        assert (row.contaminated, row.item_ids) == (bool(close), sorted({at for _, at in close}))
+        assert row.fewest_edits == min(close, default=[None])[0]
+    assert [row.contaminated for row in found[:2]] == [True, False]
+
+
 def test_the_index_of_a_full_block_is_small_and_finds_its_last_words():
     item, rule = prose(random.Random(3), 340_000)[: decontamination.BLOCK_CHARACTERS], LeakRule()
     index = PassageIndex([(1, codes) for codes in rule.stretches(item)], rule)
