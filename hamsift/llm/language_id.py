@@ -8,6 +8,9 @@ text says, and the votes are summed by grouped aggregation. A host's votes are s
 domain's, those towards its suffix's, and those towards the whole crawl's. Of these three, each
 counts only the votes from outside the level below it, so no vote counts twice and none for its own
 page. A long text speaks for itself, and a short one leans on its neighbours.
+
+Beside the trained languages stands the hypothesis that a page is in none of them. Its text then
+fits each about as badly as they fit one another. If it wins, markup or suffix name the language.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.functions.markup import strip_markup
+from hamsift.functions.measures import sigmoid
 from hamsift.llm.batches import (
     SPACE,
     folded,
@@ -51,6 +55,17 @@ SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
+# The ISO 639-1 codes that a page may declare without the model knowing the language.
+LANGUAGE_CODES = """
+    af am ar az be bg bn bs ca cs cy da de el en eo es et eu fa fi fr ga gl gu ha he hi hr hu hy id
+    ig is it ja jv ka kk km kn ko ku ky la lb lo lt lv mg mk ml mn mr ms mt my nb ne nl nn no pa pl
+    ps pt ro ru si sk sl so sq sr sv sw ta te tg th tk tl tr tt uk ur uz vi xh yi yo zh zu
+""".split()
+
+# The prior odds of an untrained language, which no page can teach, and the factors by which a
+# declaration and a suffix change them if they name such a language or a trained one.
+_UNTRAINED_ODDS, _BY_DECLARATION, _BY_SUFFIX = 0.05, (200, 0.1), (40, 0.25)
+
 _GRAM, _SLOT_BITS = 3, 15
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]{0,252}[^/?#:\s.])"
 _DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.(?=..$))?[^.\d][^.]*)$"
@@ -67,29 +82,40 @@ def _slots(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The log probability of each hashed trigram (rows) in each language (columns)."""
+    """The log probability of each hashed trigram (rows) in each language (columns).
+
+    ``background`` is that of an average trigram from any other language.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    background: float
 
-    def votes(self, text: str) -> np.ndarray:
-        """The text's likelihood in each language, scaled to sum to 1; zeros if it has no words.
+    def evidence(self, text: str) -> tuple[np.ndarray, float]:
+        """The text's ``votes``, and the log ratio of its background and its mean likelihood.
 
         Trigrams are far from independent, so evidence grows only with the root of their number.
         """
         slots, counts = np.unique(_slots(text), return_counts=True)
         if not len(slots):
-            return np.zeros(len(self.languages))
-        scores = counts @ self.log_probabilities[slots] / np.sqrt(_GRAM * counts.sum())
+            return np.zeros(len(self.languages)), 0.0
+        above_background = counts @ self.log_probabilities[slots] - counts.sum() * self.background
+        scores = above_background / np.sqrt(_GRAM * counts.sum())
         likelihoods = np.exp(scores - scores.max())
-        return likelihoods / likelihoods.sum()
+        return likelihoods / likelihoods.sum(), -scores.max() - np.log(likelihoods.mean())
+
+    def votes(self, text: str) -> np.ndarray:
+        """The text's likelihood in each language, scaled to sum to 1; zeros if it has no words."""
+        return self.evidence(text)[0]
 
 
 def fit_trigram_model(docs: DataFrame, smoothing: float = 0.05) -> TrigramModel:
     """Count the trigrams of all rows that have a ``lang``. Without any, all is ``UNDETERMINED``.
 
     Each language's distribution is mixed with the share ``smoothing`` of the mean distribution, so
-    that a foreign word costs a bounded amount and an unseen trigram favours no language.
+    that a foreign word costs a bounded amount and an unseen trigram favours no language. Null
+    and empty texts add nothing, repeated rows count each time, long texts count in full, and other
+    columns are ignored.
     """
     labelled = docs.select(F.lower("lang").alias("lang"), whole_text()).where("lang != ''")
     found = labelled.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect()
@@ -111,7 +137,11 @@ def fit_trigram_model(docs: DataFrame, smoothing: float = 0.05) -> TrigramModel:
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     shares = counts / counts.sum(axis=1, keepdims=True).clip(min=1)
     smoothed = (1 - smoothing) * shares + smoothing * shares.mean(axis=0) + 1e-12
-    return TrigramModel(languages, np.log(smoothed).T.astype(np.float32, order="C"))
+    log_probabilities, has_text = np.log(smoothed).T, counts.any(axis=1)
+    strangers = np.outer(has_text, has_text) & ~np.eye(len(languages), dtype=bool)
+    misfits = (shares @ log_probabilities)[strangers]
+    background = misfits.mean() if len(misfits) else -np.log(shape[1])
+    return TrigramModel(languages, log_probabilities.astype(np.float32, order="C"), background)
 
 
 def _page_evidence(pages: DataFrame, model: TrigramModel) -> DataFrame:
@@ -125,9 +155,9 @@ def _page_evidence(pages: DataFrame, model: TrigramModel) -> DataFrame:
 
     def judged(page_id: int, host: str, declared: str | None, html: str) -> Iterator[tuple]:
         text = strip_markup(html.replace("<", " <"))
-        yield page_id, host, declared or None, shared.value.votes(text)
+        yield page_id, host, declared or None, *shared.value.evidence(text)
 
-    schema = "page_id long, host string, declared string, votes array<double>"
+    schema = "page_id long, host string, declared string, votes array<double>, misfit double"
     return map_rows(marked, judged, schema)
 
 
@@ -186,6 +216,20 @@ def _refined(prior: Column, level: str, inner_votes: str, strength: float) -> Co
     return F.when(F.col(level) == "", prior).otherwise(smoothed)
 
 
+def _untrained(languages: Sequence[str], has_words: Column) -> tuple[Column, Column]:
+    """The probability that a page is in none of the languages, and the name to give it then."""
+    suffix = F.regexp_extract("host", _SUFFIX, 1)
+    of_suffix = F.coalesce(*(F.when(suffix.isin(*own), name) for name, own in SUFFIXES.items()))
+    others = [code for code in LANGUAGE_CODES if code not in languages]
+    odds, names = F.lit(_UNTRAINED_ODDS), []
+    for hint, (up, down) in ((F.col("declared"), _BY_DECLARATION), (of_suffix, _BY_SUFFIX)):
+        odds *= F.when(hint.isin(others), up).when(hint.isin(*languages), down).otherwise(1)
+        names.append(F.when(hint.isin(others), hint))
+    chance = sigmoid(F.ln(odds) + F.col("misfit"))
+    has_evidence = has_words | F.coalesce(*names).isNotNull()
+    return F.when(has_evidence, chance).otherwise(0.0), F.coalesce(*names, F.lit(UNDETERMINED))
+
+
 def identify_languages(pages: DataFrame, model: TrigramModel, strength: float = 5.0) -> DataFrame:
     """The likeliest ``language`` of every row of ``page_id``, ``url`` and ``html``.
 
@@ -193,10 +237,11 @@ def identify_languages(pages: DataFrame, model: TrigramModel, strength: float =
     suggest, the ``declared`` language and the ``host``. ``strength`` is the number of pages that a
     level of the address needs to weigh as much as the level above it.
 
-    Evidence that is null, empty or unknown to the model counts for nothing; a page with none at all
-    gets the crawl's most common language. Ties go to the first language in the alphabet. Repeated
-    rows and rows without an id vote and are answered like any other. Long texts count in full,
-    other columns are ignored, and no rows give no rows.
+    A page in an untrained language gets the one that it declares, else that of its suffix, else
+    ``UNDETERMINED``. Evidence that is null, empty or no language counts for nothing; a page with
+    none at all gets the crawl's most common language. Ties go to the first trained language in the
+    alphabet. Repeated rows and rows without an id vote and are answered like any other. Long texts
+    count in full, other columns are ignored, and no rows give no rows.
     """
     languages = model.languages
     evidence = stage(_page_evidence(pages, model))
@@ -219,11 +264,15 @@ def identify_languages(pages: DataFrame, model: TrigramModel, strength: float =
     def likeliest(scores: str) -> Column:
         return F.lit(list(languages))[F.array_position(scores, F.array_max(scores)) - 1]
 
-    return rows.withColumn("fused", fused).select(
+    untrained, its_name = _untrained(languages, has_words)
+    trained = (1 - F.col("untrained")) * F.array_max("fused") / _total(F.col("fused"))
+    by_text = F.when(F.col("misfit") > 0, UNDETERMINED).otherwise(likeliest("votes"))
+    answer = F.when(F.col("untrained") > trained, its_name).otherwise(likeliest("fused"))
+    return rows.withColumns({"fused": fused, "untrained": untrained}).select(
         "page_id",
-        likeliest("fused").alias("language"),
-        (F.array_max("fused") / _total(F.col("fused"))).alias("confidence"),
-        F.when(has_words, likeliest("votes")).alias("text_language"),
+        answer.alias("language"),
+        F.greatest("untrained", trained).alias("confidence"),
+        F.when(has_words, by_text).alias("text_language"),
         "declared",
         F.nullif("host", F.lit("")).alias("host"),
     )

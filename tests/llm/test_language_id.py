@@ -69,3 +69,22 @@ def test_a_tie_and_a_model_without_languages(spark, model):
     assert identify_languages(page, model).first()[1:3] == ("de", 0.5)
     untrained = fit_trigram_model(small_table(spark, [], "lang string, text string"))
     assert identify_languages(page, untrained).first().language == UNDETERMINED
+
+
+def test_markup_and_suffix_name_a_language_that_was_never_trained(spark, model):
+    italian, russian = "oggi il tempo è molto bello e andiamo al mare", "сегодня прекрасная погода"
+    cases = [
+        ("https://a.it/", f'<html lang="it">{italian}', "it"),
+        ("https://a.ru/", f'<html lang="ru">{russian}', "ru"),
+        ("https://a.ru/", f'<html lang="uk">{russian}', "uk"),
+        ("https://b.it/", f'<html lang="en">{italian}', "it"),
+        ("https://c.com/", '<html lang="fi">', "fi"),
+        ("https://c.com/", italian, UNDETERMINED),
+        ("https://c.de/", f'<html lang="de">{russian * 5000}', UNDETERMINED),
+        ("https://a.it/", f'<html lang="it">{ENGLISH}', "en"),
+    ]
+    pages = pages_of(spark, [(at, *case[:2]) for at, case in enumerate(cases)])
+    answers = sorted(identify_languages(pages, model).collect())
+    assert [row.language for row in answers] == [case[2] for case in cases]
+    assert answers[0].text_language == UNDETERMINED
+    assert answers[4].confidence == pytest.approx(10 / 11)
