@@ -65,7 +65,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with their number and the digest of the text they decode to.
 
-    Null and empty texts have no tokens, and repeated rows are encoded alike.
+    Of overlapping pairs that tie in rank, the leftmost merges. Null and empty texts have no tokens,
+    and repeated rows are encoded alike.
     """
     return encode_documents(docs, BytePairCoder.from_file(), round_trip=True).select(
         "doc_id",

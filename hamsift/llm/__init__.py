@@ -2,8 +2,9 @@
 
 The operators take a DataFrame of documents with ``doc_id`` (bigint) and ``text``. They select the
 columns they need first, so any other column is ignored, whatever its name. An id names one text:
-rows that share an id are expected to be repeats of one row. Each operator's docstring says what
-becomes of those, and of nulls. An empty table gives an empty result, and texts are never cut short.
+rows that share an id must be repeats of one row, because the operators that compare documents hand
+out their verdicts by id. Each operator's docstring says what becomes of such repeats, and of nulls.
+An empty table gives an empty result, and texts are never cut short.
 
 ``queries`` applies each operator to a folder of tables. Nothing else in the library imports this
 package.
