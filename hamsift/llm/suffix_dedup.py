@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.llm.batches import hashes_of, id_and_bytes, map_pieces, map_rows, offsets_of, ranges
@@ -219,16 +219,19 @@ def _lone_windows(suspects: DataFrame, phrasing: Phrasing, keep: Keep) -> DataFr
     )
 
 
-def _cut(length: int, doc_id: int, text: bytes, suspected: list, lone: list) -> Iterator[tuple]:
-    spans = []
-    if suspected:
-        # Each lone window ends one stretch of repeated windows and starts the next.
-        lone = np.array(lone or [], np.int64)
-        starts = np.sort(np.append(lone + 1, [span["start"] for span in suspected]))
-        ends = np.sort(np.append(lone, [span["end"] for span in suspected]))
-        spans = _merged(starts[starts < ends], ends[starts < ends] - 1 + length)
-    borders = [0, *(border for span in spans for border in span), len(text)]
-    yield doc_id, len(text), spans, b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))
+def _repeated_spans(length: int, doc_id: int, suspected: list, lone: list) -> Iterator[tuple]:
+    # Each lone window ends one stretch of repeated windows and starts the next.
+    lone = np.array(lone or [], np.int64)
+    starts = np.sort(np.append(lone + 1, [span["start"] for span in suspected]))
+    ends = np.sort(np.append(lone, [span["end"] for span in suspected]))
+    if spans := _merged(starts[starts < ends], ends[starts < ends] - 1 + length):
+        yield doc_id, spans
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+    stretches = F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a))
+    return F.array_join(stretches.cast("array<string>"), "").cast("binary")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
@@ -251,9 +254,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
             runs = map_pieces(ranked, partial(_tied_runs, phrasing), schema)
             suspects = keep(runs.where(F.size("runs") > 0))
         suspected = suspects.select("doc_id", "suspected")
-        verdicts = stage(suspected.join(_lone_windows(suspects, phrasing, keep), "doc_id", "left"))
-    return map_rows(
-        beside_texts(texts, verdicts, "left"),
-        partial(_cut, min_length),
-        f"doc_id long, n_bytes long, spans {_SPANS}, kept binary",
+        judged = suspected.join(_lone_windows(suspects, phrasing, keep), "doc_id", "left")
+        spans_of = partial(_repeated_spans, min_length)
+        verdicts = stage(map_rows(judged, spans_of, f"doc_id long, spans {_SPANS}"))
+    text, spans = F.col("text"), F.col("spans")
+    return beside_texts(texts, verdicts, "left").select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_bytes"),
+        F.coalesce(spans, F.array()).alias("spans"),
+        F.when(spans.isNull(), text).otherwise(_outside(text, spans)).alias("kept"),
     )
