@@ -235,13 +235,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs more than once in the documents."""
+    """Remove every string of 400 bytes that occurs more than once in the documents.
+
+    The remaining ``text`` has U+FFFD where a cut went through a character.
+    """
     return remove_repeats(read_texts(spark, data_dir), min_length=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _size("spans").alias("n_spans"),
         _sha256("kept").alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -70,12 +72,78 @@ def test_digests_of_repeats_tokens_and_secrets(spark, tiny_dir):
     encoded = BytePairCoder.from_file().encode([text for _, text in rows]).to_pylist()
     for (at, text), (_, spans, kept), ids in zip(rows, corpus.without_repeats(rows, 400), encoded):
         size = len(text.encode())
-        assert repeats[at][1:] == (size, size - len(kept), len(spans), sha256(kept))
+        assert repeats[at][1:5] == (size, size - len(kept), len(spans), sha256(kept))
+        assert repeats[at][5:] == (bool(spans), kept.decode(errors="replace"))
         assert tokens[at][1:] == (len(ids), sha256(",".join(map(str, ids))), sha256(text))
-        numbers = [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
-        base = [span for span in secrets[at].spans.split(",") if not span.startswith("random")]
-        assert {f"hex:{m.start()}:{m.end()}" for m in numbers} <= set(base)
-        assert secrets[at][3:5] == (len(numbers), sha256(",".join(base)))
+        assert secrets[at][1:5] == secrets_by_pattern(text)
+
+
+def secrets_by_pattern(text: str) -> tuple:
+    assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    by_kind = {
+        "assign": [found for found in re.finditer(assigned, text) if len(found[2]) >= 12],
+        "access": [found for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 18],
+        "hex": [found for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 16],
+    }
+    spans = [(kind, *found.span()) for kind, own in by_kind.items() for found in own]
+    listed = (":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+    return *map(len, by_kind.values()), sha256(",".join(listed))
+
+
+def test_secrets_of_every_kind_at_the_edge_of_their_length(spark, tiny_dir, tmp_path):
+    # The keys and passwords are random letters, made up for the test.
+    draw, heads = random.Random(4), ["API_Key = '", "passwd:", 'Token" : "', "AKIA", " ", "é😀"]
+
+    def secret() -> str:
+        alphabet = draw.choice(["0123456789abcdef", "ABCDEFGH0123", "aZ9+/_.=-"])
+        return draw.choice(heads) + "".join(draw.choices(alphabet, k=draw.randint(10, 18)))
+
+    texts = [draw.choice(["", " "]).join(secret() for _ in range(6)) for _ in range(200)]
+    folder = copied(tiny_dir, tmp_path, documents=pa.table({"doc_id": range(200), "text": texts}))
+    found = sorted(queries.secret_scan(spark, folder).collect())
+    assert [row[1:5] for row in found] == list(map(secrets_by_pattern, texts))
+    assert all(sum(row[at] for row in found) > 20 for at in (1, 2, 3))
+
+
+def test_common_lines_equal_a_count_in_plain_python(spark, corpus_dir):
+    def key_of(line: str) -> str:
+        return re.sub("[A-Z]", lambda found: found[0].lower(), line.strip(" \t\n\v\f\r"))
+
+    rows = [(at, (text or "").split("\n")) for at, text in texts_of(corpus_dir)]
+    holders, expected = defaultdict(set), []
+    for at, lines in rows:
+        for key in map(key_of, lines):
+            holders[key].add(at)
+    keepers = {key: max(own) for key, own in holders.items() if len(key) >= 40 and len(own) >= 5}
+    for at, lines in rows:
+        kept = [line for line in lines if keepers.get(key_of(line), at) == at]
+        expected.append((at, len(lines), len(lines) - len(kept), sha256("\n".join(kept))))
+    assert keepers and corpus.bag(queries.line_dedup(spark, corpus_dir)) == corpus.bag(expected)
+
+
+def test_every_stage_takes_a_very_long_text_and_decides_its_ties(spark, tiny_dir, tmp_path):
+    draw, labels = random.Random(5), stored(tiny_dir, "labels")
+    good = dict(texts_of(tiny_dir))[next(row["doc_id"] for row in labels if row["quality"])]
+    long, words, item = corpus.prose(draw, 150_000), corpus.words(draw, 14), "abcdefghijk" * 8
+    benchmark = pa.table({"item_id": [1], "text": [item[:80]]})
+    folder = copied(tiny_dir, tmp_path, benchmark=benchmark)
+
+    def kept(stage, *texts: str, beside: corpus.Rows = ()) -> list[int]:
+        docs = corpus.documents(spark, [*enumerate(texts, 10**12), *beside])
+        ids = stage(spark, docs, folder).select("doc_id").collect()
+        return sorted(at - 10**12 for (at,) in ids if at >= 10**12)
+
+    junk = "$$ !! ## " * 100_000
+    assert kept(corpus_pipeline.drop_junk, good, good, junk, beside=texts_of(tiny_dir)) == [0, 1]
+    assert kept(corpus_pipeline.drop_copies, long, f" {long}", f"{long} ", f"{long}.") == [1, 3]
+    # The second shares 8 of the first's 10 shingles, the third 7.
+    near = (" ".join(part) for part in (words, words[:12], words[3:]))
+    assert kept(corpus_pipeline.drop_near_copies, *near, long, f"{long} end") == [0, 2, 3]
+    six, seven = (item[:80].replace("f", "z", edits) for edits in (6, 7))
+    assert kept(corpus_pipeline.drop_leaks, f"{long} {six}", f"{long} {seven}") == [1]
+    tied = f"{long} !!!!!"
+    encoded = corpus_pipeline.tokenize(spark, corpus.documents(spark, [(1, tied)]), folder)
+    assert encoded.first().decoded_sha256 == sha256(tied)
 
 
 def test_quality_is_accurate_on_labels_that_it_never_reads(spark, data_dir, tmp_path):
