@@ -21,9 +21,10 @@ from hamsift.llm.line_dedup import drop_common_lines
 from hamsift.llm.quality import ACCEPT_FROM, fit_quality_model, score_quality
 from hamsift.llm.resampling import fit_importance, resample
 from hamsift.llm.secret_scan import PATTERNS, RANDOM, find_secrets
+from hamsift.llm.shared_passages import sharing_documents
 from hamsift.llm.suffix_dedup import remove_repeats
 from hamsift.llm.surrogates import replace_personal_data
-from hamsift.llm.tables import read, read_texts
+from hamsift.llm.tables import beside_texts, read, read_texts
 from hamsift.llm.token_counts import TokenCounter, count_tokens
 from hamsift.llm.vector_codes import compress_vectors
 from hamsift.operators.joins import row_count, salted_join
@@ -237,14 +238,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 400 bytes that occurs more than once in the documents.
 
-    The remaining ``text`` has U+FFFD where a cut went through a character.
+    The remaining ``text`` has U+FFFD where a cut went through a character. ``shares_passage`` also
+    flags the documents that share over 50 words with another, even if those take fewer bytes.
     """
-    return remove_repeats(read_texts(spark, data_dir), min_length=400).select(
+    docs = read_texts(spark, data_dir)
+    sharing = sharing_documents(docs, surely=51).withColumn("shares", F.lit(True))
+    return beside_texts(remove_repeats(docs, min_length=400), sharing, "left").select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         _size("spans").alias("n_spans"),
         _sha256("kept").alias("kept_sha256"),
+        F.isnotnull("shares").alias("shares_passage"),
         (F.size("spans") > 0).alias("has_repeats"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

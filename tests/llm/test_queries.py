@@ -73,7 +73,7 @@ def test_digests_of_repeats_tokens_and_secrets(spark, tiny_dir):
     for (at, text), (_, spans, kept), ids in zip(rows, corpus.without_repeats(rows, 400), encoded):
         size = len(text.encode())
         assert repeats[at][1:5] == (size, size - len(kept), len(spans), sha256(kept))
-        assert repeats[at][5:] == (bool(spans), kept.decode(errors="replace"))
+        assert repeats[at][6:] == (bool(spans), kept.decode(errors="replace"))
         assert tokens[at][1:] == (len(ids), sha256(",".join(map(str, ids))), sha256(text))
         assert secrets[at][1:5] == secrets_by_pattern(text)
 

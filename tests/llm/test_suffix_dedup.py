@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hamsift.llm.phrases import Phrasing
+from hamsift.llm.shared_passages import sharing_documents
 from hamsift.llm.suffix_dedup import remove_repeats
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, without_repeats
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, without_repeats, words
 
 
 def removed(spark, rows: list[tuple], length: int) -> list[tuple]:
@@ -59,3 +60,19 @@ def test_equal_windows_have_equal_cores(text, length):
             assert cores.setdefault(data[at : at + length], shape) == shape
             covered.append(at)
     assert covered == list(range(len(data) - length + 1))
+
+
+@pytest.mark.parametrize("possibly", [36, 51])
+def test_passages_over_fifty_words_are_reported_and_short_ones_never(spark, possibly):
+    draw, sizes = random.Random(7), [*range(30, 56), *[51] * 30]
+    passages, own = [words(draw, size) for size in sizes], prose(draw, 100)
+    rows = [
+        (2 * at + side, gap.join([*words(draw, 5 * side), f"<{side}", *passage, f"{side}>"]))
+        for at, passage in enumerate(passages)
+        for side, gap in enumerate([" ", "\t\n"])
+    ]
+    rows[-1] = rows[-1][0], f"{own} " * 5000 + rows[-1][1]
+    odd = [*enumerate(ODD_TEXTS, -20), *[(-1, prose(draw, 80))] * 2, (None, rows[0][1])]
+    found = bag(sharing_documents(documents(spark, rows + odd), 51, possibly))
+    sure, possible = (bag((at,) for at, _ in rows if sizes[at // 2] >= n) for n in (51, possibly))
+    assert sure <= found <= possible
