@@ -86,4 +86,10 @@ def copy_groups(
 def without_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The rows that ``copy_groups`` keeps, with all their columns; a repeated row stays once."""
     staying = without_ids(docs, copy_groups(docs, salts).where("NOT kept"))
-    return staying.dropDuplicates(["doc_id", "text"])
+    # Only the texts of ids that occur twice need to meet.
+    repeated = stage(docs.groupBy("doc_id").agg(row_count()).where("n_rows > 1"))
+    if repeated.isEmpty():
+        return staying
+    same_id = staying["doc_id"].eqNullSafe(repeated["doc_id"])
+    twins = staying.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    return staying.join(repeated, same_id, "left_anti").union(twins)
