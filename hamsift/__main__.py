@@ -12,6 +12,7 @@ from typing import Any
 from hamsift.plans import all_jobs
 from hamsift.session import start_session
 from hamsift.settings import Settings
+from hamsift.storage import staging
 
 
 def _job_arguments(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
@@ -61,11 +62,13 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | Non
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hamsift").setLevel(logging.INFO)
-    result = job(start_session(given.master), given.data_dir, **options)
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(truncate=60)
+    spark = start_session(given.master)
+    with staging(spark):
+        result = job(spark, given.data_dir, **options)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show(truncate=60)
 
 
 if __name__ == "__main__":

@@ -14,6 +14,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from itertools import count
 from typing import Any
@@ -28,6 +29,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cache_users: Counter[int] = Counter()
 _caching = threading.Lock()
+_staging_folder: ContextVar[Location | None] = ContextVar("staging_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -220,8 +222,28 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that later passes can read a few columns only."""
-    return scratch(rows.sparkSession).write_table(rows)
+    """Like ``materialize``, but as Parquet, so that later passes can read a few columns only.
+
+    The table lasts until the innermost ``staging`` block ends; outside of any, it stays.
+    """
+    folder = _staging_folder.get()
+    return (folder / uuid.uuid4().hex if folder else scratch(rows.sparkSession)).write_table(rows)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that ``stage`` writes in this block when it ends, also after an error.
+
+    They lie in a folder that is made for this block. Results may rest on them, so write or collect
+    those inside it. Work folders and the tables of other threads' jobs are not touched.
+    """
+    folder = scratch(spark)
+    outer = _staging_folder.set(folder)
+    try:
+        yield
+    finally:
+        _staging_folder.reset(outer)
+        _remove(folder)
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,8 @@ import pytest
 
 from hamsift import Settings, sizing
 from hamsift.__main__ import main
-from hamsift.storage import Location, scratch, successive_tables, temporary_tables
+from hamsift.session import side_by_side
+from hamsift.storage import Location, scratch, stage, staging, successive_tables, temporary_tables
 from tests.helpers import tuples
 
 
@@ -92,10 +94,42 @@ def test_the_command_line_passes_further_arguments_to_the_job(spark):
     assert calls == [("2025", 3, ["a=b"])]
 
 
-def test_temporary_tables_go_with_their_own_block_only(spark):
-    def files_of(rows):
-        return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+def files_of(rows) -> list[Path]:
+    files = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+    assert files
+    return files
+
+
+def test_staged_tables_go_with_their_block_but_outputs_and_other_jobs_tables_stay(spark, work):
+    def staged(size: int = 3) -> list[Path]:
+        return files_of(stage(spark.range(size)))
+
+    lasting = staged()
+    with staging(spark), ThreadPoolExecutor() as another_job:
+        of_outer = sum(side_by_side(spark, staged, [1, 2]), [])
+        with pytest.raises(OSError), staging(spark):
+            of_inner = staged()
+            raise OSError("stopped")
+        of_outer += staged()
+        lasting += files_of(work.write(spark.range(3))) + another_job.submit(staged).result()
+        assert all(map(Path.exists, of_outer)) and not any(map(Path.exists, of_inner))
+    assert all(map(Path.exists, lasting + staged())) and not any(map(Path.exists, of_outer))
+
 
+def test_the_command_line_frees_staged_tables_once_the_result_is_written(spark, tmp_path):
+    files = []
+
+    def numbers(spark, data_dir):
+        """Count to three."""
+        files.extend(files_of(rows := stage(spark.range(3))))
+        return rows
+
+    main(["numbers", str(tmp_path), "--output", str(tmp_path / "result")], {"numbers": numbers})
+    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(0,), (1,), (2,)]
+    assert not any(map(Path.exists, files))
+
+
+def test_temporary_tables_go_with_their_own_block_only(spark):
     with temporary_tables(spark) as outer:
         lasting = files_of(outer(spark.range(3)))
         with pytest.raises(OSError), temporary_tables(spark) as inner:
