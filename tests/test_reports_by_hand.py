@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import log, nan
+from math import exp, inf, log, nan
 
 import pytest
 
@@ -105,6 +105,63 @@ def test_disagreements(spark, tmp_path):
     ]
 
 
+def test_the_winner_and_the_transformer_disagree_only_where_both_judged(spark, tmp_path):
+    folder = logged(tmp_path, good="11110010", poor="00101111", transformer="0111.100")
+    assert tuples(evaluation.model_disagreements(spark, folder)) == [
+        (0, "good", 1, "good", 0),
+        (5, "good", 0, "good", 5),
+        (6, "good", 0, "transformer", None),
+    ]
+
+
+def scored(tmp_path, *outputs: tuple) -> str:
+    """Tables in which each of the outputs is logged twice."""
+    timed = [(*output, at_hour(0)) for output in outputs]
+    return write_tables(tmp_path, holdout_messages=HOLDOUT, model_outputs=timed * 2)
+
+
+def test_logits_fill_in_and_each_model_ranks_by_its_best_kind_of_score(spark, tmp_path):
+    folder = scored(
+        tmp_path,
+        (0, "logits", None, None, None, [1.0, 3.0]),
+        (1, "logits", 7, nan, None, [2.0, 2.0]),
+        (2, "logits", None, None, None, [1.0, inf]),
+        (3, "logits", None, None, None, [1.0, 2.0, 3.0]),
+        (4, "logits", 1, None, 0.5, None),
+        (0, "margins", 1, 1.5, 2.0, None),
+        (6, "margins", 0, None, -inf, None),
+        (5, "votes", 1, None, None, None),
+        (99, "votes", 1, 0.9, None, None),
+    )
+    assert_rows(
+        evaluation.aligned_predictions(spark, folder),
+        [
+            ("logits", 0, 1, 1, 1 / (1 + exp(-2)), None, 1 / (1 + exp(-2))),
+            ("logits", 1, 1, 0, 0.5, None, 0.5),
+            ("logits", 4, 0, 1, None, 0.5, None),
+            ("margins", 0, 1, 1, None, 2, 2),
+            ("margins", 6, 0, 0, None, None, None),
+            ("votes", 5, 0, 1, None, None, 1),
+        ],
+    )
+
+
+def test_tied_scores_are_one_point_of_the_curve(spark, tmp_path):
+    margins = {0: 2.0, 1: 1.0, 4: 1.0, 2: 0.0, 5: -0.0, 7: -3.0, 3: None}
+    outputs = [(at, "both", 1, None, margin, None) for at, margin in margins.items()]
+    folder = scored(tmp_path, *outputs, (4, "ham_only", 0, 0.25, None, None))
+    assert_rows(
+        evaluation.precision_recall_curve(spark, folder),
+        [
+            ("both", 1, 2, 1, 0, 1, 1 / 3),
+            ("both", 2, 1, 2, 1, 2 / 3, 2 / 3),
+            ("both", 3, 0, 3, 2, 3 / 5, 1),
+            ("both", 4, -3, 3, 3, 1 / 2, 1),
+            ("ham_only", 1, 0.25, 0, 1, 0, nan),
+        ],
+    )
+
+
 def test_size_histogram(spark, tmp_path):
     # Eight sizes with quartiles 1.75 and 5.25 get ceil(max(4, 20 * 2 / 7)) = 6 bins.
     sizes = {("sms", 0): [0, 1, 2, 3, 4, 5, 6, 20], ("sms", 1): [2, 2], (None, 1): [1, 1, 1, 1, 9]}
