@@ -23,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hamsift.models.passes import FAN_IN, Passes, Sums, View, uniform
-from hamsift.models.trees import MOST_BINS, Grove, Routes
+from hamsift.models.row_sets import Paths, Turns, wanted_entries
+from hamsift.models.trees import MOST_BINS, Grove
 from hamsift.session import settle_worker
 from hamsift.sizing import broadcast_model, pickled_size
 
 _BATCH_ROWS = 10_000
-_ENTRIES_AT_ONCE = 1 << 21
+_LEAVES_AT_ONCE, _MASK_CELLS = 1 << 13, 1 << 22
 _HELD_CELLS = 1 << 23
 # A reducer takes a shard of as many leaves as can fill this many cells.
 _SHARD_CELLS = 1 << 23
@@ -103,7 +104,7 @@ class _Level(NamedTuple):
 
     recipe: Recipe
     width: int
-    routes: Routes
+    paths: Paths
     leaves: np.ndarray
     trees: np.ndarray
     totals: np.ndarray
@@ -170,20 +171,14 @@ def _added(histograms: Sequence[Histogram]) -> Histogram:
 
 def _histograms(view: View, level: _Level) -> Iterator[Histogram]:
     """The rows' sums, for as many open leaves at a time as memory allows."""
-    inputs, leaves = view.inputs, level.routes.leaves_of(view.inputs)
-    cells = np.arange(len(level.leaves)) * level.width + level.trees * np.int64(len(inputs.columns))
-    for first, last in pairwise([*_run_starts(cells // _ENTRIES_AT_ONCE), len(cells)]):
-        # Row 0 of the mask stands for all leaves that are closed or belong to another turn.
-        mask = np.vstack([np.zeros(level.width, bool), level.counted(slice(first, last))])
-        mask_start = np.zeros(len(level.routes.level), np.int32)
-        mask_start[level.leaves[first:last]] = np.arange(1, len(mask)) * level.width
-        trees = np.unique(level.trees[first:last])
-        places = mask_start[leaves[trees]].take(inputs.rows, axis=1) + inputs.columns
-        found = np.flatnonzero(mask.take(places))
-        tree, entry = np.divmod(found, max(len(inputs.columns), 1))
-        sums = level.recipe.sums(view, trees[tree], inputs.rows[entry])
-        cell = (places.take(found) + (first - 1) * level.width) * MOST_BINS + inputs.values[entry]
-        yield _by_cell(*_only((sums[0] != 0) | (sums[1] != 0), cell, *sums))
+    stride = min(max(_MASK_CELLS // level.width, 1), _LEAVES_AT_ONCE)
+    for first in range(0, len(level.leaves), stride):
+        some = slice(first, first + stride)
+        sets = level.paths.only(some).row_sets(view.inputs)
+        for owner, row, feature, bins in wanted_entries(view.inputs, sets, level.counted(some)):
+            sums = level.recipe.sums(view, level.trees[some].take(owner), row)
+            cell = ((owner + first) * level.width + feature) * MOST_BINS + bins
+            yield _by_cell(*_only((sums[0] != 0) | (sums[1] != 0), cell, *sums))
 
 
 def _best_splits(level: _Level, cells: np.ndarray, *sums: np.ndarray) -> dict[str, np.ndarray]:
@@ -297,6 +292,7 @@ def _opened(
     leaves: np.ndarray,
     depths: np.ndarray,
     failed: np.ndarray,
+    paths: Paths,
 ) -> _Level:
     """The level of those leaves that may still split; some ``failed`` with their drawn features."""
     totals, drawn = grove.totals()[leaves], recipe.drawn(width)
@@ -307,7 +303,7 @@ def _opened(
     lots = (uniform(recipe.seed, recipe.first_tree, leaves, depths) * 2**53).astype(np.int64)
     shards = np.cumsum(np.where(thorough, width, drawn)) * MOST_BINS // _SHARD_CELLS
     of_leaves = leaves, grove.tree[leaves], totals, depths, thorough, lots, shards
-    return _Level(recipe, width, grove.routes, *of_leaves)
+    return _Level(recipe, width, paths.only(order), *of_leaves)
 
 
 def _with_splits(
@@ -323,7 +319,9 @@ def _with_splits(
     leaves = np.concatenate([level.leaves[again], level.leaves[split], new])
     depths = np.concatenate([level.depths[again], np.tile(level.depths[split] + 1, 2)])
     failed = np.arange(len(leaves)) < len(again)
-    return grown, _opened(grown, level.recipe, level.width, leaves, depths, failed)
+    sides = (Turns.at(split, feature, bin_no, above) for above in (False, True))
+    paths = level.paths.then(Turns.straight_on(again), *sides)
+    return grown, _opened(grown, level.recipe, level.width, leaves, depths, failed, paths)
 
 
 def _in_jobs(levels: Mapping[int, _Level]) -> list[dict[int, _Level]]:
@@ -341,7 +339,8 @@ def grow(passes: Passes, recipes: Mapping[int, Recipe]) -> dict[int, Grove]:
     for at, (totals,) in passes.sum(_root_sums, recipes).items():
         roots, groves[at] = np.arange(len(totals)), Grove.of_roots(totals)
         state = roots, np.zeros(len(roots), np.int16), np.zeros(len(roots), bool)
-        levels[at] = _opened(groves[at], recipes[at], passes.fits[at].width, *state)
+        width, paths = passes.fits[at].width, Paths.to_roots(len(roots))
+        levels[at] = _opened(groves[at], recipes[at], width, *state, paths)
     for number in count(1):
         if not (jobs := _in_jobs(levels)):
             return groves

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from hamsift import Settings, sizing
-from hamsift.models import boosting, forests, growing, linear, passes
+from hamsift.models import boosting, forests, growing, linear, passes, row_sets
 from hamsift.models.ada_boost import learn_ada_boost
 from hamsift.models.forests import learn_decision_tree, learn_forest
 from hamsift.models.gradient_boosting import learn_gradient_boosting
@@ -131,7 +131,8 @@ def test_the_decision_tree_equals_a_greedy_search(matrix, monkeypatch, many_task
     if many_tasks:
         monkeypatch.setattr(growing, "_BATCH_ROWS", 5)
         monkeypatch.setattr(growing, "_SHARD_CELLS", 600)
-        monkeypatch.setattr(growing, "_ENTRIES_AT_ONCE", 200)
+        monkeypatch.setattr(growing, "_LEAVES_AT_ONCE", 3)
+        monkeypatch.setattr(row_sets, "_ENTRIES_AT_ONCE", 200)
         monkeypatch.setattr(growing, "_HELD_CELLS", 100)
     settings = [{"least_leaf": 6, "least_split": size} for size in (16, 60)]
     (model,) = learn_decision_tree(matrix, [Trials(WHOLE, settings)])
