@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from hamsift.llm.batches import code_points, offsets_of
+from hamsift.llm.piece_models import SPACE_MARK
 from hamsift.llm.word_breaks import BARE_WORDS, bare_word_starts, word_starts
 
 # Combining marks that came after Unicode 9.0. The tokenizers library never moves or composes them.
@@ -103,6 +104,16 @@ def lowered_words(texts: Sequence[str]) -> PreTokens:
     return PreTokens(_encoded_words(codes.take(kept), starting.take(kept)), offsets)
 
 
+def marked_words(texts: Sequence[str], leading_space: bool) -> PreTokens:
+    """What stands between spaces, each with a ``SPACE_MARK`` for every space before it."""
+    texts = [text and (" " * leading_space + text).replace(" ", SPACE_MARK) for text in texts]
+    codes, text_starts = code_points("".join(texts)), offsets_of(list(map(len, texts)))
+    starting = np.diff(np.int8(codes == ord(SPACE_MARK)), prepend=0) > 0
+    starting[text_starts[text_starts < len(codes)]] = True
+    offsets = np.flatnonzero(starting).searchsorted(text_starts)
+    return PreTokens(_encoded_words(codes, starting), offsets)
+
+
 def cutter_of(config: dict) -> Callable[[Sequence[str]], PreTokens]:
     """The function that does what a tokenizer file's normalizer and pre-tokenizer ask for."""
     steps = []

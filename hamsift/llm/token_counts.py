@@ -13,7 +13,9 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -25,14 +27,17 @@ from pyspark.sql import DataFrame
 
 from hamsift.llm.batches import id_and_text, map_pieces, offsets_of
 from hamsift.llm.bpe import byte_characters
-from hamsift.llm.pretokens import cutter_of
+from hamsift.llm.piece_models import PieceModel, read_piece_model
+from hamsift.llm.pretokens import PreTokens, cutter_of, marked_words
 from hamsift.sizing import broadcast_model
 
+Pair = tuple[int, int]
+
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # A worker remembers the counts of so many merged words of up to so many bytes: some 40 MB.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 1 << 19, 32
-_GONE = -1
+_GONE, _RAW_BYTE = -1, -2
 
 
 class Counts(NamedTuple):
@@ -55,51 +60,54 @@ def _check_supported(config: dict) -> None:
         raise ValueError("only BPE on bytes, with or without word ends, is supported")
 
 
-class TokenCounter:
-    """A BPE vocabulary in the JSON format of the tokenizers library, with its ``whole_tokens``."""
+class WholeTokenCounter(ABC):
+    """Counts by a BPE vocabulary, of which the ``whole_tokens`` are proven to need no merging.
 
-    def __init__(self, config: dict) -> None:
-        _check_supported(config)
-        model, characters = config["model"], byte_characters()
-        vocabulary, ending = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._cut = cutter_of(config)
-        special = sorted((one["content"] for one in config.get("added_tokens", ())), key=len)
-        self._special = re.compile("|".join(map(re.escape, reversed(special))) or "(?!)")
+    ``ranks`` and ``merged`` tell for a pair of symbols when it merges, and into which symbol.
+    """
 
-        self._inner_ids = [vocabulary[character] for character in characters]
-        self._final_ids = [vocabulary[character + ending] for character in characters]
-        merges = [one.split(" ") if isinstance(one, str) else one for one in model["merges"]]
-        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
-        self._merged = [vocabulary[a + b] for a, b in merges]
+    def __init__(
+        self,
+        strings: Iterable[bytes],
+        ranks: dict[Pair, float],
+        merged: dict[Pair, int],
+        cut: Callable[[Sequence[str]], PreTokens],
+        special: Iterable[str] = (),
+    ) -> None:
+        self._ranks, self._merged, self._cut = ranks, merged, cut
+        longest_first = sorted(special, key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._remembered: dict[bytes, int] = {}
-
-        byte_of = {character: byte for byte, character in enumerate(characters)}
-        stems = (token.removesuffix(ending) for token in vocabulary if token.endswith(ending))
-        words = (bytes(map(byte_of.get, stem)) for stem in stems if byte_of.keys() >= set(stem))
-        proven = [word for word in words if word and self.merged_size(word) == 1]
+        proven = [word for word in strings if word and self.merged_size(word) == 1]
         self.whole_tokens = pa.array(proven, pa.large_binary())
 
-    @classmethod
-    def from_file(cls, path: str | None = None) -> TokenCounter:
-        """Read a local file; by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    @staticmethod
+    def from_file(path: str | None = None) -> WholeTokenCounter:
+        """Read a local ``.json`` or ``.model`` file; by default ``$TOKENIZER_DIR/DEFAULT_FILE``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        return cls(json.loads(file.read_bytes()))
+        if file.suffix == ".model":
+            return PieceCounter(read_piece_model(file.read_bytes()))
+        return TokenCounter(json.loads(file.read_bytes()))
+
+    @abstractmethod
+    def _symbols(self, word: bytes) -> list[int]:
+        """A pre-token before any merge."""
 
     def merged_size(self, word: bytes) -> int:
         """The tokens left of a pre-token after all merges: lowest rank first, then leftmost.
 
         A queue of the pairs keeps the work for a huge word at n log n.
         """
-        symbols = [*(self._inner_ids[byte] for byte in word[:-1]), self._final_ids[word[-1]], _GONE]
-        size, rank_of = len(word), self._ranks.get
+        symbols = [*self._symbols(word), _GONE]
+        size, rank_of = len(symbols) - 1, self._ranks.get
         before, after = list(range(-1, size)), list(range(1, size + 1))
         ranked = enumerate(map(rank_of, pairwise(symbols)))
         queue = sorted((rank, at) for at, rank in ranked if rank is not None)
         while queue:
             rank, at = heapq.heappop(queue)
-            if rank_of((symbols[at], symbols[after[at]])) != rank:
+            if rank_of(pair := (symbols[at], symbols[after[at]])) != rank:
                 continue
-            symbols[at], symbols[after[at]], size = self._merged[rank], _GONE, size - 1
+            symbols[at], symbols[after[at]], size = self._merged[pair], _GONE, size - 1
             after[at] = after[after[at]]
             before[after[at]] = at
             for left, right in ((before[at], at), (at, after[at])):
@@ -132,10 +140,64 @@ class TokenCounter:
         return Counts(totals(sizes) + per_text - 1, np.diff(borders), totals(is_whole))
 
 
-def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
+class TokenCounter(WholeTokenCounter):
+    """For BPE on bytes, in the JSON format of the tokenizers library."""
+
+    def __init__(self, config: dict) -> None:
+        _check_supported(config)
+        model, characters = config["model"], byte_characters()
+        vocabulary, ending = model["vocab"], model.get("end_of_word_suffix") or ""
+        self._inner_ids = [vocabulary[character] for character in characters]
+        self._final_ids = [vocabulary[character + ending] for character in characters]
+        merges = [one.split(" ") if isinstance(one, str) else one for one in model["merges"]]
+        pairs = [(vocabulary[a], vocabulary[b]) for a, b in merges]
+        byte_of = {character: byte for byte, character in enumerate(characters)}
+        stems = (token.removesuffix(ending) for token in vocabulary if token.endswith(ending))
+        super().__init__(
+            (bytes(map(byte_of.get, stem)) for stem in stems if byte_of.keys() >= set(stem)),
+            ranks={pair: rank for rank, pair in enumerate(pairs)},
+            merged={pair: vocabulary[a + b] for pair, (a, b) in zip(pairs, merges)},
+            cut=cutter_of(config),
+            special=(one["content"] for one in config.get("added_tokens", ())),
+        )
+
+    def _symbols(self, word: bytes) -> list[int]:
+        return [*(self._inner_ids[byte] for byte in word[:-1]), self._final_ids[word[-1]]]
+
+
+class PieceCounter(WholeTokenCounter):
+    """For SentencePiece BPE, where any two pieces that spell a third merge, highest score first.
+
+    A character that is no piece counts as its bytes. The strings of control tokens are plain text.
+    """
+
+    def __init__(self, model: PieceModel) -> None:
+        self._ids = ids = {piece: at for at, piece in enumerate(model.scores)}
+        spelled = {
+            (ids[piece[:at]], ids[piece[at:]]): piece
+            for piece in ids
+            for at in range(1, len(piece))
+            if piece[:at] in ids and piece[at:] in ids
+        }
+        super().__init__(
+            map(str.encode, ids),
+            ranks={pair: -model.scores[piece] for pair, piece in spelled.items()},
+            merged={pair: ids[piece] for pair, piece in spelled.items()},
+            cut=partial(marked_words, leading_space=model.leading_space),
+        )
+
+    def _symbols(self, word: bytes) -> list[int]:
+        symbols = []
+        for character in word.decode():
+            known = character in self._ids
+            symbols += [self._ids[character]] if known else [_RAW_BYTE] * len(character.encode())
+        return symbols
+
+
+def count_tokens(docs: DataFrame, counter: WholeTokenCounter) -> DataFrame:
     """For every row: ``doc_id``, the text's ``n_bytes`` in UTF-8, and the fields of ``Counts``.
 
-    ``n_tokens`` is what the tokenizers library gives without added tokens, truncation or padding.
+    ``n_tokens`` is what the vocabulary's library gives without added tokens, truncation or padding.
     A null or empty text has none. Of overlapping pairs that tie in rank, the leftmost merges.
     Repeated rows and rows without an id are counted like any other. Long texts count in full, other
     columns are ignored, and no rows give no rows.
