@@ -217,7 +217,10 @@ GROUP BY doc_id
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets in each document, found by pattern or by their randomness."""
+    """List the secrets in each document, found by pattern or by their randomness.
+
+    ``p_values`` tells for each of the ``spans`` how random its secret looks.
+    """
 
     def listed(spans: Column | str) -> Column:
         named = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
@@ -232,6 +235,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(listed(F.filter("spans", lambda span: span.kind != RANDOM))).alias("base_sha256"),
         listed("spans").alias("spans"),
         number_of(RANDOM),
+        F.col("spans.p").alias("p_values"),
     )
 
 

@@ -2,7 +2,8 @@
 
 Three patterns find assignments, access keys and long hexadecimal numbers. Every other long token is
 a candidate: its encoding is inferred, and it is tested for uniform symbols, runs and serial
-correlation.
+correlation. The patterns' matches are tested too, which tells keys from placeholders, but they stay
+whatever the outcome.
 
 The tests tell little about short tokens and much about long ones, so the pass mark is set for each
 encoding and length band, with decoys (Elias and Gygi, 2007). Beside every candidate, a harmless
@@ -26,13 +27,15 @@ from hamsift.llm.batches import id_and_text, map_rows
 from hamsift.llm.randomness import inferred_encoding, randomness
 from hamsift.storage import stage
 
-# Each kind's pattern, and the least length of its last group.
+Span = tuple[str, int, int, float | None]  # kind, start, end and p-value
+
+# Each kind's pattern, and the least length of its group, which is the secret part.
 PATTERNS = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)""",
         12,
     ),
-    "access": (r"(AKIA[A-Z0-9]+)", 18),
+    "access": (r"AKIA([A-Z0-9]+)", 14),
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 RANDOM = "random"
@@ -48,25 +51,32 @@ _WORD = re.compile(r"\b[A-Za-z]{2,15}\b")
 _SPARE_WORDS = "get default user account service name from the request handler settings".split()
 
 _SCANNED = (
-    "doc_id long, matched array<struct<kind string, start long, end long>>, "
+    "doc_id long, matched array<struct<kind string, start long, end long, p double>>, "
     "tested array<struct<start long, end long, band string, token long, p double, decoy_p double>>"
 )
 
 
-def matched_spans(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end of each pattern's leftmost matches that are long enough."""
+def _p_value(secret: str) -> float | None:
+    """The randomness of what is not padding or a dot; None if that is in no known encoding."""
+    token = re.sub("[.=]", "", secret)
+    encoding = inferred_encoding(token) if len(token) > 1 else None
+    return encoding and randomness(token, encoding)
+
+
+def matched_spans(text: str) -> list[Span]:
+    """Each pattern's leftmost matches that are long enough."""
     return [
-        (kind, *found.span())
+        (kind, *found.span(), _p_value(found[1]))
         for kind, (pattern, least) in PATTERNS.items()
         for found in re.finditer(pattern, text)
         if len(found[1]) >= least
     ]
 
 
-def _candidates(text: str, matched: list[tuple[str, int, int]]) -> Iterator[re.Match[str]]:
+def _candidates(text: str, matched: list[Span]) -> Iterator[re.Match[str]]:
     """Long tokens that are no plain word or number and are not within matched spans."""
     covered = bytearray(len(text))
-    for _, start, end in matched:
+    for _, start, end, _ in matched:
         covered[start:end] = b"\1" * (end - start)
     for run in _CANDIDATE.finditer(text):
         if not _PLAIN.fullmatch(run[1]) and 0 in covered[run.start() : run.end(1)]:
@@ -113,7 +123,10 @@ def pass_marks(tested: DataFrame, false_discovery_rate: float) -> dict[str, floa
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """For every row: ``doc_id`` and ``spans``, each with ``kind``, ``start`` and ``end``.
+    """For every row: ``doc_id`` and ``spans``, each with ``kind``, ``start``, ``end`` and ``p``.
+
+    ``p`` is the secret's combined p-value: about uniform for drawn keys, for words and placeholders
+    the smaller the longer they are, and null if the secret is in no known encoding.
 
     Spans count code points from 0, end exclusively, and cover a whole match, so an assignment's
     includes its keyword. Those of different kinds may overlap. They are sorted by start, and ties
@@ -128,7 +141,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     def sortable(span: Column, kind: Column) -> Column:
         place = F.array_position(F.lit(list(KINDS)), kind).alias("place")
-        return F.struct(span.start.alias("start"), place, span.end.alias("end"), kind.alias("kind"))
+        start, end, p = (span[name].alias(name) for name in ("start", "end", "p"))
+        return F.struct(start, place, end, kind.alias("kind"), p)
 
     passed = F.filter("tested", lambda one: one.p >= F.try_element_at(mark_of, one.band))
     spans = F.concat(

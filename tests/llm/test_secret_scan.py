@@ -30,7 +30,21 @@ BASE62 = string.digits + string.ascii_letters
     ],
 )
 def test_patterns(text, spans):
-    assert matched_spans(text) == spans
+    assert [span[:3] for span in matched_spans(text)] == spans
+
+
+def test_matches_are_scored_by_their_secret_part_and_stay_whatever_the_score(spark):
+    draw = random.Random(7)
+    keys = ["".join(draw.choices(BASE62, k=32)) for _ in range(100)]
+    access = "".join(draw.choices(string.ascii_uppercase + "234567", k=16))
+    placeholders = ["password=changemechangemechangeme", "AKIA" + "X" * 16, "0" * 32]
+    untestable = ["token=............", "token=made/up_value"]
+    texts = [*(f"api_key: {key}==" for key in keys), f"AKIA{access}", *placeholders, *untestable]
+    found = sorted(find_secrets(documents(spark, enumerate(texts))).collect())
+    p_values = [span.p for _, (span,) in found]
+    expected = [randomness.randomness(key, inferred_encoding(key)) for key in (*keys, access)]
+    assert p_values[:101] == expected and sum(p > 0.001 for p in expected) >= 99
+    assert max(p_values[101:104]) < 0.001 and p_values[104:] == [None, None]
 
 
 @pytest.mark.parametrize("encoding", ENCODINGS, ids=lambda encoding: encoding.name)
