@@ -24,7 +24,7 @@ from hamsift.llm.quality import fit_quality_model, without_junk
 from hamsift.llm.queries import training_labels
 from hamsift.llm.tables import read, read_texts
 from hamsift.session import start_session
-from hamsift.storage import workspace
+from hamsift.storage import staging, workspace
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,11 +89,13 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to ``documents``, each to the Parquet table that the one before it wrote.
 
     Give the same ``work_dir`` again to resume after the last finished stage. Without one, the
-    tables go to a new folder under ``spark.checkpoint.dir``.
+    tables go to a new folder under ``spark.checkpoint.dir``. Whatever else a stage stores is freed
+    as soon as its table is whole.
     """
     work, docs = workspace(spark, work_dir), read_texts(spark, sf_dir)
     for name, apply in STAGES:
-        docs = (work / name).read_or_write(partial(apply, spark, docs, sf_dir))
+        with staging(spark):
+            docs = (work / name).read_or_write(partial(apply, spark, docs, sf_dir))
     return docs
 
 

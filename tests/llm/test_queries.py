@@ -17,7 +17,7 @@ import pytest
 import corpus_pipeline
 from hamsift.llm import queries
 from hamsift.llm.bpe import BytePairCoder
-from hamsift.storage import Location, workspace
+from hamsift.storage import Location, scratch, workspace
 from tests.helpers import assert_same_rows, stored
 from tests.llm import corpus
 
@@ -188,7 +188,10 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, corp
     with_repeats = pa.concat_tables([docs, docs[:9], without_id])
     data_dir = copied(corpus_dir, tmp_path, documents=with_repeats)
     work = workspace(spark, str(tmp_path / "work"))
+    shared = Path(scratch(spark).path.removeprefix("file:")).parent
+    staged_before = set(shared.rglob("*.parquet"))
     tokens = corpus_pipeline.run(spark, data_dir, work.folder.path).toArrow()
+    assert shared.is_dir() and set(shared.rglob("*.parquet")) <= staged_before
     tables = [(work / name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.columns == docs.column_names for table in tables)
     good, distinct, dissimilar, clean = (
