@@ -21,6 +21,8 @@ from hamsift.storage import Location, scratch
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_REUSED_BYTES = 8 << 20
+
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -60,11 +62,15 @@ def ship_package(spark: SparkSession) -> None:
 
 @cache
 def settle_worker() -> None:
-    """Call in a task: exempts the loaded libraries from garbage collection in this worker.
+    """Call in a task: spares this worker two costs that can exceed those of a short task itself.
 
-    Spark runs a full collection after every Python task, which costs more than a short task itself.
+    Spark runs a full garbage collection after every Python task; the loaded libraries are exempted.
+    And glibc gives freed arrays back to the system, to fault them in again page by page, until it
+    has once seen a larger block freed.
     """
     gc.freeze()
+    larger_block = bytes(_REUSED_BYTES)
+    del larger_block
 
 
 def side_by_side(
