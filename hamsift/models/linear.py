@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -73,6 +74,16 @@ class Problem:
     start: Linear | None = None
     anchored: bool = False
 
+    def state_at(self, shift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """So far from the start: the coefficients with the intercept, and what is penalised."""
+        origin = np.append(self.start.coefficients, self.start.intercepts) if self.start else 0.0
+        state = origin + shift
+        penalised = (state - origin * self.anchored)[:-1]
+        if self.basis is not None:
+            # Such small products are not worth waking the threads of a matrix library for.
+            state = np.append(np.einsum("ij,j", self.basis, penalised), state[-1])
+        return state, penalised
+
 
 class Epoch(NamedTuple):
     train_accuracy: float
@@ -131,14 +142,10 @@ class _Run:
         self, problem: Problem, alpha: float, moments: Sums, tolerance: float, validates: bool
     ) -> None:
         rows, sums, squares = moments
-        self.basis, self.alpha, self.validates = problem.basis, alpha, validates
+        self.problem, self.alpha, self.validates = problem, alpha, validates
         self.mean = sums / max(rows, 1)
         variance = np.maximum(squares / max(rows, 1) - self.mean**2, 0)
         self.scale = np.append(_CURVATURE * variance + alpha, _CURVATURE) ** -0.5
-        self.start = np.zeros(len(self.scale))
-        if problem.start:
-            self.start = np.append(problem.start.coefficients, problem.start.intercepts)
-        self.anchor = self.start * problem.anchored
         self.search = _Lbfgs(len(self.scale))
         self.validation = EarlyStopping(MOST_EPOCHS, LEAST_GAIN)
         self.objective = EarlyStopping(MOST_EPOCHS, tolerance, patience=3)
@@ -152,16 +159,12 @@ class _Run:
         """Set ``trial`` to the coefficients to evaluate next, followed by the intercept."""
         shift = self.search.trial * self.scale
         shift[-1] -= self.mean @ shift[:-1]
-        self.trial = self.start + shift
-        self.penalised = (self.trial - self.anchor)[:-1]
-        if self.basis is not None:
-            # Such small products are not worth waking the threads of a matrix library for.
-            self.trial = np.append(np.einsum("ij,j", self.basis, self.penalised), self.trial[-1])
+        self.trial, self.penalised = self.problem.state_at(shift)
 
     def tell(self, loss: float, gradient: np.ndarray, measured: tuple[float, ...]) -> None:
         weights, slope, is_start = self.penalised, gradient[:-1], not self.measured
-        if self.basis is not None:
-            slope = np.einsum("i,ij", slope, self.basis)
+        if self.problem.basis is not None:
+            slope = np.einsum("i,ij", slope, self.problem.basis)
         slope = np.append(slope + self.alpha * weights - self.mean * gradient[-1], gradient[-1])
         if self.search.tell(loss + self.alpha / 2 * weights @ weights, slope * self.scale):
             self.state, self.measured, self.failures = self.trial, measured, 0
@@ -183,12 +186,6 @@ class _Run:
         return self.validation.done or self.objective.done
 
 
-def _moments(view: View, basis: np.ndarray | None) -> Sums:
-    inputs = view.inputs if basis is None else view.inputs @ basis
-    ones = np.ones(len(view))
-    return len(view), inputs.T @ ones, inputs.T**2 @ ones
-
-
 @dataclass(frozen=True)
 class _Gradients:
     loss: str
@@ -211,6 +208,22 @@ class _Gradients:
         measured = [rows @ values for rows, values in zip(counted, (losses, right, right, losses))]
         return np.vstack([view.inputs.T @ slopes, slopes.sum(0)]), measured, counted.sum(1)
 
+    def at_start(self, view: View, problem: Problem) -> Sums:
+        """Three moments of the inputs, then the sums at the one state where all penalties start."""
+        inputs = view.inputs if problem.basis is None else view.inputs @ problem.basis
+        ones, (state, _) = np.ones(len(view)), problem.state_at(np.zeros(inputs.shape[1] + 1))
+        return len(view), inputs.T @ ones, inputs.T**2 @ ones, *self(view, state[:, None])
+
+
+def _tell_all(runs: Sequence[_Run], sums: Sums) -> None:
+    """Hand each run its own column of the sums, or the only one."""
+    gradient, measured, counted = sums
+    if not np.isfinite(measured).all():
+        raise ValueError("the loss is not finite; check the starting weights and idf")
+    counted = np.maximum(counted, 1e-12)
+    for run, (slope, means) in zip(runs, cycle(zip(gradient.T, measured.T / counted))):
+        run.tell(means[0], slope / counted[0], tuple(means[1:].tolist()))
+
 
 def fit_linear(
     matrix: TrainingMatrix,
@@ -229,20 +242,17 @@ def fit_linear(
     class_weights = matrix.class_weights if balanced else np.ones(2)
     gradients = _Gradients(loss, class_weights, stop_early)
     with Passes(matrix, [problem.fit for problem in problems]) as passes:
-        moments = passes.sum(_moments, {at: problem.basis for at, problem in enumerate(problems)})
-        runs = [
-            [_Run(problem, alpha, moments[at], tolerance, stop_early) for alpha in problem.alphas]
-            for at, problem in enumerate(problems)
-        ]
+        first, runs = passes.sum(gradients.at_start, dict(enumerate(problems))), []
+        for at, problem in enumerate(problems):
+            moments, sums = first[at][:3], first[at][3:]
+            own = [_Run(problem, alpha, moments, tolerance, stop_early) for alpha in problem.alphas]
+            _tell_all(own, sums)
+            runs.append(own)
         while active := _unfinished(runs):
             states = {at: np.column_stack([run.trial for run in active[at]]) for at in active}
             totals = passes.sum(gradients, states, values=sum(map(np.size, states.values())))
-            for at, (gradient, measured, counted) in totals.items():
-                if not np.isfinite(measured).all():
-                    raise ValueError("the loss is not finite; check the starting weights and idf")
-                counted = np.maximum(counted, 1e-12)
-                for run, slope, means in zip(active[at], gradient.T, measured.T / counted):
-                    run.tell(means[0], slope / counted[0], tuple(means[1:].tolist()))
+            for at, sums in totals.items():
+                _tell_all(active[at], sums)
 
     solutions = []
     for problem, own in zip(problems, runs):

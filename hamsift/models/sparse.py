@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,17 +100,22 @@ class SparseRows:
         if matrix.ndim == 1:
             return self.row_sums(self.values * matrix[self.columns])
         matrix = np.ascontiguousarray(matrix)
-        product = np.zeros((len(self), matrix.shape[1]))
+        product = np.zeros((len(self), 1, matrix.shape[1]))
+        for rows, columns, values in self._equally_long(_GATHERED_VALUES // (matrix.shape[1] or 1)):
+            product[rows] = values[:, None] @ matrix.take(columns, axis=0)
+        return product[:, 0]
+
+    def _equally_long(self, most_entries: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Groups of rows of one length: their numbers, and their columns and values as matrices."""
         by_length = np.argsort(self.lengths)
-        lengths, firsts = np.unique(self.lengths[by_length], return_index=True)
-        for length, alike in zip(lengths, np.split(by_length, firsts[1:])):
-            stride = max(_GATHERED_VALUES // max(length * matrix.shape[1], 1), 1)
-            for at in range(0, len(alike), stride):
-                rows = alike[at : at + stride]
-                entries = self.starts[rows, None] + np.arange(length)
-                gathered = matrix.take(self.columns[entries], axis=0)
-                product[rows] = (self.values[entries][:, None] @ gathered)[:, 0]
-        return product
+        ordered = self[by_length]
+        runs = np.unique(ordered.lengths, return_index=True, return_counts=True)
+        for length, first, size in np.transpose(runs).tolist():
+            stride = max(most_entries // (length or 1), 1)
+            for start, end in pairwise([*range(first, first + size, stride), first + size]):
+                entries = slice(ordered.starts[start], ordered.starts[end])
+                columns = ordered.columns[entries].reshape(end - start, length)
+                yield by_length[start:end], columns, ordered.values[entries].reshape(columns.shape)
 
     def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, per_entry, len(self)).astype(float, copy=False)

@@ -35,7 +35,7 @@ from hamsift.operators.splits import (
 from hamsift.operators.tokens import Tokenizer
 from hamsift.session import at_once
 from hamsift.settings import DEFAULTS, Settings
-from hamsift.sizing import broadcast_model, collect_bounded, small_table
+from hamsift.sizing import broadcast_model, gather_bounded, small_table
 from hamsift.storage import Output, cached, stage
 
 SELECTION_ALPHA = 1e-4
@@ -154,9 +154,8 @@ class TrainingSet:
 
     def _fitted_features(self) -> list[tuple]:
         detector = best_detector(self._census.matches, self.tokenizer.detectors)
-        # Gathered first, since a limited collect would run the partitions a few at a time.
-        features = fit_features(self.analyzed, self.rows_without, detector).repartition(1)
-        return sorted(collect_bounded(features, "features"))
+        features = fit_features(self.analyzed, self.rows_without, detector)
+        return sorted(zip(*gather_bounded(features, "features").to_pydict().values()))
 
     @cached_property
     def _feature_rows(self) -> list[tuple]:

@@ -52,10 +52,22 @@ def collect_bounded(rows: DataFrame, what: str) -> list[Row]:
     """All rows of a model-sized table; fails rather than cut one that is too large."""
     found = collect_if_small(rows)
     if found is None:
-        raise ValueError(f"{what}: more than {MAX_LOOKUP_ROWS:,} rows do not fit in one process")
+        raise _too_many(what)
     return found
 
 
+def gather_bounded(rows: DataFrame, what: str) -> pa.Table:
+    """Like ``collect_bounded``, as Arrow and from all partitions at once, not a few at a time."""
+    found = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    if len(found) > MAX_LOOKUP_ROWS:
+        raise _too_many(what)
+    return found
+
+
+def _too_many(what: str) -> ValueError:
+    return ValueError(f"{what}: more than {MAX_LOOKUP_ROWS:,} rows do not fit in one process")
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Model-sized rows as a table, sent through Arrow so that no Python task is needed."""
     struct = StructType.fromDDL(schema)

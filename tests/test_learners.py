@@ -64,6 +64,14 @@ def test_sparse_rows_act_like_dense_ones():
     assert (rows[np.arange(0)] @ other[:9]).shape == (0, 3)
 
 
+@pytest.mark.parametrize("columns", [0, 1, 30, 20_000])
+def test_the_product_of_a_row_does_not_depend_on_the_other_rows(columns):
+    other, some = np.random.default_rng(columns).random((9, columns)), np.array([17, 3, 3, 59])
+    product = sparse(X[:60]) @ other
+    assert np.allclose(product, X[:60] @ other)
+    assert np.array_equal(sparse(X[some]) @ other, product[some])
+
+
 def test_early_stopping_needs_a_real_gain_and_waits_five_steps():
     stopping = EarlyStopping(most_steps=100, least_gain=0.25)
     improved = [stopping.record(loss) for loss in (9, 8.875, 8.75, 9, 8.625, 9, 9)]
@@ -104,8 +112,8 @@ def test_every_pass_over_the_rows_is_an_epoch(matrix, monkeypatch):
     monkeypatch.setattr(linear, "_CURVATURE", 1e-4)
     ((_, (trace,)),) = fit_linear(matrix, [Problem(WHOLE, [1e-6])], HINGE, 0, stop_early=True)
     assert any(before[:3] == after[:3] for before, after in zip(trace, trace[1:]))
-    # One pass finds the features' scales, and one the gradient at the start.
-    assert len(made) == len(trace) + 2
+    # One more pass finds both the features' scales and the gradient at the start.
+    assert len(made) == len(trace) + 1
 
 
 def greedy_tree(bins: np.ndarray, rows: np.ndarray, least_leaf: int, least_split: int) -> list:
@@ -207,6 +215,14 @@ def test_a_model_that_is_too_large_is_not_broadcast(spark, monkeypatch):
         sizing.broadcast_model(spark, {"large": np.ones(2000)})
 
 
+def test_a_table_is_gathered_whole_or_refused(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_LOOKUP_ROWS", 10)
+    gathered = sizing.gather_bounded(spark.range(10, numPartitions=3), "ids")
+    assert sorted(gathered["id"].to_pylist()) == list(range(10))
+    with pytest.raises(ValueError, match="ids: more than 10 rows"):
+        sizing.gather_bounded(spark.range(11, numPartitions=3), "ids")
+
+
 def test_every_stump_has_the_least_error_and_votes_by_it(matrix):
     (model,) = learn_ada_boost(matrix, [Trials(WHOLE, [{"trees": 60}])])
     stumps, bins = model.predictor, Steps(model.steps)(sparse(X)).dense()
