@@ -27,7 +27,7 @@ from hamsift.functions.measures import is_finite
 from hamsift.functions.vectors import to_lists
 from hamsift.llm.batches import pieces, prepare_workers
 from hamsift.sizing import MAX_LOOKUP_ROWS, broadcast_model
-from hamsift.storage import stage, successive_tables
+from hamsift.storage import Output, stage, successive_tables
 
 _ROWS_AT_ONCE = 1024
 # Between rounds, a row's integers travel as raw bytes, which the JVM copies without reading them.
@@ -42,6 +42,16 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def save(self, output: Output) -> None:
+        """Save as the output's new version; codes mean nothing without their codebooks."""
+        components = self.entries.ravel().tolist()
+        output.write_json({"scale": self.scale, "shape": self.entries.shape, "entries": components})
+
+    @classmethod
+    def load(cls, output: Output) -> Codebooks:
+        saved = output.read_json()
+        return cls(np.array(saved["entries"], np.int64).reshape(saved["shape"]), saved["scale"])
+
     def decoded(self, code: Column) -> Column:
         """The vector that a code stands for, each component in the middle of its step."""
         middles = (self.entries + 0.5) / self.scale
@@ -169,12 +179,33 @@ def _pass(rows: DataFrame, current: _Round, is_last: bool) -> DataFrame:
     return rows.mapInArrow(results, schema)
 
 
+def _finite_rows(vectors: DataFrame, carried: Sequence[str]) -> DataFrame:
+    rows = vectors.select(F.struct("vec_id", *carried).alias("row"), "embedding")
+    return rows.where(F.forall("embedding", lambda component: is_finite(component)))
+
+
+def _result(rows: DataFrame) -> DataFrame:
+    return rows.select("row.*", "code", "error")
+
+
+def _uncoded(rows: DataFrame) -> DataFrame:
+    return _result(rows.selectExpr("row", "binary(NULL) AS code", "bigint(NULL) AS error"))
+
+
+def _extreme() -> Column:
+    return F.greatest(-F.array_min("embedding"), F.array_max("embedding")).cast("double")
+
+
+def _widest_reach(length: int) -> float:
+    """Between vectors whose integer components are smaller, a squared distance fits in 64 bits."""
+    return (2**63 / length) ** 0.5 / 2
+
+
 def _first_round(vectors: DataFrame, parts: int, entries: int, scale: int) -> _Round | None:
     """The round that starts from the smallest ids of the commonest length, if there is one."""
-    extreme = F.greatest(-F.array_min("embedding"), F.array_max("embedding")).cast("double")
     census = (
         vectors.groupBy(F.size("embedding").alias("length"))
-        .agg(F.count("*").alias("n_rows"), F.max(extreme).alias("extreme"))
+        .agg(F.count("*").alias("n_rows"), F.max(_extreme()).alias("extreme"))
         .where(f"length > 0 AND length % {parts} = 0")
         .orderBy(F.desc("n_rows"), "length")
         .first()
@@ -182,7 +213,7 @@ def _first_round(vectors: DataFrame, parts: int, entries: int, scale: int) -> _R
     if census is None:
         return None
     reach = census.extreme * scale + 1
-    if 2 * reach >= (2**63 / census.length) ** 0.5:
+    if reach >= _widest_reach(census.length):
         raise ValueError(f"at a scale of {scale}, distances do not fit in 64 bits; lower it")
     if census.length * entries > MAX_LOOKUP_ROWS:
         raise ValueError("the codebooks are too large to broadcast; use fewer entries")
@@ -217,14 +248,10 @@ def compress_vectors(
     if parts < 1 or not 1 <= entries <= 256 or rounds < 0 or scale < 1:
         raise ValueError("need at least 1 part, 1 to 256 entries, 0 or more rounds and a scale")
     prepare_workers(vectors.sparkSession)
-    kept = vectors.select(F.struct("vec_id", *carried).alias("row"), "embedding").where(
-        F.forall("embedding", lambda component: is_finite(component))
-    )
-    uncoded = kept.withColumns({"code": F.expr("binary(NULL)"), "error": F.expr("bigint(NULL)")})
+    kept = _finite_rows(vectors, carried)
     current = _first_round(kept, parts, entries, scale)
     if current is None:
-        nothing = Codebooks(np.zeros((parts, 0, 0), np.int64), scale)
-        return Compression(uncoded.select("row.*", "code", "error"), nothing)
+        return Compression(_uncoded(kept), Codebooks(np.zeros((parts, 0, 0), np.int64), scale))
 
     fits = F.size("embedding") == parts * current.entries.shape[2]
     rows = kept.where(fits)
@@ -235,5 +262,26 @@ def compress_vectors(
             if not current.moved.any():
                 break
         coded = stage(_pass(rows, current, is_last=True))
-    codes = coded.unionByName(uncoded.where(~fits).drop("embedding"))
-    return Compression(codes.select("row.*", "code", "error"), Codebooks(current.entries, scale))
+    codes = _result(coded).unionByName(_uncoded(kept.where(~fits)))
+    return Compression(codes, Codebooks(current.entries, scale))
+
+
+def encode_vectors(
+    vectors: DataFrame, codebooks: Codebooks, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Code further vectors with codebooks that stay as they are, so that earlier codes stay valid.
+
+    Nothing is shuffled or stored. Columns, ties, repeated rows and unusable vectors are as in
+    ``compress_vectors``. A vector of another length than the codebooks', or one whose error might
+    not fit in 64 bits, gets a null code and error.
+    """
+    kept, (parts, entries, width) = _finite_rows(vectors, carried), codebooks.entries.shape
+    if not entries:
+        return _uncoded(kept)
+    prepare_workers(vectors.sparkSession)
+    in_reach = _extreme() * codebooks.scale + 1 < _widest_reach(parts * width)
+    fits = (F.size("embedding") == parts * width) & in_reach
+    all_moved = np.ones((parts, entries), bool)
+    full_scan = _Round(codebooks.entries, all_moved, codebooks.scale, codebooks.entries.dtype)
+    coded = _pass(kept.where(fits), full_scan, is_last=True)
+    return _result(coded).unionByName(_uncoded(kept.where(~fits)))

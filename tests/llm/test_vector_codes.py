@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hamsift.llm import queries, vector_codes
-from hamsift.llm.vector_codes import compress_vectors, nearest, reassign
+from hamsift.llm.vector_codes import Codebooks, compress_vectors, encode_vectors, nearest, reassign
 from hamsift.sizing import small_table
 from tests.helpers import stored
 from tests.llm.corpus import CLASHING, bag, with_clashing_columns
@@ -113,3 +113,26 @@ def test_few_repeated_and_misshapen_vectors(spark):
 def test_components_beyond_64_bit_distances_are_refused(spark):
     with pytest.raises(ValueError, match="64 bits"):
         compress_vectors(vectors_of(spark, [(1, [1e300] * 4)]))
+
+
+def test_saved_codebooks_code_old_and_new_vectors_as_a_full_scan_does(spark, work):
+    vectors = np.random.default_rng(5).normal(0, 0.004, (90, 8))
+    rows = list(enumerate(vectors.tolist()))
+    first, learned = compress_vectors(vectors_of(spark, rows[:40]), entries=8, rounds=1)
+    learned.save(work / "codebooks")
+    codebooks = Codebooks.load(work / "codebooks")
+
+    odd = [(-1, None), (-2, [nan] * 8), (-3, []), (-4, [1.0] * 4), (-5, [1e300] * 8), rows[0]]
+    found = encode_vectors(vectors_of(spark, rows + odd), codebooks)
+    parts = np.split(np.floor(1024 * vectors).astype(int), 4, axis=1)
+    numbers, distances = zip(*map(full_scan, parts, learned.entries))
+    coded = list(zip(range(90), map(bytes, np.array(numbers).T.tolist()), sum(distances).tolist()))
+    assert bag(found) == bag([*coded, coded[0], *((at, None, None) for at in (-3, -4, -5))])
+    assert bag(first) == bag(coded[:40])
+    assert encode_vectors(vectors_of(spark, []), codebooks).isEmpty()
+
+
+def test_the_codebooks_of_an_empty_table_are_saved_and_code_nothing(spark, work):
+    compress_vectors(vectors_of(spark, [])).codebooks.save(work)
+    found = encode_vectors(vectors_of(spark, [(1, [1.0] * 4), (2, [])]), Codebooks.load(work))
+    assert bag(found) == bag([(1, None, None), (2, None, None)])
