@@ -12,7 +12,7 @@ rows only the drawn ones are sorted.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from math import floor, log
 
@@ -26,7 +26,7 @@ from hamsift.llm.bracketing import SKETCH_ACCURACY, reaches_rank, standing
 from hamsift.llm.hashed_ngrams import Words
 from hamsift.operators.ordering import numbered
 from hamsift.sizing import MAX_LOOKUP_ROWS, broadcast_model
-from hamsift.storage import stage
+from hamsift.storage import Output, stage
 
 _UNITS_PER_NAT = 1000
 
@@ -69,6 +69,15 @@ class ImportanceModel:
     features: NgramFeatures
     gains: np.ndarray
 
+    def save(self, output: Output) -> None:
+        """Save as the output's new version, to weigh later documents on the same scale."""
+        output.write_json({"features": asdict(self.features), "gains": self.gains.tolist()})
+
+    @classmethod
+    def load(cls, output: Output) -> ImportanceModel:
+        saved = output.read_json()
+        return cls(NgramFeatures(**saved["features"]), np.array(saved["gains"], np.int64))
+
     def weigh(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's number of words, number of features, and sum of their gains."""
         words, longest, gains = Words(texts), self.features.longest, np.append(self.gains, 0)

@@ -134,3 +134,15 @@ def test_the_drawn_rows_resemble_the_target_and_keep_their_columns(spark):
     docs = documents(spark, enumerate(texts))
     kept = only_resampled(docs, documents(spark, [(1, " ".join(target * 20))]))
     assert kept.columns == docs.columns and bag(kept) == bag(docs.where("doc_id < 5"))
+
+
+def test_a_saved_model_scores_a_later_delivery_as_it_scores_the_whole_corpus(spark, work):
+    draw = random.Random(8)
+    rows = list(enumerate(prose(draw, 30) for _ in range(40)))
+    features = NgramFeatures(longest=2, buckets=97)
+    model = fit_importance(documents(spark, rows), documents(spark, rows[:3]), features)
+    model.save(work / "importance")
+    saved = ImportanceModel.load(work / "importance")
+    assert saved.features == features and np.array_equal(saved.gains, model.gains)
+    whole = resample(documents(spark, rows), model, share=0).where("doc_id >= 25")
+    assert bag(resample(documents(spark, rows[25:]), saved, share=0)) == bag(whole)
