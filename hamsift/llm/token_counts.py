@@ -14,11 +14,12 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
+from base64 import b64decode
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,11 @@ from pyspark.sql import DataFrame
 from hamsift.llm.batches import id_and_text, map_pieces, offsets_of
 from hamsift.llm.bpe import byte_characters
 from hamsift.llm.piece_models import PieceModel, read_piece_model
-from hamsift.llm.pretokens import PreTokens, cutter_of, marked_words
+from hamsift.llm.pretokens import PreTokens, cutter_of, marked_words, verbatim_words
 from hamsift.sizing import broadcast_model
 
 Pair = tuple[int, int]
+Token = TypeVar("Token", str, bytes)
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -60,6 +62,16 @@ def _check_supported(config: dict) -> None:
         raise ValueError("only BPE on bytes, with or without word ends, is supported")
 
 
+def _spelled_pairs(ids: dict[Token, int]) -> dict[Pair, Token]:
+    """The ids of every two tokens that spell a third, with that one."""
+    return {
+        (ids[token[:at]], ids[token[at:]]): token
+        for token in ids
+        for at in range(1, len(token))
+        if token[:at] in ids and token[at:] in ids
+    }
+
+
 class WholeTokenCounter(ABC):
     """Counts by a BPE vocabulary, of which the ``whole_tokens`` are proven to need no merging.
 
@@ -83,10 +95,16 @@ class WholeTokenCounter(ABC):
 
     @staticmethod
     def from_file(path: str | None = None) -> WholeTokenCounter:
-        """Read a local ``.json`` or ``.model`` file; by default ``$TOKENIZER_DIR/DEFAULT_FILE``."""
+        """Read a local ``.json``, ``.model`` or ``.tiktoken`` file.
+
+        The default is ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``.
+        """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         if file.suffix == ".model":
             return PieceCounter(read_piece_model(file.read_bytes()))
+        if file.suffix == ".tiktoken":
+            lines = map(bytes.split, filter(None, file.read_bytes().splitlines()))
+            return RankCounter({b64decode(token): int(rank) for token, rank in lines})
         return TokenCounter(json.loads(file.read_bytes()))
 
     @abstractmethod
@@ -173,12 +191,7 @@ class PieceCounter(WholeTokenCounter):
 
     def __init__(self, model: PieceModel) -> None:
         self._ids = ids = {piece: at for at, piece in enumerate(model.scores)}
-        spelled = {
-            (ids[piece[:at]], ids[piece[at:]]): piece
-            for piece in ids
-            for at in range(1, len(piece))
-            if piece[:at] in ids and piece[at:] in ids
-        }
+        spelled = _spelled_pairs(ids)
         super().__init__(
             map(str.encode, ids),
             ranks={pair: -model.scores[piece] for pair, piece in spelled.items()},
@@ -194,6 +207,23 @@ class PieceCounter(WholeTokenCounter):
         return symbols
 
 
+class RankCounter(WholeTokenCounter):
+    """For the ranks of tiktoken, where any two tokens that spell a third merge, lowest rank first.
+
+    That library looks a pre-token up before it merges, which proves every listed token whole. Ranks
+    name neither special tokens nor a word pattern; the usual one of byte-level BPE is taken.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
+        merged = {pair: ranks[token] for pair, token in _spelled_pairs(ranks).items()}
+        super().__init__((), ranks=merged, merged=merged, cut=verbatim_words)
+        self.whole_tokens = pa.array(list(ranks), pa.large_binary())
+
+    def _symbols(self, word: bytes) -> list[int]:
+        return [self._byte_ids[byte] for byte in word]
+
+
 def count_tokens(docs: DataFrame, counter: WholeTokenCounter) -> DataFrame:
     """For every row: ``doc_id``, the text's ``n_bytes`` in UTF-8, and the fields of ``Counts``.
 
