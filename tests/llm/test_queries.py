@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from hamsift import storage
 from hamsift.llm import queries
 from hamsift.llm.bpe import BytePairCoder
 from hamsift.storage import Location, scratch, workspace
@@ -182,16 +183,20 @@ def test_empty_tables_give_an_empty_result(spark, tiny_dir, tmp_path, job):
     assert job(spark, copied(tiny_dir, tmp_path, **empty)).collect() == []
 
 
-def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path):
+def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
     docs = pq.read_table(f"{corpus_dir}/documents.parquet")
     without_id = docs[:1].set_column(0, "doc_id", pa.nulls(1, pa.int64()))
     with_repeats = pa.concat_tables([docs, docs[:9], without_id])
     data_dir = copied(corpus_dir, tmp_path, documents=with_repeats)
     work = workspace(spark, str(tmp_path / "work"))
-    shared = Path(scratch(spark).path.removeprefix("file:")).parent
-    staged_before = set(shared.rglob("*.parquet"))
+    # A folder of its own, since other applications may stage tables in the shared one meanwhile.
+    own = scratch(spark).path
+    monkeypatch.setattr(storage, "_shared_root", lambda _: own)
     tokens = corpus_pipeline.run(spark, data_dir, work.folder.path).toArrow()
-    assert shared.is_dir() and set(shared.rglob("*.parquet")) <= staged_before
+    staged = Path(own.removeprefix("file:"))
+    assert staged.is_dir() and not list(staged.rglob("*.parquet"))
     tables = [(work / name).read() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.columns == docs.column_names for table in tables)
     good, distinct, dissimilar, clean = (
