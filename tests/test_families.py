@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from hamsift.models.families import in_families
-from hamsift.models.kernels import Power
+from hamsift.models.kernels import Gaussian, Power, SquaredDistances
 from hamsift.models.parts import Projection, Steps
 from hamsift.models.passes import Fit
 from tests.test_learners import X, sparse
@@ -60,3 +60,13 @@ def test_polynomial_kernels_of_all_degrees_share_their_dot_products(inputs):
 def test_kernel_values_never_exist_for_a_whole_batch():
     many, fits = sparse(np.tile(X, (40, 1))), fits_of(Projection(LANDMARKS), [Power(3)])
     assert peak_bytes(fits, many, 200) < len(many) * 200 * 8 / 4
+
+
+@pytest.mark.parametrize("gammas", [(0.97, 0.01, 0.3, 0.32, 1), (0.3,), (0.5, 2**-0.5), (0, 0.5)])
+def test_gaussian_kernels_of_any_widths_share_their_distances(inputs, gammas):
+    assert_same_products(fits_of(SquaredDistances(LANDMARKS), map(Gaussian, gammas)), inputs)
+
+
+def test_one_exponential_serves_all_widths_on_a_grid():
+    base, exponents = Gaussian.as_powers([Gaussian(0.06), Gaussian(0.58), Gaussian(1.0)])
+    assert base.gamma == 0.02 and exponents == [3, 29, 50]
