@@ -9,7 +9,7 @@ import pytest
 
 from hamsift.models.families import in_families
 from hamsift.models.kernels import Gaussian, Power, SquaredDistances
-from hamsift.models.parts import Projection, Steps
+from hamsift.models.parts import LeadingComponents, Projection, Steps
 from hamsift.models.passes import Fit
 from tests.test_learners import X, sparse
 
@@ -70,3 +70,21 @@ def test_gaussian_kernels_of_any_widths_share_their_distances(inputs, gammas):
 def test_one_exponential_serves_all_widths_on_a_grid():
     base, exponents = Gaussian.as_powers([Gaussian(0.06), Gaussian(0.58), Gaussian(1.0)])
     assert base.gamma == 0.02 and exponents == [3, 29, 50]
+
+
+def test_all_numbers_of_components_share_one_projection(inputs):
+    sizes = map(LeadingComponents, (30, 1, 150, 30))
+    assert_same_products(fits_of(Projection(LANDMARKS - 0.5), sizes), inputs)
+
+
+def test_components_never_exist_for_a_whole_batch():
+    fits = fits_of(Projection(LANDMARKS), [LeadingComponents(200)])
+    many = sparse(np.tile(X, (40, 1)))
+    assert peak_bytes(fits, many, 200) < len(many) * 200 * 8 / 4
+
+
+@pytest.mark.parametrize("density", [0, 0.02, 0.9])
+def test_the_products_of_all_columns_equal_the_dense_ones(density):
+    random = np.random.default_rng(3)
+    dense = random.random((2000, 150)) * (random.random((2000, 150)) < density)
+    assert np.allclose(sparse(dense).gram(), dense.T @ dense)
