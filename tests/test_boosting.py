@@ -6,8 +6,10 @@ import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from hamsift.models import boosting, passes
+from hamsift.models.ada_boost import learn_ada_boost
 from hamsift.models.gradient_boosting import learn_gradient_boosting
 from hamsift.models.passes import Trials
 from tests.test_learners import WHOLE, X, Y, matrix_of, sparse
@@ -39,3 +41,18 @@ def test_a_pass_takes_one_task_per_core_and_gives_the_same_trees(spark, monkeypa
     monkeypatch.setattr(boosting, "_summed", watched)
     (again,) = learn_gradient_boosting(matrix_of(spark, X, Y), trials)
     assert tasks == {cores} and list(again.predictor.trees) == list(first.predictor.trees)
+
+
+def test_only_the_chosen_stump_leaves_the_executors(spark, monkeypatch):
+    matrix, trials = matrix_of(spark, X, Y), [Trials(WHOLE, [{"trees": 3}])]
+    (first,), sizes, collect = learn_ada_boost(matrix, trials), [], RDD.collect
+
+    def watched(rows):
+        sizes.append(len(pickle.dumps(found := collect(rows))))
+        return found
+
+    monkeypatch.setattr(boosting, "_MOST_COLLECTED_PARTITIONS", 1)
+    monkeypatch.setattr(RDD, "collect", watched)
+    (again,) = learn_ada_boost(matrix, trials)
+    assert len(sizes) == 3 and max(sizes) < 500
+    assert list(again.predictor.trees) == list(first.predictor.trees)
