@@ -30,6 +30,7 @@ MOST_CELLS = 1 << 16
 SAMPLE_PER_CELL = 64
 LEAST_TILE_ROWS, MOST_TILE_ROWS = 1 << 10, 1 << 18
 PAIRS_AT_ONCE = 1 << 22
+FEW_VISITS = 1 << 17
 
 _LLOYD_ROUNDS = 3
 
@@ -86,6 +87,20 @@ class Cells:
         """How many of so many rows one task takes from a cell: twice those of an average one."""
         return min(max(2 * rows // max(len(self), 1), LEAST_TILE_ROWS), MOST_TILE_ROWS)
 
+    def districts(
+        self, residents: int, points: int, probes: int, cores: int
+    ) -> tuple[int, tuple[int, int]]:
+        """Into how many groups to deal the cells for a search, and the sizes of a group's tiles.
+
+        A point is sent to a group once, however many of its cells it visits. Groups are as large as
+        a task can hold, unless the visits are so few that every cell may stay on its own.
+        """
+        count = max(math.ceil(2 * residents / MOST_TILE_ROWS), 1)
+        if points * probes <= FEW_VISITS or count >= len(self):
+            return MOST_CELLS, (self.tile_rows(residents), self.tile_rows(points * probes))
+        crowd = math.ceil(points * min(count, probes) / cores)
+        return count, (MOST_TILE_ROWS, min(max(crowd, LEAST_TILE_ROWS), MOST_TILE_ROWS))
+
     def closest(self, units: np.ndarray, probes: int) -> np.ndarray:
         """The numbers of each row's closest cells, the closest first."""
         probes, step = min(probes, len(self)), max(PAIRS_AT_ONCE // len(self), 1)
@@ -130,12 +145,14 @@ def meet_in_cells(
     tile_rows: tuple[int, int],
     receive: Callable[[pa.RecordBatch], Visit],
     schema: StructType,
+    at_once: int | None = None,
 ) -> DataFrame:
     """Bring each visitor together with all residents of its ``cell``, and return what they give.
 
     Both tables have ``cell`` and a unique ``number``. ``receive`` gets residents in the order of
     their numbers and returns the function for their visitors, who stream past in bounded slices. A
     cell with more residents or visitors than ``tile_rows`` is cut into tiles for separate tasks.
+    A function that bounds its own pairs can ask for so many visitors ``at_once``.
     """
     ship_package(residents.sparkSession)
     both = residents.withColumn("visits", F.lit(False)).unionByName(
@@ -163,7 +180,7 @@ def meet_in_cells(
                 held.append(rows)
                 continue
             visit = visit or receive(pa.concat_batches(held))
-            step = max(PAIRS_AT_ONCE // sum(map(len, held)), 1)
+            step = at_once or max(PAIRS_AT_ONCE // sum(map(len, held)), 1)
             yield from (visit(rows[at : at + step]) for at in range(0, len(rows), step))
 
     ordered = meetings.repartition("meeting").sortWithinPartitions("meeting", "visits", "number")

@@ -3,7 +3,8 @@
 The index holds every row once, beside the number of its cell, so its size per row is the same for
 any table. How many cells a search must visit depends on how the embeddings cluster. So that number
 is measured instead of guessed: a bounded sample of the queries is answered by brute force, and the
-search visits as many cells as their true neighbours need for the wanted recall.
+search visits as many cells as their true neighbours need for the wanted recall. That can be
+hundreds, so cells are searched in large groups, and a query travels once per group.
 """
 
 from __future__ import annotations
@@ -22,7 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hamsift.functions import vectors
-from hamsift.operators.cells import PAIRS_AT_ONCE, Cells, Visit, directions, meet_in_cells
+from hamsift.operators.cells import (
+    MOST_CELLS,
+    PAIRS_AT_ONCE,
+    Cells,
+    Visit,
+    directions,
+    meet_in_cells,
+)
 from hamsift.operators.joins import row_count, salted_join
 from hamsift.operators.ordering import top_places
 from hamsift.operators.similarity import point_id
@@ -35,6 +43,8 @@ log = logging.getLogger(__name__)
 
 SAMPLED_QUERIES = 512
 
+_VISITORS_AT_ONCE = 4096
+
 
 def _closest_residents(size: int, neighbours: int, residents: pa.RecordBatch) -> Visit:
     known, count = directions(residents["embedding"], size), min(neighbours, len(residents))
@@ -55,6 +65,62 @@ def _closest_residents(size: int, neighbours: int, residents: pa.RecordBatch) ->
     return visit
 
 
+def _places_by_cell(cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = cells.argsort(kind="stable")
+    numbers, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(numbers.tolist(), np.split(order, starts[1:])))
+
+
+def _closest_on_tour(size: int, neighbours: int, residents: pa.RecordBatch) -> Visit:
+    """Like ``_closest_residents``, among those whose ``home`` is one of a visitor's ``cells``."""
+    known = directions(residents["embedding"], size)
+    lateness = residents["number"].to_numpy().argsort().argsort() / len(residents)
+    homes = _places_by_cell(residents["home"].to_numpy())
+
+    def meetings(tours: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        owners = np.arange(len(tours)).repeat(tours.value_lengths().to_numpy())
+        for cell, visits in _places_by_cell(tours.flatten().to_numpy()).items():
+            if cell in homes:
+                step = max(PAIRS_AT_ONCE // len(homes[cell]), 1)
+                for at in range(0, len(visits), step):
+                    yield owners[visits[at : at + step]], homes[cell]
+
+    def visit(visitors: pa.RecordBatch) -> pa.RecordBatch:
+        asked = directions(visitors["embedding"], size)
+        least = np.full((len(asked), min(neighbours, len(known))), np.inf)
+        closest = np.zeros(least.shape, np.intp)
+        for askers, rows in meetings(visitors["cells"]):
+            products = asked[askers] @ known[rows].T
+            may_gain = -np.rint(products.max(1) * 2.0**30) < least[askers].max(1)
+            askers, apart = askers[may_gain], lateness[rows] - np.rint(products[may_gain] * 2.0**30)
+            options = np.hstack([closest[askers], np.broadcast_to(rows, apart.shape)])
+            apart = np.hstack([least[askers], apart])
+            kept = np.argpartition(apart, least.shape[1] - 1, axis=1)[:, : least.shape[1]]
+            least[askers] = np.take_along_axis(apart, kept, axis=1)
+            closest[askers] = np.take_along_axis(options, kept, axis=1)
+        asker, place = np.isfinite(least).nonzero()
+        found = closest[asker, place]
+        columns = {name: residents[name].take(found) for name in ("cell", "number", "row")}
+        similarity = np.vecdot(asked[asker], known[found])
+        return pa.record_batch(
+            {**columns, "point": visitors["point"].take(asker), "similarity": similarity}
+        )
+
+    return visit
+
+
+def _visitors(tours: DataFrame, districts: int) -> DataFrame:
+    """One row per point and district, as ``cell``, with the ``cells`` that it visits there."""
+    if districts == MOST_CELLS:
+        stops, own = "cells", "array(cell)"
+    else:
+        stops = f"array_distinct(transform(cells, one -> one % {districts}))"
+        own = f"filter(cells, one -> one % {districts} = cell)"
+    return tours.selectExpr("*", f"explode({stops}) AS cell").selectExpr(
+        "cell", "xxhash64(point) AS number", "point", "embedding", f"{own} AS cells"
+    )
+
+
 def _best(candidates: DataFrame, neighbours: int) -> DataFrame:
     return top_places(candidates, ["point"], [F.desc("similarity"), "number"], neighbours)
 
@@ -161,12 +227,17 @@ class VectorIndex:
         # No cell is empty, so this many hold enough rows.
         probes = max(probes or self._probes_for(points, neighbours, recall), neighbours)
         tours = points.withColumn("cells", self.cells.closest_to(F.col("embedding"), probes))
-        visitors = materialize(tours).selectExpr(
-            "explode(cells) AS cell", "xxhash64(point) AS number", "point", "embedding"
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        districts, tile_rows = self.cells.districts(self.total, points.count(), probes, cores)
+        housed = self.rows.withColumn("home", F.col("cell"))
+        found = meet_in_cells(
+            housed.withColumn("cell", F.col("cell") % districts),
+            _visitors(materialize(tours), districts),
+            tile_rows,
+            partial(_closest_on_tour, size, neighbours),
+            self._candidate_schema,
+            max(min(_VISITORS_AT_ONCE, PAIRS_AT_ONCE // (neighbours * size)), 1),
         )
-        tile_rows = self.cells.tile_rows(self.total), self.cells.tile_rows(points.count() * probes)
-        receive = partial(_closest_residents, size, neighbours)
-        found = meet_in_cells(self.rows, visitors, tile_rows, receive, self._candidate_schema)
 
         entry = F.struct("place", F.struct("row.*", "similarity").alias("neighbour"))
         listed = F.sort_array(F.collect_list(entry))["neighbour"].alias("neighbours")
