@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from hamsift.models import row_sets
+from hamsift.models import growing, row_sets
 from hamsift.models.row_sets import Paths, Turns, members, wanted_entries
 from hamsift.models.sparse import SparseRows
 
@@ -56,3 +56,15 @@ def test_paths_keep_only_the_turns_that_lead_to_an_open_leaf():
     paths, masks = grown(np.random.default_rng(1), np.ones((5, 4), int), depth=12)
     assert len(masks) > 20
     assert [len(turns.source) for turns in paths.only(np.array([7])).steps] == [1] * 13
+
+
+@pytest.mark.parametrize(("scale", "most_bytes"), [(1, 5), (-0.3, 18), (2.0**40, 18)])
+def test_histograms_travel_in_few_bytes_and_lose_nothing(scale, most_bytes):
+    random = np.random.default_rng(8)
+    cells, counts = random.integers(5000, size=9000), random.integers(9, size=(2, 9000), dtype="u1")
+    found, *sums = growing._by_cell(cells, *counts)
+    batch = growing._packed(0, 0, found, *(scale * part for part in sums))
+    total = growing._unpacked(iter([batch, batch]))
+    assert batch.nbytes < most_bytes * len(found) and np.array_equal(total.cells, np.unique(cells))
+    for part, own in zip(total[1:], counts, strict=True):
+        assert np.array_equal(part, 2 * scale * np.bincount(cells, own)[found])
