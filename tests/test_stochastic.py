@@ -186,3 +186,17 @@ def test_ready_measures_equal_their_definitions(spark, name):
 def test_a_trial_without_a_score_never_wins():
     scores = np.array([np.nan, 0.2, 0.7, 0.2])
     assert [MEASURES[name].best_of(scores) for name in ("roc_area", "log_loss")] == [2, 1]
+
+
+@pytest.mark.parametrize("loss", [LOG, HINGE])
+def test_models_with_orders_of_their_own_descend_together(monkeypatch, loss):
+    monkeypatch.setattr(stochastic, "_BATCHES_AT_ONCE", 5)
+    random, pulls = np.random.default_rng(3), WEIGHTS * (2 * Y - 1)
+    pace = Pace(np.array(SCHEDULES), np.full(4, 0.5), np.full(4, 0.08), np.arange(4))
+    states = random.normal(size=(10, 4))
+    orders = np.column_stack([random.permutation(len(X))[:550] for _ in SCHEDULES])
+    found = descend(states, pace, loss, sparse(X), pulls, orders)
+    for at, order in enumerate(orders.T):
+        own = Pace(*(values[[at]] for values in pace))
+        alone = descend(states[:, [at]], own, loss, sparse(X[order]), pulls[order])
+        assert found[:, [at]] == pytest.approx(alone, rel=1e-9)
