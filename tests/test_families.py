@@ -88,3 +88,10 @@ def test_the_products_of_all_columns_equal_the_dense_ones(density):
     random = np.random.default_rng(3)
     dense = random.random((2000, 150)) * (random.random((2000, 150)) < density)
     assert np.allclose(sparse(dense).gram(), dense.T @ dense)
+
+
+def test_one_linear_model_needs_no_transposed_rows():
+    (joint,), rows, state = in_families([Fit(-1, *X.shape)]), sparse(X), np.arange(10.0)[:, None]
+    margins, gradient = Steps(joint.steps)(rows).products({0: state}, lambda _, own: own)[0]
+    assert np.allclose(margins, X @ state[:-1] + 9) and "T" not in vars(rows)
+    assert np.allclose(gradient, np.vstack([X.T @ margins, margins.sum(0)]))

@@ -348,3 +348,11 @@ def test_partial_sums_merged_in_stages_are_whole(spark, matrix, monkeypatch):
 
     totals = passes.add_up(spark.range(100, numPartitions=11), 11, work, 70_000)
     assert np.array_equal(totals[7][0], np.arange(70_000) * 4950) and totals[7][1] == 100
+
+
+def test_many_rows_are_dealt_out_in_whole_waves_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(passes, "_LEAST_PARTITION_ROWS", 1)
+    monkeypatch.setattr(passes, "_MOST_PARTITION_ROWS", 10)
+    cores = spark.sparkContext.defaultParallelism
+    rows, partitions = deal_out(spark.range(10 * cores + 1).toDF("draw"), 10 * cores + 1)
+    assert partitions == rows.rdd.getNumPartitions() == 2 * cores
