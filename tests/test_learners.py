@@ -356,3 +356,13 @@ def test_many_rows_are_dealt_out_in_whole_waves_of_tasks(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     rows, partitions = deal_out(spark.range(10 * cores + 1).toDF("draw"), 10 * cores + 1)
     assert partitions == rows.rdd.getNumPartitions() == 2 * cores
+
+
+def test_passes_read_whole_stored_batches_and_lose_no_row(spark, monkeypatch):
+    matrix = matrix_of(spark, X, Y)
+    assert matrix.batches.count() == matrix.partitions
+    assert matrix.map_batches(iter, matrix.rows.schema).collect() == matrix.rows.collect()
+    monkeypatch.setattr(matrix.rows, "mapInArrow", None)
+    with passes.Passes(matrix, [WHOLE]) as over_rows:
+        (sums,) = over_rows.sum(lambda view, _: (view.inputs.dense().sum(0),))[0]
+    assert np.allclose(sums, X.sum(0))
