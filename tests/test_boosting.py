@@ -56,3 +56,25 @@ def test_only_the_chosen_stump_leaves_the_executors(spark, monkeypatch):
     (again,) = learn_ada_boost(matrix, trials)
     assert len(sizes) == 3 and max(sizes) < 500
     assert list(again.predictor.trees) == list(first.predictor.trees)
+
+
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_only_the_chosen_splits_of_boosted_trees_leave_the_executors(spark, monkeypatch, fan_in):
+    trials = [Trials(WHOLE, [{"trees": 2, "row_share": share}]) for share in (0.01, 1)]
+    expected = learn_gradient_boosting(matrix_of(spark, X, Y), trials)
+    sizes, collect = [], RDD.collect
+
+    def watched(rows):
+        sizes.append(len(pickle.dumps(found := collect(rows))))
+        return found
+
+    monkeypatch.setattr(passes, "_MOST_PARTITION_ROWS", len(Y) / 3)
+    monkeypatch.setattr(boosting, "LEAST_PARTITION_ROWS", 1)
+    monkeypatch.setattr(boosting, "_MOST_COLLECTED_PARTITIONS", 1)
+    monkeypatch.setattr(boosting, "_PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "FAN_IN", fan_in)
+    monkeypatch.setattr(RDD, "collect", watched)
+    found = learn_gradient_boosting(matrix_of(spark, X, Y), trials)
+    assert max(sizes) < 2000
+    for one, other in zip(found, expected, strict=True):
+        assert list(one.predictor.trees) == list(other.predictor.trees)
