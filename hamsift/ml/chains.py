@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer, feature
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column
+from pyspark.ml.wrapper import JavaPredictor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamsift.ml.text import DetectorVectorizer, MessageTokenizer, TermVectorizer
 from hamsift.ml.weights import ClassBalancer
 from hamsift.settings import DEFAULTS, Settings
-from hamsift.storage import Output
+from hamsift.storage import Output, cached
 
 # Stock stages whose output has the same features as their input, in the same places.
 _RESCALING = (
@@ -41,6 +43,32 @@ def text_features(
     ]
 
 
+def _read_by(classifier: JavaPredictor, rows: DataFrame) -> DataFrame:
+    named = {str(value).lower() for value in classifier.extractParamMap().values()}
+    return rows.drop(*(own for own in rows.columns if not any(own.lower() in n for n in named)))
+
+
+class Chain(Pipeline):
+    """A pipeline that tokenises its training rows once, and computes their features once.
+
+    A plain one runs all earlier stages again for every scan that a later stage makes in its fit.
+    """
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        stages, fitted = self.getStages(), []
+        with ExitStack() as kept:
+            for at, stage in enumerate(stages):
+                later = [one for one in stages[at + 1 :] if isinstance(one, Estimator)]
+                if isinstance(stage, JavaPredictor) and not later:
+                    kept.enter_context(cached(dataset := _read_by(stage, dataset)))
+                fitted += Pipeline(stages=[stage]).fit(dataset).stages
+                if later:
+                    dataset = fitted[-1].transform(dataset)
+                if isinstance(stage, MessageTokenizer) and len(later) > 1:
+                    kept.enter_context(cached(dataset))
+        return PipelineModel(fitted)
+
+
 def chained(features: Sequence[Estimator | Transformer], classifier: Estimator) -> Pipeline:
     """The features and then a copy of the classifier, whose unset columns are filled in.
 
@@ -50,7 +78,7 @@ def chained(features: Sequence[Estimator | Transformer], classifier: Estimator)
     usual = {"featuresCol": last_output, "labelCol": "is_spam", "weightCol": "weight"}
     unset = [name for name in usual if classifier.hasParam(name) and not classifier.isSet(name)]
     wired = classifier.copy({classifier.getParam(name): usual[name] for name in unset})
-    return Pipeline(stages=[*features, *([ClassBalancer()] * ("weightCol" in unset)), wired])
+    return Chain(stages=[*features, *([ClassBalancer()] * ("weightCol" in unset)), wired])
 
 
 def save_chain(chain: PipelineModel, output: Output) -> None:
