@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from hamsift import Settings
+from hamsift.models import growing
 from hamsift.models.classifier import Classifier
 from hamsift.models.cuts import binned
+from hamsift.models.forests import learn_decision_tree
 from hamsift.models.incremental import NewRows
 from hamsift.models.passes import Trials
 from hamsift.session import side_by_side
@@ -36,3 +40,19 @@ def test_new_rows_are_counted_once_for_classifiers_with_the_same_features(spark,
     assert first is second
     assert dict(first.rows["message_id", "counts"].collect()) == {1: [1.0], 2: []}
     assert dict(other.rows["message_id", "counts"].collect()) == {1: [], 2: [1.0]}
+
+
+def test_trees_of_several_leaf_sizes_count_common_nodes_once_and_stay_the_same(spark, monkeypatch):
+    monkeypatch.setattr(growing, "_SHARD_CELLS", 6000)
+    matrix, counted, next_splits = matrix_of(spark, X, Y), [], growing._next_splits
+    trials = [Trials(WHOLE, [{"least_leaf": size, "least_split": 150 + size}]) for size in (30, 60)]
+    alone = [learn_decision_tree(matrix, [one])[0] for one in trials]
+
+    def watched(passes, levels):
+        counted.extend((len(set(one.alike)), len(one.leaves)) for one in levels.values())
+        return next_splits(passes, levels)
+
+    monkeypatch.setattr(growing, "_next_splits", watched)
+    for one, other in zip(learn_decision_tree(matrix, trials), alone, strict=True):
+        np.testing.assert_equal(vars(one.predictor.groves[0]), vars(other.predictor.groves[0]))
+    assert counted[0] == (1, 2) and counted[1][0] < counted[1][1]
