@@ -95,3 +95,16 @@ def test_one_linear_model_needs_no_transposed_rows():
     margins, gradient = Steps(joint.steps)(rows).products({0: state}, lambda _, own: own)[0]
     assert np.allclose(margins, X @ state[:-1] + 9) and "T" not in vars(rows)
     assert np.allclose(gradient, np.vstack([X.T @ margins, margins.sum(0)]))
+
+
+def test_a_square_kernel_on_short_rows_compares_no_row_with_the_landmarks(monkeypatch):
+    random = np.random.default_rng(2)
+    dense = random.random((500, 80)) * (random.random((500, 80)) < 0.04)
+    landmarks, state = random.random((80, 12)), random.normal(size=(13, 1))
+    values = np.column_stack([(dense @ landmarks) ** 2, np.ones(500)])
+    (joint,) = in_families([Fit(-1, 500, 12, (Projection(landmarks), Power(2)))])
+    monkeypatch.delattr(Projection, "__call__")
+    family = joint.steps[-1](sparse(dense))
+    margins, gradient = family.products({0: state}, lambda _, own: np.sin(own).clip(0))[0]
+    assert np.allclose(margins, values @ state)
+    assert np.allclose(gradient, values.T @ np.sin(values @ state).clip(0))
