@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import RDD
 
+from hamsift import Settings
 from hamsift.models import boosting, passes
 from hamsift.models.ada_boost import learn_ada_boost
 from hamsift.models.gradient_boosting import learn_gradient_boosting
-from hamsift.models.passes import Trials
+from hamsift.models.passes import Fit, Trials
 from tests.test_learners import WHOLE, X, Y, matrix_of, sparse
 
 
@@ -78,3 +80,20 @@ def test_only_the_chosen_splits_of_boosted_trees_leave_the_executors(spark, monk
     assert max(sizes) < 2000
     for one, other in zip(found, expected, strict=True):
         assert list(one.predictor.trees) == list(other.predictor.trees)
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+@pytest.mark.parametrize(("learn", "jobs"), [(learn_ada_boost, 2), (learn_gradient_boosting, 7)])
+def test_the_boosters_of_all_folds_share_their_passes(spark, monkeypatch, learn, jobs, shuffled):
+    matrix, setting = matrix_of(spark, X, Y), [{"trees": 2, "row_share": 1}]
+    trials = [Trials(Fit(fold, *X.shape), setting) for fold in (-1, 1)]
+    expected, made, summed = [learn(matrix, [one])[0] for one in trials], [], boosting._summed
+    if shuffled:
+        # More partitions than blocks, so that some tasks hold only one of the fits.
+        matrix = replace(matrix, partitions=spark.sparkContext.defaultParallelism + 2)
+        monkeypatch.setattr(boosting, "LEAST_PARTITION_ROWS", 1)
+    monkeypatch.setattr(boosting, "_summed", lambda *given: made.append(1) or summed(*given))
+    found = learn(matrix, trials, Settings(max_tree_rows=50))
+    assert len(made) == jobs
+    for one, other in zip(found, expected, strict=True):
+        assert list(one.predictor.trees) == list(other.predictor.trees)
